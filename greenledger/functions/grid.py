@@ -12,6 +12,7 @@ WESTING_RANGE = (400_000, 950_000)
 # The tree register writes each point as a block like "{X:1101234,50, Y:612345,00}".
 _BLOCK = r"\{X:[^}]*\}"
 _AXIS_VALUE = "{axis}:([0-9]+,[0-9]+)"
+EMPTY_BLOCK = "{X:, Y:}"
 
 
 def coordinate_blocks(text: ColumnOrName) -> Column:

@@ -1,6 +1,9 @@
 """Expressions over the free text of the registers. A space is U+0020 and nothing else."""
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +21,17 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.coalesce(F.trim(text), F.lit("")) == ""
 
 
+def is_missing(texts: Iterable[ColumnOrName], how: Literal["any", "all"] = "any", tokens: Sequence[str] = ()) -> Column:
+    """Whether any, or all, of the texts are blank or, once trimmed, one of `tokens`; never null."""
+    gaps = (F.coalesce(F.trim(text), F.lit("")).isin("", *tokens) for text in texts)
+    return reduce({"any": operator.or_, "all": operator.and_}[how], gaps)
+
+
+def is_unlisted(text: ColumnOrName, allowed: Sequence[str]) -> Column:
+    """Whether a text is filled in but, once trimmed, not among the `allowed` values; never null."""
+    return ~is_missing([text], tokens=allowed)
+
+
 def split_code_label(text: ColumnOrName, separator: str = ":") -> tuple[Column, Column]:
     """The upper-cased code and label of `code:label`; the label is empty without a separator."""
     code, label = (F.upper(F.split_part(text, F.lit(separator), F.lit(part))) for part in (1, 2))

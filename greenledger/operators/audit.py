@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import or_zero, sum_where
-from greenledger.functions.text import is_blank
-from greenledger.operators.cleaning import missing
+from greenledger.functions.text import is_blank, is_missing
 from greenledger.operators.joins import skew_join
 from greenledger.sources.workspace import materialize
 
 
 def key_audit(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that tells whether `keys` is a primary key, and if not, how far off it is."""
-    counts = df.groupBy(*keys).count().select(missing(keys).alias("blank"), "count")
+    counts = df.groupBy(*keys).count().select(is_missing(keys).alias("blank"), "count")
     filled = ~F.col("blank")
     repeated = filled & (F.col("count") > 1)
     return counts.agg(
@@ -28,7 +27,7 @@ def key_audit(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def key_offenders(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are blank or repeated, each with its `count`."""
-    return df.groupBy(*keys).count().filter(missing(keys) | (F.col("count") > 1))
+    return df.groupBy(*keys).count().filter(is_missing(keys) | (F.col("count") > 1))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

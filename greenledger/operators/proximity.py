@@ -53,11 +53,11 @@ class PointIndex:
         self._shipped_points = shipped_points
 
     def within(self, queries: DataFrame, sums: Sequence[str], max_reach: float | None = None) -> DataFrame:
-        """The points within each query's reach: the query's columns, the points' `sums` and a `distance`.
+        """The points within each query's reach: the query's columns, the `sums`, the `point` and its `distance`.
 
         A query may have its own `reach` column, up to `max_reach`. A cell that lies wholly within its
         `lump_within` column (by default the reach) can come as one row, with the sums of all its points
-        and the distance to one of them.
+        and the position of one of them.
         """
         if "reach" not in queries.columns:
             queries = queries.withColumn("reach", F.lit(self._reach))
@@ -79,7 +79,7 @@ class PointIndex:
                 settled = (F.col("_span") <= F.least(lump_within, reach)) | (F.col("_low") == F.col("_high"))
                 open_cells = [pairs.filter(~settled).select(*queries.columns, F.col("_child").alias("_cell"))]
                 pairs = pairs.filter(settled)
-            found.append(pairs.select(*queries.columns, *sums, "distance"))
+            found.append(pairs.select(*queries.columns, *sums, F.col("_point").alias("point"), "distance"))
         return reduce(DataFrame.unionByName, found)
 
     def nearest(self, queries: DataFrame, label: str) -> DataFrame:

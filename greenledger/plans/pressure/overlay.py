@@ -1,7 +1,8 @@
 """Overlaying emitters' zones on protected sites without a desktop GIS.
 
-The site register has a centre and an area but no boundaries, so a disc of that area stands in for each
-site. An emitter's zone is a disc too, and the larger the emitter, the wider it is.
+An emitter's zone is a disc, and the larger the emitter, the wider it is. A site is its boundary where
+one is supplied. The register itself has only a centre and an area, so elsewhere a disc of that area
+stands in.
 """
 
 import math
@@ -13,113 +14,156 @@ from pyspark.sql import functions as F
 from greenledger.functions.geometry import arc_to_chord, chord_to_arc, disc_overlap, earth_centred, on_globe
 from greenledger.functions.numbers import M2_PER_HECTARE, or_zero, parse_decimal_point, weighted_sum
 from greenledger.functions.text import normalized
+from greenledger.operators.polygons import bounding_spheres, overlap_with_discs, polygon_edges
 from greenledger.operators.proximity import PointIndex
 from greenledger.plans.emissions.sizes import SIZE_WEIGHTS, size_class, size_weight
 from greenledger.plans.emissions.tables import emitter_totals, read_releases_and_facilities
 from greenledger.plans.pressure.tables import BIRD_AREAS, HABITAT_SITES
 from greenledger.plans.sites.tables import known_area_ha
+from greenledger.sources.csv_files import csv_scan
 from greenledger.sources.raw import read_raw
+from greenledger.sources.schemas import text_schema
 from greenledger.sources.workspace import materialize
 
 # Total emissions from which a source is medium and large, and the radius of a zone per unit of weight.
 SIZE_THRESHOLDS_KG = (100_000, 10_000_000)
 ZONE_RADIUS_M = 1000.0
 
+# One row per site, with its POLYGON or MULTIPOLYGON as well-known text in WGS84.
+BOUNDARY_SCHEMA = text_schema("sitecode wkt")
+
 # The site types that belong to each overlay export: A is for birds, B for habitats and C for both.
 _SITE_TYPES = {HABITAT_SITES: ("B", "C"), BIRD_AREAS: ("A", "C")}
+# A zone that misses a boundary still sums to a few rounding errors; real overlaps are larger than this.
+_NOISE_M2 = 1e-4
 
 
-def source_site_overlay(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The hectares of each site that the zones of each size class reach, shaped like the overlay export.
+class EmitterZones:
+    """The zones of all emitters that emit something and can be placed.
 
-    The pieces of one site and class are summed, with `zones` counting them, so `pressure_index` gives
-    the same result as it would on the separate pieces. A site of type C appears under both kinds.
+    Both overlays return, per `sitecode` and source `weight`, how many `zones` reach the site and the
+    sum of their overlaps, `overlap_ha`.
     """
-    sites, overlaps = _read_overlaps(spark, input_dir)
-    kinds = (F.when(normalized("sitetype").isin(*types), kind) for kind, types in _SITE_TYPES.items())
-    return overlaps.join(sites, "sitecode").select(
-        "sitecode",
-        F.col("sitename").alias("nazev"),
-        F.col("area_ha").alias("rozl"),
-        F.col("overlap_ha").alias("area_impact"),
-        size_class("weight").alias("layer"),
-        F.explode(F.array_compact(F.array(*kinds))).alias("site_kind"),
-        "zones",
-    )
-
 
-def pressure_from_emitters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The pressure index of every site with a known area and position, straight from the raw releases."""
-    sites, overlaps = _read_overlaps(spark, input_dir)
-    totals = overlaps.groupBy("sitecode").agg(
-        F.sum("zones").alias("sources"), weighted_sum("weight", "overlap_ha").alias("vaha_area")
-    )
-    return sites.join(totals, "sitecode", "left").select(
-        "sitecode",
-        or_zero("sources").alias("sources"),
-        or_zero("vaha_area").alias("vaha_area"),
-        (or_zero("vaha_area") / F.col("area_ha")).alias("tlak_index"),
-    )
+    def __init__(
+        self, emitters: DataFrame, thresholds: Sequence[float] = SIZE_THRESHOLDS_KG, zone_radius: float = ZONE_RADIUS_M
+    ):
+        latitude, longitude = "wgs84_y_provozovna", "wgs84_x_provozovna"
+        weight = size_weight("celkem_mnozstvi", thresholds)
+        self._counts = {f"of_weight_{value}": value for value in SIZE_WEIGHTS.values()}
+        self._radii = [zone_radius * value for value in SIZE_WEIGHTS.values()]
+        places = (
+            emitters.filter((F.col("celkem_mnozstvi") > 0) & on_globe(latitude, longitude))
+            .groupBy(*earth_centred(latitude, longitude))
+            .agg(*(F.count_if(weight == value).alias(name) for name, value in self._counts.items()))
+        )
+        self._index = PointIndex(places, "xyz", reach=2 * max(self._radii))
+
+    def overlay_discs(self, discs: DataFrame) -> DataFrame:
+        """Overlay the zones on `site_discs`.
+
+        While one disc lies inside the other, their overlap does not depend on the distance. Sources that
+        near are taken by the cell, so a large site does not meet every source within it.
+        """
+        radius, zone, apart = F.col("radius"), F.col("zone_radius"), F.col("apart")
+        searches = discs.withColumns(
+            {
+                "reach": arc_to_chord(radius + max(self._radii)),
+                "lump_within": arc_to_chord(F.least(*(F.abs(radius - other) for other in self._radii))),
+            }
+        )
+        pieces = self._near(searches).withColumn("apart", chord_to_arc("distance")).filter(apart < radius + zone)
+        return self._totals(pieces.withColumn("overlap", disc_overlap(radius, zone, apart)))
+
+    def overlay_boundaries(self, boundaries: DataFrame) -> DataFrame:
+        """Overlay the zones on sites given as in `BOUNDARY_SCHEMA`; holes and separate parts are respected."""
+        edges = materialize(polygon_edges(boundaries, "sitecode", "wkt"))
+        searches = materialize(bounding_spheres(edges, "sitecode")).withColumns(
+            {"reach": F.col("radius") + max(self._radii), "lump_within": F.lit(0.0)}
+        )
+        candidates = self._near(searches).filter(F.col("distance") < F.col("radius") + F.col("zone_radius"))
+        zones = materialize(candidates.selectExpr("sitecode", "point.*", "zone_radius AS radius", "weight", "zones"))
+        return self._totals(overlap_with_discs(zones, edges, "sitecode").filter(F.col("overlap") > _NOISE_M2))
+
+    def _near(self, searches: DataFrame) -> DataFrame:
+        """Each search with the places in its reach, once per size class that has `zones` there."""
+        widest = searches.agg(F.max("reach")).first()[0]
+        classes = [
+            F.struct(F.lit(weight).alias("weight"), F.lit(radius).alias("zone_radius"), F.col(name).alias("zones"))
+            for (name, weight), radius in zip(self._counts.items(), self._radii)
+        ]
+        nearby = self._index.within(searches, list(self._counts), widest)
+        return nearby.select("*", F.inline(F.array(*classes))).filter(F.col("zones") > 0)
+
+    @staticmethod
+    def _totals(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("sitecode", "weight").agg(
+            F.sum("zones").alias("zones"), (weighted_sum("zones", "overlap") / M2_PER_HECTARE).alias("overlap_ha")
+        )
 
 
 def site_discs(sites: DataFrame) -> DataFrame:
-    """The raw sites that have an area and a position, with their centre `x`, `y`, `z` and their `radius`."""
+    """The raw sites that have an area and a position: `area_ha`, centre `x`, `y`, `z` and `radius`."""
     latitude, longitude = parse_decimal_point("latitude"), parse_decimal_point("longitude")
     measured = sites.withColumns({"area_ha": known_area_ha(), "latitude": latitude, "longitude": longitude})
     return measured.filter((F.col("area_ha") > 0) & on_globe("latitude", "longitude")).select(
         "sitecode",
-        "sitename",
-        "sitetype",
         "area_ha",
         *earth_centred("latitude", "longitude"),
         F.sqrt(F.col("area_ha") * (M2_PER_HECTARE / math.pi)).alias("radius"),
     )
 
 
-def emission_sources(emitters: DataFrame, thresholds: Sequence[float] = SIZE_THRESHOLDS_KG) -> DataFrame:
-    """Position `x`, `y`, `z` and `weight` of the emitters that emit something and can be placed."""
-    latitude, longitude = "wgs84_y_provozovna", "wgs84_x_provozovna"
-    return emitters.filter((F.col("celkem_mnozstvi") > 0) & on_globe(latitude, longitude)).select(
-        *earth_centred(latitude, longitude), size_weight("celkem_mnozstvi", thresholds).alias("weight")
+def overlay_sites(sites: DataFrame, zones: EmitterZones, boundaries: DataFrame | None = None) -> DataFrame:
+    """The hectares of each raw site that the zones of each size class reach, shaped like the overlay export.
+
+    The pieces of one site and class are summed, with `zones` counting them, so `pressure_index` gives
+    the same result as it would on the separate pieces. A site of type C appears under both kinds.
+    """
+    if boundaries is None:
+        overlaps = zones.overlay_discs(materialize(site_discs(sites)))
+    else:
+        boundaries = boundaries.filter(F.col("wkt").contains("("))
+        discs = site_discs(sites).join(boundaries, "sitecode", "left_anti")
+        overlaps = zones.overlay_boundaries(boundaries).unionByName(zones.overlay_discs(materialize(discs)))
+
+    kinds = (F.when(normalized("sitetype").isin(*types), kind) for kind, types in _SITE_TYPES.items())
+    return overlaps.join(sites, "sitecode").select(
+        "sitecode",
+        F.col("sitename").alias("nazev"),
+        known_area_ha().alias("rozl"),
+        F.col("overlap_ha").alias("area_impact"),
+        size_class("weight").alias("layer"),
+        F.explode(F.array_compact(F.array(*kinds))).alias("site_kind"),
+        "zones",
     )
 
 
-def zone_overlaps(discs: DataFrame, sources: DataFrame, zone_radius: float = ZONE_RADIUS_M) -> DataFrame:
-    """Per `sitecode` and source `weight`, how many `zones` overlap the site and by how much (`overlap_ha`).
+def source_site_overlay(spark: SparkSession, input_dir: str, boundaries_csv: str | None = None) -> DataFrame:
+    """The areas of each site that small, medium and large emitters affect, as the pressure index reads them.
 
-    While one disc lies inside the other, their overlap does not depend on the distance. Sources that
-    near are taken by the cell, so a large site does not meet every source within it.
+    `boundaries_csv` can supply real boundaries, in the columns `sitecode` and `wkt`.
     """
-    radii = [zone_radius * weight for weight in SIZE_WEIGHTS.values()]
-    counts = {f"of_weight_{weight}": F.count_if(F.col("weight") == weight) for weight in SIZE_WEIGHTS.values()}
-    places = sources.groupBy(*"xyz").agg(*(count.alias(name) for name, count in counts.items()))
+    boundaries = csv_scan(spark, boundaries_csv, BOUNDARY_SCHEMA) if boundaries_csv else None
+    return overlay_sites(read_raw(spark, input_dir, "protected_sites"), _read_zones(spark, input_dir), boundaries)
 
-    radius = F.col("radius")
-    queries = discs.select(
-        "sitecode",
-        *"xyz",
-        radius,
-        arc_to_chord(radius + max(radii)).alias("reach"),
-        arc_to_chord(F.least(*(F.abs(radius - zone) for zone in radii))).alias("lump_within"),
+
+def pressure_from_emitters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The pressure index of every site with a known area and position, straight from the raw releases."""
+    discs = materialize(site_discs(read_raw(spark, input_dir, "protected_sites")))
+    totals = (
+        _read_zones(spark, input_dir)
+        .overlay_discs(discs)
+        .groupBy("sitecode")
+        .agg(F.sum("zones").alias("sources"), weighted_sum("weight", "overlap_ha").alias("vaha_area"))
     )
-    widest = queries.agg(F.max("reach")).first()[0]
-    nearby = PointIndex(places, "xyz", reach=2 * max(radii)).within(queries, list(counts), widest)
-
-    pieces = nearby.select(
-        "sitecode", radius, chord_to_arc("distance").alias("apart"), F.posexplode(F.array(*counts)).alias("size", "zones")
-    ).withColumn("weight", F.col("size") + 1)
-    zone, apart = F.col("weight") * zone_radius, F.col("apart")
-    return (
-        pieces.filter((F.col("zones") > 0) & (apart < radius + zone))
-        .groupBy("sitecode", "weight")
-        .agg(
-            F.sum("zones").alias("zones"),
-            (weighted_sum("zones", disc_overlap(radius, zone, apart)) / M2_PER_HECTARE).alias("overlap_ha"),
-        )
+    return discs.join(totals, "sitecode", "left").select(
+        "sitecode",
+        or_zero("sources").alias("sources"),
+        or_zero("vaha_area").alias("vaha_area"),
+        (or_zero("vaha_area") / F.col("area_ha")).alias("tlak_index"),
     )
 
 
-def _read_overlaps(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    discs = materialize(site_discs(read_raw(spark, input_dir, "protected_sites")))
-    sources = emission_sources(emitter_totals(*read_releases_and_facilities(spark, input_dir)))
-    return discs, zone_overlaps(discs, sources)
+def _read_zones(spark: SparkSession, input_dir: str) -> EmitterZones:
+    return EmitterZones(emitter_totals(*read_releases_and_facilities(spark, input_dir)))

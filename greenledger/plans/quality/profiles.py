@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenledger.functions.grid import EMPTY_BLOCK
 from greenledger.operators import audit
 from greenledger.operators.cleaning import normalize_text
 from greenledger.operators.reshape import stack_tables
@@ -20,7 +21,7 @@ INTENDED_KEYS = {
 }
 
 # What the registers write for an unknown area, an unconverted point and a missing grid point.
-SENTINELS = ("-99", "inf", "{X:, Y:}")
+SENTINELS = ("-99", "inf", EMPTY_BLOCK)
 
 _MAIN_REGISTERS = ("protected_sites", "site_impacts", "tree_register")
 _THREAT_CATEGORIES = ("impactcode", "intensity", "pollutioncode", "occurrence", "impact_type")

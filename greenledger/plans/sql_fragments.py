@@ -63,9 +63,10 @@ def union_all(queries: Iterable[str]) -> str:
 
 def reprojected(query: str, x: str, y: str) -> str:
     """The rows of `query` with WGS84 `lat` and `long`, by the guidance note's constants and iterations."""
-    a, e2, b, t0, n, r0 = 6377397.155, 0.006674372231802, 1.000597498372, 1.003419163967, 0.979924704621, 1298039.0046
+    a, e2 = 6377397.155, 0.006674372231802145
+    b, t0, n, r0 = 1.0005974983716484, 1.0034191639671806, 0.9799247046208296, 1298039.0046228222
     tilt, arcsec = "radians(30 + 17 / 60 + 17.30311 / 3600)", "radians(1 / 3600)"
-    wgs_a, wgs_e2 = 6378137.0, 0.006694379990141
+    wgs_a, wgs_e2 = 6378137.0, 0.0066943799901413165
     return f"""
     SELECT * EXCLUDE (_d, _t, _u, _long, _lat, _normal, _x0, _y0, _z0, _x, _y, _z, _p) FROM (
         SELECT *,

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import or_zero, sum_where
-from greenledger.functions.text import is_blank, normalized
+from greenledger.functions.text import is_blank, is_unlisted, normalized
 from greenledger.operators.audit import (
     dependency_audit,
     duplicate_keys,
     duplicate_rows,
     missing_pairs,
     same_rows,
+    value_counts,
 )
 from greenledger.operators.joins import skew_join
 from greenledger.plans.threats.tables import (
@@ -22,7 +23,7 @@ from greenledger.plans.threats.tables import (
     read_records_and_codes,
     validate_records,
 )
-from greenledger.plans.threats.taxonomy import code_level, code_skeleton, country_of
+from greenledger.plans.threats.taxonomy import ALLOWED_VALUES, MEANINGLESS_VALUES, code_level, code_skeleton, country_of
 from greenledger.sources.raw import read_raw
 
 
@@ -136,6 +137,35 @@ def code_description_dependency(spark: SparkSession, input_dir: str) -> DataFram
     )
 
 
+def shared_code_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The canonical wordings that stand for several codes in use, which a report by wording would merge."""
+    return (
+        validate_records(*read_records_and_codes(spark, input_dir))
+        .groupBy("description", "impactcode")
+        .count()
+        .groupBy("description")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("impactcode")), "|").alias("codes"),
+            F.count("*").alias("code_count"),
+            F.sum("count").alias("records"),
+        )
+        .filter((F.col("code_count") > 1) & (F.col("description") != ""))
+    )
+
+
+def unexpected_field_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The entries that the reporting form does not allow, and whether cleaning turns them into UNKNOWN."""
+    records, _ = read_records_and_codes(spark, input_dir)
+    field, value = F.col("column_name"), F.col("value")
+    unexpected = (F.when(field == name, is_unlisted(value, allowed)) for name, allowed in ALLOWED_VALUES.items())
+    caught = (F.when(field == name, value.isin(*tokens)) for name, tokens in MEANINGLESS_VALUES.items())
+    return (
+        value_counts(records, list(ALLOWED_VALUES))
+        .filter(F.coalesce(*unexpected))
+        .withColumn("becomes_unknown", F.coalesce(*caught, F.lit(False)))
+    )
+
+
 def canonical_description_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The valid records whose wording is that of some code in the list, not necessarily their own."""
     records, codes = read_records_and_codes(spark, input_dir)

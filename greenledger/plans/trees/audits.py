@@ -1,9 +1,11 @@
 """Audits that compare the tree register with its web pages, a second register and the gazetteer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenledger.functions.grid import EMPTY_BLOCK, block_point, coordinate_blocks, first_coordinate
 from greenledger.functions.numbers import or_zero, parse_int
+from greenledger.functions.text import is_missing
 from greenledger.operators.audit import reconcile_keys
 from greenledger.operators.joins import skew_join
 from greenledger.plans.trees.pages import (
@@ -14,7 +16,13 @@ from greenledger.plans.trees.pages import (
     read_pages,
     trees_on_page,
 )
-from greenledger.plans.trees.tables import MUNICIPALITY, read_gazetteer, read_grid_trees, unlocated_municipalities
+from greenledger.plans.trees.tables import (
+    MUNICIPALITY,
+    read_gazetteer,
+    read_grid_trees,
+    unlocated_municipalities,
+    without_footer,
+)
 from greenledger.sources.raw import read_raw
 
 
@@ -43,6 +51,28 @@ def tree_municipality_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return gaps.filter(F.col("problem").isNotNull())
 
 
+def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The register rows that get no position, and why.
+
+    NOT_SURVEYED rows have no coordinates at all and need field work. The others can be mended at a
+    desk: LATER_BLOCK rows have a readable point after the first block, and MALFORMED rows have none.
+    """
+
+    def is_point(x: Column, y: Column) -> Column:
+        return x.isNotNull() & y.isNotNull()
+
+    reason = (
+        F.when(is_missing(["souradnice"], tokens=[EMPTY_BLOCK]), "NOT_SURVEYED")
+        .when(F.exists(coordinate_blocks("souradnice"), lambda block: is_point(*block_point(block))), "LATER_BLOCK")
+        .otherwise("MALFORMED")
+    )
+    return (
+        without_footer(read_raw(spark, input_dir, "tree_register"))
+        .filter(~is_point(*first_coordinate("souradnice")))
+        .select("kod", "nazev", MUNICIPALITY, "organ_ochrany_prirody", "souradnice", reason.alias("reason"))
+    )
+
+
 def tree_count_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each object's tree count in the register, on the listing and on the detail page, and whether they agree."""
     pages = read_pages(spark, input_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.dates import utc_day
-from greenledger.operators.cleaning import missing, normalize_text
+from greenledger.functions.text import is_missing
+from greenledger.operators.cleaning import normalize_text
 from greenledger.operators.ranking import latest_per_key
 from greenledger.plans.emissions.tables import with_amount
 from greenledger.plans.pressure.tables import SITE_KEY, pressure_index
@@ -113,7 +114,7 @@ def release_latest_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     feed = Feed(spark, input_dir, "pollutant_releases", output_dir, "release_latest_upsert")
     series = ["icp", "nazev_typu_uniku", "nazev_latky"]
     keys, newest = [*series, "rok"], ["reported_at", "amount", "nazev_provozovny"]
-    incomplete = missing(series)
+    incomplete = is_missing(series)
 
     def latest(reports: DataFrame) -> DataFrame:
         usable = with_amount(reports.filter(~incomplete)).select(*keys, "nazev_provozovny", "amount", "reported_at")
