@@ -63,7 +63,7 @@ def rows_of(result) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ by the relative tolerance."""
+    """Both hold the same rows equally often, in any order; doubles may differ by the tolerance."""
     actual, expected = rows_of(actual), rows_of(expected)
 
     def exact_part(row: tuple) -> str:
@@ -77,10 +77,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     in_order = (sorted(rows, key=lambda row: (exact_part(row), doubles(row))) for rows in (actual, expected))
     for ours, theirs in zip(*in_order):
         pairs = zip(doubles(ours), doubles(theirs))
-        assert all(math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) for a, b in pairs), f"{ours} != {theirs}"
+        assert all(math.isclose(a, b, rel_tol=1e-8, abs_tol=tolerance) for a, b in pairs), f"{ours} != {theirs}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> int:
+def assert_matches_sql(result: DataFrame, sql: str, input_dir: str, tolerance: float = 1e-7) -> int:
     """The result has the columns, types and rows of the SQL; returns how many rows that is."""
     actual, expected = result.toArrow(), run_sql(sql, input_dir)
 
@@ -88,5 +88,5 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> int:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     assert layout(actual) == layout(expected)
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, tolerance)
     return actual.num_rows
