@@ -6,9 +6,13 @@ batches. It only finds the cells; what they mean is left to column expressions.
 
 import re
 import sys
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import islice
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,6 +37,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
+_START = attrgetter("start")
+
 Cell = tuple[str, str | None]
 
 
@@ -66,46 +72,53 @@ class _Element:
         return unescape("".join(values[-1])) if values else None
 
 
-def _scan(html: str) -> tuple[list[_Element | None], list[str]]:
-    """For each token of markup, the element it opens, if any, and the text that follows it.
+def _scan(html: str) -> tuple[dict[str, list[_Element]], list[str]]:
+    """The page's elements by name, in order, and the text that follows each token of markup.
 
     An end tag closes the nearest open element of its name and all that are still open inside it.
     """
     parts = _MARKUP.split(html)
     texts = parts[4::4]
-    opened: list[_Element | None] = [None] * len(texts)
-    stack: list[_Element] = []
+    elements, still_open, stack = defaultdict(list), defaultdict(int), []
     for at, (tag, attributes) in enumerate(zip(parts[2::4], parts[3::4])):
         if tag is None:
             continue
-        tag = tag.lower()
+        name = tag.lower().removeprefix("/")
         if tag[0] != "/":
-            opened[at] = element = _Element(tag, attributes, at, len(texts))
-            if tag in _VOID_ELEMENTS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
-                element.end = at
-            else:
+            element = _Element(name, attributes, at, at)
+            elements[name].append(element)
+            if not (name in _VOID_ELEMENTS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes))):
+                element.end = len(texts)
                 stack.append(element)
+                still_open[name] += 1
             continue
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth].name == tag[1:]:
-                while len(stack) > depth:
-                    stack.pop().end = at
+        while still_open[name]:
+            element = stack.pop()
+            element.end = at
+            still_open[element.name] -= 1
+            if element.name == name:
                 break
-    return opened, texts
+    return elements, texts
 
 
 def table_rows(html: str, selector: TableSelector) -> list[list[Cell]]:
     """The selected rows of one page; each cell is its text and the target of its first link."""
-    opened, texts = _scan(html)
+    elements, texts = _scan(html)
 
-    def inside(parent: _Element | None, name: str) -> list[_Element]:
-        descendants = opened[parent.start + 1 : parent.end] if parent else ()
-        return [element for element in descendants if element and element.name == name]
+    def inside(parent: _Element | None, name: str) -> Iterator[_Element]:
+        named = elements[name]
+        if parent and named:
+            for place in range(bisect_right(named, parent.start, key=_START), len(named)):
+                if named[place].start >= parent.end:
+                    break
+                yield named[place]
 
     def read(cell: _Element) -> Cell:
         text = "".join([unescape(fragment).strip() for fragment in texts[cell.start : cell.end]])
-        targets = [target for link in inside(cell, "a") if (target := link.attribute("href")) is not None]
-        return text, targets[0] if targets else None
+        for link in inside(cell, "a"):
+            if (target := link.attribute("href")) is not None:
+                return text, target
+        return text, None
 
     scope = _Element("", "", -1, len(texts))
     if selector.form_name:
@@ -113,9 +126,9 @@ def table_rows(html: str, selector: TableSelector) -> list[list[Cell]]:
     tables = inside(scope, "table")
     scope = next((table for table in tables if selector.css_class in (table.attribute("class") or "").split()), None)
     if selector.prefer_body:
-        scope = next(iter(inside(scope, "tbody")), scope)
-    rows = (inside(row, "td") for row in inside(scope, "tr"))
-    return [[read(cell) for cell in cells[: selector.width]] for cells in rows if len(cells) >= selector.width]
+        scope = next(inside(scope, "tbody"), scope)
+    rows = (list(islice(inside(row, "td"), selector.width)) for row in inside(scope, "tr"))
+    return [[read(cell) for cell in cells] for cells in rows if len(cells) == selector.width]
 
 
 def extract_table(pages: DataFrame, selector: TableSelector, html: str = "html") -> DataFrame:

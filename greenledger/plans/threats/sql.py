@@ -1,7 +1,7 @@
 """The threat results in DuckDB SQL."""
 
-from greenledger.plans.sql_fragments import blank, literals, norm, norm_columns, point_number
-from greenledger.plans.threats.taxonomy import CATEGORY_LABELS
+from greenledger.plans.sql_fragments import blank, literals, norm, norm_columns, point_number, union_all
+from greenledger.plans.threats.taxonomy import ALLOWED_VALUES, CATEGORY_LABELS, MEANINGLESS_VALUES
 from greenledger.sources.schemas import RAW_SCHEMAS
 
 REF_CODES = f"SELECT * EXCLUDE (code_edit) FROM (SELECT {norm_columns(RAW_SCHEMAS['impact_codes'].names)} FROM impact_codes)"
@@ -115,6 +115,21 @@ SELECT impactcode, description, count(*) AS records,
 FROM valid WHERE description IS NOT NULL GROUP BY 1, 2
 """
 
+SHARED_CODE_DESCRIPTIONS = f"""
+SELECT description, string_agg(DISTINCT impactcode, '|' ORDER BY impactcode) AS codes,
+       count(DISTINCT impactcode) AS code_count, count(*) AS records
+FROM ({IMPACT_CLEAN}) WHERE description <> '' GROUP BY 1 HAVING code_count > 1
+"""
+
+UNEXPECTED_FIELD_VALUES = WITH_RECORDS + union_all(
+    f"""
+    SELECT '{field}' AS column_name, {field} AS value, count(*) AS row_count,
+           {field} IN ({literals(MEANINGLESS_VALUES.get(field, [""]))}) AS becomes_unknown
+    FROM records WHERE {field} NOT IN ('', {literals(allowed)}) GROUP BY {field}
+    """
+    for field, allowed in ALLOWED_VALUES.items()
+)
+
 CANONICAL_DESCRIPTION_RECORDS = f"""{WITH_RECORDS}
 SELECT * FROM valid SEMI JOIN codes ON description = description_use_for_reporting
 """

@@ -64,7 +64,8 @@ class CodeRecommender:
             )
         )
         evidence = F.log1p(F.col("sites") / (F.col("frequency") * _PRIOR_SITES))
-        self._evidence = together.join(self.popularity, "suggested_code").select(
+        both_ways = together.union(together.select("suggested_code", "code", "sites")).filter("code != suggested_code")
+        self._evidence = both_ways.join(self.popularity, "suggested_code").select(
             "code", "suggested_code", evidence.alias("evidence")
         )
 

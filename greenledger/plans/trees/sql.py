@@ -156,6 +156,17 @@ WITH trees AS ({TREES_SJTSK}), gaps AS (
 SELECT *, (SELECT count(*) FROM trees WHERE obec_s_rozsirenou_pusobnosti = municipality) AS register_rows FROM gaps
 """
 
+TREES_WITHOUT_POSITION = f"""
+SELECT kod, nazev, obec_s_rozsirenou_pusobnosti, organ_ochrany_prirody, souradnice,
+       CASE WHEN {blank("souradnice")} OR trim(souradnice, ' ') = '{{X:, Y:}}' THEN 'NOT_SURVEYED'
+            WHEN list_count(points) > 0 THEN 'LATER_BLOCK' ELSE 'MALFORMED' END AS reason
+FROM (
+    SELECT *, [{_grid_metres("block", "X")} + {_grid_metres("block", "Y")} FOR block IN {_BLOCKS}] AS points
+    FROM {_REGISTER}
+)
+WHERE points[1] IS NULL
+"""
+
 TREE_COUNT_RECONCILE = f"""
 WITH register AS (SELECT kod, max({whole_number("pocet_skutecny")}) AS register_count FROM ({TREES_SJTSK}) GROUP BY 1),
 details AS (SELECT id, sum(cnt)::BIGINT AS total FROM ({TREE_TAXA_EXTRACT}) GROUP BY 1),

@@ -26,7 +26,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, m
     """Read CSV with a declared schema, or else all as text; empty text is '' and other empty fields are null.
 
     A file whose header differs from the schema, or a malformed row, stops the job. Without
-    `multiline` Spark can split large files, but no field may then hold a line break.
+    `multiline` Spark can split large files, but no field may then hold a line break. In a file
+    whose lines end in CRLF, such breaks inside fields are read as LF.
     """
     return _reader(spark, multiline).csv(path, schema=schema).fillna("")
 

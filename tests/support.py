@@ -90,3 +90,13 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str, tolerance: f
     assert layout(actual) == layout(expected)
     assert_same_rows(actual, expected, tolerance)
     return actual.num_rows
+
+
+def brute_force_groups(nodes, links) -> list[tuple]:
+    """Each distinct node with the smallest node it can reach, and how many it can reach."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    return [(node, min(group), len(group)) for node, group in groups.items()]
