@@ -42,18 +42,20 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def missing_profile(df: DataFrame, sentinels: Sequence[str]) -> DataFrame:
     """For each text column, how many values are null, blank, one of `sentinels`, or filled."""
-    value = F.trim("value")
-    counts = df.unpivot([], df.columns, "column_name", "value").select(
+
+    def counters(name: str) -> Column:
+        value = F.trim(name)
+        counts = F.array(F.count(name), F.count_if(value == ""), F.count_if(value.isin(*sentinels)))
+        return F.struct(F.lit(name).alias("column_name"), counts.alias("counts"))
+
+    totals = df.agg(F.count("*").alias("total"), F.array(*map(counters, df.columns)).alias("per_column"))
+    present, blank, sentinel = (F.col("counts")[place] for place in range(3))
+    return totals.select("total", F.inline("per_column")).select(
         "column_name",
-        F.when(value.isNull(), 0).when(value == "", 1).when(value.isin(*sentinels), 2).otherwise(3).alias("state"),
-    )
-    # Every column gets its row, also when the table is empty.
-    names = df.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(df.columns)).alias("column_name"))
-    states = ("null_rows", "blank_rows", "sentinel_rows", "filled_rows")
-    return (
-        counts.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(*(F.count_if(F.col("state") == state).alias(name) for state, name in enumerate(states)))
+        (F.col("total") - present).alias("null_rows"),
+        blank.alias("blank_rows"),
+        sentinel.alias("sentinel_rows"),
+        (present - blank - sentinel).alias("filled_rows"),
     )
 
 

@@ -6,9 +6,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions
 from greenledger.sources.workspace import materialize
 
-MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_SAMPLE = 0.01
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -37,36 +37,21 @@ def skew_join(
         packed = F.struct(*keys)
         rows, lookup = rows.withColumn("_packed", packed), lookup.withColumn("_packed", packed).drop(*keys)
         return skew_join(rows, lookup, "_packed", how, many_to_many=many_to_many).drop("_packed")
-    if rows.isStreaming or (_reads_little(rows) and (not many_to_many or _reads_little(lookup))):
-        return rows.join(lookup, keys, how)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming or (reads_little(rows) and (not many_to_many or reads_little(lookup))):
+        return rows.join(lookup, keys, how)
+    if reads_little(lookup):
+        # Spark takes a join of small tables to be as large as their product; stored, it shows its true size.
+        lookup = materialize(lookup)
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how, many_to_many)
 
 
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def _reads_little(df: DataFrame) -> bool:
-    """Whether all that `df` reads is within the broadcast limit, so that no key can overload a task."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())) <= _broadcast_limit(df)
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    """Check the size against the session's broadcast limit.
-
-    Spark estimates a join of two small tables as the product of their sizes, so a table derived
-    from small inputs gets a second chance by having its rows counted.
-    """
-    if _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(df):
-        return True
-    return _reads_little(df) and df.count() <= MAX_BROADCAST_ROWS
+def _cheap_to_sample(df: DataFrame) -> DataFrame:
+    """Reading the key columns again costs little, but a shuffle should not be done twice."""
+    return materialize(df) if needs_shuffle(df) else df
 
 
 def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,7 +60,7 @@ def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     There are at most twice as many as there are partitions, which bounds the broadcast. The
     sample only decides where rows go, never which rows match.
     """
-    budget = 2 * df.sparkSession._jconf.numShufflePartitions()
+    budget = 2 * shuffle_partitions(df)
     counts = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("_key").count()
     largest = counts.orderBy(F.desc("count")).limit(budget + 1)
     share = F.col("count") / F.max("count").over(Window.partitionBy())
@@ -101,6 +86,8 @@ def _slice_and_copy(sliced: DataFrame, copied: DataFrame, hot: DataFrame, keys:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType, many_to_many: bool) -> DataFrame:
     for key in keys:
         lookup = lookup.filter(F.col(key).isNotNull())
+    rows = _cheap_to_sample(rows)
+    lookup = _cheap_to_sample(lookup) if many_to_many else lookup
     left, right = _slice_and_copy(rows, lookup, _hot_keys(rows, keys), keys, "_row_salt")
     if not many_to_many:
         return left.join(right, [*keys, "_row_salt"], how).drop("_row_salt")

@@ -26,15 +26,17 @@ def polygon_edges(df: DataFrame, key: str, wkt: str) -> DataFrame:
     and `end` of each edge. A coordinate that is no number stops the job.
     """
 
-    def position(vertex: Column) -> Column:
-        numbers = F.regexp_extract_all(vertex, F.lit(r"[^\s()]+"), 0).cast("array<double>")
-        return F.struct(*earth_centred(numbers[1], numbers[0]))
+    def numbers(vertex: Column) -> Column:
+        return F.regexp_extract_all(vertex, F.lit(r"[^\s()]+"), 0).cast("array<double>")
+
+    def position(degrees: Column) -> Column:
+        return F.struct(*earth_centred(degrees[1], degrees[0]))
 
     rings = df.select(key, F.posexplode(F.regexp_extract_all(wkt, F.lit(_RING), 0)).alias("ring", "text")).select(
         key,
         "ring",
         (~F.col("text").rlike(r"\A\(\s*\(")).alias("is_hole"),
-        F.transform(F.split("text", ","), position).alias("vertices"),
+        F.transform(F.transform(F.split("text", ","), numbers), position).alias("vertices"),
     )
     count = F.size("vertices") - 1
     edges = F.arrays_zip(F.slice("vertices", 1, count).alias("start"), F.slice("vertices", 2, count).alias("end"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from greenledger.operators.joins import skew_join
+from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import materialize
 
 # A cell with more points than this is split, into this many parts along each axis.
@@ -59,6 +60,7 @@ class PointIndex:
         `lump_within` column (by default the reach) can come as one row, with the sums of all its points
         and the position of one of them.
         """
+        queries = self._dealt_out(queries)
         if "reach" not in queries.columns:
             queries = queries.withColumn("reach", F.lit(self._reach))
         lump_within = F.col("lump_within" if "lump_within" in queries.columns else "reach")
@@ -90,7 +92,7 @@ class PointIndex:
         if self._points.count() <= self._shipped_points:
             return self._nearest_of_few(queries, label)
 
-        open_cells = self._cells_around(queries, F.lit(self._reach), self._sides[0])
+        open_cells = self._cells_around(self._dealt_out(queries), F.lit(self._reach), self._sides[0])
         for side, finer in zip(self._sides, self._sides[1:]):
             pairs = self._step_down(open_cells, side, finer).filter(F.col("_gap") <= self._reach)
             bounded = pairs.withColumn("_best", F.min("distance").over(Window.partitionBy(*queries.columns)))
@@ -114,6 +116,10 @@ class PointIndex:
             sides.append(sides[-1] / SPLIT)
         return sides
 
+    def _dealt_out(self, queries: DataFrame) -> DataFrame:
+        """Where points crowd, some queries take far more work than others, so they are mixed across tasks."""
+        return spread(queries, *queries.columns) if len(self._sides) > 1 else queries
+
     def _cell(self, side: float) -> Column:
         return self._per_axis(lambda axis: F.floor(F.col(axis) / side))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.operators.joins import skew_join
+from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import materialize
 
 # Larger sets get shorter signatures, so that they need no more than about this many of them.
@@ -42,12 +43,12 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     partner_lengths = F.transform(
         F.sequence(_at_least(size, threshold), size), lambda partner: _signature_length(partner, threshold)
     )
-    as_larger = ordered.withColumns(
+    as_larger = spread(ordered, "set_id").withColumns(
         {"length": F.explode(F.array_distinct(partner_lengths)), "spare": size - _at_least(size, threshold)}
     )
     matches = skew_join(
         _signatures(as_larger).toDF("signature", "set_b", "size_b"),
-        _signatures(as_smaller).toDF("signature", "set_a", "size_a"),
+        materialize(_signatures(as_smaller).toDF("signature", "set_a", "size_a")),
         "signature",
         many_to_many=True,
     )
@@ -56,7 +57,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         & (F.col("size_a") >= _at_least(F.col("size_b"), threshold))
     )
 
-    pairs = materialize(candidates.select("set_a", "set_b").distinct())
+    pairs = candidates.select("set_a", "set_b").distinct()
     for side in ("a", "b"):
         pairs = skew_join(pairs, ordered.select("set_id", "items").toDF(f"set_{side}", f"items_{side}"), f"set_{side}")
     shared = F.size(F.array_intersect("items_a", "items_b")).cast("long")

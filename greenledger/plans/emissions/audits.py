@@ -79,7 +79,7 @@ def release_outliers(spark: SparkSession, input_dir: str, max_factor: float = 10
         .agg(F.count("amount").alias("reports"), (F.max("amount") / F.min("amount")).alias("spread"))
         .filter((F.col("reports") >= min_reports) & (F.col("spread") >= max_factor))
     )
-    reports = with_amount(skew_join(releases, suspects.select(*series), series, "left_semi"))
+    reports = with_amount(skew_join(releases, materialize(suspects.select(*series)), series, "left_semi"))
     reports = materialize(reports.select(*series, "rok", positive_amount().alias("amount")))
 
     factor = F.col("amount") / F.col("median")

@@ -96,4 +96,4 @@ def _read_clean_sites(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _in_order(sites: DataFrame, keys: list[str]) -> DataFrame:
     """Rank and sort; the site code breaks ties, so that a very common name spreads over several tasks."""
-    return rank_rows(sites, keys).select("position", *sites.columns).orderBy("position", "site_code")
+    return rank_rows(materialize(sites), keys).select("position", *sites.columns).orderBy("position", "site_code")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from greenledger.operators.components import linked_groups
 from greenledger.operators.joins import skew_join
 from greenledger.operators.set_similarity import similar_sets
+from greenledger.operators.sizing import spread
 from greenledger.plans.threats.tables import read_records_and_codes, site_code_sets
 from greenledger.plans.threats.taxonomy import is_negative
 from greenledger.sources.workspace import materialize
@@ -18,12 +19,13 @@ from greenledger.sources.workspace import materialize
 def count_code_pairs(sets: DataFrame) -> DataFrame:
     """The number of `sites` that have both `code_a` and `code_b`, from each site's sorted `codes`.
 
-    A code paired with itself gives all sites that have it. Both a site's pairs and the result are
-    bounded by the code list, not by the data, and pairs are summed within each task as they arise.
+    A code paired with itself gives all sites that have it. Sites with equal sets are counted together.
+    The pairs of a set are bounded by the code list, not by the data, and each task adds them up as they
+    arise, so only its totals are shuffled.
     """
-    firsts = sets.select("codes", F.posexplode("codes").alias("place", "code_a"))
-    pairs = firsts.select("code_a", F.explode(F.slice("codes", F.col("place") + 1, F.size("codes"))).alias("code_b"))
-    return pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("sites"))
+    firsts = sets.groupBy("codes").count().select("*", F.posexplode("codes").alias("place", "code_a"))
+    pairs = firsts.withColumn("code_b", F.explode(F.slice("codes", F.col("place") + 1, F.size("codes"))))
+    return pairs.groupBy("code_a", "code_b").agg(F.sum("count").alias("sites"))
 
 
 def threat_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -76,8 +78,8 @@ def similar_threat_sites(
         "set_id AS set_a", "set_id AS set_b", "bigint(size(items)) AS shared", "1.0D AS similarity"
     )
     pairs = materialize(set_pairs.unionByName(identical))
-    for side in ("a", "b"):
-        pairs = skew_join(pairs, members.toDF(f"site_{side}", f"set_{side}"), f"set_{side}", many_to_many=True)
+    pairs = skew_join(pairs, members.toDF("site_a", "set_a"), "set_a", many_to_many=True)
+    pairs = skew_join(spread(pairs, "site_a"), members.toDF("site_b", "set_b"), "set_b", many_to_many=True)
     return pairs.filter((F.col("set_a") != F.col("set_b")) | (F.col("site_a") < F.col("site_b"))).select(
         F.least("site_a", "site_b").alias("site_a"),
         F.greatest("site_a", "site_b").alias("site_b"),
