@@ -67,10 +67,9 @@ def overlap_with_discs(discs: DataFrame, edges: DataFrame, key: str) -> DataFram
     def along(direction: str, point: str) -> Column:
         return _dot([F.col(direction)[place] for place in range(3)], [F.col(f"{point}.{axis}") for axis in "xyz"])
 
-    flat = skew_join(oriented, edges, key, many_to_many=True).withColumns(
-        {f"{point}_{direction}": along(direction, point) for point in ("start", "end") for direction in ("east", "north")}
-    )
-    per_ring = _with_wedge_area(flat).groupBy(*discs.columns, "ring", "is_hole").agg(F.abs(F.sum("wedge")).alias("area"))
+    in_plane = {f"{point}_{axis}": along(axis, point) for point in ("start", "end") for axis in ("east", "north")}
+    wedges = _with_wedge_area(skew_join(oriented, edges, key, many_to_many=True).withColumns(in_plane))
+    per_ring = wedges.groupBy(*discs.columns, "ring", "is_hole").agg(F.abs(F.sum("wedge")).alias("area"))
     signed = F.when(F.col("is_hole"), -F.col("area")).otherwise(F.col("area"))
     return per_ring.groupBy(*discs.columns).agg(F.sum(signed).alias("overlap"))
 
@@ -83,7 +82,9 @@ def _with_wedge_area(edges: DataFrame) -> DataFrame:
     # Positions along the edge run from 0 to 1; its line is inside the disc within `half` of `middle`.
     length2, sideways = _dot(step, step), _cross(start, step)
     chord = F.sqrt(F.greatest(radius * radius * length2 - sideways * sideways, F.lit(0.0)))
-    crossing = edges.withColumns({"middle": F.try_divide(-_dot(start, step), length2), "half": F.try_divide(chord, length2)})
+    crossing = edges.withColumns(
+        {"middle": F.try_divide(-_dot(start, step), length2), "half": F.try_divide(chord, length2)}
+    )
 
     def on_edge(position: Column) -> Column:
         return F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0))

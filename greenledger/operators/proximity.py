@@ -134,7 +134,9 @@ class PointIndex:
             spread = spread.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
         return spread.select(*queries.columns, self._per_axis(lambda axis: F.col(f"_{axis}")).alias("_cell"))
 
-    def _step_down(self, open_cells: DataFrame, side: float, finer: float | None, sums: Sequence[str] = ()) -> DataFrame:
+    def _step_down(
+        self, open_cells: DataFrame, side: float, finer: float | None, sums: Sequence[str] = ()
+    ) -> DataFrame:
         """Pair queries with what their open cells hold: the `finer` cells, or else the points themselves.
 
         `distance` leads to an actual point; `_gap` and `_span` are the least and the greatest distance

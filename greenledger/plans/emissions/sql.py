@@ -11,7 +11,9 @@ from greenledger.plans.sql_fragments import (
     union_all,
 )
 
-RELEASES = f"SELECT *, nazev_provozovny AS provozovna, {comma_number('mnozstvi_celkem')} AS amount FROM pollutant_releases"
+RELEASES = f"""
+SELECT *, nazev_provozovny AS provozovna, {comma_number("mnozstvi_celkem")} AS amount FROM pollutant_releases
+"""
 _AIR = f"SELECT * FROM ({RELEASES}) WHERE nazev_typu_uniku = '{AIR_RELEASE}'"
 
 FACILITY_POSITIONS = f"""
@@ -26,7 +28,8 @@ _COORDINATES = """max(x) AS jtsk_x_provozovna, max(y) AS jtsk_y_provozovna,
 _LISTED = f"nazev_latky IN ({literals(SUBSTANCES.values())})"
 
 AIR_EMISSIONS_LONG = f"""
-SELECT icp, provozovna, nazev_latky, sum(amount) AS mnozstvi_celkem, {_COORDINATES}, coalesce({_LISTED}, false) AS listed
+SELECT icp, provozovna, nazev_latky, sum(amount) AS mnozstvi_celkem, {_COORDINATES},
+       coalesce({_LISTED}, false) AS listed
 FROM {_LOCATED_AIR} GROUP BY 1, 2, 3
 """
 

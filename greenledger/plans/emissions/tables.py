@@ -55,8 +55,8 @@ def facility_register(facilities: DataFrame, strict: bool = False) -> DataFrame:
 
 def emissions_by_substance(releases: DataFrame, facilities: DataFrame, strict: bool = False) -> DataFrame:
     """The air emissions of each facility and substance, with the facility's coordinates."""
-    located = _substance_totals(releases, strict).join(facility_register(facilities, strict), FACILITY_KEY, "left")
-    return located.select(
+    totals = air_releases(releases, strict).groupBy(*FACILITY_KEY, "nazev_latky").agg(F.sum("amount").alias("amount"))
+    return totals.join(facility_register(facilities, strict), FACILITY_KEY, "left").select(
         *FACILITY_KEY,
         "nazev_latky",
         (F.col("amount") * _times_listed()).alias("mnozstvi_celkem"),
@@ -71,16 +71,18 @@ def air_emissions(
     """One row per facility for mapping: coordinates, a column per listed substance, and their total."""
     wide = pivot_sum(air_releases(releases, strict), FACILITY_KEY, "nazev_latky", "amount", substances)
     located = wide.join(facility_register(facilities, strict), FACILITY_KEY, "left")
+    amounts = (f"`{name}` * times_listed AS `{name}`" for name in substances)
     return (
         located.withColumns({"unik": F.lit(AIR_RELEASE), "times_listed": _times_listed()})
-        .selectExpr(*FACILITY_KEY, "unik", *COORDINATES, *(f"`{name}` * times_listed AS `{name}`" for name in substances))
+        .selectExpr(*FACILITY_KEY, "unik", *COORDINATES, *amounts)
         .withColumn("celkem_mnozstvi", row_total(substances))
     )
 
 
 def emitter_totals(releases: DataFrame, facilities: DataFrame, substances: Mapping[str, str] = SUBSTANCES) -> DataFrame:
     """The keys, coordinates and total of `air_emissions`, without the cost of its substance columns."""
-    totals = air_releases(releases).groupBy(*FACILITY_KEY).agg(sum_where(_is_listed(substances), "amount").alias("amount"))
+    listed_amount = sum_where(_is_listed(substances), "amount")
+    totals = air_releases(releases).groupBy(*FACILITY_KEY).agg(listed_amount.alias("amount"))
     return totals.join(facility_register(facilities), FACILITY_KEY, "left").select(
         *FACILITY_KEY, *COORDINATES, (F.col("amount") * _times_listed()).alias("celkem_mnozstvi")
     )
@@ -91,10 +93,6 @@ def read_releases_and_facilities(spark: SparkSession, input_dir: str) -> tuple[D
     return read_raw(spark, input_dir, "pollutant_releases"), read_raw(spark, input_dir, "facilities")
 
 
-def _substance_totals(releases: DataFrame, strict: bool) -> DataFrame:
-    return air_releases(releases, strict).groupBy(*FACILITY_KEY, "nazev_latky").agg(F.sum("amount").alias("amount"))
-
-
 def _is_listed(substances: Mapping[str, str]) -> Column:
     return F.col("nazev_latky").isin(*substances.values()).eqNullSafe(True)
 

@@ -35,7 +35,8 @@ def pressure_vs_reported_pollution(spark: SparkSession, input_dir: str) -> DataF
         .groupBy("sitecode")
         .agg(F.count_if((F.col("l1_code") == POLLUTION_CATEGORY) & is_negative()).alias("pollution"))
     )
-    indexed = _indexed_sites(spark, input_dir).select("site_kind", normalized("sitecode").alias("sitecode"), "tlak_index")
+    sitecode = normalized("sitecode").alias("sitecode")
+    indexed = _indexed_sites(spark, input_dir).select("site_kind", sitecode, "tlak_index")
     reporting = F.when(F.col("pollution") > 0, "POLLUTION").when(F.col("pollution") == 0, "OTHER").otherwise("NONE")
     sites = materialize(
         skew_join(indexed, reports, "sitecode", "left").select("site_kind", reporting.alias("reporting"), "tlak_index")

@@ -2,6 +2,7 @@
 
 from greenledger.plans.quality.profiles import INTENDED_KEYS
 from greenledger.plans.sql_fragments import blank, norm, union_all
+from greenledger.plans.trees.tables import MUNICIPALITY
 from greenledger.sources.schemas import RAW_SCHEMAS
 
 KEY_AUDIT = union_all(
@@ -9,7 +10,8 @@ KEY_AUDIT = union_all(
     SELECT '{table}' AS table_name, count(*) AS row_count, count(*) FILTER (gap) AS blank_key_rows,
            count(DISTINCT key) FILTER (NOT gap) AS distinct_keys,
            count(DISTINCT key) FILTER (NOT gap AND copies > 1) AS repeated_keys,
-           count(*) FILTER (NOT gap AND copies > 1) AS rows_with_repeated_key, distinct_keys = row_count AS is_primary_key
+           count(*) FILTER (NOT gap AND copies > 1) AS rows_with_repeated_key,
+           distinct_keys = row_count AS is_primary_key
     FROM (
         SELECT [{", ".join(keys)}] AS key, {" OR ".join(map(blank, keys))} AS gap,
                count(*) OVER (PARTITION BY {", ".join(keys)}) AS copies
@@ -39,7 +41,7 @@ DOMAIN_PROFILE = union_all(
     """
     for table, kept, columns in (
         ("site_impacts", "true", "impactcode intensity pollutioncode occurrence impact_type"),
-        ("tree_register", "kod IS DISTINCT FROM 'COUNT:'", "kraj okres obec_s_rozsirenou_pusobnosti organ_ochrany_prirody"),
+        ("tree_register", "kod IS DISTINCT FROM 'COUNT:'", f"kraj okres {MUNICIPALITY} organ_ochrany_prirody"),
     )
     for column in columns.split()
 )

@@ -76,7 +76,8 @@ def reprojected(query: str, x: str, y: str) -> str:
             radians(24 + 50 / 60) - asin(cos(_t) * sin(_d) / cos(_u)) / {b} AS _long
         FROM ({query})
     ), LATERAL (
-        SELECT list_reduce([_u, 0, 0, 0, 0, 0, 0], lambda guess, step: 2 * atan(pow(tan(_u / 2 + pi() / 4) / {t0}, 1 / {b})
+        SELECT list_reduce([_u, 0, 0, 0, 0, 0, 0], lambda guess, step:
+            2 * atan(pow(tan(_u / 2 + pi() / 4) / {t0}, 1 / {b})
             * pow((1 + sqrt({e2}) * sin(guess)) / (1 - sqrt({e2}) * sin(guess)), sqrt({e2}) / 2)) - pi() / 2) AS _lat
     ), LATERAL (
         SELECT {a} / sqrt(1 - {e2} * sin(_lat) * sin(_lat)) AS _normal,

@@ -77,7 +77,7 @@ def invalid_code_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     invalid = keep_unlisted(records.groupBy("impactcode").agg(F.count("*").alias("records")), codes)
     unambiguous = F.when(F.min("code") == F.max("code"), F.min("code"))
     intended = codes.groupBy(code_skeleton("code").alias("skeleton")).agg(unambiguous.alias("suggested_code"))
-    return invalid.withColumn("skeleton", code_skeleton("impactcode")).join(intended, "skeleton", "left").drop("skeleton")
+    return invalid.join(intended, code_skeleton("impactcode") == F.col("skeleton"), "left").drop("skeleton")
 
 
 def unused_codes(spark: SparkSession, input_dir: str) -> DataFrame:

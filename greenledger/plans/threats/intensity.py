@@ -56,7 +56,8 @@ class NaiveBayes:
         seen = counts.unpivot(["intensity", "count"], list(FEATURES), "feature", "value")
         records = row_total(INTENSITIES) + _PRIOR_RECORDS
         evidence = (
-            F.log((F.col(level) / share + _PRIOR_RECORDS) / records).alias(level) for level, share in self._prior.items()
+            F.log((F.col(level) / share + _PRIOR_RECORDS) / records).alias(level)
+            for level, share in self._prior.items()
         )
         weighed = seen.groupBy("feature", "value").agg(*per_class).withColumn("evidence", F.struct(*evidence))
         self._evidence = materialize(weighed.drop(*INTENSITIES))
@@ -71,8 +72,8 @@ class NaiveBayes:
         def score(level: str) -> Column:
             return row_total(f"from_{feature}.{level}" for feature in FEATURES) + math.log(self._prior[level])
 
-        best = F.greatest(*(F.struct(score(level).alias("score"), F.lit(level).alias("level")) for level in INTENSITIES))
-        return scored.select(*rows.columns, best["level"].alias("predicted"))
+        options = (F.struct(score(level).alias("score"), F.lit(level).alias("level")) for level in INTENSITIES)
+        return scored.select(*rows.columns, F.greatest(*options)["level"].alias("predicted"))
 
 
 def _accuracy(test: DataFrame, training: DataFrame) -> dict[str, float | None]:

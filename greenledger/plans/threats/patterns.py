@@ -47,7 +47,7 @@ def frequent_threat_sets(
     sets = _negative_threat_sets(spark, input_dir)
     total = max(sets.count(), 1)
     needed = max(min_sites, math.ceil(total * Fraction(str(min_support))))
-    # FP-growth takes a share and rounds up; half a site below the limit is safe from rounding errors.
+    # FP-growth takes the ceiling of a share; half a site below the limit is safe from rounding errors.
     miner = FPGrowth(
         itemsCol="codes",
         minSupport=min(1.0, (needed - 0.5) / total),

@@ -4,7 +4,9 @@ from greenledger.plans.sql_fragments import blank, literals, norm, norm_columns,
 from greenledger.plans.threats.taxonomy import ALLOWED_VALUES, CATEGORY_LABELS, MEANINGLESS_VALUES
 from greenledger.sources.schemas import RAW_SCHEMAS
 
-REF_CODES = f"SELECT * EXCLUDE (code_edit) FROM (SELECT {norm_columns(RAW_SCHEMAS['impact_codes'].names)} FROM impact_codes)"
+REF_CODES = f"""
+SELECT * EXCLUDE (code_edit) FROM (SELECT {norm_columns(RAW_SCHEMAS["impact_codes"].names)} FROM impact_codes)
+"""
 
 # Opens a query with the normalized `records` and `codes`, the records `marked`, and the `valid` ones.
 WITH_RECORDS = f"""
@@ -26,7 +28,9 @@ END
 """
 
 IMPACT_CLEAN = f"""{WITH_RECORDS},
-labels AS (SELECT unnest([{literals(CATEGORY_LABELS)}]) AS letter, unnest([{literals(CATEGORY_LABELS.values())}]) AS label)
+labels AS (
+    SELECT unnest([{literals(CATEGORY_LABELS)}]) AS letter, unnest([{literals(CATEGORY_LABELS.values())}]) AS label
+)
 SELECT impactcode, description_use_for_reporting AS description, level1_code AS l1_code, label AS l1_meaning,
        {_CODE_LEVEL} AS impact_code_hierarchy,
        if(occurrence NOT IN ('', 'A', '-'), occurrence, 'UNKNOWN') AS occurrence,
@@ -69,7 +73,8 @@ FROM marked GROUP BY 1
 """
 
 INVALID_CODES = f"""{WITH_RECORDS}
-SELECT impactcode, count(*) AS records, count(*) FILTER (no_description) AS undescribed, count(DISTINCT sitecode) AS sites
+SELECT impactcode, count(*) AS records, count(*) FILTER (no_description) AS undescribed,
+       count(DISTINCT sitecode) AS sites
 FROM marked WHERE coded AND NOT listed GROUP BY 1
 """
 
@@ -179,7 +184,9 @@ GROUP BY threat.country_code, upper(sitename)
 QUALIFY position <= 10
 """
 
-TOP_PRESSURED_SITES = f"SELECT * EXCLUDE (country_code) FROM ({TOP_PRESSURED_SITES_PER_COUNTRY}) WHERE country_code = 'CZ'"
+TOP_PRESSURED_SITES = f"""
+SELECT * EXCLUDE (country_code) FROM ({TOP_PRESSURED_SITES_PER_COUNTRY}) WHERE country_code = 'CZ'
+"""
 
 THREAT_MIX_BY_COUNTRY = f"""
 SELECT country_code, l1_code, l1_meaning, count(*) FILTER (intensity = 'HIGH') AS high_records,
@@ -187,7 +194,10 @@ SELECT country_code, l1_code, l1_meaning, count(*) FILTER (intensity = 'HIGH') A
        count(*) - high_records - medium_records - low_records AS other_records,
        count(*) / sum(count(*)) OVER (PARTITION BY country_code) AS country_share, count(DISTINCT sitecode) AS sites,
        coalesce(sum(area_km2) FILTER (mention = 1 AND area_km2 >= 0), 0)::DOUBLE AS site_area_km2
-FROM (SELECT *, row_number() OVER (PARTITION BY sitecode, l1_code) AS mention FROM ({IMPACT_CLEAN}) WHERE impact_type = 'N')
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sitecode, l1_code) AS mention
+    FROM ({IMPACT_CLEAN}) WHERE impact_type = 'N'
+)
 GROUP BY 1, 2, 3
 """
 
@@ -231,7 +241,8 @@ FROM grown WHERE len(members) > 0 GROUP BY members
 
 SIMILAR_THREAT_SITES = f"""{WITH_RECORDS},
 members AS (
-    SELECT sitecode, impactcode, count(*) OVER (PARTITION BY sitecode) AS size FROM valid GROUP BY 1, 2 QUALIFY size >= 8
+    SELECT sitecode, impactcode, count(*) OVER (PARTITION BY sitecode) AS size
+    FROM valid GROUP BY 1, 2 QUALIFY size >= 8
 )
 SELECT a.sitecode AS site_a, b.sitecode AS site_b, count(*) AS shared_codes,
        count(*) / (a.size + b.size - count(*)) AS similarity

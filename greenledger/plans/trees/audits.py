@@ -54,7 +54,7 @@ def tree_municipality_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
     """The register rows that get no position, and why.
 
-    NOT_SURVEYED rows have no coordinates at all and need field work. The others can be mended at a
+    NOT_MEASURED rows have no coordinates at all and need field work. The others can be mended at a
     desk: LATER_BLOCK rows have a readable point after the first block, and MALFORMED rows have none.
     """
 
@@ -62,7 +62,7 @@ def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
         return x.isNotNull() & y.isNotNull()
 
     reason = (
-        F.when(is_missing(["souradnice"], tokens=[EMPTY_BLOCK]), "NOT_SURVEYED")
+        F.when(is_missing(["souradnice"], tokens=[EMPTY_BLOCK]), "NOT_MEASURED")
         .when(F.exists(coordinate_blocks("souradnice"), lambda block: is_point(*block_point(block))), "LATER_BLOCK")
         .otherwise("MALFORMED")
     )

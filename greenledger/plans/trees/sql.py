@@ -61,7 +61,8 @@ WHERE len(cells) >= 7 AND contains(link, 'ID=')
 """
 
 _SPECIES_FORM = """regexp_extract(page, '(?s)<form name="frm_strom_druhy">.*?</form>')"""
-_SPECIES_BODY = rf"regexp_replace(regexp_extract({_SPECIES_FORM}, '{_DATA_TABLE}'), '(?s).*?<tbody>(.*?)</tbody>.*', '\1')"
+_SPECIES_TABLE = f"regexp_extract({_SPECIES_FORM}, '{_DATA_TABLE}')"
+_SPECIES_BODY = rf"regexp_replace({_SPECIES_TABLE}, '(?s).*?<tbody>(.*?)</tbody>.*', '\1')"
 
 FETCHED_TAXA = f"""
 SELECT page_ref AS id, row_number() OVER (PARTITION BY page_ref ORDER BY place)::INT AS pos, cz, lat,
@@ -100,8 +101,8 @@ WITH items AS (
 SELECT kod, id AS id_web, nazev, trim(cz, ' ') AS taxon_cz, trim(lat, ' ') AS taxon_lat,
        if(counted, cnt, 'NEUVEDENO') AS pocet_stromu_na_tento_taxon,
        if(counted, taxon_cnt_sum::VARCHAR, 'NEUVEDENO') AS pocet_vsech_stromu_na_stanovisti,
-       concat(pocet_skutecny) AS pocet_skutecny, coalesce(['False', 'True'][1 + taxon_confirmed::INT], '') AS pocet_confirmed,
-       taxon_warning
+       concat(pocet_skutecny) AS pocet_skutecny,
+       coalesce(['False', 'True'][1 + taxon_confirmed::INT], '') AS pocet_confirmed, taxon_warning
 FROM (SELECT *, cnt NOT IN ('', '0') AND taxon_cnt_sum <> 0 AS counted FROM items WHERE cz || lat || cnt IS NOT NULL)
 """
 
@@ -158,7 +159,7 @@ SELECT *, (SELECT count(*) FROM trees WHERE obec_s_rozsirenou_pusobnosti = munic
 
 TREES_WITHOUT_POSITION = f"""
 SELECT kod, nazev, obec_s_rozsirenou_pusobnosti, organ_ochrany_prirody, souradnice,
-       CASE WHEN {blank("souradnice")} OR trim(souradnice, ' ') = '{{X:, Y:}}' THEN 'NOT_SURVEYED'
+       CASE WHEN {blank("souradnice")} OR trim(souradnice, ' ') = '{{X:, Y:}}' THEN 'NOT_MEASURED'
             WHEN list_count(points) > 0 THEN 'LATER_BLOCK' ELSE 'MALFORMED' END AS reason
 FROM (
     SELECT *, [{_grid_metres("block", "X")} + {_grid_metres("block", "Y")} FOR block IN {_BLOCKS}] AS points
@@ -233,7 +234,9 @@ SELECT CASE grouping(kraj, okres) WHEN 0 THEN 'DISTRICT' WHEN 1 THEN 'REGION' EL
 FROM objects GROUP BY ROLLUP (kraj, okres)
 """
 
-_DAY = r"""if(regexp_full_match({0}, '\d\d\.\d\d\.\d\d\d\d') AND {0}[7:] <> '0000', try_strptime({0}, '%d.%m.%Y'), NULL)"""
+_DAY = r"""
+if(regexp_full_match({0}, '\d\d\.\d\d\.\d\d\d\d') AND {0}[7:] <> '0000', try_strptime({0}, '%d.%m.%Y'), NULL)
+"""
 
 TREE_DECLARATIONS_BY_YEAR = f"""
 WITH dated AS (

@@ -1,12 +1,12 @@
-"""Raw Parquet tables as file streams."""
+"""Raw tables as file streams."""
 
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenledger.sources.locations import COMMIT_OPTIONS, Location
-from greenledger.sources.raw import locate_raw, read_raw
+from greenledger.sources.locations import Location
+from greenledger.sources.raw import InputError, locate_raw, read_raw
 from greenledger.sources.schemas import RAW_SCHEMAS, no_rows
 from greenledger.sources.store import output_location
 
@@ -14,19 +14,22 @@ from greenledger.sources.store import output_location
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+_CUT_MARKER = "_CUT"
+
 
 class Feed:
-    """The arriving rows of one raw table, and the folder where a streaming job keeps its tables and progress.
+    """The arriving `rows` of one raw table, and the `folder` where a streaming job keeps its tables and progress.
 
     If the table is a Parquet folder, every file that lands in it is a delivery. A one-off export, a
-    single file or CSV, is cut into deliveries when the job first sees it.
+    single file or CSV, is cut into deliveries when the job first sees it, and may not change afterwards.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, table: str, output_dir: str | None, job: str):
         self.folder = output_location(spark, input_dir, output_dir) / job
         source = locate_raw(spark, input_dir, table)
         if not (source.path.endswith(".parquet") and source.is_folder()):
-            source = _cut_into_deliveries(read_raw(spark, input_dir, table), self.folder / "deliveries")
+            source = self._cut_into_deliveries(read_raw(spark, input_dir, table), source)
+
         schema = RAW_SCHEMAS[table]
         files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
         per_batch = min(MAX_FILES_PER_BATCH, max(1, files // MIN_BATCHES))
@@ -50,9 +53,14 @@ class Feed:
         finally:
             query.stop()
 
-
-def _cut_into_deliveries(export: DataFrame, folder: Location) -> Location:
-    if not folder.is_complete():
-        rows_per_file = math.ceil(export.count() / MIN_BATCHES)
-        export.write.mode("overwrite").options(**COMMIT_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(folder.path)
-    return folder
+    def _cut_into_deliveries(self, export: DataFrame, source: Location) -> Location:
+        stored = source.usage()
+        version, cuts = f"{stored.bytes}-{stored.modified_ms}", self.folder / "deliveries"
+        finished = cuts.folders_with(_CUT_MARKER)
+        if not finished:
+            rows_per_file = math.ceil(export.count() / MIN_BATCHES)
+            export.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet((cuts / version).path)
+            (cuts / version / _CUT_MARKER).write_text()
+        elif finished != [version]:
+            raise InputError(f"{source.path} has changed since it was streamed; deliver new rows as files in a folder")
+        return cuts / version

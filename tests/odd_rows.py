@@ -50,7 +50,9 @@ def html_table(rows) -> str:
 
 def listing_page(*objects) -> str:
     """A listing of (kod, web id, name, count) objects."""
-    return html_table(("", f'<a href="?ID={web_id}">x</a>', kod, name, "", "", count) for kod, web_id, name, count in objects)
+    return html_table(
+        ("", f'<a href="?ID={web_id}">x</a>', kod, name, "", "", count) for kod, web_id, name, count in objects
+    )
 
 
 def detail_page(*species) -> str:
@@ -121,7 +123,8 @@ ODD_ROWS = {
         tree(" 9002a", block(1_000_030, 500_040) * 2 + block(1_000_000, 500_000), pocet_skutecny="-3"),
         tree("9003", block(1_000_030, 500_090.01), None, datum_vyhlaseni="29.02.1900", pocet_skutecny="1.0"),
         tree("9004", "{X:, Y:} " + block(1_100_000, 600_000), "", datum_vyhlaseni="01.01.0000"),
-        tree("9005", "{X:1200000,005, Y:700049,994}", datum_vyhlaseni="01.01.2030", datum_zruseni_vyrazeni="01.01.2033"),
+        tree("9005", "{X:1200000,005, Y:700049,994}", datum_vyhlaseni="01.01.2030"),
+        tree("9005", datum_zruseni_vyrazeni="01.01.2033"),
         tree("9006", "{x:1100000,00, y:600000,00} {X:99999999,995, Y:1,0}", "Nikde"),
         tree("9007", "{X:1100000,00, Y:600000,00"),
         tree("9008", block(900_000, 950_000)),
@@ -182,6 +185,6 @@ ODD_ROWS = {
         release("Q6", "1", " "),
         release(None, "\t1"),
         release("", "1", kind=None),
-        *(release("Q7", amount, year=2010 + 2 * step) for step, amount in enumerate(["0", "1", "2", "4", "5", "999", ",01"])),
+        *(release("Q7", amount, year=2010 + 2 * step) for step, amount in enumerate("0 1 2 4 5 999 ,01".split())),
     ],
 }

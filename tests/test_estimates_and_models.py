@@ -109,7 +109,8 @@ def test_size_classes_are_nearly_optimal(spark, dirty_dir, tmp_path):
     logs = np.log(emitters.celkem_mnozstvi)
     sums, size = np.cumsum([0.0, *logs]), len(logs)
     first, second = (cut + 1 for cut in np.triu_indices(size - 1, 1))
-    explained = sum((sums[end] - sums[start]) ** 2 / (end - start) for start, end in ((0, first), (first, second), (second, size)))
+    classes = ((0, first), (first, second), (second, size))
+    explained = sum((sums[end] - sums[start]) ** 2 / (end - start) for start, end in classes)
     achieved = ((logs - logs.groupby(emitters.weight).transform("mean")) ** 2).sum()
     assert achieved <= 1.01 * ((logs**2).sum() - explained.max())
 
@@ -124,7 +125,7 @@ def test_suggestions_find_more_hidden_codes_than_popularity(spark, dirty_dir, co
 
     usage = Counter(code for codes in known.values() for code in codes)
     popular = sorted(usage, key=lambda code: (-usage[code], code))
-    baseline = sum(code in [other for other in popular if other not in known[site]][:5] for site, code in hidden.items())
+    baseline = sum(hidden[site] in [code for code in popular if code not in known[site]][:5] for site in hidden)
     hits = sum(row[3] for row in suggestions)
     assert hits > 1.3 * baseline
     reported = metrics(tmp_path, "unreported_threat_suggestions")
@@ -133,7 +134,8 @@ def test_suggestions_find_more_hidden_codes_than_popularity(spark, dirty_dir, co
 
 def test_both_ways_of_scoring_suggest_the_same(spark):
     chance, vocabulary = np.random.default_rng(7), [f"C{number:02d}" for number in range(30)]
-    sets = [sorted(set(chance.choice(vocabulary[start : start + 8], 4).tolist())) for start in chance.integers(0, 18, 150)]
+    themes = [vocabulary[start : start + 8] for start in chance.integers(0, 18, 150)]
+    sets = [sorted(set(chance.choice(theme, 4).tolist())) for theme in themes]
     sites = frame(spark, "sitecode int, codes array<string>", enumerate([*sets, vocabulary[:28], vocabulary[:1], []]))
     model = CodeRecommender(sites, frame(spark, "code string", [(name,) for name in vocabulary]))
     by_matrix, by_join = (model.suggest(sites, 5, limit).drop("codes") for limit in (30, 29))

@@ -58,7 +58,8 @@ CASES = {
     "ratio": (lambda v: numbers.ratio(F.lit(3.0), numbers.parse_int(v)), {"2": 1.5, "0": None, None: None}),
     "parse_day": (
         dates.parse_day,
-        {"29.02.2000": date(2000, 2, 29)} | dict.fromkeys(["29.02.1900", "1.1.2000", "1998", "01.01.0000", "01.13.2000"]),
+        {"29.02.2000": date(2000, 2, 29)}
+        | dict.fromkeys(["29.02.1900", "1.1.2000", "1998", "01.01.0000", "01.13.2000"]),
     ),
     "first_coordinate": (
         lambda v: F.array(*grid.first_coordinate(v)),

@@ -19,9 +19,8 @@ def test_linked_groups(spark, remainder_links):
     random.Random(1).shuffle(nodes)
     path, star = list(itertools.pairwise(nodes[:40])), [(nodes[40], leaf) for leaf in nodes[41:150]]
     links = [*path, *path[::-1], *star, *itertools.combinations(nodes[150:155], 2), (nodes[160], nodes[160])]
-    groups = linked_groups(
-        frame(spark, "node string", [(node,) for node in nodes * 2]), frame(spark, "a string, b string", links), remainder_links
-    )
+    listed_twice = frame(spark, "node string", [(node,) for node in nodes * 2])
+    groups = linked_groups(listed_twice, frame(spark, "a string, b string", links), remainder_links)
     assert_same_rows(groups, brute_force_groups(nodes, links))
 
 

@@ -68,17 +68,20 @@ def test_each_threat_record_is_cleaned_or_rejected(spark, tmp_path, out):
 
 
 def test_sites_that_share_a_name_rank_as_one(spark, tmp_path):
+    reports = {"CZ1": "AB", "CZ2": "BC", "CZ3": "A", "CZ4": "A", "CZ5": "A"}
+    sites = [site("CZ1"), site("CZ2"), site("CZ3", name=None), site("CZ4", name="Žár"), site("CZ5", kind="C")]
     raw = write_raw(
         tmp_path / "in",
-        site_impacts=[threat(*pair.split()) for pair in ("CZ1 A", "CZ1 B", "CZ2 B", "CZ2 C", "CZ3 A", "CZ4 A", "CZ5 A")],
+        site_impacts=[threat(sitecode, name) for sitecode, names in reports.items() for name in names],
         impact_codes=[code(name) for name in "ABC"],
-        protected_sites=[site("CZ1"), site("CZ2"), site("CZ3", name=None), site("CZ4", name="Žár"), site("CZ5", kind="C")],
+        protected_sites=sites,
     )
     assert rows_of(top_pressured_sites(spark, raw)) == [(1, "LOUKA", 3), (2, "ŽÁR", 1), (3, None, 1)]
 
 
 def test_pressure_index_weighs_pieces_and_never_overwrites(spark, tmp_path, out):
-    pieces = [("S", "Louka", 100.0, area, layer, "EVL") for area, layer in ((10.0, "VELKE"), (20.0, "STREDNI"), (10.0, "velke"))]
+    reached = {"VELKE": 10.0, "STREDNI": 20.0, "velke": 10.0}
+    pieces = [("S", "Louka", 100.0, area, layer, "EVL") for layer, area in reached.items()]
     raw = write_raw(tmp_path / "in", site_overlays=[*pieces, ("T", "Les", 0.0, 1.0, None, "PO")])
     assert_same_rows(habitat_pressure_index(spark, raw, out), [("S", "Louka", 100.0, 80.0, 0.8)])
     assert_same_rows(bird_area_pressure_index(spark, raw, out), [("T", "Les", 0.0, 1.0, None)])
@@ -122,8 +125,9 @@ def test_a_supplied_boundary_replaces_the_disc(spark, tmp_path):
     )
     wkt = "POLYGON ((15 50, 15.02 50, 15.02 50.02, 15 50.02, 15 50))"
     (tmp_path / "boundaries.csv").write_text(f'sitecode,wkt\nquadrant,"{wkt}"\ndisc,POLYGON EMPTY\n')
-    overlay = source_site_overlay(spark, raw, str(tmp_path / "boundaries.csv")).select("sitecode", "layer", "area_impact")
-    assert_same_rows(overlay, [("quadrant", "MALE", 78.54), ("disc", "MALE", 1.0)], tolerance=0.02)
+    overlay = source_site_overlay(spark, raw, str(tmp_path / "boundaries.csv"))
+    areas = overlay.select("sitecode", "layer", "area_impact")
+    assert_same_rows(areas, [("quadrant", "MALE", 78.54), ("disc", "MALE", 1.0)], tolerance=0.02)
 
 
 def test_tree_jobs_run_on_their_own_from_the_exports(spark, tmp_path, out):
@@ -165,8 +169,8 @@ def test_tree_jobs_run_on_their_own_from_the_exports(spark, tmp_path, out):
 
 def test_repairing_imported_points_twice_changes_nothing(spark, tmp_path):
     first, second = (OutputStore.for_job(spark, str(tmp_path / "in"), str(tmp_path / name)) for name in "ab")
-    imported = frame(spark, "kod string, x string, y string", [("1", "inf", "inf"), ("2", "INF", "inf"), (None, None, "1.5")])
-    repaired = trees.repair_imported_points(imported, first)
+    imported = [("1", "inf", "inf"), ("2", "INF", "inf"), (None, None, "1.5")]
+    repaired = trees.repair_imported_points(frame(spark, "kod string, x string, y string", imported), first)
     assert_same_rows(repaired, [("1", None, None, 2), ("2", "INF", None, 1), (None, None, "1.5", 0)])
     assert_same_rows(trees.repair_imported_points(repaired, second), [(*row[:3], 0) for row in rows_of(repaired)])
 

@@ -50,7 +50,8 @@ def test_a_hot_key_is_joined_in_several_tasks(cluster, hot_side):
     hot = cluster.range(0, 50_000, numPartitions=8).selectExpr("if(id % 5 < 4, 0, id) AS key")
     unique = cluster.range(50_000).toDF("key")
     sides = (hot, unique) if hot_side == "rows" else (unique, hot)
-    tasks = skew_join(*sides, "key", many_to_many=True).groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("key = 0")))
+    joined = skew_join(*sides, "key", many_to_many=True)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("key = 0")))
     shares = [row[1] / 40_000 for row in tasks.collect()]
     assert sum(shares) == pytest.approx(1)
     assert max(shares) <= 0.65
@@ -86,5 +87,6 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 
 
 def test_latest_per_key_treats_null_as_least(spark):
-    table = frame(spark, "at int, key string, amount int", [(1, "a", 9), (2, "a", None), (2, None, None), (2, None, -1)])
+    rows = [(1, "a", 9), (2, "a", None), (2, None, None), (2, None, -1)]
+    table = frame(spark, "at int, key string, amount int", rows)
     assert_same_rows(latest_per_key(table, ["key"], ["at", "amount"]), [(2, "a", None), (2, None, -1)])

@@ -33,7 +33,11 @@ def index_and_queries(session, **options):
     return index, frame(session, "query long, x double, y double", queries)
 
 
-@pytest.mark.parametrize("options", [{}, {"shipped_points": 0, "cell_points": 1000}, {"shipped_points": 0, "cell_points": 8}])
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"shipped_points": 0, "cell_points": 1000}, {"shipped_points": 0, "cell_points": 8}],
+    ids=["shipped", "one level", "refined"],
+)
 def test_nearest(spark, options):
     index, queries = index_and_queries(spark, **options)
     expected = [

@@ -11,6 +11,7 @@ from greenledger.catalog import JOBS
 from greenledger.plans.sql_fragments import blank
 from greenledger.plans.threats.sql import IMPACT_REJECTS
 from greenledger.sources.locations import Location
+from greenledger.sources.raw import InputError
 from greenledger.sources.schemas import RAW_SCHEMAS
 from greenledger.streaming.sinks import AppendTable, MergeTable
 from tests.support import assert_matches_sql, assert_same_rows, frame, sql_of
@@ -64,11 +65,13 @@ def test_stream_survives_a_stop_and_late_rows(spark, dirty_dir, tmp_path, monkey
         assert assert_matches_sql(quarantine, QUARANTINES[name], dirty_dir) > 0
 
 
-def test_a_one_file_export_is_read_in_batches_and_only_once(spark, sample_dir, tmp_path):
+def test_a_one_file_export_is_read_in_batches_and_only_once(spark, sample_dir, dirty_dir, tmp_path):
     for _ in range(2):
         index = JOBS["pressure_index_stream"](spark, sample_dir, str(tmp_path))
         assert_matches_sql(index, sql_of("pressure_index_stream"), sample_dir)
         assert len(list((tmp_path / "pressure_index_stream/progress/commits").glob("[0-9]*"))) == 3
+    with pytest.raises(InputError, match="has changed since it was streamed"):
+        JOBS["pressure_index_stream"](spark, dirty_dir, str(tmp_path))
 
 
 def test_merge_table_is_current_after_every_batch(spark, tmp_path):
@@ -84,7 +87,7 @@ def test_merge_table_is_current_after_every_batch(spark, tmp_path):
 
 
 def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
-    large, small = (spark.range(0, rows, numPartitions=1).selectExpr("id", f"id * {rows} AS value") for rows in (50_000, 2))
+    large, small = (spark.range(0, rows, 1, 1).selectExpr("id", f"id * {rows} AS value") for rows in (50_000, 2))
     table = MergeTable(Location(spark, str(tmp_path)), large.schema, ["id"])
     for batch, rows in enumerate([large, small, small, small]):
         table.merge(rows, batch)
