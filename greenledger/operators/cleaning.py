@@ -5,13 +5,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.functions.text import normalized
-
 
 def normalize_text(df: DataFrame, trim_only: Sequence[str] = (), untouched: Sequence[str] = ()) -> DataFrame:
     """Upper-case and trim every text column, except those to be only trimmed or left alone."""
-    text = [name for name, kind in df.dtypes if kind == "string" and name not in untouched]
-    return df.withColumns({name: F.trim(name) if name in trim_only else normalized(name) for name in text})
+
+    def rewritten(name: str, kind: str) -> str:
+        if kind != "string" or name in untouched:
+            return f"`{name}`"
+        return f"trim(`{name}`) AS `{name}`" if name in trim_only else f"upper(trim(`{name}`)) AS `{name}`"
+
+    return df.selectExpr(*(rewritten(name, kind) for name, kind in df.dtypes))
 
 
 def update_where(df: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:

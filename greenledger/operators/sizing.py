@@ -1,11 +1,11 @@
-"""What Spark knows about a DataFrame before running it: the figures that `explain("cost")` prints."""
+"""Choices that depend on the size of a table, taken from the figures that `explain("cost")` prints."""
 
 from pyspark.sql import DataFrame
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return df.sparkSession._jconf.numShufflePartitions()
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -35,6 +35,17 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *columns)
 
 
+def fill_idle_cores(scan: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+    """Deal out a table that is slow to process but stored in too few pieces to keep all cores busy.
+
+    A large table has pieces enough and is not shuffled.
+    """
+    spark, size = scan.sparkSession, _estimated_bytes(scan._jdf.queryExecution().optimizedPlan())
+    tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+    pieces = max(len(scan.inputFiles()), size // spark._jconf.filesMaxPartitionBytes())
+    return scan.repartition(tasks, key) if pieces < tasks else scan
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 

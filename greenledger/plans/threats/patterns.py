@@ -3,11 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.operators.components import linked_groups
+from greenledger.operators.itemsets import frequent_itemsets
 from greenledger.operators.joins import skew_join
 from greenledger.operators.set_similarity import similar_sets
 from greenledger.operators.sizing import spread
@@ -43,25 +43,18 @@ def threat_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
 def frequent_threat_sets(
     spark: SparkSession, input_dir: str, min_sites: int = 5, min_support: float = 0.01
 ) -> DataFrame:
-    """Every combination of negative threats, of any size, that enough sites share, by parallel FP-growth."""
+    """Every combination of negative threats, of any size, that at least `min_sites` sites share.
+
+    They must also make up `min_support` of the sites that report any threat.
+    """
     sets = _negative_threat_sets(spark, input_dir)
-    total = max(sets.count(), 1)
+    total = sets.count()
     needed = max(min_sites, math.ceil(total * Fraction(str(min_support))))
-    # FP-growth takes the ceiling of a share; half a site below the limit is safe from rounding errors.
-    miner = FPGrowth(
-        itemsCol="codes",
-        minSupport=min(1.0, (needed - 0.5) / total),
-        numPartitions=spark.sparkContext.defaultParallelism,
-    )
-    return (
-        miner.fit(sets)
-        .freqItemsets.filter(F.col("freq") >= needed)
-        .select(
-            F.array_join(F.sort_array("items"), "|").alias("codes"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("sites"),
-            (F.col("freq") / total).alias("support"),
-        )
+    return frequent_itemsets(sets, "codes", needed).select(
+        F.array_join("items", "|").alias("codes"),
+        F.size("items").alias("set_size"),
+        F.col("baskets").alias("sites"),
+        (F.col("baskets") / total).alias("support"),
     )
 
 

@@ -4,15 +4,14 @@ A page may have been fetched many times; its newest successful fetch counts. Fet
 first and compared afterwards, so that the shuffle carries a few cells instead of whole pages.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import parse_int
 from greenledger.operators.html_tables import TableSelector, extract_table
 from greenledger.operators.ranking import latest_per_key
-from greenledger.sources.raw import locate_raw, read_raw
+from greenledger.operators.sizing import fill_idle_cores
+from greenledger.sources.raw import read_raw
 
 LISTING_TABLE = TableSelector("table-body", width=7)
 SPECIES_TABLE = TableSelector("table-body", width=3, form_name="frm_strom_druhy", prefer_body=True)
@@ -28,11 +27,7 @@ _BYTES_PER_TASK = 128 * 1024
 
 def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stored pages, dealt out over the cores if there are too few files to keep them busy."""
-    pages = read_raw(spark, input_dir, "tree_pages")
-    stored, cores = locate_raw(spark, input_dir, "tree_pages").usage(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(stored.bytes / _BYTES_PER_TASK))
-    splits = max(stored.files, stored.bytes // spark._jconf.filesMaxPartitionBytes())
-    return pages.repartition(tasks, "fetch_id") if splits < tasks else pages
+    return fill_idle_cores(read_raw(spark, input_dir, "tree_pages"), "fetch_id", _BYTES_PER_TASK)
 
 
 def extract_listing(pages: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Connected components, set similarity and clustering against brute force."""
+"""Connected components, set similarity, itemsets and clustering against brute force."""
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from greenledger.operators.clustering import cluster_vectors, natural_breaks
 from greenledger.operators.components import linked_groups, shared_value_links
+from greenledger.operators.itemsets import frequent_itemsets
 from greenledger.operators.set_similarity import similar_sets
 from tests.support import assert_same_rows, brute_force_groups, frame, rows_of
 
@@ -49,6 +51,15 @@ def test_similar_sets_misses_nothing(spark, threshold):
     assert_same_rows(found, expected)
 
 
+def test_frequent_itemsets_of_every_size(spark):
+    chance = random.Random(3)
+    baskets = [chance.sample("abcdefghij|", chance.randint(0, 6)) for _ in range(80)] + [list("stuvwxy")] * 4 + [["z"]]
+    subsets = (itertools.combinations(sorted(basket), size) for basket in baskets for size in range(1, 8))
+    expected = [(list(part), count) for part, count in Counter(itertools.chain(*subsets)).items() if count >= 4]
+    table = frame(spark, "basket array<string>", [(basket,) for basket in baskets])
+    assert_same_rows(frequent_itemsets(table, "basket", 4), expected)
+
+
 def squared_error(classes) -> float:
     return sum(((part - part.mean()) ** 2).sum() for part in classes)
 
