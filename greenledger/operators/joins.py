@@ -46,12 +46,25 @@ def skew_join(
         lookup = materialize(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
+    # Finding the hot keys reads the key columns once more, which is cheap unless it repeats a shuffle.
+    if needs_shuffle(rows):
+        return skew_join(materialize(rows), lookup, keys, how, many_to_many=many_to_many)
+    if many_to_many and needs_shuffle(lookup):
+        return skew_join(rows, materialize(lookup), keys, how, many_to_many=True)
     return _salted_join(rows, lookup, keys, how, many_to_many)
 
 
-def _cheap_to_sample(df: DataFrame) -> DataFrame:
-    """Reading the key columns again costs little, but a shuffle should not be done twice."""
-    return materialize(df) if needs_shuffle(df) else df
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """`rows.subtract(known)`: the distinct rows that `known` lacks, null being equal to null.
+
+    Copies collapse before they are shuffled. If `rows` is small, its hashes first sift `known`, which
+    is then only scanned.
+    """
+    rows, known = (df.select(F.struct(*rows.columns).alias("row")) for df in (rows, known))
+    hashes = rows.select(F.xxhash64("row").alias("hash"))
+    if fits_broadcast(hashes) and not reads_little(known):
+        known = known.join(F.broadcast(hashes), F.xxhash64("row") == F.col("hash"), "left_semi")
+    return rows.distinct().join(known, "row", "left_anti").select("row.*")
 
 
 def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,8 +99,6 @@ def _slice_and_copy(sliced: DataFrame, copied: DataFrame, hot: DataFrame, keys:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType, many_to_many: bool) -> DataFrame:
     for key in keys:
         lookup = lookup.filter(F.col(key).isNotNull())
-    rows = _cheap_to_sample(rows)
-    lookup = _cheap_to_sample(lookup) if many_to_many else lookup
     left, right = _slice_and_copy(rows, lookup, _hot_keys(rows, keys), keys, "_row_salt")
     if not many_to_many:
         return left.join(right, [*keys, "_row_salt"], how).drop("_row_salt")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from greenledger.functions.dates import utc_day
 from greenledger.functions.text import is_missing
 from greenledger.operators.cleaning import normalize_text
+from greenledger.operators.joins import new_rows
 from greenledger.operators.ranking import latest_per_key
 from greenledger.plans.emissions.tables import with_amount
 from greenledger.plans.pressure.tables import SITE_KEY, pressure_index
@@ -94,13 +95,11 @@ def release_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str |
     """
     feed = Feed(spark, input_dir, "pollutant_releases", output_dir, "release_dedup_stream")
     table = AppendTable(feed.folder / "table", feed.rows.schema, partition_by=["rok"])
-    whole_row = F.struct(*feed.rows.columns).alias("report")
 
     def handle(reports: DataFrame, batch: int) -> None:
         first_year, last_year = reports.agg(F.min("rok"), F.max("rok")).first()
         stored = table.read(table.batches(before=batch)).filter(F.col("rok").between(first_year, last_year))
-        fresh = reports.distinct().select(whole_row).join(stored.select(whole_row), "report", "left_anti")
-        table.append(fresh.select("report.*"), batch)
+        table.append(new_rows(reports, stored), batch)
 
     feed.drain(feed.rows, handle)
     return table.read()

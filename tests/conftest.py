@@ -20,7 +20,9 @@ _SMALL_SESSION = {
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
 }
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from greenledger.operators.joins import skew_join
+from greenledger.operators.joins import new_rows, skew_join
 from greenledger.operators.ranking import exact_median, latest_per_key, rank_rows, top_k
 from tests.support import assert_same_rows, frame
 
@@ -64,6 +64,15 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert "_row_salt" in plan_of(skew_join(rows, spark.range(10**9).toDF("key"), "key", "left"))
 
 
+@pytest.mark.parametrize("known_rows", [10, 2_000_000])
+def test_new_rows_equals_subtract(spark, known_rows):
+    rows = frame(spark, "id long, tag string", [(1, None), (1, ""), (2, "a"), (-1, "a"), (-1, "a"), (None, None)])
+    known = spark.range(known_rows).selectExpr("id", "if(id = 1, NULL, 'a') AS tag")
+    fresh = new_rows(rows, known)
+    assert ("xxhash64" in plan_of(fresh)) == (known_rows > 10)
+    assert_same_rows(fresh, [(1, ""), (-1, "a"), (None, None)])
+
+
 @pytest.mark.parametrize(("by", "descending"), [([], False), (["key"], True)])
 def test_rank_rows_equals_a_window(skewed, by, descending):
     group = Window.partitionBy(*by)

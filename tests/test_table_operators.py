@@ -31,7 +31,7 @@ def test_pivot_sum_keeps_keys_without_a_listed_label(spark):
     rows = [("p", "CO", 1.0), ("p", "CO", 2.0), ("p", "N.O", None), ("q", "other", 5.0), (None, None, 7.0)]
     long = frame(spark, "key string, label string, amount double", rows)
     wide = reshape.pivot_sum(long, ["key"], "label", "amount", {"co": "CO", "no": "N.O"})
-    assert wide.columns == ["k", "co", "no"]
+    assert wide.columns == ["key", "co", "no"]
     assert_same_rows(wide, [("p", 3.0, None), ("q", None, None), (None, None, None)])
 
 
