@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if output_dir:
             result = OutputStore.for_job(spark, input_dir, output_dir).save_table(name, result)
     if rows:
-        result.show(rows)
+        result.show(rows, truncate=60)
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:

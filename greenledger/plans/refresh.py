@@ -105,4 +105,4 @@ def _tree_tables(spark: SparkSession, input_dir: str, store: OutputStore) -> Non
 def _fingerprint(spark: SparkSession, input_dir: str) -> str:
     """A digest of where the inputs are, how large they are and when they last changed."""
     inputs = (locate_raw(spark, input_dir, table) for table in INPUTS)
-    return hashlib.sha256(repr([(location.path, location.usage()) for location in inputs]).encode()).hexdigest()
+    return hashlib.sha256(repr([(location.path, location.version()) for location in inputs]).encode()).hexdigest()

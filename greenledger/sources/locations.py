@@ -2,7 +2,6 @@
 
 from contextlib import closing
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +12,6 @@ SUCCESS_MARKER = "_SUCCESS"
 COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
-class Usage(NamedTuple):
-    """What a file or folder holds."""
-
-    files: int
-    bytes: int
-    modified_ms: int
-
-
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -45,11 +36,19 @@ class Location:
         """Whether a Spark write into this folder has committed."""
         return (self / SUCCESS_MARKER).exists()
 
-    def usage(self) -> Usage:
-        """The number and size of the files here, and when this entry last changed."""
+    def size(self) -> int:
+        """The bytes of all files here."""
         file_system, path = self._resolve()
-        summary = file_system.getContentSummary(path)
-        return Usage(summary.getFileCount(), summary.getLength(), file_system.getFileStatus(path).getModificationTime())
+        return file_system.getContentSummary(path).getLength()
+
+    def modified_ms(self) -> int:
+        """When this entry last changed, in milliseconds since 1970."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def version(self) -> str:
+        """A label that changes when the contents do."""
+        return f"{self.size()}-{self.modified_ms()}"
 
     def folders_with(self, marker: str) -> list[str]:
         """The names of the subfolders that hold a file called `marker`."""

@@ -1,9 +1,10 @@
 """The raw registers: `<input_dir>/<table>.parquet`, or `<table>.csv`, each a file or a folder."""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from greenledger.session import run_together
 from greenledger.sources.csv_files import csv_scan
@@ -12,7 +13,7 @@ from greenledger.sources.schemas import RAW_SCHEMAS
 
 
 class InputError(ValueError):
-    """A raw table is absent or does not have its declared columns."""
+    """A raw table is absent or is not what its schema declares."""
 
 
 def locate_raw(spark: SparkSession, input_dir: str, table: str) -> Location:
@@ -25,35 +26,38 @@ def locate_raw(spark: SparkSession, input_dir: str, table: str) -> Location:
 
 
 def read_raw(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read a raw table with its declared schema."""
-    path = locate_raw(spark, input_dir, table).path
-    if path.endswith(".csv"):
-        return csv_scan(spark, path, RAW_SCHEMAS[table])
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    """Read a raw table with its declared schema, after checking that it has the declared columns."""
+    location = locate_raw(spark, input_dir, table)
+    _check_columns(location, table, location.modified_ms())
+    if location.path.endswith(".csv"):
+        return csv_scan(spark, location.path, RAW_SCHEMAS[table])
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(location.path)
 
 
 def check_raw(spark: SparkSession, input_dir: str, tables: Iterable[str]) -> None:
-    """Raise `InputError` naming every table that is absent or lacks a declared column.
-
-    Parquet reads an absent column as nulls, which would otherwise pass for missing data.
-    """
+    """Raise one `InputError` that names every table that is absent or lacks a declared column."""
 
     def problem(table: str) -> str | None:
         try:
-            absent = _absent_columns(spark, locate_raw(spark, input_dir, table).path, table)
+            read_raw(spark, input_dir, table)
         except InputError as error:
             return str(error)
-        return f"{table}: lacks {', '.join(absent)}" if absent else None
+        return None
 
     problems = [found for found in run_together(spark, *(partial(problem, table) for table in tables)) if found]
     if problems:
         raise InputError("; ".join(problems))
 
 
-def _absent_columns(spark: SparkSession, path: str, table: str) -> list[str]:
-    declared = RAW_SCHEMAS[table]
-    if path.endswith(".csv"):
-        header = {name.lower() for name in spark.read.csv(path, header=True).columns}
-        return [name for name in declared.names if name not in header]
-    stored = {(field.name.lower(), field.dataType) for field in spark.read.parquet(path).schema}
-    return [field.simpleString() for field in declared if (field.name, field.dataType) not in stored]
+@lru_cache(maxsize=256)
+def _check_columns(location: Location, table: str, _version: int) -> None:
+    """Parquet reads an absent column as nulls, which would pass for missing data; so look, once per version."""
+
+    def columns(schema: StructType) -> list[tuple[str, bool]]:
+        return [(field.name.lower(), is_csv or isinstance(field.dataType, StringType)) for field in schema]
+
+    reader, is_csv, declared = location.spark.read, location.path.endswith(".csv"), RAW_SCHEMAS[table]
+    stored = columns((reader.csv(location.path, header=True) if is_csv else reader.parquet(location.path)).schema)
+    absent = [field.simpleString() for field, column in zip(declared, columns(declared)) if column not in stored]
+    if absent:
+        raise InputError(f"{table}: lacks {', '.join(absent)}")

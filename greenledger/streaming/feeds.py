@@ -54,8 +54,7 @@ class Feed:
             query.stop()
 
     def _cut_into_deliveries(self, export: DataFrame, source: Location) -> Location:
-        stored = source.usage()
-        version, cuts = f"{stored.bytes}-{stored.modified_ms}", self.folder / "deliveries"
+        version, cuts = source.version(), self.folder / "deliveries"
         finished = cuts.folders_with(_CUT_MARKER)
         if not finished:
             rows_per_file = math.ceil(export.count() / MIN_BATCHES)

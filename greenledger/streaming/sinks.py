@@ -37,7 +37,7 @@ class AppendTable:
 
     def size(self, batches: Sequence[int]) -> int:
         """The bytes that these batches take."""
-        return sum(self._folder(batch).usage().bytes for batch in batches)
+        return sum(self._folder(batch).size() for batch in batches)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all committed ones."""
