@@ -9,7 +9,7 @@ each extends the frequent sets it holds by one of its later items, and only coun
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.operators.joins import skew_join
@@ -20,19 +20,24 @@ from greenledger.sources.workspace import materialize
 _PASSES_PER_STORE = 3
 
 
-def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
-    """Every non-empty set of `items`, sorted, that is part of at least `min_baskets` `baskets`.
+def rank_by_rarity(baskets: DataFrame, items: str, min_baskets: int = 1) -> tuple[Column, Column]:
+    """The items that are in at least `min_baskets` baskets, rarest first, and a basket's sorted places in that list.
 
     The `items` of a basket are distinct and come from a fixed list, short enough to be part of the plan.
     """
     usage = baskets.select(F.explode(items).alias("item")).groupBy("item").count()
-    frequent_items = sorted(usage.filter(F.col("count") >= min_baskets).select("count", "item").collect())
-    vocabulary = F.lit([item for _, item in frequent_items]).cast(baskets.schema[items].dataType)
+    ranked = sorted(usage.filter(F.col("count") >= min_baskets).select("count", "item").collect())
+    vocabulary = F.lit([item for _, item in ranked]).cast(baskets.schema[items].dataType)
+    places = F.transform(items, lambda item: F.array_position(vocabulary, item).cast("int"))
+    return vocabulary, F.sort_array(F.array_remove(places, 0))
+
 
+def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
+    """Every non-empty set of `items`, sorted, that is part of at least `min_baskets` `baskets`."""
     # Rarest first: most frequent sets then end in a common item, after which little is left to try.
-    ranks = F.sort_array(F.array_remove(F.transform(items, lambda item: F.array_position(vocabulary, item)), 0))
+    vocabulary, ranks = rank_by_rarity(baskets, items, min_baskets)
     distinct = baskets.groupBy(ranks.alias("later")).agg(F.count("*").alias("baskets"))
-    holders = materialize(spread(distinct, "later")).withColumn("itemset", F.array().cast("array<long>"))
+    holders = materialize(spread(distinct, "later")).withColumn("itemset", F.array().cast("array<int>"))
 
     found = []
     for size in itertools.count(1):
@@ -54,5 +59,5 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataF
         if size % _PASSES_PER_STORE == 0:
             holders = materialize(holders)
 
-    names = F.transform("itemset", lambda rank: F.element_at(vocabulary, rank.cast("int")))
+    names = F.transform("itemset", lambda rank: F.element_at(vocabulary, rank))
     return reduce(DataFrame.unionByName, found).select(F.sort_array(names).alias("items"), "baskets")

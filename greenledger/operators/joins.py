@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions
@@ -39,6 +39,7 @@ def skew_join(
         return skew_join(rows, lookup, "_packed", how, many_to_many=many_to_many).drop("_packed")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    # A stream cannot be sampled, and in a small table no key can overload a task.
     if rows.isStreaming or (reads_little(rows) and (not many_to_many or reads_little(lookup))):
         return rows.join(lookup, keys, how)
     if reads_little(lookup):
@@ -73,23 +74,23 @@ def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     There are at most twice as many as there are partitions, which bounds the broadcast. The
     sample only decides where rows go, never which rows match.
     """
-    budget = 2 * shuffle_partitions(df)
-    counts = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("_key").count()
-    largest = counts.orderBy(F.desc("count")).limit(budget + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy())
-    slices = F.least(F.ceil(share * budget), F.col("count")).cast("int")
-    hot = largest.select("_key", slices.alias("_slices")).filter(F.col("_key").isNotNull() & (F.col("_slices") > 1))
-    return F.broadcast(materialize(hot))
+    sample = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy("_key").count())
+    per_slice = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / (2 * shuffle_partitions(df)))
+    hot = counts.filter(F.col("count") > per_slice)
+    return F.broadcast(hot.select("_key", F.ceil(F.col("count") / per_slice).cast("int").alias("_slices")))
 
 
-def _slice_and_copy(sliced: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], salt: str):
+def _slice_and_copy(
+    sliced: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
     """Add a `salt` that spreads the hot keys of one side and repeats the other side for each value.
 
     The salt is the number of the partition a row comes from. Unlike a hash of the row, it also
     separates identical copies; unlike a random number, it is the same when a lost task runs again.
     """
 
-    def salted(df: DataFrame, value) -> DataFrame:
+    def salted(df: DataFrame, value: Column) -> DataFrame:
         return df.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left").select(*df.columns, value.alias(salt))
 
     slices = F.coalesce("_slices", F.lit(1))

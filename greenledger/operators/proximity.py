@@ -53,21 +53,23 @@ class PointIndex:
         self._cell_points = cell_points
         self._shipped_points = shipped_points
 
-    def within(self, queries: DataFrame, sums: Sequence[str], max_reach: float | None = None) -> DataFrame:
+    def within(self, queries: DataFrame, sums: Sequence[str]) -> DataFrame:
         """The points within each query's reach: the query's columns, the `sums`, the `point` and its `distance`.
 
-        A query may have its own `reach` column, up to `max_reach`. A cell that lies wholly within its
-        `lump_within` column (by default the reach) can come as one row, with the sums of all its points
-        and the position of one of them.
+        A query may have its own `reach` column. A cell that lies wholly within its `lump_within` column
+        (by default the reach) can come as one row, with the sums of all its points and the position of one.
         """
+        if "reach" in queries.columns:
+            widest = queries.agg(F.max("reach")).first()[0] or 0.0
+        else:
+            widest, queries = self._reach, queries.withColumn("reach", F.lit(self._reach))
         queries = self._dealt_out(queries)
-        if "reach" not in queries.columns:
-            queries = queries.withColumn("reach", F.lit(self._reach))
         lump_within = F.col("lump_within" if "lump_within" in queries.columns else "reach")
         reach = F.col("reach")
 
+        # A query starts at the finest level whose cells are as wide as its reach.
         sides = list(self._sides)
-        while sides[0] < (max_reach or self._reach):
+        while sides[0] < widest:
             sides.insert(0, sides[0] * SPLIT)
 
         found, open_cells = [], []

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenledger.operators.itemsets import rank_by_rarity
 from greenledger.operators.joins import skew_join
 from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import materialize
@@ -30,7 +31,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` has a unique `set_id` and a non-empty array of distinct `items`; collapse equal sets first.
     Each pair comes once, as `set_a` and `set_b`, with its `shared` items counted and its `similarity`.
     """
-    ordered = materialize(_rarest_first(sets))
+    _, ranks = rank_by_rarity(sets, "items")
+    ordered = materialize(sets.select("set_id", F.size("items").alias("size"), ranks.alias("items")))
     size = F.col("size")
 
     # The smaller set of a pair decides the signature length, and has fewer items to spare.
@@ -67,13 +69,6 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    members = sets.select("set_id", F.explode("items").alias("item"))
-    counted = skew_join(members, members.groupBy("item").count(), "item")
-    items = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    return counted.groupBy("set_id").agg(items.alias("items")).withColumn("size", F.size("items"))
-
-
 def _at_least(size: Column, share: Fraction) -> Column:
     """The fewest items that make up `share` of a set."""
     return F.ceil(size * share.numerator / share.denominator).cast("int")

@@ -24,7 +24,8 @@ def reads_little(df: DataFrame) -> bool:
 
 def needs_shuffle(df: DataFrame) -> bool:
     """Whether computing `df` takes a shuffle."""
-    return " Exchange " in df._jdf.queryExecution().executedPlan().toString()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any(line.lstrip(" :+-").startswith("Exchange ") for line in plan.splitlines())
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:

@@ -87,12 +87,11 @@ class EmitterZones:
 
     def _near(self, searches: DataFrame) -> DataFrame:
         """Each search with the places in its reach, once per size class that has `zones` there."""
-        widest = searches.agg(F.max("reach")).first()[0]
         classes = [
             F.struct(F.lit(weight).alias("weight"), F.lit(radius).alias("zone_radius"), F.col(name).alias("zones"))
             for (name, weight), radius in zip(self._counts.items(), self._radii)
         ]
-        nearby = self._index.within(searches, list(self._counts), widest)
+        nearby = self._index.within(searches, list(self._counts))
         return nearby.select("*", F.inline(F.array(*classes))).filter(F.col("zones") > 0)
 
     @staticmethod

@@ -70,8 +70,7 @@ def similar_threat_sites(
     identical = sets.filter(F.col("sites") > 1).selectExpr(
         "set_id AS set_a", "set_id AS set_b", "bigint(size(items)) AS shared", "1.0D AS similarity"
     )
-    pairs = materialize(set_pairs.unionByName(identical))
-    pairs = skew_join(pairs, members.toDF("site_a", "set_a"), "set_a", many_to_many=True)
+    pairs = skew_join(set_pairs.unionByName(identical), members.toDF("site_a", "set_a"), "set_a", many_to_many=True)
     pairs = skew_join(spread(pairs, "site_a"), members.toDF("site_b", "set_b"), "set_b", many_to_many=True)
     return pairs.filter((F.col("set_a") != F.col("set_b")) | (F.col("site_a") < F.col("site_b"))).select(
         F.least("site_a", "site_b").alias("site_a"),

@@ -85,13 +85,20 @@ class CodeRecommender:
         @F.pandas_udf("array<string>")
         def best_codes(sets: pd.Series) -> pd.Series:
             members = sets.reset_index(drop=True).explode().dropna()
-            reported = np.zeros((len(sets), len(prior)))
-            reported[members.index, prior.index.get_indexer(members)] = 1.0
-            sizes = reported.sum(axis=1, keepdims=True)
-            scores = reported @ matrix.value / np.sqrt(np.maximum(sizes, 1)) + prior.to_numpy()
-            ranked = np.argsort(np.where(reported > 0, np.inf, -scores), axis=1, kind="stable")[:, :k]
-            available = len(prior) - sizes.ravel().astype(int)
-            return pd.Series([row[:count] for row, count in zip(prior.index.to_numpy()[ranked], available)])
+            reported = members.index, prior.index.get_indexer(members)
+            sizes = sets.map(len).to_numpy()
+            weights = np.zeros((len(sets), len(prior)))
+            weights[reported] = sizes[members.index] ** -0.5
+
+            scores = weights @ matrix.value
+            scores += prior.to_numpy()
+            scores[reported] = -np.inf
+            picks = []
+            for _ in range(k):
+                picks.append(scores.argmax(axis=1))
+                scores[np.arange(len(sets)), picks[-1]] = -np.inf
+            ranked = prior.index.to_numpy()[np.column_stack(picks)]
+            return pd.Series([row[: len(prior) - size] for row, size in zip(ranked, sizes)])
 
         listed = sites.select("*", F.posexplode(best_codes("codes")).alias("position", "suggested_code"))
         return listed.withColumn("position", F.col("position") + 1)

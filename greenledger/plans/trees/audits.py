@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from greenledger.functions.grid import EMPTY_BLOCK, block_point, coordinate_blocks, first_coordinate
 from greenledger.functions.numbers import or_zero, parse_int
 from greenledger.functions.text import is_missing
-from greenledger.operators.audit import reconcile_keys
+from greenledger.operators.audit import missing_pairs, reconcile_keys
 from greenledger.operators.joins import skew_join
+from greenledger.operators.reshape import stack_tables
 from greenledger.plans.trees.pages import (
     FETCH_ORDER,
     current_details,
@@ -18,8 +19,11 @@ from greenledger.plans.trees.pages import (
 )
 from greenledger.plans.trees.tables import (
     MUNICIPALITY,
+    SOUTHING,
+    WESTING,
     read_gazetteer,
     read_grid_trees,
+    read_packed_taxa,
     unlocated_municipalities,
     without_footer,
 )
@@ -73,6 +77,16 @@ def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def tree_missing_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether values that belong together are also missing together: X and Y, local and Latin names."""
+    pairs = {
+        "GRID_X_Y": read_grid_trees(spark, input_dir).selectExpr(f"string({SOUTHING})", f"string({WESTING})"),
+        "LOCAL_LATIN_NAMES": read_packed_taxa(spark, input_dir).select("taxon_cz", "taxon_lat"),
+    }
+    counts = {name: missing_pairs(values.toDF("first", "second"), "first", "second") for name, values in pairs.items()}
+    return stack_tables(counts, label="pair")
+
+
 def tree_count_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each object's tree count in the register, on the listing and on the detail page, and whether they agree."""
     pages = read_pages(spark, input_dir)

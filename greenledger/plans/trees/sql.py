@@ -15,6 +15,7 @@ from greenledger.plans.sql_fragments import (
     norm_columns,
     point_number,
     reprojected,
+    union_all,
     whole_number,
 )
 from greenledger.plans.trees.tables import GRID_SCHEMA
@@ -168,6 +169,20 @@ FROM (
 WHERE points[1] IS NULL
 """
 
+TREE_MISSING_PAIRS = union_all(
+    f"""
+    SELECT '{pair}' AS pair, count(*) FILTER (no_first AND no_second) AS both_missing,
+           count(*) FILTER (no_first) - both_missing AS only_first_missing,
+           count(*) FILTER (no_second) - both_missing AS only_second_missing,
+           count(*) FILTER (NOT (no_first OR no_second)) AS neither_missing
+    FROM ({gaps}) gaps(no_first, no_second)
+    """
+    for pair, gaps in (
+        ("GRID_X_Y", f"SELECT longitude_krovak IS NULL, latitude_krovak IS NULL FROM ({TREES_SJTSK})"),
+        ("LOCAL_LATIN_NAMES", f"SELECT taxon_cz = '', taxon_lat = '' FROM ({TAXA_FULL})"),
+    )
+)
+
 TREE_COUNT_RECONCILE = f"""
 WITH register AS (SELECT kod, max({whole_number("pocet_skutecny")}) AS register_count FROM ({TREES_SJTSK}) GROUP BY 1),
 details AS (SELECT id, sum(cnt)::BIGINT AS total FROM ({TREE_TAXA_EXTRACT}) GROUP BY 1),

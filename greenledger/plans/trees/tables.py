@@ -41,6 +41,7 @@ GRID_SCHEMA = text_schema(
     latitude_krovak=DoubleType(),
 )
 
+# The columns of the final tree table, in order.
 _FINAL_COLUMNS = (
     "kod",
     "nazev",

@@ -54,7 +54,7 @@ def test_within_sums_whole_cells(spark, own_reach):
     if own_reach:
         reaches = 3.0 ** (np.arange(len(QUERIES)) % 9)
         queries = queries.withColumn("reach", F.pow(3.0, F.col("query") % 9))
-    found = index.within(queries, ["one", "label"], float(reaches.max()))
+    found = index.within(queries, ["one", "label"])
     totals = rows_of(found.groupBy("query").agg(F.sum("one"), F.sum("label"), F.count("*")))
 
     inside = DISTANCES <= reaches[:, None]
