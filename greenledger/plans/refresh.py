@@ -68,8 +68,8 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
 class ResumableStore(OutputStore):
     """A store that notes each finished output in a journal, `runs/<number>/`, and skips it after a restart.
 
-    An output is noted only once its write has committed. One that was cut off is therefore written
-    again from the start, in place of whatever it left behind.
+    An output is noted only once it has been published. One that was cut off is therefore written
+    again from the start, and until then its earlier version stays in place.
     """
 
     _STARTED, _FINISHED = "started", "finished"

@@ -29,7 +29,6 @@ from greenledger.plans.trees.tables import (
 from greenledger.session import run_together
 from greenledger.sources.csv_files import csv_scan
 from greenledger.sources.store import DataCheckError, OutputStore, OutputTarget
-from greenledger.sources.workspace import materialize
 
 # What some coordinate converters write for a point they could not convert.
 UNCONVERTED = "inf"
@@ -122,7 +121,7 @@ def repair_imported_points(imported: DataFrame, store: OutputStore, columns: Seq
     """
     stored = store.save_table("imported_points", imported)
     changes = row_total((F.col(name) == UNCONVERTED).cast("int") for name in columns)
-    repaired = materialize(sentinel_to_null(stored.withColumn("repaired", changes), columns, UNCONVERTED))
+    repaired = sentinel_to_null(stored.withColumn("repaired", changes), columns, UNCONVERTED)
 
     expected = stored.agg(*(F.count_if(F.isnull(name) | (F.col(name) == UNCONVERTED)) for name in columns)).first()
     found = repaired.agg(*(F.count_if(F.isnull(name)) for name in columns)).first()

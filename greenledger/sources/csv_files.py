@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
-from greenledger.sources.locations import COMMIT_OPTIONS
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -17,9 +15,9 @@ _DIALECT = {
 }
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files in the column order of `df`; null and '' are both an empty field."""
-    df.write.mode(mode).options(**_DIALECT, **COMMIT_OPTIONS, emptyValue="", lineSep="\n").csv(path)
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files in the column order of `df`; null and '' are both an empty field."""
+    df.write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:

@@ -1,16 +1,15 @@
 """Paths on whatever file system the cluster uses: local disk, HDFS or an object store."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# Writer options under which a folder holds the marker exactly when it is complete, whatever the
-# cluster's defaults are.
-COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
-
 
 @dataclass(frozen=True)
 class Location:
@@ -33,7 +32,7 @@ class Location:
         return file_system.isDirectory(path)
 
     def is_complete(self) -> bool:
-        """Whether a Spark write into this folder has committed."""
+        """Whether this folder was written to the end."""
         return (self / SUCCESS_MARKER).exists()
 
     def size(self) -> int:
@@ -65,6 +64,23 @@ class Location:
         with closing(file_system.create(path)) as stream:
             stream.write(text.encode())
 
+    def publish(self, write: Callable[[str], None]) -> None:
+        """Have `write` fill a new folder, and only once that is whole, put it in this place.
+
+        A write that fails or is stopped leaves the earlier contents as they were. They are never deleted
+        either, but kept under `_replaced/` beside this folder.
+        """
+        parent_path, _, name = self.path.rpartition("/")
+        parent = Location(self.spark, parent_path)
+        version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        staged = parent / "_staging" / version
+        write(staged.path)
+        if not staged.is_complete():
+            (staged / SUCCESS_MARKER).write_text()
+        if self.exists():
+            self._move_to(parent / "_replaced" / version)
+        staged._move_to(self)
+
     def make_temporary_folder(self) -> None:
         """Create a new folder here that is removed again when the application ends."""
         file_system, path = self._resolve()
@@ -73,6 +89,12 @@ class Location:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def _move_to(self, target: "Location") -> None:
+        (file_system, source), (_, destination) = self._resolve(), target._resolve()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def _qualified(self) -> str:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString().rstrip("/") + "/"

@@ -3,12 +3,13 @@
 import json
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from greenledger.sources.csv_files import csv_scan, csv_sink
-from greenledger.sources.locations import COMMIT_OPTIONS, Location
+from greenledger.sources.locations import Location
 from greenledger.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,9 @@ class OutputStore:
 
     def save_table(self, name: str, df: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table and return it as stored. Without `replace`, an existing one stops the job."""
-        writer = df.write.mode("overwrite" if replace else "errorifexists").options(**COMMIT_OPTIONS)
-        self._write(name, writer.parquet)
+        if not replace and (self.root / name).exists():
+            raise FileExistsError(f"The table {name} already exists in {self.root.path}")
+        self._write(name, df.write.parquet)
         self._schemas[name] = df.schema
         return self.table(name)
 
@@ -57,7 +59,7 @@ class OutputStore:
 
     def save_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write a CSV export in place of an earlier one and return it as stored, null text as ''."""
-        self._write(f"{name}.csv", lambda path: csv_sink(df, path, "overwrite"))
+        self._write(f"{name}.csv", partial(csv_sink, df))
         self._schemas[f"{name}.csv"] = df.schema
         return self.csv(name)
 
@@ -81,7 +83,7 @@ class OutputStore:
         log.info("%s: %s", name, text)
 
     def _write(self, folder: str, write: Callable[[str], None]) -> None:
-        write((self.root / folder).path)
+        (self.root / folder).publish(write)
 
     def _committed(self, folder: str) -> str:
         location = self.root / folder

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenledger.sources.locations import Location
+from greenledger.sources.locations import SUCCESS_MARKER, Location
 from greenledger.sources.raw import InputError, locate_raw, read_raw
 from greenledger.sources.schemas import RAW_SCHEMAS, no_rows
 from greenledger.sources.store import output_location
@@ -14,8 +14,6 @@ from greenledger.sources.store import output_location
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
-_CUT_MARKER = "_CUT"
-
 
 class Feed:
     """The arriving `rows` of one raw table, and the `folder` where a streaming job keeps its tables and progress.
@@ -55,11 +53,10 @@ class Feed:
 
     def _cut_into_deliveries(self, export: DataFrame, source: Location) -> Location:
         version, cuts = source.version(), self.folder / "deliveries"
-        finished = cuts.folders_with(_CUT_MARKER)
+        finished = cuts.folders_with(SUCCESS_MARKER)
         if not finished:
             rows_per_file = math.ceil(export.count() / MIN_BATCHES)
-            export.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet((cuts / version).path)
-            (cuts / version / _CUT_MARKER).write_text()
+            (cuts / version).publish(export.write.option("maxRecordsPerFile", rows_per_file).parquet)
         elif finished != [version]:
             raise InputError(f"{source.path} has changed since it was streamed; deliver new rows as files in a folder")
         return cuts / version

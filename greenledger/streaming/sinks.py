@@ -1,7 +1,7 @@
 """Parquet tables that micro-batches change exactly once.
 
-Every batch writes a folder named after its number, and readers see only committed folders. A batch
-that runs again after a stop writes the same folder again, so no row is lost or doubled.
+Every batch publishes a folder named after its number, and readers see only whole folders. A batch
+that runs again after a stop takes the place of its earlier folder, so no row is lost or doubled.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from greenledger.operators.ranking import latest_per_key
-from greenledger.sources.locations import COMMIT_OPTIONS, SUCCESS_MARKER, Location
+from greenledger.sources.locations import SUCCESS_MARKER, Location
 from greenledger.sources.schemas import no_rows
 
 BATCH = "batch"
@@ -27,8 +27,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
-        writer = rows.select(*self._schema.names).write.mode("overwrite").options(**COMMIT_OPTIONS)
-        writer.parquet(self._folder(batch).path, partitionBy=self._partition_by or None)
+        writer = rows.select(*self._schema.names).write
+        self._folder(batch).publish(lambda path: writer.parquet(path, partitionBy=self._partition_by or None))
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches, in order."""

@@ -6,7 +6,6 @@ The web pages in these tests are made up.
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from greenledger.cli import build_parser, main
 from greenledger.plans.emissions.jobs import air_emissions_wide
@@ -85,7 +84,7 @@ def test_pressure_index_weighs_pieces_and_never_overwrites(spark, tmp_path, out)
     raw = write_raw(tmp_path / "in", site_overlays=[*pieces, ("T", "Les", 0.0, 1.0, None, "PO")])
     assert_same_rows(habitat_pressure_index(spark, raw, out), [("S", "Louka", 100.0, 80.0, 0.8)])
     assert_same_rows(bird_area_pressure_index(spark, raw, out), [("T", "Les", 0.0, 1.0, None)])
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         habitat_pressure_index(spark, write_raw(tmp_path / "other"), out)
     assert spark.read.parquet(f"{out}/habitat_pressure_index").count() == 1
 

@@ -23,11 +23,12 @@ def test_a_stopped_refresh_resumes_where_it_was(spark, tmp_path, monkeypatch):
     raw = str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
     write = OutputStore._write
 
+    def write_half(path: str):
+        (Location(spark, path) / "part-torn.parquet").write_text("half a file")
+        raise InterruptedError
+
     def stop_midway(store, folder, action):
-        if folder == "taxa_clean":
-            (store.root / folder / "part-torn.parquet").write_text("half a file")
-            raise InterruptedError
-        write(store, folder, action)
+        write(store, folder, write_half if folder == "taxa_clean" else action)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(OutputStore, "_write", stop_midway)

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 
 from greenledger.sources.csv_files import csv_scan, csv_scan_inferred, csv_sink
 from greenledger.sources.raw import InputError, check_raw, read_raw
@@ -64,11 +63,23 @@ def test_store_replaces_only_when_asked(spark, tmp_path):
     store = OutputStore.for_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     store.save_table("numbers", spark.range(1))
     store.save_table("numbers", spark.range(2))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         store.save_table("numbers", spark.range(3), replace=False)
     assert_same_rows(OutputStore(store.root).table("numbers"), [(0,), (1,)])
 
 
+def test_store_never_loses_the_earlier_table(spark, tmp_path):
+    store = OutputStore.for_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    store.save_table("numbers", spark.range(1))
+    with pytest.raises(Exception, match="broken on purpose"):
+        store.save_table("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('broken on purpose')) AS id"))
+    assert_same_rows(store.table("numbers"), [(0,)])
+
+    assert_same_rows(store.save_table("numbers", store.table("numbers").selectExpr("id + 5 AS id")), [(5,)])
+    (kept,) = (tmp_path / "out" / "_replaced").iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)), [(0,)])
+
+
 def test_store_refuses_a_half_written_table(spark, tmp_path):
     write_raw(tmp_path / "out" / "numbers")
     with pytest.raises(FileNotFoundError, match="not written to the end"):

@@ -91,5 +91,5 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
     table = MergeTable(Location(spark, str(tmp_path)), large.schema, ["id"])
     for batch, rows in enumerate([large, small, small, small]):
         table.merge(rows, batch)
-    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["batch=0"]
+    assert [folder.name for folder in (tmp_path / "snapshots").glob("batch=*")] == ["batch=0"]
     assert_same_rows(table.read().filter("id < 3"), [(0, 0), (1, 2), (2, 100_000)])
