@@ -6,9 +6,10 @@ to fine ones, one equi-join per level, and drops or settles whole cells by their
 only meets the individual points that can still change its answer.
 """
 
+import itertools
 import math
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, reduce
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from greenledger.operators.joins import skew_join
-from greenledger.operators.sizing import spread
+from greenledger.operators.sizing import reads_little, spread
 from greenledger.sources.workspace import materialize
 
 # A cell with more points than this is split, into this many parts along each axis.
@@ -27,6 +28,7 @@ SPLIT = 8
 # Up to this many points are sent to every task, which spares the queries any shuffle.
 SHIPPED_POINTS = 1024
 
+_RECOMPUTED_LEVELS = 3
 # Distances that agree to the micrometre are ties, and no cell is made smaller than that.
 _DIGITS = 6
 _RESOLUTION = 10.0**-_DIGITS
@@ -37,6 +39,7 @@ class PointIndex:
 
     `points` has one row per distinct position, with finite coordinates in the `axes` columns.
     Queries are distinct rows that have the same `axes`; a query with a null coordinate finds nothing.
+    With a `layer` column on both sides, a query only finds the points of its own layer.
     """
 
     def __init__(
@@ -44,12 +47,14 @@ class PointIndex:
         points: DataFrame,
         axes: Sequence[str],
         reach: float,
+        layer: str | None = None,
         cell_points: int = CELL_POINTS,
         shipped_points: int = SHIPPED_POINTS,
     ):
         self._points = materialize(points)
         self._axes = list(axes)
         self._reach = reach
+        self._layer = [layer] if layer else []
         self._cell_points = cell_points
         self._shipped_points = shipped_points
 
@@ -72,18 +77,24 @@ class PointIndex:
         while sides[0] < widest:
             sides.insert(0, sides[0] * SPLIT)
 
+        result = [*queries.columns, *sums, "point", "distance"]
+        settled = (F.col("_span") <= F.least(lump_within, reach)) | (F.col("_low") == F.col("_high"))
         found, open_cells = [], []
         for side, finer in zip(sides, [*sides[1:], None]):
             if side >= self._sides[0]:
                 starts_here = (reach <= side) & ((reach > side / SPLIT) | F.lit(side == self._sides[0]))
                 open_cells.append(self._cells_around(queries.filter(starts_here), reach, side))
-            pairs = self._step_down(reduce(DataFrame.unionByName, open_cells), side, finer, sums=sums)
-            pairs = pairs.filter(F.col("_gap") <= reach)
-            if finer:
-                settled = (F.col("_span") <= F.least(lump_within, reach)) | (F.col("_low") == F.col("_high"))
-                open_cells = [pairs.filter(~settled).select(*queries.columns, F.col("_child").alias("_cell"))]
-                pairs = pairs.filter(settled)
-            found.append(pairs.select(*queries.columns, *sums, F.col("_point").alias("point"), "distance"))
+            entered = reduce(DataFrame.unionByName, open_cells)
+            if finer is None:
+                found.append(self._meet_points(entered, side).filter(F.col("distance") <= reach).select(*result))
+                break
+            pairs = self._meet_cells(entered, side, finer, sums).filter(F.col("_gap") <= reach)
+            pairs = pairs.select(*result, F.when(~settled, F.col("_child")).alias("_cell"))
+            # Every later level builds on this one; only for a few queries and levels is recomputing cheaper.
+            if len(sides) > _RECOMPUTED_LEVELS or not reads_little(queries):
+                pairs = materialize(pairs)
+            found.append(pairs.filter(F.col("_cell").isNull()).drop("_cell"))
+            open_cells = [pairs.filter(F.col("_cell").isNotNull()).select(*queries.columns, "_cell")]
         return reduce(DataFrame.unionByName, found)
 
     def nearest(self, queries: DataFrame, label: str) -> DataFrame:
@@ -91,17 +102,20 @@ class PointIndex:
 
         Ties go to the smallest label.
         """
-        if self._points.count() <= self._shipped_points:
+        if not self._layer and self._points.count() <= self._shipped_points:
             return self._nearest_of_few(queries, label)
 
-        open_cells = self._cells_around(self._dealt_out(queries), F.lit(self._reach), self._sides[0])
-        for side, finer in zip(self._sides, self._sides[1:]):
-            pairs = self._step_down(open_cells, side, finer).filter(F.col("_gap") <= self._reach)
-            bounded = pairs.withColumn("_best", F.min("distance").over(Window.partitionBy(*queries.columns)))
-            contenders = bounded.filter(F.col("_gap") <= F.col("_best") + _RESOLUTION)
-            open_cells = contenders.select(*queries.columns, F.col("_child").alias("_cell"))
-
-        pairs = self._step_down(open_cells, self._sides[-1], None).filter(F.col("distance") <= self._reach)
+        # `_best` is the distance to the nearest point seen so far; nothing beyond it needs a closer look.
+        starts = self._cells_around(self._dealt_out(queries), F.lit(self._reach), self._sides[0])
+        open_cells = starts.withColumn("_best", F.lit(self._reach))
+        bound = F.least(F.col("_best") + _RESOLUTION, F.lit(self._reach))
+        for side, finer in itertools.pairwise(self._sides):
+            pairs = self._meet_cells(open_cells, side, finer).filter(F.col("_gap") <= bound)
+            improved = F.least("_best", F.min("distance").over(Window.partitionBy(*queries.columns)))
+            contenders = pairs.withColumn("_best", improved).filter(F.col("_gap") <= bound)
+            open_cells = contenders.select(*queries.columns, "_best", F.col("_child").alias("_cell"))
+
+        pairs = self._meet_points(open_cells, self._sides[-1]).filter(F.col("distance") <= bound)
         merit = F.struct(F.rint(F.col("distance") * 10**_DIGITS).alias("rounded"), label, "distance")
         offers = pairs.select(*queries.columns, merit.alias("_offer")).unionByName(queries, allowMissingColumns=True)
         best = offers.groupBy(*queries.columns).agg(F.min("_offer").alias("_offer"))
@@ -123,53 +137,51 @@ class PointIndex:
         return spread(queries, *queries.columns) if len(self._sides) > 1 else queries
 
     def _cell(self, side: float) -> Column:
-        return self._per_axis(lambda axis: F.floor(F.col(axis) / side))
+        return self._per_axis(lambda axis: F.floor(F.col(axis) / side), *self._layer)
 
-    def _per_axis(self, value) -> Column:
-        return F.struct(*(value(axis).alias(axis) for axis in self._axes))
+    def _per_axis(self, value: Callable[[str], Column], *others: str) -> Column:
+        return F.struct(*(value(axis).alias(axis) for axis in self._axes), *others)
 
     def _cells_around(self, queries: DataFrame, reach: Column, side: float) -> DataFrame:
         """Each query once for every `_cell` that the box around its reach touches."""
-        spread = queries
+        touched = queries
         for axis in self._axes:
             first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
-            spread = spread.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
-        return spread.select(*queries.columns, self._per_axis(lambda axis: F.col(f"_{axis}")).alias("_cell"))
+            touched = touched.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+        cell = self._per_axis(lambda axis: F.col(f"_{axis}"), *self._layer)
+        return touched.select(*queries.columns, cell.alias("_cell"))
+
+    def _meet_points(self, open_cells: DataFrame, side: float) -> DataFrame:
+        """Pair queries with each `point` of their open cells, at its `distance`."""
+        points = self._points.select("*", self._cell(side).alias("_cell"), F.struct(*self._axes).alias("point"))
+        pairs = skew_join(open_cells, points.drop(*self._axes, *self._layer), "_cell")
+        return pairs.withColumn("distance", _length(self._offsets("point")))
 
-    def _step_down(
-        self, open_cells: DataFrame, side: float, finer: float | None, sums: Sequence[str] = ()
-    ) -> DataFrame:
-        """Pair queries with what their open cells hold: the `finer` cells, or else the points themselves.
+    def _meet_cells(self, open_cells: DataFrame, side: float, finer: float, sums: Sequence[str] = ()) -> DataFrame:
+        """Pair queries with each occupied `_child` of their open cells.
 
-        `distance` leads to an actual point; `_gap` and `_span` are the least and the greatest distance
-        to a finer cell's bounding box.
+        `distance` leads to one actual `point` of the child; `_gap` and `_span` are the least and the
+        greatest distance to its bounding box.
         """
-        position, cell = F.struct(*self._axes), self._cell(side).alias("_cell")
-        if finer is None:
-            contents = self._points.select("*", cell, position.alias("_point")).drop(*self._axes)
-        else:
-            contents = self._points.groupBy(cell, self._cell(finer).alias("_child")).agg(
-                F.min(position).alias("_point"),
-                self._per_axis(F.min).alias("_low"),
-                self._per_axis(F.max).alias("_high"),
-                *(F.sum(name).alias(name) for name in sums),
-            )
-
-        def offsets(point: str) -> list[Column]:
-            return [F.col(f"{point}.{axis}") - F.col(axis) for axis in self._axes]
-
-        pairs, distance = skew_join(open_cells, contents, "_cell"), _length(offsets("_point"))
-        if finer is None:
-            return pairs.withColumns({"distance": distance, "_gap": distance})
-        box = list(zip(offsets("_low"), offsets("_high")))
-        return pairs.withColumns(
+        children = self._points.groupBy(self._cell(side).alias("_cell"), self._cell(finer).alias("_child")).agg(
+            F.min(F.struct(*self._axes)).alias("point"),
+            self._per_axis(F.min).alias("_low"),
+            self._per_axis(F.max).alias("_high"),
+            *(F.sum(name).alias(name) for name in sums),
+        )
+        box = list(zip(self._offsets("_low"), self._offsets("_high")))
+        return skew_join(open_cells, children, "_cell").withColumns(
             {
-                "distance": distance,
+                "distance": _length(self._offsets("point")),
                 "_gap": _length(F.greatest(low, -high, F.lit(0.0)) for low, high in box),
                 "_span": _length(F.greatest(-low, high) for low, high in box),
             }
         )
 
+    def _offsets(self, position: str) -> list[Column]:
+        """How far a position lies from the query along each axis."""
+        return [F.col(f"{position}.{axis}") - F.col(axis) for axis in self._axes]
+
     def _nearest_of_few(self, queries: DataFrame, label: str) -> DataFrame:
         rows = sorted(self._points.select(label, *self._axes).collect())
         result = StructType().add(label, self._points.schema[label].dataType).add("distance", DoubleType())

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.plans.pressure.tables import BIRD_AREAS, HABITAT_SITES, pressure_index
-from greenledger.sources.csv_files import csv_scan_inferred
+from greenledger.plans.pressure.tables import BIRD_AREAS, HABITAT_SITES, load_overlay_export, pressure_index
 from greenledger.sources.raw import read_raw
 from greenledger.sources.store import OutputStore, OutputTarget
 
@@ -29,8 +28,7 @@ def overlays_csv_typed_load(spark: SparkSession, input_dir: str, output_dir: Out
     """Export the overlay pieces as CSV and load them back with the types of the measures inferred."""
     store = OutputStore.for_job(spark, input_dir, output_dir)
     store.save_csv("site_overlays", read_raw(spark, input_dir, "site_overlays"))
-    labels = ("sitecode", "nazev", "layer", "site_kind")
-    return csv_scan_inferred(spark, store.csv_path("site_overlays"), text_columns=labels)
+    return load_overlay_export(spark, store.csv_path("site_overlays"))
 
 
 def _index_of(spark: SparkSession, input_dir: str, site_kind: str) -> DataFrame:

@@ -8,7 +8,7 @@ stands in.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import arc_to_chord, chord_to_arc, disc_overlap, earth_centred, on_globe
@@ -49,50 +49,38 @@ class EmitterZones:
         self, emitters: DataFrame, thresholds: Sequence[float] = SIZE_THRESHOLDS_KG, zone_radius: float = ZONE_RADIUS_M
     ):
         latitude, longitude = "wgs84_y_provozovna", "wgs84_x_provozovna"
-        weight = size_weight("celkem_mnozstvi", thresholds)
-        self._counts = {f"of_weight_{value}": value for value in SIZE_WEIGHTS.values()}
-        self._radii = [zone_radius * value for value in SIZE_WEIGHTS.values()]
         places = (
             emitters.filter((F.col("celkem_mnozstvi") > 0) & on_globe(latitude, longitude))
-            .groupBy(*earth_centred(latitude, longitude))
-            .agg(*(F.count_if(weight == value).alias(name) for name, value in self._counts.items()))
+            .groupBy(*earth_centred(latitude, longitude), size_weight("celkem_mnozstvi", thresholds).alias("weight"))
+            .agg(F.count("*").alias("zones"))
         )
-        self._index = PointIndex(places, "xyz", reach=2 * max(self._radii))
+        self._zone_radius = F.col("weight") * zone_radius
+        self._index = PointIndex(places, "xyz", reach=2 * zone_radius * max(SIZE_WEIGHTS.values()), layer="weight")
 
     def overlay_discs(self, discs: DataFrame) -> DataFrame:
         """Overlay the zones on `site_discs`.
 
-        While one disc lies inside the other, their overlap does not depend on the distance. Sources that
-        near are taken by the cell, so a large site does not meet every source within it.
+        While one disc lies inside the other, their overlap does not depend on the distance. Such sources
+        are taken by the cell, so a site only meets those whose zone cuts its edge.
         """
-        radius, zone, apart = F.col("radius"), F.col("zone_radius"), F.col("apart")
-        searches = discs.withColumns(
-            {
-                "reach": arc_to_chord(radius + max(self._radii)),
-                "lump_within": arc_to_chord(F.least(*(F.abs(radius - other) for other in self._radii))),
-            }
-        )
-        pieces = self._near(searches).withColumn("apart", chord_to_arc("distance")).filter(apart < radius + zone)
-        return self._totals(pieces.withColumn("overlap", disc_overlap(radius, zone, apart)))
+        site, zone, apart = F.col("radius"), self._zone_radius, F.col("apart")
+        nearby = self._near(discs, reach=arc_to_chord(site + zone), lump_within=arc_to_chord(F.abs(site - zone)))
+        pieces = nearby.withColumn("apart", chord_to_arc("distance")).filter(apart < site + zone)
+        return self._totals(pieces.withColumn("overlap", disc_overlap(site, zone, apart)))
 
     def overlay_boundaries(self, boundaries: DataFrame) -> DataFrame:
         """Overlay the zones on sites given as in `BOUNDARY_SCHEMA`; holes and separate parts are respected."""
+        site, zone = F.col("radius"), self._zone_radius
         edges = materialize(polygon_edges(boundaries, "sitecode", "wkt"))
-        searches = materialize(bounding_spheres(edges, "sitecode")).withColumns(
-            {"reach": F.col("radius") + max(self._radii), "lump_within": F.lit(0.0)}
-        )
-        candidates = self._near(searches).filter(F.col("distance") < F.col("radius") + F.col("zone_radius"))
-        zones = materialize(candidates.selectExpr("sitecode", "point.*", "zone_radius AS radius", "weight", "zones"))
+        spheres = materialize(bounding_spheres(edges, "sitecode"))
+        nearby = self._near(spheres, reach=site + zone, lump_within=zone - site)
+        zones = materialize(nearby.select("sitecode", "point.*", zone.alias("radius"), "weight", "zones"))
         return self._totals(overlap_with_discs(zones, edges, "sitecode").filter(F.col("overlap") > _NOISE_M2))
 
-    def _near(self, searches: DataFrame) -> DataFrame:
-        """Each search with the places in its reach, once per size class that has `zones` there."""
-        classes = [
-            F.struct(F.lit(weight).alias("weight"), F.lit(radius).alias("zone_radius"), F.col(name).alias("zones"))
-            for (name, weight), radius in zip(self._counts.items(), self._radii)
-        ]
-        nearby = self._index.within(searches, list(self._counts))
-        return nearby.select("*", F.inline(F.array(*classes))).filter(F.col("zones") > 0)
+    def _near(self, sites: DataFrame, reach: Column, lump_within: Column) -> DataFrame:
+        """Each site with the `zones` in its reach, searched for one size class at a time."""
+        per_class = sites.withColumn("weight", F.explode(F.lit(list(SIZE_WEIGHTS.values()))))
+        return self._index.within(per_class.withColumns({"reach": reach, "lump_within": lump_within}), ["zones"])
 
     @staticmethod
     def _totals(pieces: DataFrame) -> DataFrame:

@@ -4,18 +4,24 @@
 each other all count, so pressure accumulates beyond 1.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import ratio, sum_where, weighted_sum
 from greenledger.functions.text import classify_pattern
 from greenledger.plans.emissions.sizes import SIZE_WEIGHTS
+from greenledger.sources.csv_files import csv_scan_inferred
 
 # The two overlay exports: habitat sites and bird areas.
 HABITAT_SITES, BIRD_AREAS = "EVL", "PO"
 SITE_KEY = ("site_kind", "sitecode", "nazev", "rozl")
 
 
+def load_overlay_export(spark: SparkSession, path: str) -> DataFrame:
+    """A GIS attribute table saved as CSV, with whatever further columns it has and their types inferred."""
+    return csv_scan_inferred(spark, path, text_columns=("sitecode", "nazev", "layer", "site_kind"))
+
+
 def layer_weight() -> Column:
     """The weight of the largest size class that a piece's `layer` names; 1 if it names none."""
     return classify_pattern("layer", {f"%{name}%": weight for name, weight in reversed(SIZE_WEIGHTS.items())}, 1)

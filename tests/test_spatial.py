@@ -48,8 +48,8 @@ def test_nearest(spark, options):
 
 
 @pytest.mark.parametrize("own_reach", [False, True])
-def test_within_sums_whole_cells(spark, own_reach):
-    index, queries = index_and_queries(spark, cell_points=8)
+def test_within_sums_whole_cells(spark, cluster, own_reach):
+    index, queries = index_and_queries(spark if own_reach else cluster, cell_points=8)
     reaches = np.full(len(QUERIES), REACH)
     if own_reach:
         reaches = 3.0 ** (np.arange(len(QUERIES)) % 9)
