@@ -27,8 +27,11 @@ def layer_weight() -> Column:
     return classify_pattern("layer", {f"%{name}%": weight for name, weight in reversed(SIZE_WEIGHTS.items())}, 1)
 
 
-def pressure_index(overlays: DataFrame) -> DataFrame:
-    """Per site and export: its `pieces`, their weighted area, the index, and the part due to large sources."""
+def pressure_index(overlays: DataFrame, strict: bool = False) -> DataFrame:
+    """Per site and export: its `pieces`, their weighted area, the index, and the part due to large sources.
+
+    A site whose area is zero has no index; with `strict`, it stops the job.
+    """
     weight, area = F.col("weight"), F.col("area_impact")
     totals = (
         overlays.filter(F.col("site_kind").isin(HABITAT_SITES, BIRD_AREAS))
@@ -40,5 +43,5 @@ def pressure_index(overlays: DataFrame) -> DataFrame:
             sum_where(weight == max(SIZE_WEIGHTS.values()), weight * area).alias("large_area"),
         )
     )
-    shares = {"tlak_index": ratio("vaha_area", "rozl"), "large_share": ratio("large_area", "vaha_area")}
+    shares = {"tlak_index": ratio("vaha_area", "rozl", strict), "large_share": ratio("large_area", "vaha_area")}
     return totals.withColumns(shares).drop("large_area")

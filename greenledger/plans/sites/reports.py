@@ -22,9 +22,11 @@ def park_site_lookup(spark: SparkSession, input_dir: str, names: Sequence[str] =
     return _in_order(site_lookup(_read_clean_sites(spark, input_dir), names=names), ["site_name", "site_type"])
 
 
-def country_sites_sorted(spark: SparkSession, input_dir: str, country: str = "CZ") -> DataFrame:
-    """All sites of one country, ordered by name; equal names share a position."""
-    return _in_order(site_lookup(_read_clean_sites(spark, input_dir), country=country), ["site_name"])
+def country_sites_sorted(
+    spark: SparkSession, input_dir: str, country: str = "CZ", pattern: str | None = None
+) -> DataFrame:
+    """All sites of one country, or those matching a LIKE `pattern`, by name; equal names share a position."""
+    return _in_order(site_lookup(_read_clean_sites(spark, input_dir), country, pattern=pattern), ["site_name"])
 
 
 def protected_share_by_country(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from greenledger.sources.locations import SUCCESS_MARKER, Location
-from greenledger.sources.raw import InputError, locate_raw, read_raw
+from greenledger.sources.raw import InputError, check_raw, locate_raw, read_raw
 from greenledger.sources.schemas import RAW_SCHEMAS, no_rows
 from greenledger.sources.store import output_location
 
@@ -30,6 +30,8 @@ class Feed:
 
         schema = RAW_SCHEMAS[table]
         files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
+        if files:
+            check_raw(spark, input_dir, [table])
         per_batch = min(MAX_FILES_PER_BATCH, max(1, files // MIN_BATCHES))
         self.rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)
         self.empty_batch = no_rows(spark, schema)

@@ -12,6 +12,7 @@ from greenledger.session import build_session
 from greenledger.sources.schemas import RAW_SCHEMAS
 from greenledger.sources.workspace import SHARED_FOLDER_SETTING
 from tests.odd_rows import ODD_ROWS
+from tests.scrambling import scrambled
 from tests.support import raw_table, write_raw
 
 # Sized for tiny tables, where start-up and allocation are most of the cost.
@@ -65,6 +66,18 @@ def dirty_dir(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def scrambled_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample tables with hot keys and junk cells, each as a folder of three files."""
+    folder = tmp_path_factory.mktemp("scrambled")
+    for table in RAW_SCHEMAS:
+        rows = scrambled(table, pq.read_table(Path(sample_dir, f"{table}.parquet")))
+        (folder / f"{table}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], folder / f"{table}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """All raw tables, without a row."""

@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns what its SQL does: on dirty tables, on empty ones, and at scale."""
+"""Every job that SQL can state returns what its SQL does: on dirty, empty and skewed tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,9 +14,14 @@ TOLERANCES = {"facility_coordinate_check": 1e-5, "tree_nearest_municipality": 1e
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, cluster, dirty_dir, empty_dir):
+def outcomes(request, spark, cluster, dirty_dir, empty_dir, scrambled_dir):
     """The row count of each selected comparison. Tiny jobs mostly wait, so they run side by side."""
-    setups = {"dirty": (spark, dirty_dir), "empty": (spark, empty_dir), "unbroadcast": (cluster, dirty_dir)}
+    setups = {
+        "dirty": (spark, dirty_dir),
+        "empty": (spark, empty_dir),
+        "unbroadcast": (cluster, dirty_dir),
+        "scrambled": (cluster, scrambled_dir),
+    }
 
     def compare(name: str, setup: str) -> int:
         session, input_dir = setups[setup]
@@ -33,7 +38,7 @@ def outcomes(request, spark, cluster, dirty_dir, empty_dir):
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-@pytest.mark.parametrize("setup", ["dirty", "empty", "unbroadcast"])
+@pytest.mark.parametrize("setup", ["dirty", "empty", "unbroadcast", "scrambled"])
 def test_job_matches_its_sql(outcomes, name, setup):
     rows = outcomes[name, setup].result()
     assert rows > 0 or setup == "empty"

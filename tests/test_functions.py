@@ -15,7 +15,7 @@ from tests.support import frame, rows_of
 NO_NUMBERS = [None, "", " ", ".", "1 250,5", "1.250,5", "<0,1", "inf", "NaN", "1d", "0x10", "\t1", "1\n", "1e999", "١"]
 
 CASES = {
-    "normalized": (text.normalized, {" lípa  malá ": "LÍPA  MALÁ", " a\t": " A\t", "": "", None: None}),
+    "normalized": (text.normalized, {" lípa  malá ": "LÍPA  MALÁ", "\u00a0a\t": "\u00a0A\t", "": "", None: None}),
     "is_blank": (text.is_blank, {None: True, "": True, "  ": True, "\t": False, " a": False}),
     "is_unlisted": (lambda v: text.is_unlisted(v, ["IN"]), {" IN": False, "in": True, " ": False, None: False}),
     "is_missing_all": (

@@ -15,7 +15,7 @@ from greenledger.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, frame, write_raw
 
 AWKWARD_TEXTS = [
-    *("a\r\nb", "a\rb", "\n", " a ", " ", "\t", "\\", '\\"', '"', '""', ' "a" ', "a,b", "#x", "﻿a", "a\x00"),
+    *("a\r\nb", "a\rb", "\n", " a ", " ", "\t", "\\", '\\"', '"', '""', ' "a" ', "a,b", "#x", "\ufeffa", "a\x00"),
     *("Šumava Ωμέγα Рила", "007", "1.50", "null", "first", "", "dlouhý text " * 5000),
 ]
 
@@ -34,7 +34,7 @@ def test_csv_round_trip_damages_nothing(spark, tmp_path):
 
 
 def test_csv_from_a_spreadsheet(spark, tmp_path):
-    (tmp_path / "country_areas.csv").write_bytes('﻿geo,landuse,OBS_VALUE\r\nCZ:Česko,"a\r\nb",\r\n'.encode())
+    (tmp_path / "country_areas.csv").write_bytes('\ufeffgeo,landuse,OBS_VALUE\r\nCZ:Česko,"a\r\nb",\r\n'.encode())
     check_raw(spark, str(tmp_path), ["country_areas"])
     assert_same_rows(read_raw(spark, str(tmp_path), "country_areas"), [("CZ:Česko", "a\nb", "")])
 

@@ -43,7 +43,7 @@ def test_stream_survives_a_stop_and_late_rows(spark, dirty_dir, tmp_path, monkey
 
     def deliver(part: int) -> None:
         """Every third row, so that repeats and newer versions of a row arrive in other batches than it does."""
-        pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
+        pq.write_table(rows[part::3], landing / f"{part}.parquet")
 
     append = AppendTable.append
 
