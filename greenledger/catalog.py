@@ -9,6 +9,7 @@ from greenledger.plans import refresh
 from greenledger.plans.emissions import audits as emission_audits
 from greenledger.plans.emissions import jobs as emission_jobs
 from greenledger.plans.emissions import reports as emission_reports
+from greenledger.plans.pressure import audits as pressure_audits
 from greenledger.plans.pressure import exposure, overlay
 from greenledger.plans.pressure import jobs as pressure_jobs
 from greenledger.plans.pressure import reports as pressure_reports
@@ -31,7 +32,7 @@ _MODULES = (
     (threat_jobs, threat_audits, threat_reports, patterns, intensity, site_types, suggestions),
     (tree_jobs, tree_audits, tree_reports, places),
     (emission_jobs, emission_audits, emission_reports),
-    (pressure_jobs, pressure_reports, overlay, exposure),
+    (pressure_jobs, pressure_audits, pressure_reports, overlay, exposure),
     (streams,),
 )
 

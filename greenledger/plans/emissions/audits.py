@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import great_circle, on_globe
 from greenledger.functions.grid import in_grid_range
-from greenledger.functions.numbers import or_zero, parse_decimal_comma
-from greenledger.functions.text import is_blank
+from greenledger.functions.numbers import or_zero, parse_decimal_comma, ratio
+from greenledger.functions.text import is_blank, is_missing
 from greenledger.operators.components import linked_groups, shared_value_links
 from greenledger.operators.joins import skew_join
 from greenledger.operators.ranking import exact_median
@@ -15,6 +15,9 @@ from greenledger.operators.reshape import stack_tables
 from greenledger.plans.emissions.tables import (
     COORDINATES,
     FACILITY_KEY,
+    FILING_ORDER,
+    REPORT_KEY,
+    SERIES,
     air_releases,
     facility_register,
     positive_amount,
@@ -64,29 +67,51 @@ def release_facility_match_audit(spark: SparkSession, input_dir: str) -> DataFra
     )
 
 
+def superseded_release_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far repeated and corrected reports inflate each yearly total, against counting only the last filed.
+
+    The emission tables count every report. Reports with an incomplete key cannot be matched and are left out.
+    """
+    latest = (
+        with_amount(read_raw(spark, input_dir, "pollutant_releases").filter(~is_missing(SERIES)))
+        .groupBy(*REPORT_KEY)
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum("amount").alias("reported"),
+            F.max(F.struct(*FILING_ORDER))["amount"].alias("standing"),
+        )
+    )
+    totals = latest.groupBy("nazev_typu_uniku", "nazev_latky", "rok").agg(
+        F.sum("reports").alias("reports"),
+        F.sum(F.col("reports") - 1).alias("superseded_reports"),
+        F.sum("reported").alias("reported_amount"),
+        F.sum("standing").alias("standing_amount"),
+    )
+    return totals.withColumn("inflation", ratio("reported_amount", "standing_amount"))
+
+
 def release_outliers(spark: SparkSession, input_dir: str, max_factor: float = 100.0, min_reports: int = 5) -> DataFrame:
     """The reports that are over `max_factor` times above or below the median of their series.
 
     A series is one facility's positive amounts of one substance and kind of release. It can only hold
     an outlier if its extremes are that far apart, so the costly exact median is taken of few series.
     """
-    series = ["icp", "nazev_typu_uniku", "nazev_latky"]
     releases = read_raw(spark, input_dir, "pollutant_releases")
     suspects = (
         with_amount(releases)
         .withColumn("amount", positive_amount())
-        .groupBy(*series)
+        .groupBy(*SERIES)
         .agg(F.count("amount").alias("reports"), (F.max("amount") / F.min("amount")).alias("spread"))
         .filter((F.col("reports") >= min_reports) & (F.col("spread") >= max_factor))
     )
-    reports = with_amount(skew_join(releases, materialize(suspects.select(*series)), series, "left_semi"))
-    reports = materialize(reports.select(*series, "rok", positive_amount().alias("amount")))
+    reports = with_amount(skew_join(releases, materialize(suspects.select(*SERIES)), SERIES, "left_semi"))
+    reports = materialize(reports.select(*SERIES, "rok", positive_amount().alias("amount")))
 
     factor = F.col("amount") / F.col("median")
     return (
-        skew_join(reports, exact_median(reports, "amount", series), series)
+        skew_join(reports, exact_median(reports, "amount", SERIES), SERIES)
         .filter((factor > max_factor) | (factor < 1 / max_factor))
-        .select(*series, "rok", "amount", F.col("median").alias("median_amount"), factor.alias("factor"))
+        .select(*SERIES, "rok", "amount", F.col("median").alias("median_amount"), factor.alias("factor"))
     )
 
 

@@ -64,6 +64,31 @@ SELECT icp, provozovna,
 FROM emitters WHERE register_rows <> 1
 """
 
+_KEYED_REPORTS = f"""
+SELECT * FROM ({RELEASES}) WHERE NOT ({blank("icp")} OR {blank("nazev_typu_uniku")} OR {blank("nazev_latky")})
+"""
+
+LATEST_REPORTS = f"""
+SELECT icp, nazev_typu_uniku, nazev_latky, rok, nazev_provozovny, amount, reported_at FROM ({_KEYED_REPORTS})
+QUALIFY row_number() OVER (
+    PARTITION BY icp, nazev_typu_uniku, nazev_latky, rok
+    ORDER BY reported_at DESC, amount DESC NULLS LAST, nazev_provozovny DESC NULLS LAST
+) = 1
+"""
+
+SUPERSEDED_RELEASE_TOTALS = f"""
+WITH filed AS (
+    SELECT nazev_typu_uniku, nazev_latky, rok, count(*) AS reports, sum(amount) AS reported_amount
+    FROM ({_KEYED_REPORTS}) GROUP BY 1, 2, 3
+), standing AS (
+    SELECT nazev_typu_uniku, nazev_latky, rok, count(*) AS kept, sum(amount) AS standing_amount
+    FROM ({LATEST_REPORTS}) GROUP BY 1, 2, 3
+)
+SELECT nazev_typu_uniku, nazev_latky, rok, reports, reports - kept AS superseded_reports, reported_amount,
+       standing_amount, reported_amount / nullif(standing_amount, 0) AS inflation
+FROM filed JOIN standing USING (nazev_typu_uniku, nazev_latky, rok)
+"""
+
 RELEASE_OUTLIERS = f"""
 SELECT icp, nazev_typu_uniku, nazev_latky, rok, amount, median(amount) OVER series AS median_amount,
        amount / median_amount AS factor

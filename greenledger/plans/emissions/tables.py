@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import parse_decimal_comma, row_total, sum_where
+from greenledger.functions.text import is_missing
+from greenledger.operators.ranking import latest_per_key
 from greenledger.operators.reshape import pivot_sum
 from greenledger.plans.emissions.substances import AIR_RELEASE, SUBSTANCES
 from greenledger.sources.raw import read_raw
 
 FACILITY_KEY = ["icp", "provozovna"]
 
+# A series is what one facility reports on one kind of release of one substance, year after year.
+SERIES = ["icp", "nazev_typu_uniku", "nazev_latky"]
+REPORT_KEY = [*SERIES, "rok"]
+FILING_ORDER = ["reported_at", "amount", "nazev_provozovny"]
+
 # The coordinate columns of the emission tables, and the raw columns they come from.
 COORDINATES = {
     "jtsk_x_provozovna": "jtskx",
@@ -39,6 +46,13 @@ def positive_amount() -> Column:
     return F.when(F.col("amount") > 0, F.col("amount"))
 
 
+def latest_reports(releases: DataFrame) -> DataFrame:
+    """The report that stands for each series and year: the last filed. Reports with an incomplete key drop."""
+    usable = with_amount(releases.filter(~is_missing(SERIES)))
+    reports = usable.select(*REPORT_KEY, "nazev_provozovny", "amount", "reported_at")
+    return latest_per_key(reports, REPORT_KEY, FILING_ORDER)
+
+
 def air_releases(releases: DataFrame, strict: bool = False) -> DataFrame:
     """The releases into the air, with their `amount` and the facility's name as `provozovna`."""
     air = releases.filter(F.col("nazev_typu_uniku") == AIR_RELEASE)

@@ -5,21 +5,19 @@ one is supplied. The register itself has only a centre and an area, so elsewhere
 stands in.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import arc_to_chord, chord_to_arc, disc_overlap, earth_centred, on_globe
-from greenledger.functions.numbers import M2_PER_HECTARE, or_zero, parse_decimal_point, weighted_sum
-from greenledger.functions.text import normalized
+from greenledger.functions.numbers import M2_PER_HECTARE, or_zero, weighted_sum
 from greenledger.operators.polygons import bounding_spheres, overlap_with_discs, polygon_edges
 from greenledger.operators.proximity import PointIndex
 from greenledger.plans.emissions.sizes import SIZE_WEIGHTS, size_class, size_weight
 from greenledger.plans.emissions.tables import emitter_totals, read_releases_and_facilities
-from greenledger.plans.pressure.tables import BIRD_AREAS, HABITAT_SITES
-from greenledger.plans.sites.tables import known_area_ha
+from greenledger.plans.pressure.tables import site_kinds
+from greenledger.plans.sites.tables import known_area_ha, site_discs
 from greenledger.sources.csv_files import csv_scan
 from greenledger.sources.raw import read_raw
 from greenledger.sources.schemas import text_schema
@@ -32,8 +30,6 @@ ZONE_RADIUS_M = 1000.0
 # One row per site, with its POLYGON or MULTIPOLYGON as well-known text in WGS84.
 BOUNDARY_SCHEMA = text_schema("sitecode wkt")
 
-# The site types that belong to each overlay export: A is for birds, B for habitats and C for both.
-_SITE_TYPES = {HABITAT_SITES: ("B", "C"), BIRD_AREAS: ("A", "C")}
 # A zone that misses a boundary still sums to a few rounding errors; real overlaps are larger than this.
 _NOISE_M2 = 1e-4
 
@@ -89,18 +85,6 @@ class EmitterZones:
         )
 
 
-def site_discs(sites: DataFrame) -> DataFrame:
-    """The raw sites that have an area and a position: `area_ha`, centre `x`, `y`, `z` and `radius`."""
-    latitude, longitude = parse_decimal_point("latitude"), parse_decimal_point("longitude")
-    measured = sites.withColumns({"area_ha": known_area_ha(), "latitude": latitude, "longitude": longitude})
-    return measured.filter((F.col("area_ha") > 0) & on_globe("latitude", "longitude")).select(
-        "sitecode",
-        "area_ha",
-        *earth_centred("latitude", "longitude"),
-        F.sqrt(F.col("area_ha") * (M2_PER_HECTARE / math.pi)).alias("radius"),
-    )
-
-
 def overlay_sites(sites: DataFrame, zones: EmitterZones, boundaries: DataFrame | None = None) -> DataFrame:
     """The hectares of each raw site that the zones of each size class reach, shaped like the overlay export.
 
@@ -114,14 +98,13 @@ def overlay_sites(sites: DataFrame, zones: EmitterZones, boundaries: DataFrame |
         discs = site_discs(sites).join(boundaries, "sitecode", "left_anti")
         overlaps = zones.overlay_boundaries(boundaries).unionByName(zones.overlay_discs(materialize(discs)))
 
-    kinds = (F.when(normalized("sitetype").isin(*types), kind) for kind, types in _SITE_TYPES.items())
     return overlaps.join(sites, "sitecode").select(
         "sitecode",
         F.col("sitename").alias("nazev"),
         known_area_ha().alias("rozl"),
         F.col("overlap_ha").alias("area_impact"),
         size_class("weight").alias("layer"),
-        F.explode(F.array_compact(F.array(*kinds))).alias("site_kind"),
+        F.explode(site_kinds()).alias("site_kind"),
         "zones",
     )
 

@@ -1,8 +1,8 @@
 """The pressure results in DuckDB SQL."""
 
 from greenledger.plans.emissions.sql import AIR_EMISSIONS_WIDE, FACILITY_POSITIONS
-from greenledger.plans.sites.sql import MEASURED_SITES
-from greenledger.plans.sql_fragments import great_circle, in_grid, norm, point_number
+from greenledger.plans.sites.sql import PLACED_SITES
+from greenledger.plans.sql_fragments import great_circle, in_grid, norm, union_all
 from greenledger.plans.threats.sql import IMPACT_CLEAN
 from greenledger.plans.trees.sql import TREE_POINTS
 
@@ -24,6 +24,25 @@ SELECT nullif(sitecode, '') AS sitecode, nullif(nazev, '') AS nazev, rozl, area_
 FROM site_overlays
 """
 
+_SITE_KINDS = "(VALUES ('A', 'PO'), ('B', 'EVL'), ('C', 'PO'), ('C', 'EVL')) kinds(site_type, site_kind)"
+
+OVERLAY_EXPORT_AUDIT = union_all(
+    f"""
+    SELECT piece.site_kind, sitecode, '{problem}' AS problem, count(*) AS pieces
+    FROM (SELECT *, coalesce(rozl > 0 AND isfinite(rozl), false) AS measured FROM site_overlays) piece
+    LEFT JOIN protected_sites site USING (sitecode)
+    LEFT JOIN {_SITE_KINDS} ON site_type = {norm("sitetype")} AND kinds.site_kind = piece.site_kind
+    GROUP BY 1, 2 HAVING {condition}
+    """
+    for problem, condition in {
+        "UNKNOWN_SITE": "count(site.sitecode) = 0",
+        "WRONG_EXPORT": "count(site.sitecode) > count(site_type)",
+        "SPLIT_SITE": "count(DISTINCT (nazev, rozl)) > 1",
+        "NO_SITE_AREA": "NOT bool_and(measured)",
+        "OVERSIZED_PIECE": "bool_or(measured AND area_impact > rozl)",
+    }.items()
+)
+
 PRESSURE_MAP_CLASSES = f"""
 SELECT site_kind, sitecode, nazev, rozl, tlak_index,
        CASE WHEN tlak_index > 1 THEN 'CUMULATIVE' WHEN tlak_index > 0 THEN 'PARTIAL' ELSE 'NONE' END AS band,
@@ -61,23 +80,19 @@ FROM ({TREE_POINTS}) tree LEFT JOIN (SELECT * FROM ({_EMITTERS}) WHERE amount >
 GROUP BY 1, 2, 3
 """
 
-_PLACED_SITES = f"""
-SELECT sitecode, sitename, sitetype, hectares, {point_number("latitude")} AS lat, {point_number("longitude")} AS long
-FROM ({MEASURED_SITES}) WHERE abs(lat) <= 90 AND abs(long) <= 180
-"""
 _ON_GLOBE = "abs(stated_lat) <= 90 AND abs(stated_long) <= 180"
 _APART = great_circle("lat", "long", "stated_lat", "stated_long")
 
 SITE_NEAREST_FACILITY = f"""
 SELECT sitecode, icp, distance_m FROM protected_sites LEFT JOIN (
     SELECT sitecode, icp, {_APART} AS distance_m
-    FROM ({_PLACED_SITES}) JOIN ({FACILITY_POSITIONS}) ON {_ON_GLOBE} AND {_APART} <= 10000
+    FROM ({PLACED_SITES}) JOIN ({FACILITY_POSITIONS}) ON {_ON_GLOBE} AND {_APART} <= 10000
     QUALIFY row_number() OVER (PARTITION BY sitecode ORDER BY round(distance_m, 6), icp) = 1
 ) USING (sitecode)
 """
 
 _WITH_PIECES = f"""
-WITH sites AS (SELECT *, sqrt(hectares * 10000 / pi()) AS r FROM ({_PLACED_SITES}) WHERE hectares > 0),
+WITH sites AS (SELECT *, sqrt(hectares * 10000 / pi()) AS r FROM ({PLACED_SITES}) WHERE hectares > 0),
 zones AS (
     SELECT *, CASE WHEN amount >= 1e7 THEN 3 WHEN amount >= 1e5 THEN 2 ELSE 1 END AS weight, weight * 1e3 AS z
     FROM ({_EMITTERS}) WHERE amount > 0 AND {_ON_GLOBE}
@@ -100,7 +115,6 @@ SOURCE_SITE_OVERLAY = f"""{_WITH_PIECES}
 SELECT sitecode, sitename AS nazev, hectares AS rozl, sum(overlap) AS area_impact,
        ['MALE', 'STREDNI', 'VELKE'][weight] AS layer, site_kind, count(*) AS zones
 FROM sites JOIN pieces USING (sitecode)
-JOIN (VALUES ('A', 'PO'), ('B', 'EVL'), ('C', 'PO'), ('C', 'EVL')) kinds(site_type, site_kind)
-  ON site_type = {norm("sitetype")}
+JOIN {_SITE_KINDS} ON site_type = {norm("sitetype")}
 GROUP BY ALL
 """

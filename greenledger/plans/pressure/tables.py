@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import ratio, sum_where, weighted_sum
-from greenledger.functions.text import classify_pattern
+from greenledger.functions.text import classify_pattern, normalized
 from greenledger.plans.emissions.sizes import SIZE_WEIGHTS
 from greenledger.sources.csv_files import csv_scan_inferred
 
@@ -16,6 +16,15 @@ from greenledger.sources.csv_files import csv_scan_inferred
 HABITAT_SITES, BIRD_AREAS = "EVL", "PO"
 SITE_KEY = ("site_kind", "sitecode", "nazev", "rozl")
 
+# The site types that belong to each export: A is for birds, B for habitats and C for both.
+_SITE_TYPES = {HABITAT_SITES: ("B", "C"), BIRD_AREAS: ("A", "C")}
+
+
+def site_kinds() -> Column:
+    """The exports that a raw site belongs to by its type: none, one or both."""
+    kinds = (F.when(normalized("sitetype").isin(*types), kind) for kind, types in _SITE_TYPES.items())
+    return F.array_compact(F.array(*kinds))
+
 
 def load_overlay_export(spark: SparkSession, path: str) -> DataFrame:
     """A GIS attribute table saved as CSV, with whatever further columns it has and their types inferred."""

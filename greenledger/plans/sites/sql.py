@@ -49,6 +49,11 @@ SELECT *, {point_number("areaha")} AS stated_ha, if(stated_ha >= 0 AND stated_ha
 FROM protected_sites
 """
 
+PLACED_SITES = f"""
+SELECT sitecode, sitename, sitetype, hectares, {point_number("latitude")} AS lat, {point_number("longitude")} AS long
+FROM ({MEASURED_SITES}) WHERE abs(lat) <= 90 AND abs(long) <= 180
+"""
+
 PROTECTED_SHARE_BY_COUNTRY = f"""
 WITH protected AS (
     SELECT upper(country_code) AS country_code, count(*) AS sites,

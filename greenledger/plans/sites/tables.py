@@ -1,11 +1,13 @@
 """Transforms of the site register and the land-use statistics."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.functions.numbers import parse_decimal_point
+from greenledger.functions.geometry import earth_centred, on_globe
+from greenledger.functions.numbers import M2_PER_HECTARE, parse_decimal_point
 from greenledger.functions.text import fill_tokens, recode, split_code_label
 from greenledger.operators.joins import skew_join
 
@@ -24,6 +26,18 @@ def known_area_ha() -> Column:
     return F.when((area >= 0) & (area < _IMPLAUSIBLE_AREA_HA), area)
 
 
+def site_discs(sites: DataFrame) -> DataFrame:
+    """The raw sites with an area and a position as discs: `area_ha`, centre `x`, `y`, `z` and `radius`."""
+    latitude, longitude = parse_decimal_point("latitude"), parse_decimal_point("longitude")
+    measured = sites.withColumns({"area_ha": known_area_ha(), "latitude": latitude, "longitude": longitude})
+    return measured.filter((F.col("area_ha") > 0) & on_globe("latitude", "longitude")).select(
+        "sitecode",
+        "area_ha",
+        *earth_centred("latitude", "longitude"),
+        F.sqrt(F.col("area_ha") * (M2_PER_HECTARE / math.pi)).alias("radius"),
+    )
+
+
 def country_area(areas: DataFrame, measure: str) -> DataFrame:
     """The territories' areas by one of `AREA_MEASURES`, under the country codes of the site register."""
     code, name = split_code_label("geo")

@@ -5,26 +5,31 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.functions.geometry import EARTH_RADIUS_M, chord_to_arc, earth_centred, on_globe
+from greenledger.functions.geometry import EARTH_RADIUS_M, arc_to_chord, chord_to_arc, earth_centred, on_globe
 from greenledger.functions.grid import block_point, coordinate_blocks, in_grid_range
 from greenledger.functions.numbers import parse_decimal_point
 from greenledger.functions.text import is_blank, normalized
 from greenledger.operators.chaining import chain_points
 from greenledger.operators.proximity import PointIndex
 from greenledger.operators.reprojection import reproject_points
+from greenledger.plans.sites.tables import site_discs
 from greenledger.plans.trees.tables import (
     MUNICIPALITY,
     SOUTHING,
     WESTING,
     locate_municipalities,
+    object_size,
     read_gazetteer,
     read_grid_trees,
     tree_points,
     without_footer,
 )
 from greenledger.sources.raw import read_raw
+from greenledger.sources.workspace import materialize
 
 _CENTIMETRES = 100
+# Only sizes the search grid; larger sites start at coarser cells.
+_USUAL_SITE_RADIUS_M = 4000.0
 
 
 def tree_group_extent(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,3 +90,30 @@ def tree_nearest_municipality(spark: SparkSession, input_dir: str) -> DataFrame:
             (F.col("nearest") == F.col("stated")).eqNullSafe(True).alias("agrees"),
         )
     )
+
+
+def trees_in_protected_sites(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The protected sites that also hold protected trees, with their objects and individual trees.
+
+    A site is taken as a disc of its area. An object counts once, at the first of its points in grid
+    order, and for every site that holds it.
+    """
+    objects = (
+        read_grid_trees(spark, input_dir)
+        .filter((F.col("kod") != "") & in_grid_range(SOUTHING, WESTING))
+        .groupBy("kod")
+        .agg(F.min(F.struct(SOUTHING, WESTING)).alias("point"), object_size().alias("trees"))
+    )
+    places = (
+        reproject_points(objects.select("point.*", "trees"), SOUTHING, WESTING)
+        .groupBy(*earth_centred("lat", "long"))
+        .agg(F.count("*").alias("objects"), F.sum("trees").alias("trees"))
+    )
+    sites = site_discs(read_raw(spark, input_dir, "protected_sites"))
+    searches = materialize(sites.select("sitecode", *"xyz", arc_to_chord("radius").alias("reach")))
+    return (
+        PointIndex(places, "xyz", reach=_USUAL_SITE_RADIUS_M)
+        .within(searches, ["objects", "trees"])
+        .groupBy("sitecode")
+        .agg(F.sum("objects").alias("objects"), F.sum("trees").alias("trees"))
+    )

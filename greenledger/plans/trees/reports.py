@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenledger.functions.dates import parse_day
-from greenledger.functions.numbers import or_zero, parse_int, sum_where
+from greenledger.functions.numbers import or_zero, sum_where
 from greenledger.functions.text import normalized
 from greenledger.operators.joins import skew_join
 from greenledger.operators.ranking import rank_rows, top_k
@@ -14,6 +14,7 @@ from greenledger.plans.trees.tables import (
     MUNICIPALITY,
     has_grid_point,
     locate_municipalities,
+    object_size,
     read_gazetteer,
     read_grid_trees,
     read_packed_taxa,
@@ -111,10 +112,7 @@ def trees_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
     objects = (
         _coded_objects(spark, input_dir)
         .groupBy("kod", "kraj", "okres")
-        .agg(
-            F.greatest(F.max(parse_int("pocet_skutecny")), F.lit(0)).alias("size"),
-            F.bool_or(has_grid_point()).alias("located"),
-        )
+        .agg(object_size().alias("size"), F.bool_or(has_grid_point()).alias("located"))
     )
     measures = {
         "objects": F.count("*"),

@@ -7,6 +7,7 @@ not nested, with the entities listed below; the parser's own tests cover all oth
 from functools import reduce
 from html import unescape
 
+from greenledger.plans.sites.sql import PLACED_SITES
 from greenledger.plans.sql_fragments import (
     blank,
     great_circle,
@@ -308,3 +309,17 @@ SELECT kod, stated, x, y, nearest,
 FROM ({reprojected(_STATED_POINTS, "x", "y")}) LEFT JOIN towns ON true
 QUALIFY row_number() OVER (PARTITION BY kod, stated, x, y ORDER BY distance_m, nearest) = 1
 """
+
+_PLACED_OBJECTS = f"""
+SELECT longitude_krovak AS x, latitude_krovak AS y,
+       greatest(0, max({whole_number("pocet_skutecny")}) OVER (PARTITION BY kod)) AS size
+FROM ({TREES_SJTSK}) WHERE kod <> '' AND {in_grid("x", "y")}
+QUALIFY row_number() OVER (PARTITION BY kod ORDER BY x, y) = 1
+"""
+
+TREES_IN_PROTECTED_SITES = f"""
+SELECT sitecode, count(*) AS objects, sum(size)::BIGINT AS trees
+FROM ({PLACED_SITES}) site JOIN ({reprojected(_PLACED_OBJECTS, "x", "y")}) tree
+  ON {great_circle("site.lat", "site.long", "tree.lat", "tree.long")} <= sqrt(hectares * 10000 / pi())
+GROUP BY 1
+"""

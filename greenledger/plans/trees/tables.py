@@ -81,6 +81,11 @@ def has_grid_point() -> Column:
     return F.col(SOUTHING).isNotNull() & F.col(WESTING).isNotNull()
 
 
+def object_size() -> Column:
+    """Aggregate: the trees of an object, by the largest whole number that its rows state; else 0."""
+    return F.greatest(F.max(parse_int("pocet_skutecny")), F.lit(0))
+
+
 def without_footer(register: DataFrame) -> DataFrame:
     """The raw register without the row count that each export ends with."""
     return delete_where(register, F.col("kod") == EXPORT_FOOTER)

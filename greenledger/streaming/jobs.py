@@ -11,8 +11,7 @@ from greenledger.functions.dates import utc_day
 from greenledger.functions.text import is_missing
 from greenledger.operators.cleaning import normalize_text
 from greenledger.operators.joins import new_rows
-from greenledger.operators.ranking import latest_per_key
-from greenledger.plans.emissions.tables import with_amount
+from greenledger.plans.emissions.tables import FILING_ORDER, REPORT_KEY, SERIES, latest_reports, with_amount
 from greenledger.plans.pressure.tables import SITE_KEY, pressure_index
 from greenledger.plans.threats.tables import clean_impacts, code_list, mark_listed, rejected_impacts
 from greenledger.plans.threats.taxonomy import is_rated_threat_inside
@@ -111,22 +110,14 @@ def release_latest_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     The latest filing wins whenever it arrives. Reports with an incomplete key are quarantined.
     """
     feed = Feed(spark, input_dir, "pollutant_releases", output_dir, "release_latest_upsert")
-    series = ["icp", "nazev_typu_uniku", "nazev_latky"]
-    keys, newest = [*series, "rok"], ["reported_at", "amount", "nazev_provozovny"]
-    incomplete = is_missing(series)
-
-    def latest(reports: DataFrame) -> DataFrame:
-        usable = with_amount(reports.filter(~incomplete)).select(*keys, "nazev_provozovny", "amount", "reported_at")
-        return latest_per_key(usable, keys, newest)
-
-    table = MergeTable(feed.folder / "table", latest(feed.empty_batch).schema, keys, newest)
+    table = MergeTable(feed.folder / "table", latest_reports(feed.empty_batch).schema, REPORT_KEY, FILING_ORDER)
     quarantine = AppendTable(feed.folder / "quarantine", feed.rows.schema)
 
     def handle(reports: DataFrame, batch: int) -> None:
         run_together(
             spark,
-            lambda: table.merge(latest(reports), batch),
-            lambda: quarantine.append(reports.filter(incomplete), batch),
+            lambda: table.merge(latest_reports(reports), batch),
+            lambda: quarantine.append(reports.filter(is_missing(SERIES)), batch),
         )
 
     feed.drain(feed.rows, handle)

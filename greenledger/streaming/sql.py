@@ -1,8 +1,7 @@
 """What each stream's table holds once all rows have arrived, in DuckDB SQL."""
 
-from greenledger.plans.emissions.sql import RELEASES
+from greenledger.plans.emissions.sql import LATEST_REPORTS, RELEASES
 from greenledger.plans.pressure.sql import PRESSURE_INDEX
-from greenledger.plans.sql_fragments import blank
 from greenledger.plans.threats.sql import IMPACT_CLEAN, WITH_RECORDS
 from greenledger.plans.trees.sql import FETCHED_TAXA
 
@@ -26,13 +25,6 @@ PRESSURE_INDEX_STREAM = f"SELECT * EXCLUDE (large_share) FROM ({PRESSURE_INDEX})
 
 RELEASE_DEDUP_STREAM = "SELECT DISTINCT * FROM pollutant_releases"
 
-RELEASE_LATEST_UPSERT = f"""
-SELECT icp, nazev_typu_uniku, nazev_latky, rok, nazev_provozovny, amount, reported_at
-FROM ({RELEASES}) WHERE NOT ({blank("icp")} OR {blank("nazev_typu_uniku")} OR {blank("nazev_latky")})
-QUALIFY row_number() OVER (
-    PARTITION BY icp, nazev_typu_uniku, nazev_latky, rok
-    ORDER BY reported_at DESC, amount DESC NULLS LAST, nazev_provozovny DESC NULLS LAST
-) = 1
-"""
+RELEASE_LATEST_UPSERT = LATEST_REPORTS
 
 TAXA_REFRESH_STREAM = FETCHED_TAXA
