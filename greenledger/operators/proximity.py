@@ -190,12 +190,17 @@ class PointIndex:
         labels, positions = pd.Series([row[0] for row in rows], dtype=object), np.array([row[1:] for row in rows])
         reach, digits = self._reach, _DIGITS
 
+        def closest(block: np.ndarray) -> np.ndarray:
+            squares = sum(np.subtract.outer(query, point) ** 2 for query, point in zip(block.T, positions.T))
+            return np.sqrt(squares).round(digits).argmin(axis=1)
+
         @F.pandas_udf(result)
         def search(batch: pd.DataFrame) -> pd.DataFrame:
-            per_axis = zip(batch.to_numpy(float).T, positions.T)
-            distances = np.sqrt(sum(np.subtract.outer(query, point) ** 2 for query, point in per_axis))
-            best = distances.round(digits).argmin(axis=1)
-            found = pd.DataFrame({label: labels[best].array, "distance": distances[np.arange(len(best)), best]})
+            origins = batch.to_numpy(float)
+            # In blocks, so that the matrix of distances stays within the processor's cache.
+            best = np.concatenate([closest(block) for block in np.array_split(origins, 1 + len(origins) // 128)])
+            distance = np.linalg.norm(origins - positions[best], axis=1)
+            found = pd.DataFrame({label: labels[best].array, "distance": distance})
             return found.where(found["distance"] <= reach, None)
 
         return queries.withColumn("_found", search(F.struct(*self._axes))).select(*queries.columns, "_found.*")

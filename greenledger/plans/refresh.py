@@ -12,7 +12,8 @@ from greenledger.plans.emissions.jobs import air_emissions_wide
 from greenledger.plans.pressure.jobs import bird_area_pressure_index, habitat_pressure_index
 from greenledger.plans.sites.jobs import sites_clean
 from greenledger.plans.threats.jobs import impact_clean
-from greenledger.plans.trees.jobs import taxa_full, tree_listing_extract, trees_clean, trees_wgs84
+from greenledger.plans.trees import jobs as trees
+from greenledger.plans.trees.tables import read_grid_trees
 from greenledger.session import run_together
 from greenledger.sources.locations import Location
 from greenledger.sources.raw import check_raw, locate_raw
@@ -47,7 +48,6 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     store = ResumableStore(output_location(spark, input_dir, output_dir), _fingerprint(spark, input_dir))
     jobs = (
         _tree_tables,
-        trees_wgs84,
         sites_clean,
         impact_clean,
         air_emissions_wide,
@@ -96,10 +96,18 @@ class ResumableStore(OutputStore):
 
 
 def _tree_tables(spark: SparkSession, input_dir: str, store: OutputStore) -> None:
-    """The jobs that build on one another's exports, so that every page is parsed once."""
-    tree_listing_extract(spark, input_dir, store)
-    taxa_full(spark, input_dir, store, listing_csv=store.csv_path("tree_listing_extract"))
-    trees_clean(spark, input_dir, store, taxa_csv=store.csv_path("taxa_full"))
+    """The tree jobs, each starting from the output of the one before, so that every input is read once."""
+
+    def from_pages() -> None:
+        trees.tree_listing_extract(spark, input_dir, store)
+        trees.taxa_full(spark, input_dir, store, listing_csv=store.csv_path("tree_listing_extract"))
+
+    def from_register() -> None:
+        trees.export_positions(trees.save_grid(read_grid_trees(spark, input_dir), store), store)
+
+    run_together(spark, from_pages, from_register)
+    # The journal keeps this job from writing the grid table a second time.
+    trees.trees_clean(spark, input_dir, store, taxa_csv=store.csv_path("taxa_full"))
 
 
 def _fingerprint(spark: SparkSession, input_dir: str) -> str:

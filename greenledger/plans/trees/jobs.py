@@ -65,7 +65,7 @@ def taxa_clean(
 def trees_sjtsk(spark: SparkSession, input_dir: str, output_dir: OutputTarget = None) -> DataFrame:
     """Store the cleaned register with each object's first grid point, and export it for reprojection."""
     store = OutputStore.for_job(spark, input_dir, output_dir)
-    grid = _save_grid_trees(spark, input_dir, store)
+    grid = save_grid(read_grid_trees(spark, input_dir), store)
     store.save_csv("trees_sjtsk", grid)
     return grid
 
@@ -73,18 +73,9 @@ def trees_sjtsk(spark: SparkSession, input_dir: str, output_dir: OutputTarget =
 def trees_wgs84(
     spark: SparkSession, input_dir: str, output_dir: OutputTarget = None, grid_csv: str | None = None
 ) -> DataFrame:
-    """Export the trees with WGS84 positions, from the export `grid_csv` or else from the register.
-
-    The export fails unless exactly the rows that lacked a point before still lack one. That is
-    checked row by row as they are written, so it costs no pass of its own.
-    """
+    """Export the trees with WGS84 positions, from the export `grid_csv` or else from the register."""
     grid = csv_scan(spark, grid_csv, GRID_SCHEMA) if grid_csv else read_grid_trees(spark, input_dir)
-    trees = reproject_points(grid, SOUTHING, WESTING)
-    converted = is_finite(F.col("lat") + F.col("long")).eqNullSafe(True)
-    complaint = F.concat_ws(" ", F.lit("Reprojection lost or invented the point of object"), "kod")
-    checked = F.when(converted == has_grid_point(), F.col("lat")).otherwise(F.raise_error(complaint))
-    OutputStore.for_job(spark, input_dir, output_dir).save_csv("trees_wgs84", trees.withColumn("lat", checked))
-    return trees
+    return export_positions(grid, OutputStore.for_job(spark, input_dir, output_dir))
 
 
 def municipality_gps(spark: SparkSession, input_dir: str, output_dir: OutputTarget = None) -> DataFrame:
@@ -106,13 +97,32 @@ def trees_clean(
     store = OutputStore.for_job(spark, input_dir, output_dir)
     parts = run_together(
         spark,
-        partial(_save_grid_trees, spark, input_dir, store),
+        partial(save_grid, read_grid_trees(spark, input_dir), store),
         partial(taxa_clean, spark, input_dir, store, taxa_csv),
         partial(municipality_gps, spark, input_dir, store),
     )
     return store.save_table("trees_clean", clean_trees(*parts))
 
 
+def save_grid(grid: DataFrame, store: OutputStore) -> DataFrame:
+    """Store the grid table and return it as stored."""
+    return store.save_table("trees_sjtsk", grid)
+
+
+def export_positions(grid: DataFrame, store: OutputStore) -> DataFrame:
+    """Add WGS84 positions to the grid table and export the result as CSV.
+
+    The export fails unless exactly the rows that lacked a point before still lack one. That is
+    checked row by row as they are written, so it costs no pass of its own.
+    """
+    trees = reproject_points(grid, SOUTHING, WESTING)
+    converted = is_finite(F.col("lat") + F.col("long")).eqNullSafe(True)
+    complaint = F.concat_ws(" ", F.lit("Reprojection lost or invented the point of object"), "kod")
+    checked = F.when(converted == has_grid_point(), F.col("lat")).otherwise(F.raise_error(complaint))
+    store.save_csv("trees_wgs84", trees.withColumn("lat", checked))
+    return trees
+
+
 def repair_imported_points(imported: DataFrame, store: OutputStore, columns: Sequence[str] = ("x", "y")) -> DataFrame:
     """Store an imported coordinate file, then replace it with a copy that has null in place of 'inf'.
 
@@ -128,7 +138,3 @@ def repair_imported_points(imported: DataFrame, store: OutputStore, columns: Seq
     if found != expected:
         raise DataCheckError(f"Expected {tuple(expected)} nulls in {tuple(columns)}, but found {tuple(found)}")
     return store.save_table("imported_points", repaired)
-
-
-def _save_grid_trees(spark: SparkSession, input_dir: str, store: OutputStore) -> DataFrame:
-    return store.save_table("trees_sjtsk", read_grid_trees(spark, input_dir))

@@ -3,6 +3,7 @@
 The web pages in these tests are made up.
 """
 
+import math
 from decimal import Decimal
 
 import pytest
@@ -166,6 +167,13 @@ def test_tree_jobs_run_on_their_own_from_the_exports(spark, tmp_path, out):
     assert_same_rows(exported.selectExpr("kod", "left(long, 8)"), [("1", "17.24122"), ("2", "")])
 
 
+def test_a_point_lost_in_reprojection_stops_the_export(spark, tmp_path, out):
+    grid = frame(spark, "kod string, longitude_krovak double, latitude_krovak double", [("7", math.nan, 540446.0)])
+    with pytest.raises(Exception, match="lost or invented the point of object 7"):
+        trees.export_positions(grid, OutputStore.for_job(spark, str(tmp_path / "in"), out))
+    assert not (tmp_path / "out" / "trees_wgs84.csv").exists()
+
+
 def test_repairing_imported_points_twice_changes_nothing(spark, tmp_path):
     first, second = (OutputStore.for_job(spark, str(tmp_path / "in"), str(tmp_path / name)) for name in "ab")
     imported = [("1", "inf", "inf"), ("2", "INF", "inf"), (None, None, "1.5")]
