@@ -29,7 +29,7 @@ def shared_value_links(df: DataFrame, node: str, value: str) -> DataFrame:
 def linked_groups(nodes: DataFrame, links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
     """For each distinct `node`, the smallest node it can reach (`group`) and the `group_size`.
 
-    `links` has columns `a` and `b`, in either order, and may repeat.
+    `links` has two of the `nodes` in its columns `a` and `b`, in either order, and may repeat.
     """
     links = materialize(_simplified(links))
     passes = []
@@ -40,14 +40,19 @@ def linked_groups(nodes: DataFrame, links: DataFrame, remainder_links: int = REM
         if links.count() <= remainder_links:
             break
 
-    roots = _relabel(passes.pop(), "leader", _merge_remainder(links))
-    while passes:
-        roots = _relabel(passes.pop(), "leader", materialize(roots))
-
-    members = nodes.select("node").distinct().withColumn("root", F.col("node"))
-    members = materialize(_relabel(members, "root", roots))
-    groups = members.groupBy("root").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
-    return skew_join(members, groups, "root").drop("root")
+    # Undo the passes, last first, until every linked node knows the leader of its whole group.
+    leaders = _merge_remainder(links)
+    for earlier in reversed(passes):
+        leaders = materialize(_relabel(earlier, "leader", leaders))
+
+    groups = leaders.groupBy("leader").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(skew_join(leaders, groups, "leader"), "node", "left")
+        .select("node", F.coalesce("group", "node").alias("group"), "group_size")
+        .fillna({"group_size": 1})
+    )
 
 
 def _simplified(links: DataFrame) -> DataFrame:

@@ -140,4 +140,4 @@ def facility_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     x, y = parse_decimal_comma("jtskx").alias("x"), parse_decimal_comma("jtsky").alias("y")
     places = facilities.select("icp", F.struct(x, y).alias("place")).filter("place.x > 0 AND place.y > 0")
     groups = linked_groups(facilities.selectExpr("icp AS node"), shared_value_links(places, "icp", "place"))
-    return groups.select("node", "group", "group_size").toDF("icp", "group_icp", "group_size")
+    return groups.toDF("icp", "group_icp", "group_size")

@@ -58,7 +58,7 @@ def tree_groves(spark: SparkSession, input_dir: str, max_gap_m: float = 50.0) ->
         F.col("kod").alias("node"), *(F.rint(F.col(axis) * _CENTIMETRES).cast("long").alias(axis) for axis in "xy")
     )
     groves = chain_points(points.filter(F.col("node") != ""), round(max_gap_m * _CENTIMETRES))
-    return groves.select("node", "group", "group_size").toDF("kod", "grove", "grove_objects")
+    return groves.toDF("kod", "grove", "grove_objects")
 
 
 def tree_nearest_municipality(spark: SparkSession, input_dir: str) -> DataFrame:

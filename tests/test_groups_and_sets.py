@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from greenledger.operators.clustering import cluster_vectors, natural_breaks
 from greenledger.operators.components import linked_groups, shared_value_links
@@ -92,3 +93,11 @@ def test_few_vectors_each_get_their_own_cluster(spark, count):
     vectors = [([number * 1e-3, 1.0], 10**number) for number in range(count)]
     clustered = cluster_vectors(frame(spark, "v array<double>, w long", vectors), "v", "w", clusters=6, dimensions=2)
     assert_same_rows(clustered.select("cluster", "distance"), [(number, 0.0) for number in range(count)])
+
+
+def test_a_cluster_that_k_means_leaves_empty_is_refilled(spark, monkeypatch):
+    monkeypatch.setattr("greenledger.operators.clustering.KMeans", lambda k, **options: KMeans(k=k - 1, **options))
+    vectors = frame(spark, "v array<double>, w long", [([0.0], 1), ([1.0], 9), ([100.0], 1), ([100.5], 1)])
+    clustered = cluster_vectors(vectors, "v", "w", clusters=3, dimensions=1)
+    assert_same_rows(clustered.select("cluster").distinct(), [(0,), (1,), (2,)])
+    assert_same_rows(clustered.select("v", "distance"), [([0.0], 0.0), ([1.0], 0.0), ([100.0], 0.25), ([100.5], 0.25)])

@@ -73,6 +73,12 @@ def test_chains_of_close_points(spark):
     assert_same_rows(chain_points(table, 50), brute_force_groups(nodes, [(nodes[a], nodes[b]) for a, b in close]))
 
 
+def test_a_crowd_is_chained_without_listing_its_pairs(spark):
+    """These points make over ten billion close pairs."""
+    crowd = spark.range(160_000).selectExpr("id AS node", "id % 400 * 10 AS x", "id div 400 * 10 AS y")
+    assert_same_rows(chain_points(crowd, 5000).drop("node").distinct(), [(0, 160_000)])
+
+
 def ring(*corners) -> str:
     """A closed ring from metres east and north of where the date line crosses the equator."""
     degrees = [[math.degrees(metres / EARTH_RADIUS_M) for metres in corner] for corner in (*corners, corners[0])]
