@@ -83,14 +83,10 @@ def air_emissions(
     releases: DataFrame, facilities: DataFrame, substances: Mapping[str, str] = SUBSTANCES, strict: bool = False
 ) -> DataFrame:
     """One row per facility for mapping: coordinates, a column per listed substance, and their total."""
-    wide = pivot_sum(air_releases(releases, strict), FACILITY_KEY, "nazev_latky", "amount", substances)
-    located = wide.join(facility_register(facilities, strict), FACILITY_KEY, "left")
-    amounts = (f"`{name}` * times_listed AS `{name}`" for name in substances)
-    return (
-        located.withColumns({"unik": F.lit(AIR_RELEASE), "times_listed": _times_listed()})
-        .selectExpr(*FACILITY_KEY, "unik", *COORDINATES, *amounts)
-        .withColumn("celkem_mnozstvi", row_total(substances))
-    )
+    long = emissions_by_substance(releases, facilities, strict)
+    wide = pivot_sum(long, [*FACILITY_KEY, *COORDINATES], "nazev_latky", "mnozstvi_celkem", substances)
+    total = row_total(substances).alias("celkem_mnozstvi")
+    return wide.select(*FACILITY_KEY, F.lit(AIR_RELEASE).alias("unik"), *COORDINATES, *substances, total)
 
 
 def emitter_totals(releases: DataFrame, facilities: DataFrame, substances: Mapping[str, str] = SUBSTANCES) -> DataFrame:

@@ -24,7 +24,7 @@ from greenledger.sources.schemas import text_schema
 from greenledger.sources.workspace import materialize
 
 # Total emissions from which a source is medium and large, and the radius of a zone per unit of weight.
-SIZE_THRESHOLDS_KG = (100_000, 10_000_000)
+SIZE_THRESHOLDS_KG = (100_000.0, 10_000_000.0)
 ZONE_RADIUS_M = 1000.0
 
 # One row per site, with its POLYGON or MULTIPOLYGON as well-known text in WGS84.
@@ -50,7 +50,7 @@ class EmitterZones:
             .groupBy(*earth_centred(latitude, longitude), size_weight("celkem_mnozstvi", thresholds).alias("weight"))
             .agg(F.count("*").alias("zones"))
         )
-        self._zone_radius = F.col("weight") * zone_radius
+        self._zone_radius = zone_radius
         self._index = PointIndex(places, "xyz", reach=2 * zone_radius * max(SIZE_WEIGHTS.values()), layer="weight")
 
     def overlay_discs(self, discs: DataFrame) -> DataFrame:
@@ -59,14 +59,14 @@ class EmitterZones:
         While one disc lies inside the other, their overlap does not depend on the distance. Such sources
         are taken by the cell, so a site only meets those whose zone cuts its edge.
         """
-        site, zone, apart = F.col("radius"), self._zone_radius, F.col("apart")
+        site, zone = F.col("radius"), F.col("zone_radius")
         nearby = self._near(discs, reach=arc_to_chord(site + zone), lump_within=arc_to_chord(F.abs(site - zone)))
-        pieces = nearby.withColumn("apart", chord_to_arc("distance")).filter(apart < site + zone)
-        return self._totals(pieces.withColumn("overlap", disc_overlap(site, zone, apart)))
+        pieces = nearby.filter(F.col("distance") < F.col("reach")).withColumn("apart", chord_to_arc("distance"))
+        return self._totals(pieces.withColumn("overlap", disc_overlap(site, zone, F.col("apart"))))
 
     def overlay_boundaries(self, boundaries: DataFrame) -> DataFrame:
         """Overlay the zones on sites given as in `BOUNDARY_SCHEMA`; holes and separate parts are respected."""
-        site, zone = F.col("radius"), self._zone_radius
+        site, zone = F.col("radius"), F.col("zone_radius")
         edges = materialize(polygon_edges(boundaries, "sitecode", "wkt"))
         spheres = materialize(bounding_spheres(edges, "sitecode"))
         nearby = self._near(spheres, reach=site + zone, lump_within=zone - site)
@@ -76,7 +76,8 @@ class EmitterZones:
     def _near(self, sites: DataFrame, reach: Column, lump_within: Column) -> DataFrame:
         """Each site with the `zones` in its reach, searched for one size class at a time."""
         per_class = sites.withColumn("weight", F.explode(F.lit(list(SIZE_WEIGHTS.values()))))
-        return self._index.within(per_class.withColumns({"reach": reach, "lump_within": lump_within}), ["zones"])
+        searches = per_class.withColumn("zone_radius", F.col("weight") * self._zone_radius)
+        return self._index.within(searches.withColumns({"reach": reach, "lump_within": lump_within}), ["zones"])
 
     @staticmethod
     def _totals(pieces: DataFrame) -> DataFrame:
@@ -109,20 +110,31 @@ def overlay_sites(sites: DataFrame, zones: EmitterZones, boundaries: DataFrame |
     )
 
 
-def source_site_overlay(spark: SparkSession, input_dir: str, boundaries_csv: str | None = None) -> DataFrame:
+def source_site_overlay(
+    spark: SparkSession,
+    input_dir: str,
+    boundaries_csv: str | None = None,
+    thresholds_kg: Sequence[float] = SIZE_THRESHOLDS_KG,
+) -> DataFrame:
     """The areas of each site that small, medium and large emitters affect, as the pressure index reads them.
 
     `boundaries_csv` can supply real boundaries, in the columns `sitecode` and `wkt`.
     """
     boundaries = csv_scan(spark, boundaries_csv, BOUNDARY_SCHEMA) if boundaries_csv else None
-    return overlay_sites(read_raw(spark, input_dir, "protected_sites"), _read_zones(spark, input_dir), boundaries)
+    zones = _read_zones(spark, input_dir, thresholds_kg)
+    return overlay_sites(read_raw(spark, input_dir, "protected_sites"), zones, boundaries)
 
 
-def pressure_from_emitters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The pressure index of every site with a known area and position, straight from the raw releases."""
+def pressure_from_emitters(
+    spark: SparkSession, input_dir: str, thresholds_kg: Sequence[float] = SIZE_THRESHOLDS_KG
+) -> DataFrame:
+    """The pressure index of every site with a known area and position, straight from the raw releases.
+
+    `emitter_size_classes` can learn other `thresholds_kg` for medium and large sources from the data.
+    """
     discs = materialize(site_discs(read_raw(spark, input_dir, "protected_sites")))
     totals = (
-        _read_zones(spark, input_dir)
+        _read_zones(spark, input_dir, thresholds_kg)
         .overlay_discs(discs)
         .groupBy("sitecode")
         .agg(F.sum("zones").alias("sources"), weighted_sum("weight", "overlap_ha").alias("vaha_area"))
@@ -135,5 +147,5 @@ def pressure_from_emitters(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _read_zones(spark: SparkSession, input_dir: str) -> EmitterZones:
-    return EmitterZones(emitter_totals(*read_releases_and_facilities(spark, input_dir)))
+def _read_zones(spark: SparkSession, input_dir: str, thresholds: Sequence[float]) -> EmitterZones:
+    return EmitterZones(emitter_totals(*read_releases_and_facilities(spark, input_dir)), thresholds)

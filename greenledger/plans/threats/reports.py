@@ -8,7 +8,7 @@ from greenledger.operators.joins import skew_join
 from greenledger.operators.ranking import top_k
 from greenledger.operators.reshape import subtotals
 from greenledger.plans.threats.tables import keep_listed, read_records_and_codes, site_facts, validate_records
-from greenledger.plans.threats.taxonomy import INTENSITIES, country_of, is_negative, is_rated_threat_inside
+from greenledger.plans.threats.taxonomy import INTENSITIES, code_stem, country_of, is_negative, is_rated_threat_inside
 from greenledger.sources.raw import read_raw
 
 HABITAT_SITE_TYPE = "B"
@@ -119,5 +119,5 @@ def _ancestry(codes: DataFrame) -> DataFrame:
 
     leading_parts = F.transform("parts", lambda _, count: F.array_join(F.slice("parts", 1, count), "."))
     prefixes = children.select("impactcode", F.explode(F.slice(leading_parts, 2, F.size("parts"))).alias("stem"))
-    stems = codes.select("code", F.rtrim("code", F.lit(".")).alias("stem"))
+    stems = codes.select("code", code_stem("code").alias("stem"))
     return named.unionByName(prefixes.join(stems, "stem").drop("stem")).distinct()

@@ -73,7 +73,11 @@ def code_level(code: ColumnOrName) -> Column:
     return F.when(dots > 1, "L4").when(dots == 1, "L3").when(numbered, "L2").otherwise("L1")
 
 
+def code_stem(code: ColumnOrName) -> Column:
+    """A code without its trailing dots."""
+    return F.regexp_replace(code, r"\.+\z", "")
+
+
 def code_skeleton(code: ColumnOrName) -> Column:
     """A code without what typing slips change: spaces, trailing dots and look-alike characters."""
-    plain = F.translate(code, "".join(_LOOK_ALIKES) + " ", "".join(_LOOK_ALIKES.values()))
-    return F.rtrim(plain, F.lit("."))
+    return code_stem(F.translate(code, "".join(_LOOK_ALIKES) + " ", "".join(_LOOK_ALIKES.values())))

@@ -53,6 +53,11 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if isinstance(result, DataFrame):

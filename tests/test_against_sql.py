@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from greenledger.catalog import JOBS
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, plan_of, sql_of
 
 STATED_IN_SQL = [name for name in JOBS if sql_of(name)]
 
@@ -27,7 +27,7 @@ def outcomes(request, spark, cluster, dirty_dir, empty_dir, scrambled_dir):
         session, input_dir = setups[setup]
         result = JOBS[name](session, input_dir)
         count = assert_matches_sql(result, sql_of(name), input_dir, TOLERANCES.get(name, 1e-7))
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(result)
         assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
         return count
 

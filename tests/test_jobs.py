@@ -128,6 +128,8 @@ def test_a_supplied_boundary_replaces_the_disc(spark, tmp_path):
     overlay = source_site_overlay(spark, raw, str(tmp_path / "boundaries.csv"))
     areas = overlay.select("sitecode", "layer", "area_impact")
     assert_same_rows(areas, [("quadrant", "MALE", 78.54), ("disc", "MALE", 1.0)], tolerance=0.02)
+    as_medium = pressure_from_emitters(spark, raw, thresholds_kg=(5.0, 6.0))
+    assert_same_rows(as_medium, [("quadrant", 1, 2.0, 2.0), ("disc", 1, 2.0, 2.0)])
 
 
 def test_tree_jobs_run_on_their_own_from_the_exports(spark, tmp_path, out):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from greenledger.operators.joins import new_rows, skew_join
 from greenledger.operators.ranking import exact_median, latest_per_key, rank_rows, top_k
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 ROWS = 6000
 
@@ -19,10 +19,6 @@ def skewed(cluster):
     return cluster.range(0, ROWS, numPartitions=8).select(key.alias("key"), "id", value.alias("value"))
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(cluster, skewed, how):
     lookup = frame(cluster, "key long, tag string", [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")])
