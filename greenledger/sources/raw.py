@@ -4,12 +4,13 @@ from collections.abc import Iterable
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from greenledger.session import run_together
 from greenledger.sources.csv_files import csv_scan
 from greenledger.sources.locations import Location
-from greenledger.sources.schemas import RAW_SCHEMAS
+from greenledger.sources.schemas import EMPTY_MEANS_NULL, RAW_SCHEMAS
 
 
 class InputError(ValueError):
@@ -30,7 +31,8 @@ def read_raw(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     location = locate_raw(spark, input_dir, table)
     _check_columns(location, table, location.modified_ms())
     if location.path.endswith(".csv"):
-        return csv_scan(spark, location.path, RAW_SCHEMAS[table])
+        nulls = {name: F.nullif(name, F.lit("")) for name in EMPTY_MEANS_NULL.get(table, ())}
+        return csv_scan(spark, location.path, RAW_SCHEMAS[table]).withColumns(nulls)
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(location.path)
 
 

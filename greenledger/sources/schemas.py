@@ -58,3 +58,7 @@ RAW_SCHEMAS = {
         reported_at=TimestampType(),
     ),
 }
+
+# CSV cannot tell null from ''. In these columns the difference matters, and an empty field means null:
+# a fetch that failed must not pass for an empty page.
+EMPTY_MEANS_NULL = {"tree_pages": ["html"]}

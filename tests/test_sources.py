@@ -39,6 +39,11 @@ def test_csv_from_a_spreadsheet(spark, tmp_path):
     assert_same_rows(read_raw(spark, str(tmp_path), "country_areas"), [("CZ:Česko", "a\nb", "")])
 
 
+def test_a_failed_fetch_stays_failed_in_csv(spark, tmp_path):
+    (tmp_path / "tree_pages.csv").write_text("fetch_id,page_kind,page_ref,fetched_at,html\n1,detail,,2025-09-01,\n")
+    assert_same_rows(read_raw(spark, str(tmp_path), "tree_pages").drop("fetched_at"), [(1, "detail", "", None)])
+
+
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,c\n1,2\n", "a\n1\n", "a,b\n1,2,3\n"])
 def test_csv_that_does_not_fit_the_schema_is_refused(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
