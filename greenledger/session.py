@@ -1,5 +1,6 @@
 """Session settings and concurrent submission of Spark jobs."""
 
+import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # Results do not depend on any of these; they make the jobs faster or leaner.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +28,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    A session on a single JVM that names none is given a temporary one, since only there do all tasks
+    see the same disk. Any other session must name its own.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="greenledger-"))
+    return context.getCheckpointDir()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones fill the cores large ones leave idle.
 

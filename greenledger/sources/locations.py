@@ -81,14 +81,20 @@ class Location:
             self._move_to(parent / "_replaced" / version)
         staged._move_to(self)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder here that is removed again when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder here, which goes when the application ends or the returned function is called."""
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return remove
+
     def _move_to(self, target: "Location") -> None:
         (file_system, source), (_, destination) = self._resolve(), target._resolve()
         file_system.mkdirs(destination.getParent())

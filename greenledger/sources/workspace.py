@@ -1,43 +1,54 @@
 """Working space in the folder that all executors share."""
 
-import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from greenledger.session import checkpoint_folder
 from greenledger.sources.locations import Location
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+def new_folder(spark: SparkSession, label: str) -> Location:
+    """A path in the shared folder that nothing has used yet."""
+    return Location(spark, checkpoint_folder(spark)) / f"greenledger-{label}-{uuid.uuid4().hex}"
 
-def shared_folder(spark: SparkSession) -> Location:
-    """The folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset, because only there do all tasks see the same disk.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="greenledger-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+class Scratch:
+    """The temporary tables of one computation; leaving the `with` block removes those still there."""
 
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, Callable[[], None]]] = []
 
-def new_folder(spark: SparkSession, label: str) -> Location:
-    """A path in the shared folder that nothing has used yet."""
-    return shared_folder(spark) / f"greenledger-{label}-{uuid.uuid4().hex}"
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*(table for table, _ in self._tables))
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute `df` once into a new table and return that table."""
+        spark = df.sparkSession
+        folder = new_folder(spark, "scratch")
+        remove = folder.make_temporary_folder()
+        path = (folder / "rows").path
+        df.write.parquet(path)
+        table = spark.read.schema(df.schema).parquet(path)
+        self._tables.append((table, remove))
+        return table
+
+    def free(self, *spent: DataFrame) -> None:
+        """Remove tables that `store` returned and that nothing will read again; any other is left alone."""
+        for table, remove in list(self._tables):
+            if any(table is other for other in spent):
+                remove()
+                self._tables.remove((table, remove))
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a temporary table in the shared folder and continue from there.
+    """Compute `df` once into a table in the shared folder that lasts as long as the application.
 
     The table outlives lost executors, cuts the lineage, and tells later joins its true size.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    folder.make_temporary_folder()
-    table = (folder / "rows").path
-    df.write.parquet(table)
-    return spark.read.schema(df.schema).parquet(table)
+    return Scratch().store(df)

@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from greenledger.session import build_session
+from greenledger.session import SHARED_FOLDER_SETTING, build_session
 from greenledger.sources.schemas import RAW_SCHEMAS
-from greenledger.sources.workspace import SHARED_FOLDER_SETTING
 from tests.odd_rows import ODD_ROWS
 from tests.scrambling import scrambled
 from tests.support import raw_table, write_raw
