@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from greenledger.session import checkpoint_folder
 from greenledger.sources.csv_files import csv_scan, csv_scan_inferred, csv_sink
 from greenledger.sources.raw import InputError, check_raw, read_raw
 from greenledger.sources.schemas import text_schema
 from greenledger.sources.store import OutputStore
-from greenledger.sources.workspace import materialize, shared_folder
+from greenledger.sources.workspace import Scratch, materialize
 from tests.support import assert_same_rows, frame, write_raw
 
 AWKWARD_TEXTS = [
@@ -100,10 +101,22 @@ def test_output_may_not_overlap_the_input(spark, tmp_path, output):
 def test_materialize_writes_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert_same_rows(stored, [(0,), (1,), (2,)])
-    assert all(Path(shared_folder(spark).path).name in file for file in stored.inputFiles())
+    assert all(Path(checkpoint_folder(spark)).name in file for file in stored.inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        checkpoint_folder(session)
+
+
+def test_scratch_tables_go_when_freed_and_others_stay(spark):
+    def exists(table) -> bool:
+        return all(Path(file.removeprefix("file:")).exists() for file in table.inputFiles())
+
+    lasting = materialize(spark.range(3))
+    with Scratch() as scratch:
+        first, second = scratch.store(lasting), scratch.store(lasting)
+        scratch.free(first, lasting)
+        assert [exists(table) for table in (first, second, lasting)] == [False, True, True]
+    assert [exists(table) for table in (second, lasting)] == [False, True]
