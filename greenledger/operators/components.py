@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.operators.joins import skew_join
-from greenledger.sources.workspace import materialize
+from greenledger.sources.workspace import Scratch
 
 # Contraction goes on until what is left of the graph fits comfortably in one task.
 REMAINDER_LINKS = 200_000
@@ -26,35 +26,43 @@ def shared_value_links(df: DataFrame, node: str, value: str) -> DataFrame:
     return skew_join(df, shared, value).select(F.col(node).alias("a"), "b")
 
 
-def linked_groups(nodes: DataFrame, links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct `node`, the smallest node it can reach (`group`) and the `group_size`.
 
     `links` has two of the `nodes` in its columns `a` and `b`, in either order, and may repeat.
     """
-    links = materialize(_simplified(links))
-    passes = []
-    for seed in itertools.count():
-        leaders = materialize(_choose_leaders(links, seed))
-        passes.append(leaders)
-        links = materialize(_simplified(_relabel(_relabel(links, "a", leaders), "b", leaders)))
-        if links.count() <= remainder_links:
-            break
-
-    # Undo the passes, last first, until every linked node knows the leader of its whole group.
-    leaders = _merge_remainder(links)
-    for earlier in reversed(passes):
-        leaders = materialize(_relabel(earlier, "leader", leaders))
-
-    groups = leaders.groupBy("leader").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
     return (
         nodes.select("node")
         .distinct()
-        .join(skew_join(leaders, groups, "leader"), "node", "left")
+        .join(group_leaders(links, Scratch()), "node", "left")
         .select("node", F.coalesce("group", "node").alias("group"), "group_size")
         .fillna({"group_size": 1})
     )
 
 
+def group_leaders(links: DataFrame, result: Scratch) -> DataFrame:
+    """`linked_groups` for just the nodes that are linked to another, as a table stored in `result`."""
+    with Scratch() as scratch:
+        links = scratch.store(_simplified(links))
+        passes = []
+        for seed in itertools.count():
+            leaders = scratch.store(_choose_leaders(links, seed))
+            passes.append(leaders)
+            links, spent = scratch.store(_simplified(_relabel(_relabel(links, "a", leaders), "b", leaders))), links
+            scratch.free(spent)
+            if links.count() <= REMAINDER_LINKS:
+                break
+
+        # Undo the passes, last first, until every linked node knows the leader of its whole group.
+        leaders = _merge_remainder(links)
+        for earlier in reversed(passes):
+            leaders, spent = scratch.store(_relabel(earlier, "leader", leaders)), leaders
+            scratch.free(spent, earlier)
+
+        groups = leaders.groupBy("leader").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
+        return result.store(skew_join(leaders, groups, "leader").drop("leader"))
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     proper = links.filter(F.col("a") != F.col("b"))

@@ -17,13 +17,14 @@ from tests.support import assert_same_rows, brute_force_groups, frame, rows_of
 
 
 @pytest.mark.parametrize("remainder_links", [0, 1000])
-def test_linked_groups(spark, remainder_links):
+def test_linked_groups(spark, monkeypatch, remainder_links):
+    monkeypatch.setattr("greenledger.operators.components.REMAINDER_LINKS", remainder_links)
     nodes = [f"n{number:03d}" for number in range(300)]
     random.Random(1).shuffle(nodes)
     path, star = list(itertools.pairwise(nodes[:40])), [(nodes[40], leaf) for leaf in nodes[41:150]]
     links = [*path, *path[::-1], *star, *itertools.combinations(nodes[150:155], 2), (nodes[160], nodes[160])]
     listed_twice = frame(spark, "node string", [(node,) for node in nodes * 2])
-    groups = linked_groups(listed_twice, frame(spark, "a string, b string", links), remainder_links)
+    groups = linked_groups(listed_twice, frame(spark, "a string, b string", links))
     assert_same_rows(groups, brute_force_groups(nodes, links))
 
 
