@@ -25,6 +25,7 @@ from greenledger.llm.batches import Words, places_within, scramble
 GAP_BITS, LEVEL_BITS, PLACE_BITS = 32, 18, 14
 # The increment of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_COLUMNS_AT_A_TIME = 1024
 
 
 class Bag(NamedTuple):
@@ -41,10 +42,9 @@ class Bag(NamedTuple):
         """128 bits that are equal for equal bags."""
         return xxhash.xxh3_128_digest(self.elements.tobytes() + self.weights.tobytes())
 
-    def overlap(self, other: "Bag") -> int:
-        """The size of the multiset intersection."""
-        _, ours, theirs = np.intersect1d(self.elements, other.elements, assume_unique=True, return_indices=True)
-        return int(np.minimum(self.weights[ours], other.weights[theirs]).sum())
+    def units(self) -> np.ndarray:
+        """One hash per occurrence of an element, so that the overlap of two bags is the units they share."""
+        return np.repeat(self.elements, self.weights) + places_within(self.weights).view(np.uint64) * _STEP
 
 
 def shingle_bags(texts: pa.Array, width: int) -> list[Bag]:
@@ -81,6 +81,27 @@ def signatures(bags: Sequence[Bag], length: int) -> np.ndarray:
     return earliest.astype(np.float32).view(np.uint32)
 
 
+def overlaps(bags: Sequence[Bag]) -> np.ndarray:
+    """The exact sizes of the multiset intersections among non-empty bags; the diagonal holds their own sizes.
+
+    Units that the same bags hold, such as those of a common passage, become one weighted column of a product.
+    """
+    sizes = [bag.size() for bag in bags]
+    holder = np.repeat(np.arange(len(bags)), sizes)
+    units, unit = np.unique(np.concatenate([bag.units() for bag in bags]), return_inverse=True)
+    holders_hash = np.zeros(len(units), np.uint64)
+    np.add.at(holders_hash, unit, scramble(holder.view(np.uint64) + _STEP))
+    _, column, weight = np.unique(holders_hash, return_inverse=True, return_counts=True)
+    column, shared = column[unit], np.zeros((len(bags), len(bags)))
+    for first in range(0, len(weight), _COLUMNS_AT_A_TIME):
+        weights = weight[first : first + _COLUMNS_AT_A_TIME]
+        here = (column >= first) & (column < first + len(weights))
+        held = np.zeros((len(bags), len(weights)))
+        held[holder[here], column[here] - first] = 1
+        shared += (held * weights) @ held.T
+    return shared.astype(np.int64)
+
+
 def _processes(bags: Sequence[Bag]) -> tuple[np.ndarray, ...]:
     """For each range of levels that an element reaches: its bag, seed and width, and the share within the weight."""
     elements, weights = (np.concatenate(part) for part in zip(*bags))

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.llm.decision_lists import Rule
+from greenledger.llm.html_extraction import extract_main_text
+from greenledger.llm.licenses import scan_licenses
 from greenledger.llm.mixing import allot_copies
+from greenledger.llm.near_duplicates import near_duplicate_classes
 from greenledger.llm.packing import bucket_by_length, decompose
 from greenledger.llm.quality import judge_quality, learn_quality_rules
 from greenledger.llm.sharding import SHARD_BYTES, assign_shards, write_shards
@@ -63,3 +66,18 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     allotted = allot_copies(read_table(spark, input_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allotted.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the license notices that each document contains, and where."""
+    return scan_licenses(read_table(spark, input_dir, "documents"))
+
+
+def duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each document the class of its exact and near copies, and mark the one to keep."""
+    return near_duplicate_classes(read_table(spark, input_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    return extract_main_text(read_table(spark, input_dir, "pages"))
