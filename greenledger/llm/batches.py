@@ -54,9 +54,9 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts: text `i` is `vocabulary` at `codes[offsets[i]:offsets[i + 1]]`."""
+    """The words of several texts: text `i` is the `distinct` words at `codes[offsets[i]:offsets[i + 1]]`."""
 
-    vocabulary: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -68,12 +68,12 @@ class Words:
         is_word = pc.binary_length(parts).to_numpy() > 0
         encoded = pc.dictionary_encode(parts)
         offsets = offsets_of(is_word)[lists.offsets.to_numpy()]
-        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(vocabulary, encoded.indices.to_numpy()[is_word], offsets)
+        return cls(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
     def shingle_hashes(self, width: int) -> np.ndarray:
         """For each word, a hash of the `width` words that start there, or of as many as its text has left."""
-        known = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in self.vocabulary), np.uint64)
+        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        known = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         sizes = np.diff(self.offsets)
         # Zeros between the texts keep a shingle from reaching into the next one.
         places = np.arange(len(self.codes)) + np.repeat(np.arange(len(sizes)) * width, sizes)

@@ -163,7 +163,7 @@ def _shingled(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _shingles(words: Words, start: int, end: int) -> Iterator[tuple[str, ...]]:
-    spelled = [words.vocabulary[code] for code in words.codes[start:end].tolist()]
+    spelled = words.distinct.take(words.codes[start:end]).to_pylist()
     return zip(*(spelled[step:] for step in range(SHINGLE_WORDS)))
 
 

@@ -16,17 +16,20 @@ from greenledger.llm.batches import Words, bounded_slices
 
 ID_BYTES = 4
 # A worker remembers the ids of at most so many words, of at most so many characters.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 690_000
 REMEMBERED_LENGTH = 32
 
+# A word's leading Latin-1 letters, if its end or an ASCII digit or punctuation mark follows them, and the rest.
+_STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-@\[-`{-~].*|)$"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file that every executor can open.
 
-    Say `by_word` only for a tokenizer that drops white space and never looks across it. Its ids for a
-    text are then the ids of the text's words, and each distinct word is encoded once, which is many times
-    faster. With `plain_specials`, the spelling of a special token in a text is ordinary text.
+    Say `by_word` only for a tokenizer that lower-cases, drops white space and encodes each run of letters on its
+    own. Its ids for a text are then those of the text's words, and each distinct word is encoded once, which is
+    many times faster. With `plain_specials`, the spelling of a special token in a text is ordinary text.
     """
 
     path: str
@@ -67,30 +70,41 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = vocabulary.plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = vocabulary.by_word
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return pa.array(self._encode_each(texts.fill_null("").to_pylist()), pa.binary())
+            return pa.array(map(self._encode_text, texts.fill_null("").to_pylist()), pa.binary())
         words = Words.of(texts)
-        ids = pa.array(self._encode_words(words.vocabulary), pa.binary()).take(words.codes)
+        stems, rests = pc.extract_regex(words.distinct, _STEM_AND_REST).flatten()
+        parts = pc.utf8_lower(stems).fill_null(""), pc.coalesce(rests, words.distinct)
+        ids = pc.binary_join_element_wise(*map(self._encode_words, parts), b"").take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.offsets, pa.int32()), ids), b"")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._remembered.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        if len(self._remembered) + len(missing) > REMEMBERED_WORDS:
-            self._remembered = {word: found for word, found in zip(words, ids) if found is not None}
-        for place, encoded in zip(missing, self._encode_each([words[place] for place in missing])):
-            ids[place] = encoded
-            if len(words[place]) <= REMEMBERED_LENGTH:
-                self._remembered[words[place]] = encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = pc.dictionary_encode(words)
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [found or self._learn(word) for word, found in zip(distinct, map(self._remembered.get, distinct))]
+        if len(self._remembered) >= REMEMBERED_WORDS:
+            # The words that were met first are mostly the common ones, so the later ones make room.
+            for _ in range(REMEMBERED_WORDS // 4):
+                self._remembered.popitem()
+        return pa.array(ids, pa.binary()).take(encoded.indices)
+
+    def _learn(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():
+            # The steps before the model would leave such a word as it is.
+            ids = array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+        else:
+            ids = self._encode_text(word)
+        if len(word) <= REMEMBERED_LENGTH and len(self._remembered) < REMEMBERED_WORDS:
+            self._remembered[word] = ids
         return ids
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
 
 @lru_cache(maxsize=2)
