@@ -15,6 +15,8 @@ from greenledger.llm.columns import computed_once, words_of
 SAMPLES = 64
 # Hexadecimal digits kept of each sample; different samples agree by chance once in 65,536 times.
 SAMPLE_DIGITS = 4
+# The least value times the document's words is a standard exponential: above this once in 500 million times.
+_HOPELESS = 20
 
 
 def fingerprint(
@@ -58,7 +60,7 @@ def _count_terms(docs: DataFrame) -> DataFrame:
         .select("*", F.posexplode(ends).alias("run", "end"))
         # A text without words has the one term 0.
         .withColumn("term", F.coalesce(F.get(terms, F.col("end") - 1), F.lit(0)))
-        .select("document", "term", weight.cast("double").alias("weight"))
+        .select("document", "term", weight.cast("double").alias("weight"), F.size(terms).alias("words"))
     )
 
 
@@ -67,10 +69,18 @@ def _rank(place: int) -> Column:
 
     With r and c drawn from Gamma(2, 1) and b uniform, the step is t = floor(ln(weight) / r + b) and the value is
     c / exp(r * (t + 1 - b)). Here r = -ln(u1 * u2) and b = -ln(u1) / r, which is uniform and independent of r. The
-    value is then c * u2 * (u1 * u2) ** t, and the first two steps, where most terms stay, need no logarithm.
+    value is then c * u2 * (u1 * u2) ** t, and the first steps, where most terms stay, need no logarithm. Nor does c,
+    unless its lower bound 1 - u3 * u4 leaves the term a chance.
     """
-    u1, u2, u3, u4 = (f"((hash({4 * place + draw}, term) + {2**31 + 0.5}D) * {2.0**-32}D)" for draw in range(4))
+
+    def uniform(seed: int, shift: int) -> str:
+        return f"((((xxhash64({seed}, term) >> {shift}) & {2**21 - 1}) + 0.5D) * {2.0**-21}D)"
+
+    u1, u2, u3, u4 = uniform(~place, 0), *(uniform(place, shift) for shift in (0, 21, 42))
     step = f"({u1} * {u2})"
-    later_steps = f"pow({step}, floor(ln({u2} * weight) / -ln({step})) + 1)"
-    steps = f"if({u2} * weight < 1, 1D, if({u2} * {step} * weight < 1, {step}, {later_steps}))"
-    return F.expr(f"-ln({u3} * {u4}) * {u2} * {steps}")
+    decay = f"{u2} * pow({step}, floor(ln({u2} * weight) / -ln({step})) + 1)"
+    for early in (f"{u2} * {step} * {step}", f"{u2} * {step}", u2):
+        decay = f"if({early} * weight < 1, {early}, {decay})"
+    least_decay = f"if({u2} * weight < 1, {u2}, {step} * least({u2}, 1 / weight))"
+    hopeful = f"(1 - {u3} * {u4}) * {least_decay} * words < {_HOPELESS}"
+    return F.expr(f"if({hopeful}, -ln({u3} * {u4}) * {decay}, NULL)")
