@@ -128,7 +128,8 @@ def _verified_groups(circles: DataFrame, texts: DataFrame, similarity: Similarit
     members = circles.join(scratch.store(circles.groupBy("circle").agg(blocks)), "circle")
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block(F.col("blocks")))
     tiles = F.when(F.col("node") == F.col("circle"), every_block).otherwise(own_block)
-    groups = group_leaders(_verify(members.withColumn("tile", F.explode(tiles)), texts, similarity), scratch)
+    links = _verify(members.withColumn("tile", F.explode(tiles)), texts, similarity)
+    groups = scratch.store(group_leaders(links, scratch))
 
     crowds = _with_group(members.filter(F.col("blocks") > 1), groups)
     divided = scratch.store(_in_several_groups(crowds, "circle"))
