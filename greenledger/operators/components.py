@@ -41,7 +41,7 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def group_leaders(links: DataFrame, result: Scratch) -> DataFrame:
-    """`linked_groups` for just the nodes that are linked to another, as a table stored in `result`."""
+    """`linked_groups` for just the nodes that are linked to another, read from a table that is stored in `result`."""
     with Scratch() as scratch:
         links = scratch.store(_simplified(links))
         passes = []
@@ -56,11 +56,11 @@ def group_leaders(links: DataFrame, result: Scratch) -> DataFrame:
         # Undo the passes, last first, until every linked node knows the leader of its whole group.
         leaders = _merge_remainder(links)
         for earlier in reversed(passes):
-            leaders, spent = scratch.store(_relabel(earlier, "leader", leaders)), leaders
-            scratch.free(spent, earlier)
+            leaders, spent = result.store(_relabel(earlier, "leader", leaders)), leaders
+            result.free(spent)
 
-        groups = leaders.groupBy("leader").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
-        return result.store(skew_join(leaders, groups, "leader").drop("leader"))
+    groups = leaders.groupBy("leader").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
+    return skew_join(leaders, groups, "leader").drop("leader")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
