@@ -6,10 +6,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions
+from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions, spread
 from greenledger.sources.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
+# A task may make this many times the rows that it reads before they are worth dealing out.
+_TOLERATED_FAN_OUT = 64
+# Parts are hashed to tasks, so they are made smaller than a task's share and even out.
+_PARTS_PER_SHARE = 2
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -27,8 +31,9 @@ def skew_join(
 
     A lookup whose size passes the check is broadcast, so that `rows` is not shuffled at all.
     Otherwise the hot keys of `rows` are cut into slices, and the lookup rows of those keys are
-    copied to each slice. The lookup should have few rows per key; if it can have hot keys too,
-    say `many_to_many`. With `null_safe`, null keys match each other.
+    copied to each slice. The lookup should have few rows per key. If it can have hot keys too,
+    say `many_to_many`: a key is then hot by the rows that it produces, and these are spread over the
+    tasks however the inputs are stored. With `null_safe`, null keys match each other.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if many_to_many and how not in ("inner", "left"):
@@ -37,22 +42,22 @@ def skew_join(
         packed = F.struct(*keys)
         rows, lookup = rows.withColumn("_packed", packed), lookup.withColumn("_packed", packed).drop(*keys)
         return skew_join(rows, lookup, "_packed", how, many_to_many=many_to_many).drop("_packed")
+    if many_to_many:
+        return _multiplying_join(rows, lookup, keys, how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     # A stream cannot be sampled, and in a small table no key can overload a task.
-    if rows.isStreaming or (reads_little(rows) and (not many_to_many or reads_little(lookup))):
+    if rows.isStreaming or reads_little(rows):
         return rows.join(lookup, keys, how)
     if reads_little(lookup):
         # Spark takes a join of small tables to be as large as their product; stored, it shows its true size.
         lookup = materialize(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
-    # Finding the hot keys reads the key columns once more, which is cheap unless it repeats a shuffle.
-    if needs_shuffle(rows):
-        return skew_join(materialize(rows), lookup, keys, how, many_to_many=many_to_many)
-    if many_to_many and needs_shuffle(lookup):
-        return skew_join(rows, materialize(lookup), keys, how, many_to_many=True)
-    return _salted_join(rows, lookup, keys, how, many_to_many)
+    rows = _rereadable(rows)
+    hot = _heavy(materialize(_sampled_counts(rows, keys, "rows")), F.col("rows")).select("_key", "parts")
+    left, right = _slice_and_copy(rows, _with_keys(lookup, keys), hot, keys, "_row_salt")
+    return left.join(right, [*keys, "_row_salt"], how).drop("_row_salt")
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -68,17 +73,59 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.distinct().join(known, "row", "left_anti").select("row.*")
 
 
-def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than half a shuffle partition, and how many slices each needs.
+def _multiplying_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
+    """A join that cuts the product of a hot key's two sides into tiles of about equal size."""
+    lookup = _rereadable(_with_keys(lookup, keys))
+    if fits_broadcast(lookup):
+        if not lookup.groupBy(F.struct(*keys)).count().filter(F.col("count") > _TOLERATED_FAN_OUT).isEmpty():
+            rows = spread(rows)
+        return rows.join(F.broadcast(lookup), keys, how)
 
-    There are at most twice as many as there are partitions, which bounds the broadcast. The
-    sample only decides where rows go, never which rows match.
-    """
+    rows = _rereadable(rows)
+    counts = _sampled_counts(rows, keys, "rows").join(_sampled_counts(lookup, keys, "partners"), "_key", "full")
+    ours, theirs, parts = F.col("rows"), F.col("partners"), F.col("parts")
+    # A key that was sampled once may have just that row, which no number of slices can split.
+    surely_ours, surely_theirs = (F.greatest(count - 1 / HOT_KEY_SAMPLE, F.lit(1)) for count in (ours, theirs))
+    row_slices = F.least(F.ceil(F.sqrt(parts * surely_ours / surely_theirs)), parts)
+    hot = _heavy(materialize(counts.fillna(1)), ours * theirs)
+    hot_lookup = hot.filter(row_slices < parts).filter(theirs > 1).select("_key", F.ceil(parts / row_slices))
+
+    left, right = _slice_and_copy(rows, lookup, hot.select("_key", row_slices), keys, "_row_salt")
+    right, left = _slice_and_copy(right.withColumn("_matched", F.lit(True)), left, hot_lookup, keys, "_lookup_salt")
+    # Dealt out by hand, or Spark would merge the small partitions from which the large result is made.
+    tile = [*keys, "_row_salt", "_lookup_salt"]
+    joined = spread(left, *tile).join(spread(right, *tile), tile, how)
+    if how == "left":
+        # A key that is hot in the lookup has partners, so a copy that met an empty slice is no miss.
+        unmatched_key = F.when(F.col("_matched").isNull(), F.struct(*keys))
+        joined = joined.withColumn("_key", unmatched_key).join(F.broadcast(hot_lookup), "_key", "left_anti")
+    return joined.drop("_key", "_matched", "_row_salt", "_lookup_salt")
+
+
+def _with_keys(lookup: DataFrame, keys: list[str]) -> DataFrame:
+    for key in keys:
+        lookup = lookup.filter(F.col(key).isNotNull())
+    return lookup
+
+
+def _rereadable(df: DataFrame) -> DataFrame:
+    """`df` in a form that is cheap to read once more, and whose rows then come in the same order."""
+    return materialize(df) if needs_shuffle(df) else df
+
+
+def _sampled_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """About how many rows each frequent `_key` has. The sample only decides where rows go, never which match."""
     sample = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = materialize(sample.groupBy("_key").count())
-    per_slice = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / (2 * shuffle_partitions(df)))
-    hot = counts.filter(F.col("count") > per_slice)
-    return F.broadcast(hot.select("_key", F.ceil(F.col("count") / per_slice).cast("int").alias("_slices")))
+    return sample.groupBy("_key").agg((F.count("*") / HOT_KEY_SAMPLE).alias(name))
+
+
+def _heavy(counts: DataFrame, load: Column) -> DataFrame:
+    """The keys whose `load` would fill more than half a shuffle partition, and how many `parts` each needs.
+
+    There are at most twice as many as there are partitions, which bounds their broadcast.
+    """
+    per_part = max(1, (counts.agg(F.sum(load)).first()[0] or 0) / (2 * shuffle_partitions(counts)))
+    return counts.filter(load > per_part).withColumn("parts", F.ceil(load / per_part) * _PARTS_PER_SHARE)
 
 
 def _slice_and_copy(
@@ -86,30 +133,14 @@ def _slice_and_copy(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `salt` that spreads the hot keys of one side and repeats the other side for each value.
 
-    The salt is the number of the partition a row comes from. Unlike a hash of the row, it also
+    The salt is a hash of a row's partition and its place there. Unlike a hash of the values, it also
     separates identical copies; unlike a random number, it is the same when a lost task runs again.
     """
 
     def salted(df: DataFrame, value: Column) -> DataFrame:
-        return df.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left").select(*df.columns, value.alias(salt))
-
-    slices = F.coalesce("_slices", F.lit(1))
-    return salted(sliced, F.spark_partition_id() % slices), salted(copied, F.explode(F.sequence(F.lit(0), slices - 1)))
+        marked = df.join(F.broadcast(hot.toDF("_hot_key", "_hot_slices")), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn(salt, value).drop("_hot_key", "_hot_slices")
 
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType, many_to_many: bool) -> DataFrame:
-    for key in keys:
-        lookup = lookup.filter(F.col(key).isNotNull())
-    left, right = _slice_and_copy(rows, lookup, _hot_keys(rows, keys), keys, "_row_salt")
-    if not many_to_many:
-        return left.join(right, [*keys, "_row_salt"], how).drop("_row_salt")
-
-    hot_lookup = _hot_keys(lookup, keys)
-    right, left = _slice_and_copy(right, left, hot_lookup, keys, "_lookup_salt")
-    salts = ["_row_salt", "_lookup_salt"]
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
-    if how == "left":
-        # A key that is hot in the lookup has partners, so a copy that met an empty slice is no miss.
-        unmatched_key = F.when(F.col("_matched").isNull(), F.struct(*keys))
-        joined = joined.withColumn("_key", unmatched_key).join(hot_lookup, "_key", "left_anti")
-    return joined.drop("_key", "_matched", *salts)
+    slices = F.coalesce("_hot_slices", F.lit(1))
+    own_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slices)
+    return salted(sliced, own_slice), salted(copied, F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 
 from greenledger.operators.joins import new_rows, skew_join
 from greenledger.operators.ranking import exact_median, latest_per_key, rank_rows, top_k
-from tests.support import assert_same_rows, frame, plan_of
+from greenledger.plans.trees.tables import (
+    PACKED_TAXA_SCHEMA,
+    clean_trees,
+    locate_municipalities,
+    read_gazetteer,
+    read_grid_trees,
+    unpack_taxa,
+)
+from tests.odd_rows import tree
+from tests.support import assert_same_rows, frame, plan_of, rows_of, write_raw
 
 ROWS = 6000
 
@@ -95,3 +104,20 @@ def test_latest_per_key_treats_null_as_least(spark):
     rows = [(1, "a", 9), (2, "a", None), (2, None, None), (2, None, -1)]
     table = frame(spark, "at int, key string, amount int", rows)
     assert_same_rows(latest_per_key(table, ["key"], ["at", "amount"]), [(2, "a", None), (2, None, -1)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_hot_key_that_is_stored_together_is_multiplied_in_all_tasks(spark, tmp_path, broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m" if broadcast else "-1")
+    codes = ["HOT"] * 1000 + [str(number) for number in range(40_000)]
+    raw = write_raw(tmp_path / "in", tree_register=[tree(kod) for kod in codes])
+    listed = frame(session, PACKED_TAXA_SCHEMA.toDDL(), [(kod, "", "", "dub", "Quercus", "1", 1) for kod in codes])
+    unpack_taxa(listed).coalesce(1).write.parquet(str(tmp_path / "taxa"))
+
+    taxa, towns = session.read.parquet(str(tmp_path / "taxa")), locate_municipalities(*read_gazetteer(session, raw))
+    joined = clean_trees(read_grid_trees(session, raw), taxa, towns)
+    made = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(made) == 1000**2 + 40_000
+    assert max(made) < 0.3 * sum(made)
