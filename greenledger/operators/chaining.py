@@ -7,6 +7,7 @@ points is close enough.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def chain_points(points: DataFrame, max_step: int) -> DataFrame:
 
 
 def _outlines(points: DataFrame) -> DataFrame:
-    """Each cell's smallest `node`, and as its `outline` the two end points of each of its rows and columns.
+    """Each cell's smallest `node`, and as its `outline` its bounding box and the ends of its rows and columns.
 
     The point of a cell that is nearest to any outside point is such an end point. So the outline is
     all that a neighbour needs, and it has at most four points per unit of the cell's side.
@@ -38,7 +39,9 @@ def _outlines(points: DataFrame) -> DataFrame:
         F.array(*(F.struct(end("x").alias("x"), end("y").alias("y")) for end in (F.min, F.max))).alias("ends"),
     )
     ends = lines.select("cell", "node", F.explode("ends").alias("point"))
-    return ends.groupBy("cell").agg(F.min("node").alias("node"), F.collect_set("point").alias("outline"))
+    box = F.struct(*(F.array(F.min(f"point.{axis}"), F.max(f"point.{axis}")).alias(axis) for axis in "xy"))
+    outline = F.struct(F.collect_set("point").alias("points"), box.alias("box"))
+    return ends.groupBy("cell").agg(F.min("node").alias("node"), outline.alias("outline"))
 
 
 def _links_between_cells(points: DataFrame, side: int, max_step: int) -> DataFrame:
@@ -56,20 +59,21 @@ def _links_between_cells(points: DataFrame, side: int, max_step: int) -> DataFra
     def within_step(dx: Column, dy: Column) -> Column:
         return dx * dx + dy * dy <= max_step**2
 
-    def facing(outline: str, cell: str) -> Column:
-        """The points of an outline that are within one step of the other cell's square."""
+    def reaches_box(outline: str, extent: Mapping[str, Sequence[Column]]) -> Column:
+        """Whether a range along each axis comes within one step of an outline's bounding box."""
+        box = F.col(outline)["box"]
+        gaps = (F.greatest(box[axis][0] - extent[axis][1], extent[axis][0] - box[axis][1], F.lit(0)) for axis in "xy")
+        return within_step(*gaps)
 
-        def gap(point: Column, axis: str) -> Column:
-            start = F.col(cell)[axis] * side
-            return F.greatest(start - point[axis], point[axis] - (start + side - 1), F.lit(0))
-
-        return F.filter(outline, lambda point: within_step(gap(point, "x"), gap(point, "y")))
+    def facing(outline: str, other: str) -> Column:
+        return F.filter(f"{outline}.points", lambda at: reaches_box(other, {axis: [at[axis]] * 2 for axis in "xy"}))
 
     def touches(theirs: Column) -> Column:
         return F.exists(
-            facing("own_outline", "other"),
+            facing("own_outline", "other_outline"),
             lambda ours: F.exists(theirs, lambda other: within_step(ours["x"] - other["x"], ours["y"] - other["y"])),
         )
 
     # The one-element array binds the other side's points, so that they are filtered only once.
-    return pairs.filter(F.exists(F.array(facing("other_outline", "own")), touches)).select("a", "b")
+    points_touch = F.exists(F.array(facing("other_outline", "own_outline")), touches)
+    return pairs.filter(reaches_box("own_outline", F.col("other_outline.box")) & points_touch).select("a", "b")

@@ -11,18 +11,21 @@ import itertools
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenledger.operators.components import linked_groups
 from greenledger.operators.itemsets import rank_by_rarity
 from greenledger.operators.joins import skew_join
 from greenledger.operators.sizing import spread
-from greenledger.sources.workspace import materialize
+from greenledger.sources.workspace import Scratch, materialize
 
 # Larger sets get shorter signatures, so that they need no more than about this many of them.
 # Both numbers only trade signatures against candidates; the result is the same for any choice.
 LONGEST_SIGNATURE = 5
 SIGNATURES_PER_SET = 256
+# Up to 1,000, Spark picks the first rows of a group within each task before it shuffles them.
+_PIVOTS_BY_ROUND = (1, 16, 256, 1000)
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -31,10 +34,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` has a unique `set_id` and a non-empty array of distinct `items`; collapse equal sets first.
     Each pair comes once, as `set_a` and `set_b`, with its `shared` items counted and its `similarity`.
     """
-    _, ranks = rank_by_rarity(sets, "items")
-    ordered = materialize(sets.select("set_id", F.size("items").alias("size"), ranks.alias("items")))
-    size = F.col("size")
-
+    ordered, size = _rarest_first(sets), F.col("size")
     # The smaller set of a pair decides the signature length, and has fewer items to spare.
     as_smaller = ordered.withColumns(
         {
@@ -42,24 +42,69 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "spare": size - _at_least(size, 2 * threshold / (1 + threshold)),
         }
     )
-    partner_lengths = F.transform(
-        F.sequence(_at_least(size, threshold), size), lambda partner: _signature_length(partner, threshold)
-    )
-    as_larger = spread(ordered, "set_id").withColumns(
-        {"length": F.explode(F.array_distinct(partner_lengths)), "spare": size - _at_least(size, threshold)}
-    )
     matches = skew_join(
-        _signatures(as_larger).toDF("signature", "set_b", "size_b"),
+        _signatures_for_any_partner(ordered, threshold).toDF("signature", "set_b", "size_b"),
         materialize(_signatures(as_smaller).toDF("signature", "set_a", "size_a")),
         "signature",
         many_to_many=True,
     )
-    candidates = matches.filter(
-        (F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
-        & (F.col("size_a") >= _at_least(F.col("size_b"), threshold))
+    return _verified(matches.filter(F.struct("size_a", "set_a") < F.struct("size_b", "set_b")), ordered, threshold)
+
+
+def similar_set_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `linked_groups` that the pairs of `similar_sets` would make, without listing those pairs.
+
+    In each round, a few pivots among the sets with one signature are compared with the members of other groups,
+    and then leave. A signature is done when its sets are all in one group. Any number of near copies is thus
+    settled by the first pivots, while ever more pivots work off the sets that are not alike.
+    """
+    ordered, nodes = _rarest_first(sets), sets.select(F.col("set_id").alias("node"))
+    groups = nodes.select("node", F.col("node").alias("group"), F.lit(1).cast("long").alias("group_size"))
+    # Pivots come from the smallest groups, since a large one is not compared with itself.
+    turn = F.struct("group_size", F.xxhash64("node").alias("draw"), "node", "group", "size")
+    rank = F.row_number().over(Window.partitionBy("signature").orderBy("turn"))
+
+    with Scratch() as scratch:
+        members, spent = _signatures_for_any_partner(ordered, threshold).toDF("signature", "node", "size"), ()
+        for count in itertools.chain(_PIVOTS_BY_ROUND, itertools.repeat(_PIVOTS_BY_ROUND[-1])):
+            members = scratch.store(members.join(groups, "node").select("signature", turn.alias("turn")))
+            divided = members.groupBy("signature").agg((F.min("turn.group") < F.max("turn.group")).alias("divided"))
+            chosen = members.withColumn("rank", rank).filter(F.col("rank") <= count)
+            pivots = chosen.groupBy("signature").agg(F.collect_list("turn").alias("pivots"), F.max("turn").alias("end"))
+            pivots = scratch.store(pivots.join(divided.filter("divided"), "signature", "left_semi"))
+            scratch.free(*spent)
+            if pivots.isEmpty():
+                return groups
+
+            met, spent = skew_join(members, pivots, "signature"), (members, pivots)
+            pairs = met.withColumn("pivot", F.explode("pivots")).filter("pivot < turn AND pivot.group != turn.group")
+            pairs = pairs.select("pivot.node", "pivot.size", "turn.node", "turn.size")
+            links = scratch.store(_verified(pairs.toDF("set_a", "size_a", "set_b", "size_b"), ordered, threshold))
+            if not links.isEmpty():
+                known = groups.select("node", "group").toDF("a", "b")
+                groups = linked_groups(nodes, known.union(links.select("set_a", "set_b")))
+            members = met.filter(F.col("turn") > F.col("end")).select("signature", "turn.node", "turn.size")
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    _, ranks = rank_by_rarity(sets, "items")
+    return materialize(sets.select("set_id", F.size("items").alias("size"), ranks.alias("items")))
+
+
+def _signatures_for_any_partner(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The signatures of every length that a partner of the same size or smaller may call for."""
+    size = F.col("size")
+    lengths = F.transform(
+        F.sequence(_at_least(size, threshold), size), lambda partner: _signature_length(partner, threshold)
     )
+    per_length = {"length": F.explode(F.array_distinct(lengths)), "spare": size - _at_least(size, threshold)}
+    return _signatures(spread(ordered, "set_id").withColumns(per_length))
+
 
-    pairs = candidates.select("set_a", "set_b").distinct()
+def _verified(candidates: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct candidate pairs that are similar."""
+    sizes_allow = F.least("size_a", "size_b") >= _at_least(F.greatest("size_a", "size_b"), threshold)
+    pairs = candidates.filter(sizes_allow).select("set_a", "set_b").distinct()
     for side in ("a", "b"):
         pairs = skew_join(pairs, ordered.select("set_id", "items").toDF(f"set_{side}", f"items_{side}"), f"set_{side}")
     shared = F.size(F.array_intersect("items_a", "items_b")).cast("long")

@@ -6,11 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.operators.components import linked_groups
 from greenledger.operators.itemsets import frequent_itemsets
 from greenledger.operators.joins import skew_join
-from greenledger.operators.set_similarity import similar_sets
-from greenledger.operators.sizing import spread
+from greenledger.operators.set_similarity import similar_set_groups, similar_sets
 from greenledger.plans.threats.tables import read_records_and_codes, site_code_sets
 from greenledger.plans.threats.taxonomy import is_negative
 from greenledger.sources.workspace import materialize
@@ -66,12 +64,13 @@ def similar_threat_sites(
     Only distinct sets are compared. Their sites are paired up in the last step, whose size is that
     of the result; where many sites share one set, `copied_report_groups` says the same in linear space.
     """
-    members, set_pairs, sets = _similar_reports(spark, input_dir, min_codes, min_similarity)
+    members, sets = _distinct_reports(spark, input_dir, min_codes)
+    set_pairs = similar_sets(sets, Fraction(str(min_similarity)))
     identical = sets.filter(F.col("sites") > 1).selectExpr(
         "set_id AS set_a", "set_id AS set_b", "bigint(size(items)) AS shared", "1.0D AS similarity"
     )
     pairs = skew_join(set_pairs.unionByName(identical), members.toDF("site_a", "set_a"), "set_a", many_to_many=True)
-    pairs = skew_join(spread(pairs, "site_a"), members.toDF("site_b", "set_b"), "set_b", many_to_many=True)
+    pairs = skew_join(pairs, members.toDF("site_b", "set_b"), "set_b", many_to_many=True)
     return pairs.filter((F.col("set_a") != F.col("set_b")) | (F.col("site_a") < F.col("site_b"))).select(
         F.least("site_a", "site_b").alias("site_a"),
         F.greatest("site_a", "site_b").alias("site_b"),
@@ -88,8 +87,8 @@ def copied_report_groups(
     A family is everything reachable through similar reports. It is named after its smallest site
     code; `family_sites` and `family_versions` count its sites and their different code sets.
     """
-    members, set_pairs, sets = _similar_reports(spark, input_dir, min_codes, min_similarity)
-    families = linked_groups(sets.selectExpr("set_id AS node"), set_pairs.selectExpr("set_a AS a", "set_b AS b"))
+    members, sets = _distinct_reports(spark, input_dir, min_codes)
+    families = similar_set_groups(sets, Fraction(str(min_similarity)))
     sites = materialize(skew_join(members, families.toDF("set_id", "family", "family_versions"), "set_id"))
     sizes = sites.groupBy("family").agg(F.count("*").alias("family_sites")).filter(F.col("family_sites") > 1)
     return skew_join(sites, sizes, "family").select("sitecode", "family", "family_sites", "family_versions")
@@ -100,12 +99,10 @@ def _negative_threat_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(site_code_sets(records.filter(is_negative()), codes).select("codes"))
 
 
-def _similar_reports(
-    spark: SparkSession, input_dir: str, min_codes: int, min_similarity: float
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each site's `set_id`, the similar pairs of sets, and the distinct sets themselves."""
+def _distinct_reports(spark: SparkSession, input_dir: str, min_codes: int) -> tuple[DataFrame, DataFrame]:
+    """Each site's `set_id`, and the distinct sets themselves."""
     reports = site_code_sets(*read_records_and_codes(spark, input_dir)).withColumnRenamed("codes", "items")
     reports = materialize(reports.filter(F.size("items") >= min_codes))
     sets = materialize(reports.groupBy("items").agg(F.min("sitecode").alias("set_id"), F.count("*").alias("sites")))
     members = skew_join(reports, sets, "items").select("sitecode", "set_id")
-    return members, similar_sets(sets, Fraction(str(min_similarity))), sets
+    return members, sets

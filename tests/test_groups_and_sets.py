@@ -9,11 +9,14 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 
+from greenledger.catalog import JOBS
+from greenledger.operators import components, set_similarity
 from greenledger.operators.clustering import cluster_vectors, natural_breaks
 from greenledger.operators.components import linked_groups, shared_value_links
 from greenledger.operators.itemsets import frequent_itemsets
-from greenledger.operators.set_similarity import similar_sets
-from tests.support import assert_same_rows, brute_force_groups, frame, rows_of
+from greenledger.operators.set_similarity import similar_set_groups, similar_sets
+from tests.odd_rows import block, code, threat, tree
+from tests.support import assert_same_rows, brute_force_groups, frame, rows_of, write_raw
 
 
 @pytest.mark.parametrize("remainder_links", [0, 1000])
@@ -51,6 +54,45 @@ def test_similar_sets_misses_nothing(spark, threshold):
     found = [(min(a, b), max(a, b), *rest) for a, b, *rest in rows_of(similar_sets(table, threshold))]
     assert len(expected) > 100
     assert_same_rows(found, expected)
+    families = brute_force_groups(range(len(numbered)), [pair[:2] for pair in expected])
+    assert_same_rows(similar_set_groups(table, threshold), families)
+
+
+def test_four_times_the_near_copies_cost_about_four_times_the_comparisons(spark, monkeypatch):
+    verified, compared = set_similarity._verified, Counter()
+
+    def counting(candidates, *arguments):
+        compared[copies] += candidates.select("set_a", "set_b").distinct().count()
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(set_similarity, "_verified", counting)
+    additions = list(itertools.combinations(range(20, 350), 2))
+    for copies in (500, 2000):
+        reports = [[f"c{item}" for item in (*range(20), *own)] for own in random.Random(4).sample(additions, copies)]
+        groups = similar_set_groups(frame(spark, "set_id int, items array<string>", enumerate(reports)), Fraction(4, 5))
+        assert_same_rows(groups.drop("node").distinct(), [(0, copies)])
+    assert compared[2000] < 5 * compared[500] and compared[2000] < 4 * 2000
+
+
+def chained_tables(length: int) -> dict:
+    """One chain each of trees, facilities and threat reports, in which only neighbours are linked."""
+    names = [f"N{number:02d}" for number in range(length)]
+    return {
+        "tree_register": [tree(name, block(1_000_000 + 40 * step, 500_000)) for step, name in enumerate(names)],
+        "facilities": [(name, "Pec", str(step + end), "1") for step, name in enumerate(names) for end in (1, 2)],
+        "site_impacts": [threat(name, f"C{step + item}") for step, name in enumerate(names) for item in range(9)],
+        "impact_codes": [code(f"C{item}") for item in range(length + 9)],
+    }
+
+
+@pytest.mark.parametrize("name", ["tree_groves", "facility_identity_groups", "copied_report_groups"])
+def test_a_chain_is_one_group_after_several_passes(spark, tmp_path, monkeypatch, name):
+    choose, seeds = components._choose_leaders, set()
+    monkeypatch.setattr(components, "REMAINDER_LINKS", 2)
+    monkeypatch.setattr(components, "_choose_leaders", lambda links, seed: seeds.add(seed) or choose(links, seed))
+    groups = rows_of(JOBS[name](spark, write_raw(tmp_path, **chained_tables(60))))
+    assert_same_rows([row[:3] for row in groups], [(f"N{number:02d}", "N00", 60) for number in range(60)])
+    assert len(seeds) >= 3
 
 
 def test_frequent_itemsets_of_every_size(spark):
