@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import ratio
 from greenledger.operators.joins import skew_join
-from greenledger.operators.ranking import top_k
 from greenledger.plans.threats.patterns import count_code_pairs
 from greenledger.plans.threats.tables import listed_codes, read_records_and_codes, site_code_sets
 from greenledger.sources.store import OutputStore, OutputTarget
 from greenledger.sources.workspace import materialize
 
-# Up to this many codes, the evidence is sent to every task as a square matrix (at most 32 MB).
-MATRIX_CODES = 2048
+# The code list is a fixed taxonomy. Its evidence is sent to every task as a square matrix of at most 32 MB.
+MAX_CODES = 2048
 # Every code starts with this many imagined sites on which all others have their overall frequency.
 _PRIOR_SITES = 100
 
@@ -69,14 +68,13 @@ class CodeRecommender:
             "code", "suggested_code", evidence.alias("evidence")
         )
 
-    def suggest(self, sites: DataFrame, k: int, matrix_codes: int = MATRIX_CODES) -> DataFrame:
-        """Each site's row with its `k` best codes outside its own, as `position` and `suggested_code`."""
-        if self.popularity.count() <= matrix_codes:
-            return self._suggest_by_matrix(sites, k)
-        return self._suggest_by_join(sites, k)
+    def suggest(self, sites: DataFrame, k: int) -> DataFrame:
+        """Each site's row with its `k` best codes outside its own, as `position` and `suggested_code`.
 
-    def _suggest_by_matrix(self, sites: DataFrame, k: int) -> DataFrame:
-        """Score every code for every site inside the tasks, without a shuffle."""
+        Every code is scored for every site inside the tasks, without a shuffle.
+        """
+        if self.popularity.count() > MAX_CODES:
+            raise ValueError(f"The code list may have at most {MAX_CODES} codes")
         prior = np.log(self.popularity.toArrow().to_pandas().set_index("suggested_code")["frequency"].sort_index())
         evidence = self._evidence.toArrow().to_pandas().pivot(index="code", columns="suggested_code", values="evidence")
         square = evidence.reindex(index=prior.index, columns=prior.index).to_numpy(float, na_value=0.0)
@@ -103,23 +101,6 @@ class CodeRecommender:
         listed = sites.select("*", F.posexplode(best_codes("codes")).alias("position", "suggested_code"))
         return listed.withColumn("position", F.col("position") + 1)
 
-    def _suggest_by_join(self, sites: DataFrame, k: int) -> DataFrame:
-        """The same scores for a code list of any size.
-
-        A code without any evidence can only win on frequency, so the commonest few are enough of those.
-        """
-        related = skew_join(sites.select("sitecode", F.explode("codes").alias("code")), self._evidence, "code")
-        ranks = sites.select("sitecode", F.explode(F.sequence(F.lit(1), F.size("codes") + k)).alias("rank"))
-        common = skew_join(ranks, self.popularity, "rank").select("sitecode", "suggested_code", F.lit(0.0))
-        candidates = related.select("sitecode", "suggested_code", "evidence").union(common)
-        summed = candidates.groupBy("sitecode", "suggested_code").agg(F.sum("evidence").alias("evidence"))
-
-        scored = skew_join(summed, self.popularity, "suggested_code").join(sites, "sitecode")
-        score = F.col("evidence") / F.sqrt(F.greatest(F.size("codes"), F.lit(1))) + F.log("frequency")
-        fresh = scored.filter(~F.array_contains("codes", F.col("suggested_code")))
-        best = top_k(fresh, k, [score.desc(), F.asc("suggested_code")], by=["sitecode"])
-        return best.select(*sites.columns, "position", "suggested_code")
-
 
 def _hit_rates(tested: DataFrame, suggestions: DataFrame, popularity: DataFrame, k: int) -> dict[str, float | None]:
     """The baseline finds a hidden code if fewer than `k` commoner codes are missing from the site."""

@@ -132,12 +132,23 @@ def test_suggestions_find_more_hidden_codes_than_popularity(spark, dirty_dir, co
     assert list(reported.values()) == pytest.approx([len(hidden), hits / len(hidden), baseline / len(hidden)])
 
 
-def test_both_ways_of_scoring_suggest_the_same(spark):
+def test_suggestions_are_the_best_scoring_codes(spark):
     chance, vocabulary = np.random.default_rng(7), [f"C{number:02d}" for number in range(30)]
     themes = [vocabulary[start : start + 8] for start in chance.integers(0, 18, 150)]
     sets = [sorted(set(chance.choice(theme, 4).tolist())) for theme in themes]
     sites = frame(spark, "sitecode int, codes array<string>", enumerate([*sets, vocabulary[:28], vocabulary[:1], []]))
     model = CodeRecommender(sites, frame(spark, "code string", [(name,) for name in vocabulary]))
-    by_matrix, by_join = (model.suggest(sites, 5, limit).drop("codes") for limit in (30, 29))
-    assert_same_rows(by_matrix, by_join)
-    assert by_matrix.filter("sitecode = 150").count() == 2
+    reports = [*sets, vocabulary[:28], vocabulary[:1], []]
+    together = Counter((one, other) for report in reports for one in report for other in report)
+
+    def score(report: list[str], candidate: str) -> float:
+        frequency = (together[candidate, candidate] + 0.5) / (len(reports) + 1)
+        evidence = sum(math.log1p(together[known, candidate] / (100 * frequency)) for known in report)
+        return math.log(frequency) + evidence / math.sqrt(max(1, len(report)))
+
+    suggested = rows_of(model.suggest(sites, 5).drop("codes"))
+    best = (sorted(score(report, name) for name in set(vocabulary) - set(report))[::-1] for report in reports)
+    assert_same_rows(
+        [(site, position, score(reports[site], name)) for site, position, name in suggested],
+        [(site, position, value) for site, scores in enumerate(best) for position, value in enumerate(scores[:5], 1)],
+    )
