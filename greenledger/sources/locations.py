@@ -49,10 +49,15 @@ class Location:
         """A label that changes when the contents do."""
         return f"{self.size()}-{self.modified_ms()}"
 
+    def matching(self, pattern: str) -> list[list[str]]:
+        """The entries beneath this folder that match a glob pattern, each as the names that lead to it."""
+        file_system, glob = (self / pattern)._resolve()
+        depth = pattern.count("/") + 1
+        return sorted(entry.getPath().toString().split("/")[-depth:] for entry in file_system.globStatus(glob) or ())
+
     def folders_with(self, marker: str) -> list[str]:
         """The names of the subfolders that hold a file called `marker`."""
-        file_system, pattern = (self / "*" / marker)._resolve()
-        return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+        return [folder for folder, _ in self.matching(f"*/{marker}")]
 
     def contains(self, other: "Location") -> bool:
         """Whether `other` is this location or lies beneath it."""
@@ -64,15 +69,14 @@ class Location:
         with closing(file_system.create(path)) as stream:
             stream.write(text.encode())
 
-    def publish(self, write: Callable[[str], None]) -> None:
+    def publish(self, write: Callable[[str], None]) -> Callable[[], None]:
         """Have `write` fill a new folder, and only once that is whole, put it in this place.
 
-        A write that fails or is stopped leaves the earlier contents as they were. They are never deleted
-        either, but kept under `_replaced/` beside this folder.
+        Wherever this is stopped, `published` finds a whole version. The earlier contents are never deleted, but
+        kept under `_replaced/` beside this folder. Returns a function that removes what was published here.
         """
-        parent_path, _, name = self.path.rpartition("/")
-        parent = Location(self.spark, parent_path)
-        version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        parent, name = self._split()
+        version = f"{name}@{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         staged = parent / "_staging" / version
         write(staged.path)
         if not staged.is_complete():
@@ -80,6 +84,18 @@ class Location:
         if self.exists():
             self._move_to(parent / "_replaced" / version)
         staged._move_to(self)
+        file_system, path = self._resolve()
+        return lambda: file_system.delete(path, True)
+
+    def published(self) -> "Location | None":
+        """The last whole version: this folder, or the one that a stopped `publish` had just moved away."""
+        if self.is_complete():
+            return self
+        parent, name = self._split()
+        earlier = (parent / "_replaced").matching(f"{name}@*/{SUCCESS_MARKER}")
+        if earlier and (parent / "_staging" / earlier[-1][0]).exists():
+            return parent / "_replaced" / earlier[-1][0]
+        return None
 
     def make_temporary_folder(self) -> Callable[[], None]:
         """Create a new folder here, which goes when the application ends or the returned function is called."""
@@ -95,6 +111,10 @@ class Location:
 
         return remove
 
+    def _split(self) -> tuple["Location", str]:
+        parent, _, name = self.path.rpartition("/")
+        return Location(self.spark, parent), name
+
     def _move_to(self, target: "Location") -> None:
         (file_system, source), (_, destination) = self._resolve(), target._resolve()
         file_system.mkdirs(destination.getParent())

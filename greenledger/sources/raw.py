@@ -12,6 +12,9 @@ from greenledger.sources.csv_files import csv_scan
 from greenledger.sources.locations import Location
 from greenledger.sources.schemas import EMPTY_MEANS_NULL, RAW_SCHEMAS
 
+# A session setting that lists, separated by commas, the CSV tables in which no field holds a line break.
+SINGLE_LINE_SETTING = "spark.greenledger.singleLineTables"
+
 
 class InputError(ValueError):
     """A raw table is absent or is not what its schema declares."""
@@ -27,12 +30,16 @@ def locate_raw(spark: SparkSession, input_dir: str, table: str) -> Location:
 
 
 def read_raw(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read a raw table with its declared schema, after checking that it has the declared columns."""
+    """Read a raw table with its declared schema, after checking that it has the declared columns.
+
+    A CSV file is read by one task, unless the session names its table under `SINGLE_LINE_SETTING`.
+    """
     location = locate_raw(spark, input_dir, table)
     _check_columns(location, table, location.modified_ms())
     if location.path.endswith(".csv"):
         nulls = {name: F.nullif(name, F.lit("")) for name in EMPTY_MEANS_NULL.get(table, ())}
-        return csv_scan(spark, location.path, RAW_SCHEMAS[table]).withColumns(nulls)
+        multiline = table not in map(str.strip, spark.conf.get(SINGLE_LINE_SETTING, "").split(","))
+        return csv_scan(spark, location.path, RAW_SCHEMAS[table], multiline).withColumns(nulls)
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(location.path)
 
 

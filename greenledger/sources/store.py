@@ -46,7 +46,7 @@ class OutputStore:
 
     def save_table(self, name: str, df: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table and return it as stored. Without `replace`, an existing one stops the job."""
-        if not replace and (self.root / name).exists():
+        if not replace and ((self.root / name).exists() or (self.root / name).published()):
             raise FileExistsError(f"The table {name} already exists in {self.root.path}")
         self._write(name, df.write.parquet)
         self._schemas[name] = df.schema
@@ -71,6 +71,11 @@ class OutputStore:
         """The folder of a stored CSV export."""
         return self._committed(f"{name}.csv")
 
+    def save_geojson(self, name: str, features: DataFrame) -> DataFrame:
+        """Write GeoJSON features, one per line, as `<name>.geojsonl` and return them as stored."""
+        self._write(f"{name}.geojsonl", features.write.option("ignoreNullFields", False).json)
+        return self.spark.read.json(self._committed(f"{name}.geojsonl"), features.schema, mode="FAILFAST")
+
     def report(self, name: str, findings: DataFrame) -> None:
         """Store rows that need a person's attention under `findings/`, and log how many there are."""
         count = self.save_table(f"findings/{name}", findings).count()
@@ -86,10 +91,9 @@ class OutputStore:
         (self.root / folder).publish(write)
 
     def _committed(self, folder: str) -> str:
-        location = self.root / folder
-        if not location.is_complete():
-            raise FileNotFoundError(f"{location.path} is absent or was not written to the end")
-        return location.path
+        if whole := (self.root / folder).published():
+            return whole.path
+        raise FileNotFoundError(f"{(self.root / folder).path} is absent or was not written to the end")
 
 
 # Where a job writes: a folder, a store shared with other jobs, or None for a new folder.

@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 
 from greenledger.session import checkpoint_folder
 from greenledger.sources.csv_files import csv_scan, csv_scan_inferred, csv_sink
-from greenledger.sources.raw import InputError, check_raw, read_raw
+from greenledger.sources.locations import Location
+from greenledger.sources.raw import SINGLE_LINE_SETTING, InputError, check_raw, read_raw
 from greenledger.sources.schemas import text_schema
 from greenledger.sources.store import OutputStore
 from greenledger.sources.workspace import Scratch, materialize
-from tests.support import assert_same_rows, frame, write_raw
+from tests.support import assert_same_rows, frame, rows_of, write_raw
 
 AWKWARD_TEXTS = [
     *("a\r\nb", "a\rb", "\n", " a ", " ", "\t", "\\", '\\"', '"', '""', ' "a" ', "a,b", "#x", "\ufeffa", "a\x00"),
@@ -40,6 +41,16 @@ def test_csv_from_a_spreadsheet(spark, tmp_path):
     assert_same_rows(read_raw(spark, str(tmp_path), "country_areas"), [("CZ:Česko", "a\nb", "")])
 
 
+def test_a_csv_file_of_single_lines_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "tree_centroids.csv").write_text("kod\n" + "".join(f"{number}\n" for number in range(3000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    for tables, tasks in (("facilities", 1), ("facilities, tree_centroids", 4)):
+        session.conf.set(SINGLE_LINE_SETTING, tables)
+        rows = rows_of(read_raw(session, str(tmp_path), "tree_centroids").selectExpr("kod", "spark_partition_id()"))
+        assert (len(rows), len(dict(rows)), len({task for _, task in rows})) == (3000, 3000, tasks)
+
+
 def test_a_failed_fetch_stays_failed_in_csv(spark, tmp_path):
     (tmp_path / "tree_pages.csv").write_text("fetch_id,page_kind,page_ref,fetched_at,html\n1,detail,,2025-09-01,\n")
     assert_same_rows(read_raw(spark, str(tmp_path), "tree_pages").drop("fetched_at"), [(1, "detail", "", None)])
@@ -86,6 +97,28 @@ def test_store_never_loses_the_earlier_table(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(kept)), [(0,)])
 
 
+@pytest.mark.parametrize("moves_done", [0, 1, 2])
+def test_a_stop_at_any_step_of_replacing_leaves_a_readable_table(spark, tmp_path, monkeypatch, moves_done):
+    store = OutputStore.for_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for rows in (1, 2):
+        store.save_table("numbers", spark.range(rows))
+    move, moves = Location._move_to, []
+
+    def stopping(source, target):
+        if len(moves) < moves_done:
+            moves.append(move(source, target))
+        if len(moves) == moves_done:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "_move_to", stopping)
+        store.save_table("numbers", spark.range(3))
+    assert OutputStore(store.root).table("numbers").count() == (3 if moves_done == 2 else 2)
+    with pytest.raises(FileExistsError, match="already exists"):
+        store.save_table("numbers", spark.range(4), replace=False)
+    assert store.save_table("numbers", spark.range(5)).count() == 5
+
+
 def test_store_refuses_a_half_written_table(spark, tmp_path):
     write_raw(tmp_path / "out" / "numbers")
     with pytest.raises(FileNotFoundError, match="not written to the end"):
@@ -104,8 +137,9 @@ def test_materialize_writes_to_the_shared_folder(spark):
     assert all(Path(checkpoint_folder(spark)).name in file for file in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(session)
 
