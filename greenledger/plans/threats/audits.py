@@ -21,6 +21,7 @@ from greenledger.plans.threats.tables import (
     listed_codes,
     mark_listed,
     read_records_and_codes,
+    site_facts,
     validate_records,
 )
 from greenledger.plans.threats.taxonomy import ALLOWED_VALUES, MEANINGLESS_VALUES, code_level, code_skeleton, country_of
@@ -139,10 +140,12 @@ def code_description_dependency(spark: SparkSession, input_dir: str) -> DataFram
 
 def shared_code_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The canonical wordings that stand for several codes in use, which a report by wording would merge."""
+    records, codes = read_records_and_codes(spark, input_dir)
+    wordings = codes.select("code", "description_use_for_reporting").toDF("impactcode", "description").distinct()
     return (
-        validate_records(*read_records_and_codes(spark, input_dir))
-        .groupBy("description", "impactcode")
+        records.groupBy("impactcode")
         .count()
+        .join(wordings, "impactcode")
         .groupBy("description")
         .agg(
             F.array_join(F.sort_array(F.collect_list("impactcode")), "|").alias("codes"),
@@ -190,7 +193,7 @@ def repeated_impact_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_impact_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every row of the clean threat table that shares its code and site with another."""
     repeated = duplicate_rows(validate_records(*read_records_and_codes(spark, input_dir)), ["impactcode", "sitecode"])
-    return add_site_facts(repeated, read_raw(spark, input_dir, "protected_sites"))
+    return add_site_facts(repeated, site_facts(read_raw(spark, input_dir, "protected_sites")))
 
 
 def code_level_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenledger.plans.threats.tables import clean_impacts, code_list, rejected_impacts
+from greenledger.plans.threats.tables import clean_impacts, code_list, rejected_impacts, site_facts
 from greenledger.sources.raw import read_raw
 from greenledger.sources.store import OutputStore, OutputTarget
 
@@ -17,7 +17,7 @@ def impact_clean(spark: SparkSession, input_dir: str, output_dir: OutputTarget =
     """Store the threat records that have a listed code, with their wording, category, country and site."""
     store = OutputStore.for_job(spark, input_dir, output_dir)
     records = read_raw(spark, input_dir, "site_impacts")
-    sites = read_raw(spark, input_dir, "protected_sites")
+    sites = site_facts(read_raw(spark, input_dir, "protected_sites"))
     return store.save_table("impact_clean", clean_impacts(records, ref_codes(spark, input_dir, store), sites))
 
 

@@ -120,10 +120,11 @@ SELECT impactcode, description, count(*) AS records,
 FROM valid WHERE description IS NOT NULL GROUP BY 1, 2
 """
 
-SHARED_CODE_DESCRIPTIONS = f"""
-SELECT description, string_agg(DISTINCT impactcode, '|' ORDER BY impactcode) AS codes,
+SHARED_CODE_DESCRIPTIONS = f"""{WITH_RECORDS}
+SELECT wording AS description, string_agg(DISTINCT impactcode, '|' ORDER BY impactcode) AS codes,
        count(DISTINCT impactcode) AS code_count, count(*) AS records
-FROM ({IMPACT_CLEAN}) WHERE description <> '' GROUP BY 1 HAVING code_count > 1
+FROM records JOIN (SELECT DISTINCT code, description_use_for_reporting AS wording FROM codes) ON impactcode = code
+WHERE wording <> '' GROUP BY 1 HAVING code_count > 1
 """
 
 UNEXPECTED_FIELD_VALUES = WITH_RECORDS + union_all(

@@ -77,15 +77,14 @@ def site_facts(sites: DataFrame) -> DataFrame:
     )
 
 
-def add_site_facts(records: DataFrame, sites: DataFrame) -> DataFrame:
+def add_site_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the `site_facts` of each record's site; nulls for an unknown site."""
-    facts = site_facts(sites)
     return skew_join(records, facts, "sitecode", "left").select(*records.columns, *facts.columns[1:])
 
 
-def clean_impacts(raw_records: DataFrame, codes: DataFrame, sites: DataFrame) -> DataFrame:
-    """The clean threat table: valid records with their meaning and their site. Repeats stay."""
-    return add_site_facts(validate_records(normalize_text(raw_records), codes), sites)
+def clean_impacts(raw_records: DataFrame, codes: DataFrame, facts: DataFrame) -> DataFrame:
+    """The clean threat table: valid records with their meaning and their `site_facts`. Repeats stay."""
+    return add_site_facts(validate_records(normalize_text(raw_records), codes), facts)
 
 
 def rejected_impacts(raw_records: DataFrame, codes: DataFrame) -> DataFrame:

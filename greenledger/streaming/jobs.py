@@ -13,11 +13,12 @@ from greenledger.operators.cleaning import normalize_text
 from greenledger.operators.joins import new_rows
 from greenledger.plans.emissions.tables import FILING_ORDER, REPORT_KEY, SERIES, latest_reports, with_amount
 from greenledger.plans.pressure.tables import SITE_KEY, pressure_index
-from greenledger.plans.threats.tables import clean_impacts, code_list, mark_listed, rejected_impacts
+from greenledger.plans.threats.tables import clean_impacts, code_list, mark_listed, rejected_impacts, site_facts
 from greenledger.plans.threats.taxonomy import is_rated_threat_inside
 from greenledger.plans.trees.pages import FETCH_ORDER, current_details, species_rows
 from greenledger.session import run_together
 from greenledger.sources.raw import read_raw
+from greenledger.sources.workspace import materialize
 from greenledger.streaming.feeds import Feed
 from greenledger.streaming.sinks import AppendTable, MergeTable
 
@@ -26,7 +27,7 @@ def impact_clean_stream(spark: SparkSession, input_dir: str, output_dir: str | N
     """Clean threat records as they arrive, appending valid ones to a table and quarantining the rest."""
     feed = Feed(spark, input_dir, "site_impacts", output_dir, "impact_clean_stream")
     codes = code_list(read_raw(spark, input_dir, "impact_codes"))
-    sites = read_raw(spark, input_dir, "protected_sites")
+    sites = materialize(site_facts(read_raw(spark, input_dir, "protected_sites")))
     clean = AppendTable(feed.folder / "table", clean_impacts(feed.empty_batch, codes, sites).schema)
     quarantine = AppendTable(feed.folder / "quarantine", rejected_impacts(feed.empty_batch, codes).schema)
 
@@ -90,14 +91,14 @@ def release_dedup_stream(spark: SparkSession, input_dir: str, output_dir: str |
     """Load release reports into a table, keeping a report that was sent several times only once.
 
     A repeat may come years later, so the table itself serves as the memory instead of a second copy
-    in streaming state. A batch is compared only with the stored years that it reports on.
+    in streaming state. A repeat has the same time of filing, so a batch reads only its own months of filing.
     """
     feed = Feed(spark, input_dir, "pollutant_releases", output_dir, "release_dedup_stream")
-    table = AppendTable(feed.folder / "table", feed.rows.schema, partition_by=["rok"])
+    filed = utc_day("reported_at")
+    table = AppendTable(feed.folder / "table", feed.rows.schema, partition=F.year(filed) * 100 + F.month(filed))
 
     def handle(reports: DataFrame, batch: int) -> None:
-        first_year, last_year = reports.agg(F.min("rok"), F.max("rok")).first()
-        stored = table.read(table.batches(before=batch)).filter(F.col("rok").between(first_year, last_year))
+        stored = table.read(table.parts(table.partitions_of(reports), before=batch))
         table.append(new_rows(reports, stored), batch)
 
     feed.drain(feed.rows, handle)
@@ -108,9 +109,11 @@ def release_latest_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     """Merge reports and corrections into the latest amount per facility, kind, substance and year.
 
     The latest filing wins whenever it arrives. Reports with an incomplete key are quarantined.
+    A batch reads and rewrites at most the years that it reports on.
     """
     feed = Feed(spark, input_dir, "pollutant_releases", output_dir, "release_latest_upsert")
-    table = MergeTable(feed.folder / "table", latest_reports(feed.empty_batch).schema, REPORT_KEY, FILING_ORDER)
+    schema = latest_reports(feed.empty_batch).schema
+    table = MergeTable(feed.folder / "table", schema, REPORT_KEY, FILING_ORDER, partition=F.col("rok"))
     quarantine = AppendTable(feed.folder / "quarantine", feed.rows.schema)
 
     def handle(reports: DataFrame, batch: int) -> None:

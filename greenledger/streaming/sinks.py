@@ -4,9 +4,11 @@ Every batch publishes a folder named after its number, and readers see only whol
 that runs again after a stop takes the place of its earlier folder, so no row is lost or doubled.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -14,80 +16,115 @@ from greenledger.operators.ranking import latest_per_key
 from greenledger.sources.locations import SUCCESS_MARKER, Location
 from greenledger.sources.schemas import no_rows
 
-BATCH = "batch"
+# A session setting: for how many batches a merged table keeps what a newer snapshot has replaced, for its readers.
+RETENTION_SETTING = "spark.greenledger.retainedBatches"
+RETAINED_BATCHES = 10
+
+
+class Part(NamedTuple):
+    """What one batch wrote to one partition."""
+
+    batch: int
+    partition: str
+    folder: Location
 
 
 class AppendTable:
-    """A table that each batch adds rows to, partitioned by `batch` and then by `partition_by`."""
+    """A table that each batch adds rows to, in folders by `batch` and then by the whole number `partition`."""
 
-    def __init__(self, root: Location, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, root: Location, schema: StructType, partition: Column | None = None):
         self._root = root
         self._schema = schema
-        self._partition_by = list(partition_by)
+        self._partition = F.lit(0) if partition is None else F.coalesce(partition, F.lit(0))
+        self._written: dict[int, Callable[[], None]] = {}
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
-        writer = rows.select(*self._schema.names).write
-        self._folder(batch).publish(lambda path: writer.parquet(path, partitionBy=self._partition_by or None))
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the committed batches, in order."""
-        numbers = (int(name.removeprefix(f"{BATCH}=")) for name in self._root.folders_with(SUCCESS_MARKER))
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def size(self, batches: Sequence[int]) -> int:
-        """The bytes that these batches take."""
-        return sum(self._folder(batch).size() for batch in batches)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all committed ones."""
-        paths = [self._folder(batch).path for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return no_rows(self._root.spark, self._schema)
-        reader = self._root.spark.read.schema(self._schema).option("basePath", self._root.path)
-        return reader.parquet(*paths).select(*self._schema.names)
-
-    def _folder(self, batch: int) -> Location:
-        return self._root / f"{BATCH}={batch}"
+        writer = rows.select(*self._schema.names, self._partition.alias("part")).write.partitionBy("part")
+        self._written[batch] = (self._root / f"batch={batch}").publish(writer.parquet)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows belong to."""
+        return [str(number) for (number,) in rows.select(self._partition).distinct().collect()]
+
+    def parts(self, partitions: Collection[str] = ("*",), before: int | None = None) -> list[Part]:
+        """The committed parts of these partitions, oldest first; no other partition is even listed."""
+        whole = set(self._root.folders_with(SUCCESS_MARKER))
+        parts = (
+            Part(int(batch.removeprefix("batch=")), part.removeprefix("part="), self._root / batch / part)
+            for batch, part in self._root.matching(f"batch=*/part={{{','.join(partitions)}}}")
+            if batch in whole
+        )
+        return sorted(part for part in parts if before is None or part.batch < before)
+
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all committed ones."""
+        spark = self._root.spark
+        paths = [part.folder.path for part in (self.parts() if parts is None else parts)]
+        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
+
+    def drop_unused(self, used: Collection[Part], before: int) -> None:
+        """Remove the earlier batches that this object wrote and that have none of the `used` parts."""
+        needed = {part.batch for part in used if part.folder.path.startswith(self._root.path)}
+        for batch in [batch for batch in self._written if batch < before and batch not in needed]:
+            self._written.pop(batch)()
 
 
 class MergeTable:
     """A table with one row per key, which batches insert and replace.
 
     Of two rows with the same key, the greater in the `newest` columns stays; by default that of the
-    later batch. Rewriting the whole table for every batch would make small batches as slow as the
-    table is large. So a batch stores just its own rows, reads apply them on top of the last snapshot,
-    and a new snapshot is written once such changes amount to half of the old one.
+    later batch. A batch stores just its own rows, and reads apply them on top of the last snapshot of their
+    `partition`, which must follow from the key. When a batch touches a partition whose changes amount to half
+    its snapshot, that partition alone gets a new one. Partitions without changes are read without a shuffle.
     """
 
-    def __init__(self, root: Location, schema: StructType, keys: Sequence[str], newest: Sequence[str] = ("version",)):
+    def __init__(
+        self,
+        root: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        newest: Sequence[str] = ("version",),
+        partition: Column | None = None,
+    ):
         stored = StructType(list(schema)).add("version", LongType())
-        self._snapshots = AppendTable(root / "snapshots", stored)
-        self._changes = AppendTable(root / "changes", stored)
+        self._snapshots = AppendTable(root / "snapshots", stored, partition)
+        self._changes = AppendTable(root / "changes", stored, partition)
         self._keys = list(keys)
         self._newest = list(newest)
+        self._retained = max(0, int(root.spark.conf.get(RETENTION_SETTING, str(RETAINED_BATCHES))))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Merge one batch, which has at most one row per key."""
-        rows = rows.withColumn("version", F.lit(batch).cast("long"))
-        snapshot, changes = self._parts(before=batch)
-        if not snapshot:
-            self._snapshots.append(rows, batch)
-        elif 2 * self._changes.size(changes) < self._snapshots.size(snapshot):
-            self._changes.append(rows, batch)
-        else:
-            merged = rows.unionByName(self._snapshots.read(snapshot)).unionByName(self._changes.read(changes))
-            self._snapshots.append(latest_per_key(merged, self._keys, self._newest), batch)
+        self._changes.append(rows.withColumn("version", F.lit(batch).cast("long")), batch)
+        due = [
+            part
+            for base, *changes in self._layers(batch).values()
+            if len(changes) > 1 and changes[-1].batch == batch
+            if 2 * sum(change.folder.size() for change in changes) >= base.folder.size()
+            for part in (base, *changes)
+        ]
+        if due:
+            self._snapshots.append(self._latest(due), batch)
+            oldest_served = batch - self._retained
+            used = [part for layers in self._layers(oldest_served).values() for part in layers]
+            for table in (self._snapshots, self._changes):
+                table.drop_unused(used, oldest_served)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._parts()
-        rows = self._snapshots.read(snapshot)
-        if changes:
-            rows = latest_per_key(rows.unionByName(self._changes.read(changes)), self._keys, self._newest)
-        return rows.drop("version")
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the changes since."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
+        partitions = self._layers().values()
+        settled = self._changes.read(layers[0] for layers in partitions if len(layers) == 1)
+        changed = self._latest([part for layers in partitions if len(layers) > 1 for part in layers])
+        return settled.unionByName(changed).drop("version")
+
+    def _latest(self, parts: Sequence[Part]) -> DataFrame:
+        return latest_per_key(self._changes.read(parts), self._keys, self._newest)
+
+    def _layers(self, before: int | None = None) -> dict[str, list[Part]]:
+        """For each partition, its last snapshot `before` a batch, if it has one, and all changes since."""
+        layers = defaultdict(list, {part.partition: [part] for part in self._snapshots.parts(before=before)})
+        for part in self._changes.parts():
+            if not layers[part.partition] or part.batch > layers[part.partition][0].batch:
+                layers[part.partition].append(part)
+        return layers

@@ -6,7 +6,7 @@ import pytest
 
 from greenledger.catalog import JOBS
 from greenledger.plans.emissions.tables import air_emissions, read_releases_and_facilities
-from greenledger.plans.threats.tables import clean_impacts, code_list
+from greenledger.plans.threats.tables import clean_impacts, code_list, site_facts
 from greenledger.sources.raw import read_raw
 from tests.support import plan_of
 
@@ -38,7 +38,7 @@ def test_cleaning_threats_against_small_lookups_takes_no_shuffle(spark, sample_d
     records, codes, sites = (
         read_raw(spark, sample_dir, table) for table in ("site_impacts", "impact_codes", "protected_sites")
     )
-    assert "ShuffleQueryStage" not in final_plan(clean_impacts(records, code_list(codes), sites))
+    assert "ShuffleQueryStage" not in final_plan(clean_impacts(records, code_list(codes), site_facts(sites)))
 
 
 @pytest.mark.parametrize(

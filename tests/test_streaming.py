@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order of arrival, and however often they are stopped."""
 
 import math
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,8 +14,10 @@ from greenledger.plans.threats.sql import IMPACT_REJECTS
 from greenledger.sources.locations import Location
 from greenledger.sources.raw import InputError
 from greenledger.sources.schemas import RAW_SCHEMAS
-from greenledger.streaming.sinks import AppendTable, MergeTable
-from tests.support import assert_matches_sql, assert_same_rows, frame, sql_of
+from greenledger.streaming.feeds import Feed
+from greenledger.streaming.sinks import RETENTION_SETTING, AppendTable, MergeTable
+from tests.odd_rows import release
+from tests.support import assert_matches_sql, assert_same_rows, frame, raw_table, sql_of
 
 STREAMED_TABLES = {
     "impact_clean_stream": "site_impacts",
@@ -61,7 +64,7 @@ def test_stream_survives_a_stop_and_late_rows(spark, dirty_dir, tmp_path, monkey
     deliver(1)
     assert_matches_sql(JOBS[name](spark, str(raw), out), sql_of(name), dirty_dir)
     if name in QUARANTINES:
-        quarantine = spark.read.parquet(f"{out}/{name}/quarantine").drop("batch")
+        quarantine = spark.read.parquet(f"{out}/{name}/quarantine").drop("batch", "part")
         assert assert_matches_sql(quarantine, QUARANTINES[name], dirty_dir) > 0
 
 
@@ -91,5 +94,49 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
     table = MergeTable(Location(spark, str(tmp_path)), large.schema, ["id"])
     for batch, rows in enumerate([large, small, small, small]):
         table.merge(rows, batch)
-    assert [folder.name for folder in (tmp_path / "snapshots").glob("batch=*")] == ["batch=0"]
+    assert not (tmp_path / "snapshots").exists()
     assert_same_rows(table.read().filter("id < 3"), [(0, 0), (1, 2), (2, 100_000)])
+
+
+@pytest.mark.parametrize(("name", "own"), [("release_dedup_stream", "201403"), ("release_latest_upsert", "2013")])
+def test_a_small_late_batch_reads_only_its_own_partition(spark, tmp_path, monkeypatch, name, own):
+    def deliver(number: int, years) -> None:
+        reports = [release("P", "1", year=year, filed=datetime(year + 1, 3, 1, tzinfo=UTC)) for year in years]
+        pq.write_table(raw_table("pollutant_releases", reports), landing / f"{number}.parquet")
+
+    def run():
+        return JOBS[name](spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    (landing := tmp_path / "in" / "pollutant_releases.parquet").mkdir(parents=True)
+    deliver(0, range(2010, 2020))
+    deliver(1, [2013])
+    run()
+
+    drain, read, touched = Feed.drain, AppendTable.read, set()
+
+    def noting(table, parts):
+        rows = read(table, parts)
+        touched.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    def watched(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(AppendTable, "read", noting)
+            drain(*arguments)
+
+    monkeypatch.setattr(Feed, "drain", watched)
+    deliver(2, [2013])
+    assert run().count() == 10
+    assert touched == {f"part={own}"}
+
+
+@pytest.mark.parametrize(("retained", "oldest_kept"), [(0, 4), (2, 2), (10, 0)])
+def test_replaced_batches_go_after_the_retention(spark, tmp_path, retained, oldest_kept):
+    session = spark.newSession()
+    session.conf.set(RETENTION_SETTING, str(retained))
+    batches = [frame(session, "key long, value long", [(batch % 2, batch)]) for batch in range(7)]
+    table = MergeTable(Location(session, str(tmp_path)), batches[0].schema, ["key"])
+    for batch in [*range(7), 6]:
+        table.merge(batches[batch], batch)
+    assert_same_rows(table.read(), [(0, 6), (1, 5)])
+    assert min(int(folder.name.removeprefix("batch=")) for folder in tmp_path.glob("*/batch=*")) == oldest_kept
