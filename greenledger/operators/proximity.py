@@ -1,12 +1,11 @@
 """Exact neighbour searches among points of any density.
 
 A plain grid join pairs every query with every point in the cells around it, which turns quadratic
-where points crowd. Here the grid is refined until no cell is crowded. A query walks from coarse cells
-to fine ones, one equi-join per level, and drops or settles whole cells by their bounding boxes, so it
-only meets the individual points that can still change its answer.
+where points crowd. Here a crowded cell is split until none of its parts is. A query walks from coarse
+cells to fine ones, one equi-join per level, and drops or settles whole cells by their bounding boxes,
+so it only meets the individual points that can still change its answer.
 """
 
-import itertools
 import math
 import operator
 from collections.abc import Callable, Iterable, Sequence
@@ -25,8 +24,8 @@ from greenledger.sources.workspace import materialize
 # A cell with more points than this is split, into this many parts along each axis.
 CELL_POINTS = 256
 SPLIT = 8
-# Up to this many points are sent to every task, which spares the queries any shuffle.
-SHIPPED_POINTS = 1024
+# The longest list of places that `nearest_listed` sends to every task.
+LISTED_PLACES = 20_000
 
 _RECOMPUTED_LEVELS = 3
 # Distances that agree to the micrometre are ties, and no cell is made smaller than that.
@@ -39,7 +38,8 @@ class PointIndex:
 
     `points` has one row per distinct position, with finite coordinates in the `axes` columns.
     Queries are distinct rows that have the same `axes`; a query with a null coordinate finds nothing.
-    With a `layer` column on both sides, a query only finds the points of its own layer.
+    With a `layer` column of 1, 2, 3 and so on, on both sides, a query only finds the points of its own
+    layer, which is prepared for that multiple of the reach.
     """
 
     def __init__(
@@ -49,14 +49,15 @@ class PointIndex:
         reach: float,
         layer: str | None = None,
         cell_points: int = CELL_POINTS,
-        shipped_points: int = SHIPPED_POINTS,
     ):
         self._points = materialize(points)
         self._axes = list(axes)
         self._reach = reach
         self._layer = [layer] if layer else []
+        self._scale = F.col(layer) if layer else F.lit(1)
         self._cell_points = cell_points
-        self._shipped_points = shipped_points
+        # A power of two, so that cells nest exactly.
+        self._side = 2.0 ** math.ceil(math.log2(reach))
 
     def within(self, queries: DataFrame, sums: Sequence[str]) -> DataFrame:
         """The points within each query's reach: the query's columns, the `sums`, the `point` and its `distance`.
@@ -64,34 +65,33 @@ class PointIndex:
         A query may have its own `reach` column. A cell that lies wholly within its `lump_within` column
         (by default the reach) can come as one row, with the sums of all its points and the position of one.
         """
+        reach, coarser = F.col("reach"), []
         if "reach" in queries.columns:
-            widest = queries.agg(F.max("reach")).first()[0] or 0.0
+            widest = queries.agg(F.max(reach / self._scale)).first()[0] or 0.0
+            while self._side * SPLIT ** len(coarser) < widest:
+                coarser.insert(0, (self._side * SPLIT ** (len(coarser) + 1), None, self._points))
         else:
-            widest, queries = self._reach, queries.withColumn("reach", F.lit(self._reach))
-        queries = self._dealt_out(queries)
+            queries = queries.withColumn("reach", self._reach * self._scale)
+        queries, levels = self._dealt_out(queries), [*coarser, *self._levels]
         lump_within = F.col("lump_within" if "lump_within" in queries.columns else "reach")
-        reach = F.col("reach")
-
-        # A query starts at the finest level whose cells are as wide as its reach.
-        sides = list(self._sides)
-        while sides[0] < widest:
-            sides.insert(0, sides[0] * SPLIT)
 
         result = [*queries.columns, *sums, "point", "distance"]
-        settled = (F.col("_span") <= F.least(lump_within, reach)) | (F.col("_low") == F.col("_high"))
+        unsettled = F.when(F.col("_span") > F.least(lump_within, reach), F.col("_child"))
         found, open_cells = [], []
-        for side, finer in zip(sides, [*sides[1:], None]):
-            if side >= self._sides[0]:
-                starts_here = (reach <= side) & ((reach > side / SPLIT) | F.lit(side == self._sides[0]))
+        for side, loose, crowded in levels:
+            if side >= self._side:
+                # A query starts at the finest level whose cells are as wide as its reach.
+                width = self._scale * side
+                starts_here = (reach <= width) & ((reach > width / SPLIT) | F.lit(side == self._side))
                 open_cells.append(self._cells_around(queries.filter(starts_here), reach, side))
             entered = reduce(DataFrame.unionByName, open_cells)
-            if finer is None:
-                found.append(self._meet_points(entered, side).filter(F.col("distance") <= reach).select(*result))
+            pairs = self._meet(entered, side, loose, crowded, sums, F.sum).filter(F.col("_gap") <= reach)
+            if crowded is None:
+                found.append(pairs.select(*result))
                 break
-            pairs = self._meet_cells(entered, side, finer, sums).filter(F.col("_gap") <= reach)
-            pairs = pairs.select(*result, F.when(~settled, F.col("_child")).alias("_cell"))
+            pairs = pairs.select(*result, unsettled.alias("_cell"))
             # Every later level builds on this one; only for a few queries and levels is recomputing cheaper.
-            if len(sides) > _RECOMPUTED_LEVELS or not reads_little(queries):
+            if len(levels) > _RECOMPUTED_LEVELS or not reads_little(queries):
                 pairs = materialize(pairs)
             found.append(pairs.filter(F.col("_cell").isNull()).drop("_cell"))
             open_cells = [pairs.filter(F.col("_cell").isNotNull()).select(*queries.columns, "_cell")]
@@ -102,42 +102,45 @@ class PointIndex:
 
         Ties go to the smallest label.
         """
-        if not self._layer and self._points.count() <= self._shipped_points:
-            return self._nearest_of_few(queries, label)
-
         # `_best` is the distance to the nearest point seen so far; nothing beyond it needs a closer look.
-        starts = self._cells_around(self._dealt_out(queries), F.lit(self._reach), self._sides[0])
-        open_cells = starts.withColumn("_best", F.lit(self._reach))
-        bound = F.least(F.col("_best") + _RESOLUTION, F.lit(self._reach))
-        for side, finer in itertools.pairwise(self._sides):
-            pairs = self._meet_cells(open_cells, side, finer).filter(F.col("_gap") <= bound)
-            improved = F.least("_best", F.min("distance").over(Window.partitionBy(*queries.columns)))
-            contenders = pairs.withColumn("_best", improved).filter(F.col("_gap") <= bound)
-            open_cells = contenders.select(*queries.columns, "_best", F.col("_child").alias("_cell"))
-
-        pairs = self._meet_points(open_cells, self._sides[-1]).filter(F.col("distance") <= bound)
+        reach = self._reach * self._scale
+        open_cells = self._cells_around(self._dealt_out(queries), reach, self._side).withColumn("_best", reach)
+        bound = F.least(F.col("_best") + _RESOLUTION, reach)
         merit = F.struct(F.rint(F.col("distance") * 10**_DIGITS).alias("rounded"), label, "distance")
-        offers = pairs.select(*queries.columns, merit.alias("_offer")).unionByName(queries, allowMissingColumns=True)
+        offers = queries
+        for side, loose, crowded in self._levels:
+            pairs = self._meet(open_cells, side, loose, crowded, [label], F.min).filter(F.col("_gap") <= bound)
+            if crowded is not None:
+                improved = F.least("_best", F.min("distance").over(Window.partitionBy(*queries.columns)))
+                pairs = materialize(pairs.withColumn("_best", improved).filter(F.col("_gap") <= bound))
+                cells = pairs.filter(F.col("_child").isNotNull())
+                open_cells = cells.select(*queries.columns, "_best", F.col("_child").alias("_cell"))
+            points = pairs.filter(F.col("_child").isNull()).select(*queries.columns, merit.alias("_offer"))
+            offers = offers.unionByName(points, allowMissingColumns=True)
         best = offers.groupBy(*queries.columns).agg(F.min("_offer").alias("_offer"))
         return best.select(*queries.columns, f"_offer.{label}", "_offer.distance")
 
     @cached_property
-    def _sides(self) -> list[float]:
-        """Cell sides from the reach down to uncrowded cells; powers of two, so that cells nest exactly."""
-        sides = [2.0 ** math.ceil(math.log2(self._reach))]
-        while sides[-1] > _RESOLUTION:
-            fullest = self._points.groupBy(self._cell(sides[-1])).count().agg(F.max("count")).first()[0]
-            if (fullest or 0) <= self._cell_points:
+    def _levels(self) -> list[tuple[float, DataFrame, DataFrame | None]]:
+        """Each level's cell side, the points of its uncrowded cells, and the others, which make up the next."""
+        levels, side, points = [], self._side, self._points
+        while side > _RESOLUTION:
+            counts = points.groupBy(self._cell(side).alias("_cell")).count()
+            crowds = counts.filter(F.col("count") > self._cell_points).select("_cell")
+            if crowds.isEmpty():
                 break
-            sides.append(sides[-1] / SPLIT)
-        return sides
+            placed, crowds = points.withColumn("_cell", self._cell(side)), materialize(crowds)
+            points = materialize(skew_join(placed, crowds, "_cell", "left_semi").drop("_cell"))
+            levels.append((side, skew_join(placed, crowds, "_cell", "left_anti").drop("_cell"), points))
+            side /= SPLIT
+        return [*levels, (side, points, None)]
 
     def _dealt_out(self, queries: DataFrame) -> DataFrame:
         """Where points crowd, some queries take far more work than others, so they are mixed across tasks."""
-        return spread(queries, *queries.columns) if len(self._sides) > 1 else queries
+        return spread(queries, *queries.columns) if len(self._levels) > 1 else queries
 
     def _cell(self, side: float) -> Column:
-        return self._per_axis(lambda axis: F.floor(F.col(axis) / side), *self._layer)
+        return self._per_axis(lambda axis: F.floor(F.col(axis) / (self._scale * side)), *self._layer)
 
     def _per_axis(self, value: Callable[[str], Column], *others: str) -> Column:
         return F.struct(*(value(axis).alias(axis) for axis in self._axes), *others)
@@ -146,35 +149,41 @@ class PointIndex:
         """Each query once for every `_cell` that the box around its reach touches."""
         touched = queries
         for axis in self._axes:
-            first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
+            first, last = (F.floor((F.col(axis) + offset) / (self._scale * side)) for offset in (-reach, reach))
             touched = touched.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
         cell = self._per_axis(lambda axis: F.col(f"_{axis}"), *self._layer)
         return touched.select(*queries.columns, cell.alias("_cell"))
 
-    def _meet_points(self, open_cells: DataFrame, side: float) -> DataFrame:
-        """Pair queries with each `point` of their open cells, at its `distance`."""
-        points = self._points.select("*", self._cell(side).alias("_cell"), F.struct(*self._axes).alias("point"))
-        pairs = skew_join(open_cells, points.drop(*self._axes, *self._layer), "_cell")
-        return pairs.withColumn("distance", _length(self._offsets("point")))
-
-    def _meet_cells(self, open_cells: DataFrame, side: float, finer: float, sums: Sequence[str] = ()) -> DataFrame:
-        """Pair queries with each occupied `_child` of their open cells.
-
-        `distance` leads to one actual `point` of the child; `_gap` and `_span` are the least and the
-        greatest distance to its bounding box.
+    def _meet(
+        self,
+        open_cells: DataFrame,
+        side: float,
+        loose: DataFrame | None,
+        crowded: DataFrame | None,
+        values: Sequence[str],
+        fold: Callable[[str], Column],
+    ) -> DataFrame:
+        """Pair queries with what their open cells hold: each `loose` point, and each part with `crowded` ones.
+
+        `_child` names such a part, unless it holds a single position. `distance` leads to one actual
+        `point`; `_gap` and `_span` are the least and the greatest distance to the bounding box.
         """
-        children = self._points.groupBy(self._cell(side).alias("_cell"), self._cell(finer).alias("_child")).agg(
-            F.min(F.struct(*self._axes)).alias("point"),
-            self._per_axis(F.min).alias("_low"),
-            self._per_axis(F.max).alias("_high"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-        box = list(zip(self._offsets("_low"), self._offsets("_high")))
-        return skew_join(open_cells, children, "_cell").withColumns(
+        cell, position, contents = self._cell(side).alias("_cell"), F.struct(*self._axes), []
+        if loose is not None:
+            corners = (position.alias(name) for name in ("point", "_low", "_high"))
+            contents.append(loose.select(cell, self._cell(side).alias("_child"), *corners, *values))
+        if crowded is not None:
+            corners = self._per_axis(F.min).alias("_low"), self._per_axis(F.max).alias("_high")
+            parts = crowded.groupBy(cell, self._cell(side / SPLIT).alias("_child"))
+            contents.append(parts.agg(F.min(position).alias("point"), *corners, *(fold(v).alias(v) for v in values)))
+        distance, box = _length(self._offsets("point")), list(zip(self._offsets("_low"), self._offsets("_high")))
+        gap = _length(F.greatest(low, -high, F.lit(0.0)) for low, high in box)
+        return skew_join(open_cells, reduce(DataFrame.unionByName, contents), "_cell").withColumns(
             {
-                "distance": _length(self._offsets("point")),
-                "_gap": _length(F.greatest(low, -high, F.lit(0.0)) for low, high in box),
+                "distance": distance,
+                "_gap": distance if crowded is None else gap,
                 "_span": _length(F.greatest(-low, high) for low, high in box),
+                "_child": F.when(F.col("_low") != F.col("_high"), F.col("_child")),
             }
         )
 
@@ -182,28 +191,36 @@ class PointIndex:
         """How far a position lies from the query along each axis."""
         return [F.col(f"{position}.{axis}") - F.col(axis) for axis in self._axes]
 
-    def _nearest_of_few(self, queries: DataFrame, label: str) -> DataFrame:
-        rows = sorted(self._points.select(label, *self._axes).collect())
-        result = StructType().add(label, self._points.schema[label].dataType).add("distance", DoubleType())
-        if not rows:
-            return queries.withColumns({field.name: F.lit(None).cast(field.dataType) for field in result})
-        labels, positions = pd.Series([row[0] for row in rows], dtype=object), np.array([row[1:] for row in rows])
-        reach, digits = self._reach, _DIGITS
-
-        def closest(block: np.ndarray) -> np.ndarray:
-            squares = sum(np.subtract.outer(query, point) ** 2 for query, point in zip(block.T, positions.T))
-            return np.sqrt(squares).round(digits).argmin(axis=1)
-
-        @F.pandas_udf(result)
-        def search(batch: pd.DataFrame) -> pd.DataFrame:
-            origins = batch.to_numpy(float)
-            # In blocks, so that the matrix of distances stays within the processor's cache.
-            best = np.concatenate([closest(block) for block in np.array_split(origins, 1 + len(origins) // 128)])
-            distance = np.linalg.norm(origins - positions[best], axis=1)
-            found = pd.DataFrame({label: labels[best].array, "distance": distance})
-            return found.where(found["distance"] <= reach, None)
-
-        return queries.withColumn("_found", search(F.struct(*self._axes))).select(*queries.columns, "_found.*")
+
+def nearest_listed(queries: DataFrame, places: DataFrame, axes: Sequence[str], label: str) -> DataFrame:
+    """Each query with the `label` and `distance` of the nearest of a fixed list of places, such as a gazetteer.
+
+    The list is sent to every task, so the queries are not shuffled. Ties go to the smallest label. For points
+    whose number grows with the data, use a `PointIndex`.
+    """
+    rows = sorted(places.select(label, *axes).take(LISTED_PLACES + 1))
+    if len(rows) > LISTED_PLACES:
+        raise ValueError(f"A list of places may have at most {LISTED_PLACES} entries")
+    result = StructType().add(label, places.schema[label].dataType).add("distance", DoubleType())
+    if not rows:
+        return queries.withColumns({field.name: F.lit(None).cast(field.dataType) for field in result})
+    labels, positions = pd.Series([row[0] for row in rows], dtype=object), np.array([row[1:] for row in rows])
+    digits = _DIGITS
+
+    def closest(block: np.ndarray) -> np.ndarray:
+        squares = sum(np.subtract.outer(query, point) ** 2 for query, point in zip(block.T, positions.T))
+        return np.sqrt(squares).round(digits).argmin(axis=1)
+
+    @F.pandas_udf(result)
+    def search(batch: pd.DataFrame) -> pd.DataFrame:
+        origins = batch.to_numpy(float)
+        # In blocks, so that the matrix of distances stays within the processor's cache.
+        best = np.concatenate([closest(block) for block in np.array_split(origins, 1 + len(origins) // 128)])
+        distance = np.linalg.norm(origins - positions[best], axis=1)
+        found = pd.DataFrame({label: labels[best].array, "distance": distance})
+        return found.where(found["distance"].notna(), None)
+
+    return queries.withColumn("_found", search(F.struct(*axes))).select(*queries.columns, "_found.*")
 
 
 def _length(components: Iterable[Column]) -> Column:

@@ -23,7 +23,6 @@ from greenledger.plans.trees.tables import (
     WESTING,
     read_gazetteer,
     read_grid_trees,
-    read_packed_taxa,
     unlocated_municipalities,
     without_footer,
 )
@@ -78,10 +77,15 @@ def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def tree_missing_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether values that belong together are also missing together: X and Y, local and Latin names."""
+    """Whether values that belong together are also missing together: X and Y, local and Latin names.
+
+    A listed object lacks local or Latin names if none of its species has one.
+    """
+    pages = read_pages(spark, input_dir)
+    listed = skew_join(extract_listing(pages), current_details(pages).select("id", "species"), "id", "left")
     pairs = {
         "GRID_X_Y": read_grid_trees(spark, input_dir).selectExpr(f"string({SOUTHING})", f"string({WESTING})"),
-        "LOCAL_LATIN_NAMES": read_packed_taxa(spark, input_dir).select("taxon_cz", "taxon_lat"),
+        "LOCAL_LATIN_NAMES": listed.select(F.concat_ws("", "species.cz"), F.concat_ws("", "species.lat")),
     }
     counts = {name: missing_pairs(values.toDF("first", "second"), "first", "second") for name, values in pairs.items()}
     return stack_tables(counts, label="pair")

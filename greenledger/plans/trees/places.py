@@ -1,16 +1,15 @@
 """Where the trees stand: the extent of groups, groves of neighbours and the nearest municipality."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenledger.functions.geometry import EARTH_RADIUS_M, arc_to_chord, chord_to_arc, earth_centred, on_globe
+from greenledger.functions.geometry import arc_to_chord, chord_to_arc, earth_centred, on_globe
 from greenledger.functions.grid import block_point, coordinate_blocks, in_grid_range
 from greenledger.functions.numbers import parse_decimal_point
 from greenledger.functions.text import is_blank, normalized
 from greenledger.operators.chaining import chain_points
-from greenledger.operators.proximity import PointIndex
+from greenledger.operators.joins import skew_join
+from greenledger.operators.proximity import PointIndex, nearest_listed
 from greenledger.operators.reprojection import reproject_points
 from greenledger.plans.sites.tables import site_discs
 from greenledger.plans.trees.tables import (
@@ -29,20 +28,14 @@ from greenledger.sources.workspace import materialize
 
 _CENTIMETRES = 100
 # Only sizes the search grid; larger sites start at coarser cells.
-_USUAL_SITE_RADIUS_M = 4000.0
+_USUAL_SITE_RADIUS_M = 2000.0
+# The layers of the search: objects with one point, and with several.
+_SINGLE, _SCATTERED = 1, 2
 
 
 def tree_group_extent(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each object's distinct points from all its coordinate blocks, their centre and the diagonal of their box."""
-    x, y = block_point("block")
-    points = (
-        without_footer(read_raw(spark, input_dir, "tree_register"))
-        .filter(~is_blank("kod"))
-        .select(normalized("kod").alias("kod"), F.explode(coordinate_blocks("souradnice")).alias("block"))
-        .select("kod", x.alias("x"), y.alias("y"))
-        .dropna()
-        .distinct()
-    )
+    points = _all_points(_read_objects(spark, input_dir))
     return points.groupBy("kod").agg(
         F.count("*").alias("points"),
         F.avg("x").alias("centre_x"),
@@ -77,43 +70,67 @@ def tree_nearest_municipality(spark: SparkSession, input_dir: str) -> DataFrame:
         .distinct()
     )
     positions = reproject_points(trees, SOUTHING, WESTING).select(*trees.columns, *earth_centred("lat", "long"))
-    return (
-        PointIndex(towns, "xyz", reach=math.pi * EARTH_RADIUS_M)
-        .nearest(positions, "nearest")
-        .select(
-            "kod",
-            "stated",
-            F.col(SOUTHING).alias("x"),
-            F.col(WESTING).alias("y"),
-            "nearest",
-            chord_to_arc("distance").alias("distance_m"),
-            (F.col("nearest") == F.col("stated")).eqNullSafe(True).alias("agrees"),
-        )
+    return nearest_listed(positions, towns, "xyz", "nearest").select(
+        "kod",
+        "stated",
+        F.col(SOUTHING).alias("x"),
+        F.col(WESTING).alias("y"),
+        "nearest",
+        chord_to_arc("distance").alias("distance_m"),
+        (F.col("nearest") == F.col("stated")).eqNullSafe(True).alias("agrees"),
     )
 
 
 def trees_in_protected_sites(spark: SparkSession, input_dir: str) -> DataFrame:
     """The protected sites that also hold protected trees, with their objects and individual trees.
 
-    A site is taken as a disc of its area. An object counts once, at the first of its points in grid
-    order, and for every site that holds it.
+    A site is taken as a disc of its area. An object counts once for every site that holds any of the points in
+    its coordinate blocks. Its trees are shared evenly among its distinct points within the grid range, so a site
+    that holds a third of an avenue's points gets a third of its `trees`.
     """
-    objects = (
-        read_grid_trees(spark, input_dir)
-        .filter((F.col("kod") != "") & in_grid_range(SOUTHING, WESTING))
-        .groupBy("kod")
-        .agg(F.min(F.struct(SOUTHING, WESTING)).alias("point"), object_size().alias("trees"))
+    register = _read_objects(spark, input_dir)
+    points = materialize(_all_points(register).filter(in_grid_range("x", "y")))
+    objects = points.groupBy("kod").count().join(register.groupBy("kod").agg(object_size().alias("trees")), "kod")
+    points = materialize(
+        reproject_points(skew_join(points, objects, "kod"), "x", "y").select(
+            "kod",
+            F.struct(*earth_centred("lat", "long")).alias("point"),
+            F.when(F.col("count") == 1, _SINGLE).otherwise(_SCATTERED).alias("layer"),
+            (F.col("trees") / F.col("count")).alias("trees"),
+        )
     )
-    places = (
-        reproject_points(objects.select("point.*", "trees"), SOUTHING, WESTING)
-        .groupBy(*earth_centred("lat", "long"))
-        .agg(F.count("*").alias("objects"), F.sum("trees").alias("trees"))
+    single = F.col("layer") == _SINGLE
+    places = points.groupBy("point.x", "point.y", "point.z", "layer").agg(
+        F.count_if(single).alias("objects"), F.sum("trees").alias("trees")
     )
+
+    # Objects of one point can be added up by the cell. The others are met point by point, to count each once.
     sites = site_discs(read_raw(spark, input_dir, "protected_sites"))
-    searches = materialize(sites.select("sitecode", *"xyz", arc_to_chord("radius").alias("reach")))
+    searches = (
+        materialize(sites.select("sitecode", *"xyz", arc_to_chord("radius").alias("reach")))
+        .withColumn("layer", F.explode(F.lit([_SINGLE, _SCATTERED])))
+        .withColumn("lump_within", F.when(single, F.col("reach")).otherwise(-1.0))
+    )
+    index = PointIndex(places, "xyz", reach=_USUAL_SITE_RADIUS_M, layer="layer")
+    inside = materialize(index.within(searches, ["objects", "trees"]))
+    scattered = skew_join(
+        inside.filter(~single).select("sitecode", "point"), points.filter(~single), "point", many_to_many=True
+    )
     return (
-        PointIndex(places, "xyz", reach=_USUAL_SITE_RADIUS_M)
-        .within(searches, ["objects", "trees"])
+        inside.select("sitecode", "objects", "trees")
+        .unionByName(scattered.select("sitecode", "kod"), allowMissingColumns=True)
         .groupBy("sitecode")
-        .agg(F.sum("objects").alias("objects"), F.sum("trees").alias("trees"))
+        .agg((F.sum("objects") + F.count_distinct("kod")).alias("objects"), F.sum("trees").alias("trees"))
     )
+
+
+def _read_objects(spark: SparkSession, input_dir: str) -> DataFrame:
+    register = without_footer(read_raw(spark, input_dir, "tree_register"))
+    return register.filter(~is_blank("kod")).withColumn("kod", normalized("kod"))
+
+
+def _all_points(register: DataFrame) -> DataFrame:
+    """Each object's distinct points, `x` and `y`, from all coordinate blocks of all its rows."""
+    x, y = block_point("block")
+    blocks = register.select("kod", F.explode(coordinate_blocks("souradnice")).alias("block"))
+    return blocks.select("kod", x.alias("x"), y.alias("y")).dropna().distinct()

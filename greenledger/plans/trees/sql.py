@@ -170,6 +170,12 @@ FROM (
 WHERE points[1] IS NULL
 """
 
+_NAME_GAPS = f"""
+WITH species AS ({TREE_TAXA_EXTRACT})
+SELECT id NOT IN (SELECT id FROM species WHERE cz <> ''), id NOT IN (SELECT id FROM species WHERE lat <> '')
+FROM ({TREE_LISTING_EXTRACT})
+"""
+
 TREE_MISSING_PAIRS = union_all(
     f"""
     SELECT '{pair}' AS pair, count(*) FILTER (no_first AND no_second) AS both_missing,
@@ -180,7 +186,7 @@ TREE_MISSING_PAIRS = union_all(
     """
     for pair, gaps in (
         ("GRID_X_Y", f"SELECT longitude_krovak IS NULL, latitude_krovak IS NULL FROM ({TREES_SJTSK})"),
-        ("LOCAL_LATIN_NAMES", f"SELECT taxon_cz = '', taxon_lat = '' FROM ({TAXA_FULL})"),
+        ("LOCAL_LATIN_NAMES", _NAME_GAPS),
     )
 )
 
@@ -268,14 +274,15 @@ SELECT year::INT AS year, (SELECT count(*) FROM lives WHERE first_year = year) A
 FROM years
 """
 
+_ALL_POINTS = f"""
+SELECT DISTINCT {norm("kod")} AS kod, {_grid_metres("block", "X")} AS x, {_grid_metres("block", "Y")} AS y
+FROM (SELECT kod, unnest({_BLOCKS}) AS block FROM {_REGISTER} WHERE NOT {blank("kod")})
+"""
+
 TREE_GROUP_EXTENT = f"""
 SELECT kod, count(*) AS points, avg(x) AS centre_x, avg(y) AS centre_y,
        sqrt(pow(max(x) - min(x), 2) + pow(max(y) - min(y), 2)) AS extent_m
-FROM (
-    SELECT DISTINCT {norm("kod")} AS kod, {_grid_metres("block", "X")} AS x, {_grid_metres("block", "Y")} AS y
-    FROM (SELECT kod, unnest({_BLOCKS}) AS block FROM {_REGISTER} WHERE NOT {blank("kod")})
-)
-WHERE x + y IS NOT NULL GROUP BY 1
+FROM ({_ALL_POINTS}) WHERE x + y IS NOT NULL GROUP BY 1
 """
 
 TREE_POINTS = f"""
@@ -310,16 +317,16 @@ FROM ({reprojected(_STATED_POINTS, "x", "y")}) LEFT JOIN towns ON true
 QUALIFY row_number() OVER (PARTITION BY kod, stated, x, y ORDER BY distance_m, nearest) = 1
 """
 
-_PLACED_OBJECTS = f"""
-SELECT longitude_krovak AS x, latitude_krovak AS y,
-       greatest(0, max({whole_number("pocet_skutecny")}) OVER (PARTITION BY kod)) AS size
-FROM ({TREES_SJTSK}) WHERE kod <> '' AND {in_grid("x", "y")}
-QUALIFY row_number() OVER (PARTITION BY kod ORDER BY x, y) = 1
+_TREES_PER_POINT = f"""
+SELECT kod, x, y, size / count(*) OVER (PARTITION BY kod) AS share
+FROM (SELECT kod, greatest(max({whole_number("pocet_skutecny")}), 0) AS size FROM ({TREES_SJTSK}) GROUP BY 1)
+JOIN ({_ALL_POINTS}) USING (kod)
+WHERE {in_grid("x", "y")}
 """
 
 TREES_IN_PROTECTED_SITES = f"""
-SELECT sitecode, count(*) AS objects, sum(size)::BIGINT AS trees
-FROM ({PLACED_SITES}) site JOIN ({reprojected(_PLACED_OBJECTS, "x", "y")}) tree
+SELECT sitecode, count(DISTINCT kod) AS objects, sum(share) AS trees
+FROM ({PLACED_SITES}) site JOIN ({reprojected(_TREES_PER_POINT, "x", "y")}) tree
   ON {great_circle("site.lat", "site.long", "tree.lat", "tree.long")} <= sqrt(hectares * 10000 / pi())
 GROUP BY 1
 """

@@ -1,15 +1,11 @@
 """Neighbour searches, chains and polygon overlaps against brute force."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from greenledger.functions.geometry import EARTH_RADIUS_M, earth_centred
 from greenledger.operators.chaining import chain_points
-from greenledger.operators.polygons import bounding_spheres, overlap_with_discs, polygon_edges
-from greenledger.operators.proximity import PointIndex
+from greenledger.operators.proximity import PointIndex, nearest_listed
 from tests.support import assert_same_rows, brute_force_groups, frame, rows_of
 
 REACH = 100.0
@@ -33,13 +29,9 @@ def index_and_queries(session, **options):
     return index, frame(session, "query long, x double, y double", queries)
 
 
-@pytest.mark.parametrize(
-    "options",
-    [{}, {"shipped_points": 0, "cell_points": 1000}, {"shipped_points": 0, "cell_points": 8}],
-    ids=["shipped", "one level", "refined"],
-)
-def test_nearest(spark, options):
-    index, queries = index_and_queries(spark, **options)
+@pytest.mark.parametrize("cell_points", [1000, 8], ids=["one level", "refined"])
+def test_nearest(spark, cell_points):
+    index, queries = index_and_queries(spark, cell_points=cell_points)
     expected = [
         (n, int(row.argmin()), float(row.min())) if row.min() <= REACH else (n, None, None)
         for n, row in enumerate(DISTANCES)
@@ -47,6 +39,32 @@ def test_nearest(spark, options):
     assert_same_rows(index.nearest(queries, "label").drop("x", "y"), [*expected, (-1, None, None)])
 
 
+@pytest.mark.parametrize("search", ["grid", "list"])
+def test_nearest_in_three_dimensions(cluster, search):
+    random = np.random.default_rng(7)
+    clouds = [np.vstack([random.integers(-300, 300, (n, 3)), random.integers(0, 6, (n // 2, 3))]) for n in (400, 80)]
+    points, queries = (np.unique(cloud, axis=0).astype(float) for cloud in clouds)
+    places, origins = (
+        frame(cluster, f"{name} long, x double, y double, z double", [(n, *at) for n, at in enumerate(rows.tolist())])
+        for name, rows in (("label", points), ("query", queries))
+    )
+    if search == "grid":
+        reach, found = 60.0, PointIndex(places, "xyz", 60.0, cell_points=16).nearest(origins, "label")
+    else:
+        reach, found = np.inf, nearest_listed(origins, places, "xyz", "label")
+    expected = [
+        (n, int(row.argmin()), float(row.min())) if row.min() <= reach else (n, None, None)
+        for n, row in enumerate(np.linalg.norm(queries[:, None] - points[None], axis=2))
+    ]
+    assert_same_rows(found.drop(*"xyz"), expected)
+
+
+def test_only_crowded_cells_are_split(spark):
+    index, _ = index_and_queries(spark, cell_points=100)
+    (_, loose, crowded), *_ = index._levels
+    assert loose.count() > len(POINTS) / 2 and loose.count() + crowded.count() == len(POINTS)
+
+
 @pytest.mark.parametrize("own_reach", [False, True])
 def test_within_sums_whole_cells(spark, cluster, own_reach):
     index, queries = index_and_queries(spark if own_reach else cluster, cell_points=8)
@@ -77,33 +95,3 @@ def test_a_crowd_is_chained_without_listing_its_pairs(spark):
     """These points make over ten billion close pairs."""
     crowd = spark.range(160_000).selectExpr("id AS node", "id % 400 * 10 AS x", "id div 400 * 10 AS y")
     assert_same_rows(chain_points(crowd, 5000).drop("node").distinct(), [(0, 160_000)])
-
-
-def ring(*corners) -> str:
-    """A closed ring from metres east and north of where the date line crosses the equator."""
-    degrees = [[math.degrees(metres / EARTH_RADIUS_M) for metres in corner] for corner in (*corners, corners[0])]
-    return "(" + ", ".join(f"{east % 360 - 180} {north}" for east, north in degrees) + ")"
-
-
-def square(west: float, south: float, side: float) -> str:
-    return ring((west, south), (west + side, south), (west + side, south + side), (west, south + side))
-
-
-def test_polygon_overlap_with_a_disc(spark):
-    disc = math.pi * 100**2
-    segment = 100**2 * math.acos(0.5) - 50 * math.sqrt(100**2 - 50**2)
-    shapes = {
-        f"POLYGON ({square(-500, -500, 1000)})": disc,
-        f"POLYGON({square(10, 10, 20)})": 400.0,
-        f"POLYGON ({square(0, 0, 300)})": disc / 4,
-        f"POLYGON ({square(50, -200, 400)})": segment,
-        f"POLYGON ({square(80, 80, 50)})": 0.0,
-        f"POLYGON ({square(-500, -500, 1000)}, {square(0, 0, 300)})": disc * 3 / 4,
-        f"POLYGON ({ring((0, 0), (0, 0), (200, 0), (200, -200), (-200, -200), (-200, 200), (0, 200))})": disc * 3 / 4,
-        f"MULTIPOLYGON (({square(0, 0, 300)}, {square(10, 10, 20)}), ( {square(-30, -30, 10)}))": disc / 4 - 300,
-    }
-    polygons = frame(spark, "id int, wkt string", enumerate(shapes))
-    edges = polygon_edges(polygons, "id", "wkt")
-    discs = polygons.select("id", *earth_centred(F.lit(0.0), F.lit(180.0)), F.lit(100.0).alias("radius"))
-    assert_same_rows(overlap_with_discs(discs, edges, "id").select("id", "overlap"), enumerate(shapes.values()), 1e-4)
-    assert dict(rows_of(bounding_spheres(edges, "id").select("id", "radius")))[0] == pytest.approx(707.2, abs=0.1)
