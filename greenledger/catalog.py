@@ -10,10 +10,11 @@ from greenledger.plans.emissions import audits as emission_audits
 from greenledger.plans.emissions import jobs as emission_jobs
 from greenledger.plans.emissions import reports as emission_reports
 from greenledger.plans.pressure import audits as pressure_audits
-from greenledger.plans.pressure import exposure, overlay
+from greenledger.plans.pressure import exposure, maps, overlay
 from greenledger.plans.pressure import jobs as pressure_jobs
 from greenledger.plans.pressure import reports as pressure_reports
 from greenledger.plans.quality import profiles
+from greenledger.plans.sites import boundaries
 from greenledger.plans.sites import jobs as site_jobs
 from greenledger.plans.sites import reports as site_reports
 from greenledger.plans.threats import audits as threat_audits
@@ -28,11 +29,11 @@ from greenledger.streaming import jobs as streams
 
 _MODULES = (
     (refresh, profiles),
-    (site_jobs, site_reports),
+    (site_jobs, site_reports, boundaries),
     (threat_jobs, threat_audits, threat_reports, patterns, intensity, site_types, suggestions),
     (tree_jobs, tree_audits, tree_reports, places),
     (emission_jobs, emission_audits, emission_reports),
-    (pressure_jobs, pressure_audits, pressure_reports, overlay, exposure),
+    (pressure_jobs, pressure_audits, pressure_reports, overlay, exposure, maps),
     (streams,),
 )
 

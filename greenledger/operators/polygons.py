@@ -1,106 +1,256 @@
-"""The exact area that polygons share with discs, as joins and sums over the polygons' edges.
+"""Measuring polygons in longitude and latitude, as joins and sums over their edges.
 
-Each edge spans a triangle with the disc's centre. The signed areas that these triangles share with
-the disc add up to the area that the whole ring shares with it, whatever its shape. Edges are thus
-independent rows, and a boundary with a million of them spreads over many tasks.
+Edges are independent rows with the land on their left, so a boundary with a million of them spreads over many
+tasks. Each polygon has a grid of its own, sized by its average edge, and a point or disc meets only the edges in
+the cells that matter to it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import EARTH_RADIUS_M, earth_centred
+from greenledger.functions.numbers import or_zero, ratio
+from greenledger.functions.wkt import parse_polygon, ring_edges
 from greenledger.operators.joins import skew_join
+from greenledger.operators.sizing import spread
+from greenledger.sources.workspace import materialize
 
-# In well-known text, the innermost brackets hold a ring; an outer ring follows a further bracket.
-_RING = r"(?:\(\s*)?\([^()]*\)"
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
-Vector = Sequence[Column]
+# A strip or cell is as wide as this many average edges; for discs it is at least this many degrees.
+_EDGES_PER_CELL = 4
+_DISC_CELL = 0.02
+# A disc's centre is moved by about a micrometre, so that it lies on neither an edge nor a corner.
+_NUDGE = (1.3e-11, 0.7e-11)
 
 
-def polygon_edges(df: DataFrame, key: str, wkt: str) -> DataFrame:
-    """The edges of POLYGON or MULTIPOLYGON texts in longitude and latitude, with closed rings.
+def read_polygons(df: DataFrame, wkt: str = "wkt") -> DataFrame:
+    """Replace well-known text by its `polygon` and measures, which the other functions here expect.
 
-    Returns the `key`, the number of the `ring`, whether it `is_hole`, and the earth-centred `start`
-    and `end` of each edge. A coordinate that is no number stops the job.
+    The measures are `west`, `south`, `east`, `north`, the `area_m2` on the sphere, the `edge_count` and the degrees
+    that the edges `run` in longitude and `rise` in latitude. All are null if the text is unreadable or off the globe.
     """
+    edges = F.col("edges")
 
-    def numbers(vertex: Column) -> Column:
-        return F.regexp_extract_all(vertex, F.lit(r"[^\s()]+"), 0).cast("array<double>")
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(edges, F.lit(0.0), lambda so_far, edge: so_far + term(edge))
 
-    def position(degrees: Column) -> Column:
-        return F.struct(*earth_centred(degrees[1], degrees[0]))
+    def area_below(edge: Column) -> Column:
+        middle, half = F.radians(edge["y0"] + edge["y1"]) / 2, F.radians(edge["y1"] - edge["y0"]) / 2
+        mean_sine = F.sin(middle) * F.coalesce(F.try_divide(F.sin(half), half), F.lit(1.0))
+        return F.radians(edge["x0"] - edge["x1"]) * (mean_sine - F.sin(F.radians(edges[0]["y0"])))
 
-    rings = df.select(key, F.posexplode(F.regexp_extract_all(wkt, F.lit(_RING), 0)).alias("ring", "text")).select(
-        key,
-        "ring",
-        (~F.col("text").rlike(r"\A\(\s*\(")).alias("is_hole"),
-        F.transform(F.transform(F.split("text", ","), numbers), position).alias("vertices"),
+    measures = {
+        "polygon": F.col("polygon"),
+        "west": F.array_min(edges["x0"]),
+        "south": F.array_min(edges["y0"]),
+        "east": F.array_max(edges["x0"]),
+        "north": F.array_max(edges["y0"]),
+        "area_m2": F.greatest(total(area_below) * EARTH_RADIUS_M**2, F.lit(0.0)),
+        "edge_count": F.size(edges),
+        "run": total(lambda edge: F.abs(edge["x1"] - edge["x0"])),
+        "rise": total(lambda edge: F.abs(edge["y1"] - edge["y0"])),
+    }
+    on_globe = F.forall(edges, lambda edge: (F.abs(edge["x0"]) <= 180) & (F.abs(edge["y0"]) <= 90))
+    measured = F.when(on_globe, F.struct(*(value.alias(name) for name, value in measures.items())))
+    # As generated columns these are computed once; plain ones would be copied into every expression that uses them.
+    return (
+        df.withColumn("polygon", F.explode(F.array(parse_polygon(wkt))))
+        .withColumn("edges", F.explode(F.array(_edges_of("polygon"))))
+        .select(*(name for name in df.columns if name != wkt), F.inline(F.array(measured)))
     )
-    count = F.size("vertices") - 1
-    edges = F.arrays_zip(F.slice("vertices", 1, count).alias("start"), F.slice("vertices", 2, count).alias("end"))
-    return rings.select(key, "ring", "is_hole", F.inline(edges))
 
 
-def bounding_spheres(edges: DataFrame, key: str) -> DataFrame:
-    """For each polygon, the centre `x`, `y`, `z` and `radius` of a sphere that holds all its ground."""
-    box = {axis: (F.min(f"start.{axis}"), F.max(f"start.{axis}")) for axis in "xyz"}
-    half = [(high - low) / 2 for low, high in box.values()]
-    # Between the vertices, the ground bulges out of their box by less than the second term.
-    radius = F.sqrt(_dot(half, half)) + _dot(half, half) / EARTH_RADIUS_M
-    centre = (((low + high) / 2).alias(axis) for axis, (low, high) in box.items())
-    return edges.groupBy(key).agg(*centre, radius.alias("radius"))
+def bounding_circles(shapes: DataFrame, key: str) -> DataFrame:
+    """For each polygon, the earth-centred `x`, `y`, `z` of a point and a `radius` that reaches all its ground."""
+    west, south, east, north = map(F.col, ("west", "south", "east", "north"))
+    widest = F.cos(F.radians(F.greatest(south, -north, F.lit(0.0))))
+    radius = F.hypot((east - west) * widest, north - south) * (METRES_PER_DEGREE / 2)
+    return shapes.select(key, *earth_centred((south + north) / 2, (west + east) / 2), radius.alias("radius"))
 
 
-def overlap_with_discs(discs: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """Add the `overlap`, in square metres, of each disc with the polygon that its `key` names.
+def points_on_land(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+    """Those of the distinct `points` whose `long` and `lat` lie on the land of the polygon that their `key` names."""
+    windings = _edges_due_north(points, shapes, key).groupBy(*points.columns).agg(F.sum("turn").alias("winding"))
+    return windings.filter(F.col("winding") > 0).drop("winding")
 
-    `discs` are distinct rows with an earth-centred `x`, `y`, `z` and a `radius` of some kilometres at
-    most, since each is measured in the plane that touches the earth at its centre.
+
+def overlap_with_discs(discs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+    """The discs that reach the land of the polygon that their `key` names, with the `overlap` in square metres.
+
+    `discs` are distinct rows with a `long`, a `lat` and a `radius` of some kilometres at most, since each is measured
+    in a plane. A disc counts whole if its centre is on the land, and each edge that enters it corrects that by the
+    segment that it cuts off. A disc that touches no edge is thus settled by the inside test alone.
     """
-    latitude, longitude = F.atan2("z", F.hypot("x", "y")), F.atan2("y", "x")
-    east = [-F.sin(longitude), F.cos(longitude), F.lit(0.0)]
-    north = [-F.sin(latitude) * F.cos(longitude), -F.sin(latitude) * F.sin(longitude), F.cos(latitude)]
-    oriented = discs.withColumns({"east": F.array(*east), "north": F.array(*north)})
-
-    def along(direction: str, point: str) -> Column:
-        return _dot([F.col(direction)[place] for place in range(3)], [F.col(f"{point}.{axis}") for axis in "xyz"])
-
-    in_plane = {f"{point}_{axis}": along(axis, point) for point in ("start", "end") for axis in ("east", "north")}
-    wedges = _with_wedge_area(skew_join(oriented, edges, key, many_to_many=True).withColumns(in_plane))
-    per_ring = wedges.groupBy(*discs.columns, "ring", "is_hole").agg(F.abs(F.sum("wedge")).alias("area"))
-    signed = F.when(F.col("is_hole"), -F.col("area")).otherwise(F.col("area"))
-    return per_ring.groupBy(*discs.columns).agg(F.sum(signed).alias("overlap"))
-
-
-def _with_wedge_area(edges: DataFrame) -> DataFrame:
-    """Add `wedge`: a triangle where the edge runs inside the disc, and a sector before and after."""
-    start, end = ([F.col(f"{point}_east"), F.col(f"{point}_north")] for point in ("start", "end"))
-    step, radius = [b - a for a, b in zip(start, end)], F.col("radius")
-
-    # Positions along the edge run from 0 to 1; its line is inside the disc within `half` of `middle`.
-    length2, sideways = _dot(step, step), _cross(start, step)
-    chord = F.sqrt(F.greatest(radius * radius * length2 - sideways * sideways, F.lit(0.0)))
-    crossing = edges.withColumns(
-        {"middle": F.try_divide(-_dot(start, step), length2), "half": F.try_divide(chord, length2)}
+    radius, middle = F.col("radius"), (F.col("west") + F.col("east")) / 2
+    placed = skew_join(discs, shapes.select(key, "west", "south", "east", "north", _disc_cell().alias("side")), key)
+    placed = placed.select(F.struct(*discs.columns).alias("disc"), *placed.columns).withColumns(
+        {
+            "long": F.col("long") + 360 * F.rint((middle - F.col("long")) / 360) + _NUDGE[0],
+            "lat": F.col("lat") + _NUDGE[1],
+        }
+    )
+    turns = _edges_due_north(placed.select("disc", key, "long", "lat"), shapes, key).select("disc", "turn")
+    segments = _with_segments(_edges_near(placed, shapes, key)).select("disc", "segment")
+    totals = turns.unionByName(segments, allowMissingColumns=True).groupBy("disc").sum("turn", "segment")
+    whole = math.pi * radius * radius
+    overlap = F.least(whole * or_zero("winding") + or_zero("segments"), whole)
+    return (
+        totals.toDF("disc", "winding", "segments")
+        .select("disc.*", "winding", "segments")
+        .select(*discs.columns, overlap.alias("overlap"))
+        .filter(F.col("overlap") > 0)
+    )
+
+
+def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
+    """The `key` of each polygon in which two edges pass through each other; only edges in one cell are compared."""
+    sides = {"x": _usual_side("run"), "y": _usual_side("rise")}
+    pieces = _pieces(_edges(shapes).withColumn("edge", F.struct("x0", "y0", "x1", "y1")), *sides.values())
+    for axis, side in sides.items():
+        low, high = (end(f"{axis}0", f"{axis}1") / side for end in (F.least, F.greatest))
+        pieces = pieces.withColumn(axis, F.explode(F.sequence(F.floor(low - 1e-6), F.floor(high + 1e-6))))
+    cells = materialize(pieces.select(key, "x", "y", "edge"))
+
+    def separates(line: Column, other: Column) -> Column:
+        def side_of(end: int) -> Column:
+            x, y = other[f"x{end}"] - line["x0"], other[f"y{end}"] - line["y0"]
+            return F.signum((line["x1"] - line["x0"]) * y - (line["y1"] - line["y0"]) * x)
+
+        return side_of(0) * side_of(1) < 0
+
+    first, second = F.col("edge"), F.col("other")
+    pairs = skew_join(cells, cells.withColumnRenamed("edge", "other"), [key, "x", "y"], many_to_many=True)
+    return pairs.filter(separates(first, second) & separates(second, first)).select(key).distinct()
+
+
+def union_area(shapes: DataFrame, key: str, by: Sequence[str], lines: int = 400) -> DataFrame:
+    """For each group, the `area_m2` of the ground that is land of at least one of its polygons.
+
+    Ground that `n` polygons cover counts one `n`-th for each. A polygon's area is exact, and the share of it that
+    counts is measured along evenly spaced parallels, so polygons that lie apart or coincide give no error at all.
+    About `lines` parallels cross a polygon that makes up most of its group, and fewer where many errors even out.
+    """
+    area, height = F.col("area_m2"), F.col("north") - F.col("south")
+    width = F.least(F.col("east") - F.col("west"), F.col("run") / 2) * F.cos(F.radians(F.col("south") + height / 2))
+    thickness = F.least(ratio(area, width * METRES_PER_DEGREE**2), height)
+    wanted = lines * F.greatest(F.sqrt(F.sum(area * area)) / F.sum(area), F.lit(0.1))
+    # A long sliver of next to no area must not call for countless parallels.
+    finest = F.sum("rise") / F.sum("edge_count") / (5 * lines)
+    spacing = F.greatest(F.sum(area * thickness) / F.sum(area) / wanted, finest)
+    shapes = shapes.filter(area > 0)
+    shapes = skew_join(shapes, materialize(shapes.groupBy(*by).agg(spacing.alias("spacing"))), list(by))
+
+    x0, y0, x1, y1, step = map(F.col, ("x0", "y0", "x1", "y1", "step"))
+    first, beyond = (F.ceil(end(y0, y1) / F.col("spacing") - 0.5) for end in (F.least, F.greatest))
+    latitude = (F.col("line") + 0.5) * F.col("spacing")
+    crossings = (
+        _edges(shapes)
+        .withColumn("line", F.explode(F.when(first < beyond, F.sequence(first, beyond - 1))))
+        .withColumns({"x": x0 + (x1 - x0) * (latitude - y0) / (y1 - y0), "step": F.signum(y0 - y1).cast("int")})
+        .select(*by, key, "line", "x", "step", F.cos(F.radians(latitude)).alias("scale"))
+    )
+    eastwards = Window.partitionBy(*by, "line").orderBy("x", F.desc("step"))
+    so_far = eastwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covering = F.sum(step).over(so_far) - step
+    measured = (
+        crossings.withColumn("stretch", F.when(covering > 0, (F.col("x") - F.lag("x").over(eastwards)) / covering))
+        .withColumn("credit", or_zero(F.sum("stretch").over(so_far)))
+        .groupBy(*by, key)
+        .agg(*(F.sum(-step * F.col("scale") * F.col(name)).alias(name) for name in ("x", "credit")))
     )
 
-    def on_edge(position: Column) -> Column:
-        return F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0))
+    # A polygon too small for any parallel gets the share of those that were only just large enough.
+    share = F.when(F.col("x") > 0, F.least(F.greatest(F.col("credit") / F.col("x"), F.lit(0.0)), F.lit(1.0)))
+    small = F.when(height < 4 * F.col("spacing"), share)
+    unmeasured = or_zero(F.sum(F.when(share.isNull(), area))) * F.coalesce(F.avg(small), F.lit(1.0))
+    shares = shapes.join(measured, [*by, key], "left")
+    return shares.groupBy(*by).agg((or_zero(F.sum(area * share)) + unmeasured).alias("area_m2"))
 
-    middle, half = F.col("middle"), F.col("half")
-    clipped = crossing.withColumns({"before": on_edge(middle - half), "after": 1 - on_edge(middle + half)})
-    enters = [point + F.col("before") * part for point, part in zip(start, step)]
-    leaves = [point - F.col("after") * part for point, part in zip(end, step)]
-    angle = F.atan2(_cross(start, enters), _dot(start, enters)) + F.atan2(_cross(leaves, end), _dot(leaves, end))
-    return clipped.withColumn("wedge", (radius * radius * angle + _cross(enters, leaves)) / 2)
 
+def _edges_of(polygon: str) -> Column:
+    return F.flatten(F.transform(F.flatten(polygon), ring_edges))
 
-def _dot(a: Vector, b: Vector) -> Column:
-    first, *rest = (left * right for left, right in zip(a, b))
-    return sum(rest, start=first)
 
+def _edges(shapes: DataFrame) -> DataFrame:
+    return shapes.select("*", F.inline(_edges_of("polygon"))).drop("polygon")
 
-def _cross(a: Vector, b: Vector) -> Column:
-    return a[0] * b[1] - a[1] * b[0]
+
+def _usual_side(extent: str) -> Column:
+    return F.greatest(_EDGES_PER_CELL * F.col(extent) / F.col("edge_count"), F.lit(1e-9))
+
+
+def _disc_cell() -> Column:
+    return F.greatest(_usual_side("run"), _usual_side("rise"), F.lit(_DISC_CELL))
+
+
+def _pieces(edges: DataFrame, width: Column, height: Column) -> DataFrame:
+    """Edges cut into equal pieces that are no wider and no higher than a cell; an edge of no length has none."""
+    count = F.ceil(F.greatest(F.abs(F.col("x1") - F.col("x0")) / width, F.abs(F.col("y1") - F.col("y0")) / height))
+    numbered = edges.withColumn("pieces", count).filter(F.col("pieces") > 0)
+    numbered = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+    def position(axis: str, end: int) -> Column:
+        along = (F.col("piece") + end) / F.col("pieces")
+        return F.col(f"{axis}0") * (1 - along) + F.col(f"{axis}1") * along
+
+    return numbered.withColumns({f"{axis}{end}": position(axis, end) for axis in "xy" for end in (0, 1)})
+
+
+def _edges_due_north(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+    """Each point with the edges that lie due north of it; their `turn` adds up to 1 on the land and to 0 off it."""
+    x0, y0, x1, y1, long = map(F.col, ("x0", "y0", "x1", "y1", "long"))
+    width = _usual_side("run")
+    spanned = F.sequence(F.floor(F.least(x0, x1) / width), F.floor(F.greatest(x0, x1) / width))
+    strips = materialize(_edges(shapes).select(key, F.explode(spanned).alias("strip"), x0, y0, x1, y1))
+    placed = skew_join(points, shapes.select(key, "run", "edge_count"), key).withColumn("strip", F.floor(long / width))
+    above = F.when((x0 <= long) != (x1 <= long), y0 + (y1 - y0) * (long - x0) / (x1 - x0) > F.col("lat"))
+    pairs = skew_join(placed, strips, [key, "strip"], many_to_many=True).filter(above)
+    return pairs.select(*points.columns, F.signum(x0 - x1).cast("int").alias("turn"))
+
+
+def _edges_near(discs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+    """Each disc with the pieces of edges whose middle lies in a cell that is within half a cell of it."""
+    side = F.col("side")
+    pieces = _pieces(_edges(shapes.withColumn("side", _disc_cell())), side, side)
+    middles = (F.floor((F.col(f"{axis}0") + F.col(f"{axis}1")) / 2 / side).alias(f"cell_{axis}") for axis in "xy")
+    cells = materialize(pieces.select(key, *middles, "x0", "y0", "x1", "y1"))
+
+    degrees = F.col("radius") / METRES_PER_DEGREE
+    extents = {
+        "x": ("long", degrees / F.cos(F.radians("lat")), "west", "east"),
+        "y": ("lat", degrees, "south", "north"),
+    }
+    for axis, (centre, reach, low, high) in extents.items():
+        start = F.greatest(F.col(centre) - reach - side / 2, F.col(low) - 1e-9)
+        end = F.least(F.col(centre) + reach + side / 2, F.col(high) + 1e-9)
+        touched = F.when(start <= end, F.sequence(F.floor(start / side), F.floor(end / side)))
+        discs = discs.withColumn(f"cell_{axis}", F.explode(touched))
+    return skew_join(discs, cells, [key, "cell_x", "cell_y"], many_to_many=True)
+
+
+def _with_segments(pairs: DataFrame) -> DataFrame:
+    """Add `segment`: the triangle less the sector that an edge's part inside the disc spans with the centre."""
+    east, north = METRES_PER_DEGREE * F.cos(F.radians("lat")), METRES_PER_DEGREE
+    in_plane = {
+        "x": (F.col("x0") - F.col("long")) * east,
+        "y": (F.col("y0") - F.col("lat")) * north,
+        "dx": (F.col("x1") - F.col("x0")) * east,
+        "dy": (F.col("y1") - F.col("y0")) * north,
+    }
+    # The edge's line passes the centre `aside`, and from there the edge runs from `start` for its `length`.
+    x, y, dx, dy, length, radius = map(F.col, ("x", "y", "dx", "dy", "length", "radius"))
+    aside, start, enters, leaves = map(F.col, ("aside", "start", "enters", "leaves"))
+    half_chord = F.sqrt(F.greatest(radius * radius - aside * aside, F.lit(0.0)))
+    triangle = aside * (leaves - enters)
+    return (
+        pairs.withColumns(in_plane)
+        .withColumn("length", F.greatest(F.sqrt(dx * dx + dy * dy), F.lit(1e-30)))
+        .withColumns({"aside": (x * dy - y * dx) / length, "start": (x * dx + y * dy) / length})
+        .withColumns({"enters": F.greatest(start, -half_chord), "leaves": F.least(start + length, half_chord)})
+        .withColumn("segment", (triangle - radius * radius * F.atan2(triangle, aside * aside + enters * leaves)) / 2)
+        .withColumn("segment", F.when(enters < leaves, F.col("segment")))
+    )

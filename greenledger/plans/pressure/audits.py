@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import is_finite
+from greenledger.functions.text import normalized
 from greenledger.plans.pressure.tables import site_kinds
+from greenledger.plans.sites.tables import register_rows
 from greenledger.sources.raw import read_raw
 
 
 def overlay_export_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sites of each overlay export whose pressure index should not be trusted, once per `problem`.
 
-    UNKNOWN_SITE is not in the site register, and WRONG_EXPORT is of a type that this export is not for.
+    UNKNOWN_SITE is not in the site register, whatever the case and padding of the two codes.
+    WRONG_EXPORT is of a type that this export is not for.
     SPLIT_SITE has several names or areas, so its pressure is divided over several rows of the index.
     NO_SITE_AREA has pieces without a usable site area, and OVERSIZED_PIECE a piece larger than the site.
     """
@@ -26,7 +29,7 @@ def overlay_export_audit(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count_if(has_area & (F.col("area_impact") > F.col("rozl"))).alias("oversized"),
         )
     )
-    register = read_raw(spark, input_dir, "protected_sites").select("sitecode", site_kinds().alias("kinds"))
+    register = register_rows(read_raw(spark, input_dir, "protected_sites"), site_kinds().alias("kinds"))
     problems = {
         "UNKNOWN_SITE": F.col("kinds").isNull(),
         "WRONG_EXPORT": ~F.array_contains("kinds", F.col("site_kind")),
@@ -35,6 +38,6 @@ def overlay_export_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         "OVERSIZED_PIECE": F.col("oversized") > 0,
     }
     found = F.array_compact(F.array(*(F.when(condition, name) for name, condition in problems.items())))
-    return exported.join(register, "sitecode", "left").select(
+    return exported.join(register, normalized("sitecode") == F.col("site_key"), "left").select(
         "site_kind", "sitecode", F.explode(found).alias("problem"), "pieces"
     )

@@ -1,8 +1,7 @@
 """Overlaying emitters' zones on protected sites without a desktop GIS.
 
-An emitter's zone is a disc, and the larger the emitter, the wider it is. A site is its boundary where
-one is supplied. The register itself has only a centre and an area, so elsewhere a disc of that area
-stands in.
+An emitter's zone is a disc, and the larger the emitter, the wider it is. A site is its drawn boundary.
+The register itself has only a centre and an area, so for a site without one a disc of that area stands in.
 """
 
 from collections.abc import Sequence
@@ -12,26 +11,26 @@ from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import arc_to_chord, chord_to_arc, disc_overlap, earth_centred, on_globe
 from greenledger.functions.numbers import M2_PER_HECTARE, or_zero, weighted_sum
-from greenledger.operators.polygons import bounding_spheres, overlap_with_discs, polygon_edges
+from greenledger.functions.text import normalized
+from greenledger.operators.joins import skew_join
+from greenledger.operators.polygons import bounding_circles, overlap_with_discs
 from greenledger.operators.proximity import PointIndex
 from greenledger.plans.emissions.sizes import SIZE_WEIGHTS, size_class, size_weight
 from greenledger.plans.emissions.tables import emitter_totals, read_releases_and_facilities
 from greenledger.plans.pressure.tables import site_kinds
-from greenledger.plans.sites.tables import known_area_ha, site_discs
-from greenledger.sources.csv_files import csv_scan
+from greenledger.plans.sites.tables import is_readable, known_area_ha, read_boundaries, register_rows, site_discs
 from greenledger.sources.raw import read_raw
-from greenledger.sources.schemas import text_schema
 from greenledger.sources.workspace import materialize
 
 # Total emissions from which a source is medium and large, and the radius of a zone per unit of weight.
 SIZE_THRESHOLDS_KG = (100_000.0, 10_000_000.0)
 ZONE_RADIUS_M = 1000.0
 
-# One row per site, with its POLYGON or MULTIPOLYGON as well-known text in WGS84.
-BOUNDARY_SCHEMA = text_schema("sitecode wkt")
 
-# A zone that misses a boundary still sums to a few rounding errors; real overlaps are larger than this.
-_NOISE_M2 = 1e-4
+def placed_sources(emitters: DataFrame) -> DataFrame:
+    """The emitters that emit something and can be placed, with their `lat` and `long`."""
+    positioned = emitters.withColumns({"lat": F.col("wgs84_y_provozovna"), "long": F.col("wgs84_x_provozovna")})
+    return positioned.filter((F.col("celkem_mnozstvi") > 0) & on_globe("lat", "long"))
 
 
 class EmitterZones:
@@ -44,14 +43,13 @@ class EmitterZones:
     def __init__(
         self, emitters: DataFrame, thresholds: Sequence[float] = SIZE_THRESHOLDS_KG, zone_radius: float = ZONE_RADIUS_M
     ):
-        latitude, longitude = "wgs84_y_provozovna", "wgs84_x_provozovna"
         places = (
-            emitters.filter((F.col("celkem_mnozstvi") > 0) & on_globe(latitude, longitude))
-            .groupBy(*earth_centred(latitude, longitude), size_weight("celkem_mnozstvi", thresholds).alias("weight"))
+            placed_sources(emitters)
+            .groupBy(*earth_centred("lat", "long"), size_weight("celkem_mnozstvi", thresholds).alias("weight"))
             .agg(F.count("*").alias("zones"))
         )
         self._zone_radius = zone_radius
-        self._index = PointIndex(places, "xyz", reach=2 * zone_radius * max(SIZE_WEIGHTS.values()), layer="weight")
+        self._index = PointIndex(places, "xyz", reach=2 * zone_radius, layer="weight")
 
     def overlay_discs(self, discs: DataFrame) -> DataFrame:
         """Overlay the zones on `site_discs`.
@@ -64,14 +62,19 @@ class EmitterZones:
         pieces = nearby.filter(F.col("distance") < F.col("reach")).withColumn("apart", chord_to_arc("distance"))
         return self._totals(pieces.withColumn("overlap", disc_overlap(site, zone, F.col("apart"))))
 
-    def overlay_boundaries(self, boundaries: DataFrame) -> DataFrame:
-        """Overlay the zones on sites given as in `BOUNDARY_SCHEMA`; holes and separate parts are respected."""
+    def overlay_boundaries(self, shapes: DataFrame) -> DataFrame:
+        """Overlay the zones on the readable rows of `read_boundaries`; holes and separate parts are respected.
+
+        Zones that hold a whole site are taken by the cell.
+        """
         site, zone = F.col("radius"), F.col("zone_radius")
-        edges = materialize(polygon_edges(boundaries, "sitecode", "wkt"))
-        spheres = materialize(bounding_spheres(edges, "sitecode"))
-        nearby = self._near(spheres, reach=site + zone, lump_within=zone - site)
-        zones = materialize(nearby.select("sitecode", "point.*", zone.alias("radius"), "weight", "zones"))
-        return self._totals(overlap_with_discs(zones, edges, "sitecode").filter(F.col("overlap") > _NOISE_M2))
+        nearby = self._near(bounding_circles(shapes, "sitecode"), reach=site + zone, lump_within=zone - site)
+        x, y, z = (F.col("point")[axis] for axis in "xyz")
+        centre = F.degrees(F.atan2(y, x)).alias("long"), F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat")
+        discs = nearby.groupBy("sitecode", *centre, zone.alias("radius"), "weight").agg(F.sum("zones").alias("zones"))
+        discs = materialize(discs)
+        reached = materialize(shapes.join(discs.select("sitecode").distinct(), "sitecode", "left_semi"))
+        return self._totals(overlap_with_discs(discs, reached, "sitecode"))
 
     def _near(self, sites: DataFrame, reach: Column, lump_within: Column) -> DataFrame:
         """Each site with the `zones` in its reach, searched for one size class at a time."""
@@ -86,43 +89,45 @@ class EmitterZones:
         )
 
 
-def overlay_sites(sites: DataFrame, zones: EmitterZones, boundaries: DataFrame | None = None) -> DataFrame:
-    """The hectares of each raw site that the zones of each size class reach, shaped like the overlay export.
+def overlay_sites(sites: DataFrame, boundaries: DataFrame, zones: EmitterZones) -> DataFrame:
+    """The hectares of each site that the zones of each size class reach, shaped like the overlay export.
 
-    The pieces of one site and class are summed, with `zones` counting them, so `pressure_index` gives
-    the same result as it would on the separate pieces. A site of type C appears under both kinds.
+    `shape` says what was measured. A BOUNDARY comes under its own code, with its measured area as `rozl`, and with
+    the `register_code` that it matches, if any. A registered site that is NOT_DRAWN, or whose boundary is
+    UNREADABLE, is taken as a disc.
+
+    The pieces of one site and class are summed, with `zones` counting them, so `pressure_index` gives the same
+    result as it would on the separate pieces. A site of type C appears under both kinds, and one of no known
+    type under a null `site_kind`.
     """
-    if boundaries is None:
-        overlaps = zones.overlay_discs(materialize(site_discs(sites)))
-    else:
-        boundaries = boundaries.filter(F.col("wkt").contains("("))
-        discs = site_discs(sites).join(boundaries, "sitecode", "left_anti")
-        overlaps = zones.overlay_boundaries(boundaries).unionByName(zones.overlay_discs(materialize(discs)))
-
-    return overlaps.join(sites, "sitecode").select(
-        "sitecode",
-        F.col("sitename").alias("nazev"),
-        known_area_ha().alias("rozl"),
+    facts = F.col("sitename").alias("nazev"), site_kinds().alias("kinds")
+    shapes = boundaries.filter(is_readable())
+    outlines = shapes.select("sitecode", "site_key", (F.col("area_m2") / M2_PER_HECTARE).alias("rozl"))
+    drawn = skew_join(outlines, register_rows(sites, *facts), "site_key", "left").withColumn("shape", F.lit("BOUNDARY"))
+
+    attempts = boundaries.groupBy("site_key").agg(F.max(is_readable()).alias("readable"))
+    others = sites.join(attempts, normalized("sitecode") == F.col("site_key"), "left").filter("readable IS NOT TRUE")
+    reason = F.when(F.isnull("readable"), "NOT_DRAWN").otherwise("UNREADABLE").alias("shape")
+    others = materialize(others.select("sitecode", "areaha", "latitude", "longitude", *facts, reason))
+    stand_ins = others.withColumns({"rozl": known_area_ha(), "register_code": F.col("sitecode")})
+
+    on_boundaries = zones.overlay_boundaries(shapes).join(drawn, "sitecode")
+    on_discs = zones.overlay_discs(site_discs(others)).join(stand_ins, "sitecode")
+    return on_boundaries.unionByName(on_discs, allowMissingColumns=True).select(
+        *("sitecode", "nazev", "rozl"),
         F.col("overlap_ha").alias("area_impact"),
         size_class("weight").alias("layer"),
-        F.explode(site_kinds()).alias("site_kind"),
-        "zones",
+        F.explode_outer("kinds").alias("site_kind"),
+        *("zones", "shape", "register_code"),
     )
 
 
 def source_site_overlay(
-    spark: SparkSession,
-    input_dir: str,
-    boundaries_csv: str | None = None,
-    thresholds_kg: Sequence[float] = SIZE_THRESHOLDS_KG,
+    spark: SparkSession, input_dir: str, thresholds_kg: Sequence[float] = SIZE_THRESHOLDS_KG
 ) -> DataFrame:
-    """The areas of each site that small, medium and large emitters affect, as the pressure index reads them.
-
-    `boundaries_csv` can supply real boundaries, in the columns `sitecode` and `wkt`.
-    """
-    boundaries = csv_scan(spark, boundaries_csv, BOUNDARY_SCHEMA) if boundaries_csv else None
-    zones = _read_zones(spark, input_dir, thresholds_kg)
-    return overlay_sites(read_raw(spark, input_dir, "protected_sites"), zones, boundaries)
+    """The areas of each site that small, medium and large emitters affect, as the pressure index reads them."""
+    sites, zones = read_raw(spark, input_dir, "protected_sites"), _read_zones(spark, input_dir, thresholds_kg)
+    return overlay_sites(sites, read_boundaries(spark, input_dir), zones)
 
 
 def pressure_from_emitters(

@@ -1,7 +1,7 @@
 """The pressure results in DuckDB SQL."""
 
 from greenledger.plans.emissions.sql import AIR_EMISSIONS_WIDE, FACILITY_POSITIONS
-from greenledger.plans.sites.sql import PLACED_SITES
+from greenledger.plans.sites.sql import PLACED_SITES, REGISTER_ROWS
 from greenledger.plans.sql_fragments import great_circle, in_grid, norm, union_all
 from greenledger.plans.threats.sql import IMPACT_CLEAN
 from greenledger.plans.trees.sql import TREE_POINTS
@@ -28,9 +28,9 @@ _SITE_KINDS = "(VALUES ('A', 'PO'), ('B', 'EVL'), ('C', 'PO'), ('C', 'EVL')) kin
 
 OVERLAY_EXPORT_AUDIT = union_all(
     f"""
-    SELECT piece.site_kind, sitecode, '{problem}' AS problem, count(*) AS pieces
+    SELECT piece.site_kind, piece.sitecode, '{problem}' AS problem, count(*) AS pieces
     FROM (SELECT *, coalesce(rozl > 0 AND isfinite(rozl), false) AS measured FROM site_overlays) piece
-    LEFT JOIN protected_sites site USING (sitecode)
+    LEFT JOIN ({REGISTER_ROWS}) site ON site_key = {norm("piece.sitecode")}
     LEFT JOIN {_SITE_KINDS} ON site_type = {norm("sitetype")} AND kinds.site_kind = piece.site_kind
     GROUP BY 1, 2 HAVING {condition}
     """
@@ -110,11 +110,3 @@ SELECT sitecode, count(weight) AS sources, coalesce(sum(weight * overlap), 0) AS
        vaha_area / hectares AS tlak_index
 FROM sites LEFT JOIN pieces USING (sitecode) GROUP BY sitecode, hectares
 """
-
-SOURCE_SITE_OVERLAY = f"""{_WITH_PIECES}
-SELECT sitecode, sitename AS nazev, hectares AS rozl, sum(overlap) AS area_impact,
-       ['MALE', 'STREDNI', 'VELKE'][weight] AS layer, site_kind, count(*) AS zones
-FROM sites JOIN pieces USING (sitecode)
-JOIN {_SITE_KINDS} ON site_type = {norm("sitetype")}
-GROUP BY ALL
-"""

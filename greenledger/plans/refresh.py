@@ -13,14 +13,15 @@ from greenledger.plans.pressure.jobs import bird_area_pressure_index, habitat_pr
 from greenledger.plans.sites.jobs import sites_clean
 from greenledger.plans.threats.jobs import impact_clean
 from greenledger.plans.trees import jobs as trees
-from greenledger.plans.trees.tables import read_grid_trees
+from greenledger.plans.trees.pages import current_details, extract_listing, read_pages
+from greenledger.plans.trees.tables import clean_trees, pack_taxa, read_grid_trees, unpack_taxa
 from greenledger.session import run_together
 from greenledger.sources.locations import Location
 from greenledger.sources.raw import check_raw, locate_raw
 from greenledger.sources.schemas import RAW_SCHEMAS
 from greenledger.sources.store import OutputStore, output_location
 
-INPUTS = tuple(table for table in RAW_SCHEMAS if table != "tree_centroids")
+INPUTS = tuple(table for table in RAW_SCHEMAS if table not in ("tree_centroids", "site_boundaries"))
 TABLES = (
     "country_area_inc_fresh",
     "country_area_exc_fresh",
@@ -96,18 +97,31 @@ class ResumableStore(OutputStore):
 
 
 def _tree_tables(spark: SparkSession, input_dir: str, store: OutputStore) -> None:
-    """The tree jobs, each starting from the output of the one before, so that every input is read once."""
-
-    def from_pages() -> None:
-        trees.tree_listing_extract(spark, input_dir, store)
-        trees.taxa_full(spark, input_dir, store, listing_csv=store.csv_path("tree_listing_extract"))
-
-    def from_register() -> None:
-        trees.export_positions(trees.save_grid(read_grid_trees(spark, input_dir), store), store)
-
-    run_together(spark, from_pages, from_register)
-    # The journal keeps this job from writing the grid table a second time.
-    trees.trees_clean(spark, input_dir, store, taxa_csv=store.csv_path("taxa_full"))
+    """The tree outputs, with every input read once. Steps hand over Parquet; CSV is only exported."""
+
+    def from_pages() -> DataFrame:
+        pages = read_pages(spark, input_dir)
+        listing, details = run_together(
+            spark,
+            partial(store.save_table, "steps/listing", extract_listing(pages)),
+            partial(store.save_table, "steps/details", current_details(pages)),
+        )
+        packed = pack_taxa(listing, details)
+        taxa, *_ = run_together(
+            spark,
+            partial(store.save_table, "taxa_clean", unpack_taxa(packed)),
+            partial(store.save_csv, "tree_listing_extract", listing),
+            partial(store.save_csv, "taxa_full", packed),
+        )
+        return taxa
+
+    def from_register() -> DataFrame:
+        grid = trees.save_grid(read_grid_trees(spark, input_dir), store)
+        trees.export_positions(grid, store)
+        return grid
+
+    parts = run_together(spark, from_register, from_pages, partial(trees.municipality_gps, spark, input_dir, store))
+    store.save_table("trees_clean", clean_trees(*parts))
 
 
 def _fingerprint(spark: SparkSession, input_dir: str) -> str:

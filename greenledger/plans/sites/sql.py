@@ -1,6 +1,6 @@
 """The site results in DuckDB SQL."""
 
-from greenledger.plans.sql_fragments import point_number
+from greenledger.plans.sql_fragments import norm, point_number
 from greenledger.sources.schemas import RAW_SCHEMAS
 
 COUNTRY_AREA_TABLES = """
@@ -80,3 +80,8 @@ SELECT ['COUNTRY_TYPE', 'COUNTRY', 'TYPE', 'ALL'][1 + grouping(country_code, sit
 FROM (SELECT upper(country_code) AS country_code, upper(sitetype) AS site_type, hectares FROM ({MEASURED_SITES}))
 GROUP BY CUBE (country_code, site_type)
 """
+
+REGISTER_ROWS = f"""
+SELECT *, {norm("sitecode")} AS site_key FROM protected_sites
+QUALIFY row_number() OVER (PARTITION BY site_key ORDER BY sitecode) = 1
+"""

@@ -1,15 +1,20 @@
-"""Transforms of the site register and the land-use statistics."""
+"""Transforms of the site register, the drawn boundaries and the land-use statistics."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import earth_centred, on_globe
 from greenledger.functions.numbers import M2_PER_HECTARE, parse_decimal_point
-from greenledger.functions.text import fill_tokens, recode, split_code_label
+from greenledger.functions.text import fill_tokens, normalized, recode, split_code_label
+from greenledger.operators.audit import duplicate_keys
 from greenledger.operators.joins import skew_join
+from greenledger.operators.polygons import read_polygons
+from greenledger.operators.sizing import fill_idle_cores
+from greenledger.sources.raw import InputError, read_raw
+from greenledger.sources.workspace import materialize
 
 # The land-use measures that give a territory's area with and without inland water.
 AREA_MEASURES = {"INC_FRESH": "TOTAL:Total area", "EXC_FRESH": "L0008:Land area - total"}
@@ -18,6 +23,8 @@ STATISTICS_COUNTRY_CODES = {"EL": "GR"}
 
 # Areas from here up are typing errors; they would not fit the decimal columns either.
 _IMPLAUSIBLE_AREA_HA = 1e14
+# Boundaries are slow enough to parse that this little stored text is worth a task of its own.
+_BYTES_PER_TASK = 256 * 1024
 
 
 def known_area_ha() -> Column:
@@ -38,6 +45,33 @@ def site_discs(sites: DataFrame) -> DataFrame:
     )
 
 
+def register_rows(sites: DataFrame, *facts: Column | str) -> DataFrame:
+    """For each normalized site code, as `site_key`, the `register_code` and `facts` of its raw site.
+
+    Of several sites with that code, the one whose code as written comes first counts.
+    """
+    row = F.struct(F.col("sitecode").alias("register_code"), *facts)
+    first = sites.groupBy(normalized("sitecode").alias("site_key")).agg(F.min_by(row, "sitecode").alias("row"))
+    return first.select("site_key", "row.*")
+
+
+def read_boundaries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every boundary's `sitecode` and normalized `site_key` with the columns of `read_polygons`, parsed once.
+
+    A code that stands on several rows is refused, since nothing says whether they are parts or versions.
+    """
+    texts = read_raw(spark, input_dir, "site_boundaries")
+    if repeated := duplicate_keys(texts, ["sitecode"]).first():
+        raise InputError(f"site_boundaries: {repeated[0]} has several rows; give its parts as one MULTIPOLYGON")
+    keyed = fill_idle_cores(texts, "sitecode", _BYTES_PER_TASK).withColumn("site_key", normalized("sitecode"))
+    return materialize(read_polygons(keyed))
+
+
+def is_readable() -> Column:
+    """Whether a row of `read_boundaries` has a polygon."""
+    return F.col("area_m2").isNotNull()
+
+
 def country_area(areas: DataFrame, measure: str) -> DataFrame:
     """The territories' areas by one of `AREA_MEASURES`, under the country codes of the site register."""
     code, name = split_code_label("geo")

@@ -30,6 +30,7 @@ RAW_SCHEMAS = {
         date_prop_sci date_conf_sci date_sac sac_legal_reference explanations areaha lengthkm
         marine_area_percentage documentation quality designation othercharact latitude longitude inspire_id"""
     ),
+    "site_boundaries": text_schema("sitecode wkt"),
     "country_areas": text_schema("geo landuse obs_value"),
     "site_impacts": text_schema("sitecode impactcode description intensity pollutioncode occurrence impact_type"),
     "impact_codes": text_schema(

@@ -16,6 +16,11 @@ def site(code, country="CZ", name="Louka", kind="B", area="100", lat="50.0", lon
     return {**known, "areaha": area, "latitude": lat, "longitude": long, **other}
 
 
+def box(west: float, south: float, east: float, north: float) -> str:
+    """An anticlockwise ring of well-known text whose first point is not written again."""
+    return f"({west} {south}, {east} {south}, {east} {north}, {west} {north})"
+
+
 def threat(sitecode, code, description="grazing", intensity="HIGH", occurrence="IN", impact_type="N") -> tuple:
     """A row of `site_impacts`."""
     return sitecode, code, description, intensity, "", occurrence, impact_type
@@ -76,6 +81,14 @@ ODD_ROWS = {
         site(" qq900011", country=" CZ", area=None, lat=None),
         site("", country="", name="", kind="", area="", lat="", long=""),
     ],
+    "site_boundaries": [
+        ("CZ9000001", f"polygon({box(15, 50, 15.01, 50.01)})"),
+        (" cz9000001", f"MULTIPOLYGON (({box(15, 50, 15.02, 50.01)}, {box(15.001, 50.001, 15.002, 50.002)}))"),
+        ("CZ9000002", "POLYGON ((15 50, 15 50, 15 50))"),
+        ("CZ9000007", "POLYGON EMPTY"),
+        ("QQ9000010", f"POLYGON ({box(179.99, -16.51, 180, -16.49)})"),
+        ("", None),
+    ],
     "country_areas": [
         ("qq", "TOTAL:Total area", "0"),
         ("QQ:Kew:Gardens", "TOTAL:Total area", None),

@@ -8,6 +8,7 @@ import pyarrow as pa
 # The columns that a delivery always fills, and the tables whose first column is unique.
 ALWAYS_FILLED = {
     "protected_sites": ["sitecode"],
+    "site_boundaries": ["sitecode"],
     "country_areas": ["geo", "landuse"],
     "site_impacts": ["sitecode"],
     "impact_codes": ["code"],
@@ -20,7 +21,7 @@ ALWAYS_FILLED = {
     "facilities": ["icp"],
     "pollutant_releases": ["reported_at", "rok"],
 }
-KEYED_TABLES = {"protected_sites", "impact_codes", "tree_centroids", "tree_pages", "municipalities"}
+KEYED_TABLES = {"protected_sites", "site_boundaries", "impact_codes", "tree_centroids", "tree_pages", "municipalities"}
 
 # In each of these tables, a third of the rows get one row's values in these columns.
 HOT_COLUMNS = {

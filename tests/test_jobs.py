@@ -11,8 +11,6 @@ import pytest
 from greenledger.cli import build_parser, main
 from greenledger.plans.emissions.jobs import air_emissions_wide
 from greenledger.plans.pressure.jobs import bird_area_pressure_index, habitat_pressure_index
-from greenledger.plans.pressure.overlay import pressure_from_emitters, source_site_overlay
-from greenledger.plans.pressure.tables import pressure_index
 from greenledger.plans.sites.jobs import sites_clean
 from greenledger.plans.sites.reports import country_sites_sorted
 from greenledger.plans.sites.tables import site_lookup
@@ -110,28 +108,6 @@ def test_air_emissions_per_facility(spark, tmp_path, out):
         air_emissions_wide(spark, raw, strict=True)
 
 
-def test_the_overlay_feeds_the_pressure_index(spark, sample_dir):
-    indexed = pressure_index(source_site_overlay(spark, sample_dir)).select("sitecode", "tlak_index")
-    direct = pressure_from_emitters(spark, sample_dir).filter("sources > 0").select("sitecode", "tlak_index")
-    assert_same_rows(dict(rows_of(indexed)).items(), direct)
-
-
-def test_a_supplied_boundary_replaces_the_disc(spark, tmp_path):
-    raw = write_raw(
-        tmp_path / "in",
-        protected_sites=[site("quadrant", area="1"), site("disc", area="1")],
-        pollutant_releases=[release("P", "5")],
-        facilities=[("P", "Pec", "", "", "15", "50")],
-    )
-    wkt = "POLYGON ((15 50, 15.02 50, 15.02 50.02, 15 50.02, 15 50))"
-    (tmp_path / "boundaries.csv").write_text(f'sitecode,wkt\nquadrant,"{wkt}"\ndisc,POLYGON EMPTY\n')
-    overlay = source_site_overlay(spark, raw, str(tmp_path / "boundaries.csv"))
-    areas = overlay.select("sitecode", "layer", "area_impact")
-    assert_same_rows(areas, [("quadrant", "MALE", 78.54), ("disc", "MALE", 1.0)], tolerance=0.02)
-    as_medium = pressure_from_emitters(spark, raw, thresholds_kg=(5.0, 6.0))
-    assert_same_rows(as_medium, [("quadrant", 1, 2.0, 2.0), ("disc", 1, 2.0, 2.0)])
-
-
 def test_tree_jobs_run_on_their_own_from_the_exports(spark, tmp_path, out):
     raw = write_raw(
         tmp_path / "in",
