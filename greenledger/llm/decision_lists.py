@@ -61,12 +61,12 @@ def learn_rules(examples: Examples, positive: np.ndarray) -> tuple[Rule, ...]:
     left = np.ones(len(positive), bool)
     held_out = np.arange(len(positive)) % 3 == 2
     while conditions := _grow(examples, positive, left & ~held_out):
-        rule = _prune(conditions, examples, positive, left & held_out)
-        covered = left & rule.holds(examples)
-        if not _pays(rule, positive[covered], positive[left & ~covered], len(examples)):
+        starts = (Rule(_without_implied(conditions[:length])) for length in range(1, len(conditions) + 1))
+        paying = [rule for rule in starts if _pays(rule, examples, positive, left)]
+        if not paying:
             break
-        rules.append(rule)
-        left &= ~covered
+        rules.append(_prune(paying, examples, positive, left & held_out))
+        left &= ~rules[-1].holds(examples)
     return tuple(rules)
 
 
@@ -99,21 +99,26 @@ def _best_cuts(feature: str, values: np.ndarray, positive: np.ndarray) -> list[t
     return cuts
 
 
-def _prune(conditions: list[Condition], examples: Examples, positive: np.ndarray, held_out: np.ndarray) -> Rule:
-    """The shortest start of the conditions that gets the most held-out examples right."""
+def _without_implied(conditions: list[Condition]) -> tuple[Condition, ...]:
+    """Of several bounds on one side of a feature, the last is the tightest."""
+    return tuple({(condition.feature, condition.above): condition for condition in conditions}.values())
+
+
+def _prune(starts: list[Rule], examples: Examples, positive: np.ndarray, held_out: np.ndarray) -> Rule:
+    """The shortest start of a grown rule that gets the most held-out examples right."""
 
     def worth(rule: Rule) -> int:
         hits = positive[held_out & rule.holds(examples)]
         return 2 * hits.sum() - len(hits)
 
-    return max((Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)), key=worth)
+    return max(starts, key=worth)
 
 
-def _pays(rule: Rule, covered: np.ndarray, others: np.ndarray, feature_count: int) -> bool:
+def _pays(rule: Rule, examples: Examples, positive: np.ndarray, left: np.ndarray) -> bool:
     """Whether a rule is mostly right, and by more than a search among all thresholds would find in noise."""
-    both = np.concatenate([covered, others])
-    cost = len(rule.conditions) * math.log2(2 * feature_count * len(both))
-    return 2 * covered.sum() > len(covered) and _bits(both) - _bits(covered) - _bits(others) > cost
+    covered, others = positive[left & rule.holds(examples)], positive[left & ~rule.holds(examples)]
+    cost = len(rule.conditions) * math.log2(2 * len(examples) * left.sum())
+    return 2 * covered.sum() > len(covered) and _bits(positive[left]) - _bits(covered) - _bits(others) > cost
 
 
 def _bits(labels: np.ndarray) -> float:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.columns import spare_name, unpack
@@ -28,6 +28,8 @@ def learn_quality_rules(
 ) -> tuple[Rule, ...]:
     """Learn ordered rules that reject documents like those whose `label` is 0.
 
+    The fixed rules head the list, so the learned ones are fitted to the documents that those let through.
+
     At most `max_examples` labelled documents, chosen by a hash of their key, are measured on the cluster. That
     bounds both the broadcast of their keys and the table of features that the rules are fitted to. Labels that
     are null or have no document are ignored, and a key with several labels is bad only if all say so. Without
@@ -43,7 +45,9 @@ def learn_quality_rules(
         .limit(max_examples)
     )
     examples = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    measured = with_counts(examples, "counts").select(draw, "bad", *features(F.col("counts")).values())
+    counts = F.col("counts")
+    measured = with_counts(examples, "counts").filter(~_fails_fixed_rules(counts))
+    measured = measured.select(draw, "bad", *features(counts).values())
     rows = measured.toDF("draw", "bad", *FEATURES).orderBy("draw", *FEATURES).limit(max_examples).collect()
     table = np.array([row[1:] for row in rows], float).reshape(len(rows), 1 + len(FEATURES))
     rules = learn_rules(dict(zip(FEATURES, table[:, 1:].T)), table[:, 0] == 1)
@@ -68,11 +72,14 @@ def filter_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") -
     return _with_verdict(docs, verdict, rules, text).filter(F.col(verdict)["kept"]).drop(verdict)
 
 
+def _fails_fixed_rules(counts: Column) -> Column:
+    repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
+    return (counts["n_words"] < MIN_WORDS) | repetitive
+
+
 def _with_verdict(docs: DataFrame, name: str, rules: Sequence[Rule], text: str) -> DataFrame:
     counts = F.col(name)
-    repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
-    base_failed = (counts["n_words"] < MIN_WORDS) | repetitive
-    rule = first_rule(rules, features(counts))
+    base_failed, rule = _fails_fixed_rules(counts), first_rule(rules, features(counts))
     verdict = (
         counts.withField("base_failed", base_failed)
         .withField("rejected_by", rule)
