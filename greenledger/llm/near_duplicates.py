@@ -145,8 +145,21 @@ def _verified_groups(circles: DataFrame, texts: DataFrame, similarity: Similarit
 def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The members that may still have a near duplicate in another group.
 
-    Such a pair needs an overlap of `t / (1 + t)` of their summed sizes, and of `t` of either size. A text's overlap
-    is at most its shingles that occur in any other group at all.
+    Such a pair needs an overlap of `t` of either size, and of `t / (1 + t)` of their summed sizes.
+    """
+    part, whole = Fraction(str(similarity.threshold)).as_integer_ratio()
+    bounds = _overlap_bounds(texts.join(members.select("node", "group").distinct(), "node"), similarity, scratch)
+    able = scratch.store(members.join(bounds, "node").filter(F.col("bound") * whole >= F.col("size") * part))
+    smallest = scratch.store(able.groupBy("circle").agg(F.min("size").alias("smallest")))
+    enough = F.col("bound") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
+    return able.join(smallest, "circle").filter(enough)
+
+
+def _overlap_bounds(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """For each `node`, a `bound` on its overlap with any text of another `group`.
+
+    It cannot share the shingles that it alone has, nor more than its whole group shares. Both are plain counts,
+    so a shingle that many texts have is summed up inside the tasks and never joined.
     """
 
     def list_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,17 +169,21 @@ def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity, sc
             lists = pa.ListArray.from_arrays(borders, np.concatenate(units).view(np.int64))
             yield pa.record_batch({"node": batch["node"], "group": batch["group"], "units": lists})
 
-    bags = texts.join(members.select("node", "group").distinct(), "node")
-    bags = scratch.store(bags.mapInArrow(list_units, "node long, group long, units array<long>"))
+    def if_only(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    bags = scratch.store(texts.mapInArrow(list_units, "node long, group long, units array<long>"))
     units = bags.select("node", "group", F.explode("units").alias("unit"))
-    foreign = scratch.store(_in_several_groups(units, "unit"))
-    common = units.join(foreign, "unit", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
+    holders = units.groupBy("unit").agg(if_only("group"), if_only("node"))
+    private = scratch.store(holders.groupBy("group", "node").agg((-F.count("*")).alias("units")))
 
-    part, whole = Fraction(str(similarity.threshold)).as_integer_ratio()
-    able = scratch.store(members.join(common, "node").filter(F.col("common") * whole >= F.col("size") * part))
-    smallest = scratch.store(able.groupBy("circle").agg(F.min("size").alias("smallest")))
-    enough = F.col("common") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
-    return able.join(smallest, "circle").filter(enough)
+    def less_private(key: str, held: DataFrame) -> DataFrame:
+        return held.union(private.select(key, "units")).groupBy(key).agg(F.sum("units").alias(f"{key}_shares"))
+
+    of_node = less_private("node", bags.select("node", F.size("units").alias("units")))
+    of_group = less_private("group", units.drop("node").distinct().select("group", F.lit(1).alias("units")))
+    nodes = bags.select("node", "group").distinct().join(of_node, "node").join(scratch.store(of_group), "group")
+    return nodes.select("node", F.least("node_shares", "group_shares").alias("bound"))
 
 
 def _cross_tiles(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
