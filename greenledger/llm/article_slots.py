@@ -20,6 +20,7 @@ class Template:
     def __init__(self, tokens: Iterable[Mapping] = ()):
         tokens = list(tokens)
         self.fixed_text = {token["token"] for token in tokens if token["is_text"]}
+        self.rotating = {token["token"] for token in tokens if token["rotates"]}
         self.repeats = {token["token"]: token["repeats"] for token in tokens if not token["is_text"]}
         self.usual_chars = Counter({token["token"]: token["chars"] for token in tokens if not token["is_text"]})
         for token in tokens:
@@ -41,7 +42,7 @@ def article_text(outline: Outline, template: Template) -> str:
     region = _heaviest_region(outline, _weights(outline, slots, records, template), records)
     titles = {element for element in (region.parent or region).children if element.tag == "h1"}
     inside = _with_descendants(outline, {region} | titles)
-    blocks = [block for block in slots if block.element in inside]
+    blocks = _without_stock_text([block for block in slots if block.element in inside], template)
     return " ".join(block.text for block in _without_comments(outline, blocks, records & inside))
 
 
@@ -59,7 +60,7 @@ def _subtree_sums(outline: Outline, own: Counter) -> Counter:
 
 
 def _furniture(outline: Outline) -> set[Element]:
-    """What the markup calls furniture, unless it wraps the page: the main element, or the title and most text."""
+    """What the markup calls furniture, unless it wraps the page or is the title in an article's own header."""
     chars = Counter()
     for block in outline.blocks:
         chars[block.element] += block.unlinked_chars
@@ -69,7 +70,10 @@ def _furniture(outline: Outline) -> set[Element]:
     def wraps_page(element: Element) -> bool:
         return element.tag in _WRAPPERS and landmarks[element] > 0 and 2 * chars[element] > chars[outline.elements[0]]
 
-    return _with_descendants(outline, {each for each in outline.elements if each.furniture and not wraps_page(each)})
+    named = _with_descendants(outline, {each for each in outline.elements if each.furniture and not wraps_page(each)})
+    articles = (each for each in outline.elements if each.tag == "article" and each not in named)
+    headers = (part for article in articles for part in article.children)
+    return named - {title for header in headers for title in header.children if title.tag == "h1"}
 
 
 def _is_menu_item(block: Block) -> bool:
@@ -116,8 +120,17 @@ def _heaviest_region(outline: Outline, weights: Counter, records: set[Element])
     return region
 
 
+def _without_stock_text(blocks: list[Block], template: Template) -> list[Block]:
+    """Leave out the named slots that rotate among a few texts, unless they are most of what there is."""
+    stock = {block for block in blocks if block.element.role in template.rotating and block.element.label}
+    stock = {block for block in stock if block.element.tag not in HEADINGS}
+    if 2 * sum(len(block.text) for block in stock) > sum(len(block.text) for block in blocks):
+        return blocks
+    return [block for block in blocks if block not in stock]
+
+
 def _without_comments(outline: Outline, blocks: list[Block], records: set[Element]) -> list[Block]:
-    """Cut off records at the end that are articles of their own, or that start with a byline and go on."""
+    """Cut off records at the end that are untitled articles of their own, or that start with a byline and go on."""
     outermost: dict[Element | None, Element] = {}
     for element in outline.elements:
         if element.parent in outermost or (element in records and element.tag in ("article", "div", "li", "section")):
@@ -130,7 +143,8 @@ def _without_comments(outline: Outline, blocks: list[Block], records: set[Elemen
             start -= 1
         first, last = blocks[start], blocks[end - 1]
         has_byline = len(first.text) <= _BYLINE_CHARS and first.element.tag not in HEADINGS
-        if not (record.tag == "article" or (has_byline and first.element.role != last.element.role)):
+        is_post = record.tag == "article" and first.element.tag != "h1"
+        if not (is_post or (has_byline and first.element.role != last.element.role)):
             break
         end = start
     return blocks[:end] or blocks

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from greenledger.functions.numbers import sum_where
 from greenledger.llm.article_slots import Template, article_text
 from greenledger.llm.batches import bounded_slices
 from greenledger.llm.columns import text_or_empty
@@ -27,6 +28,8 @@ MIN_PAGES = 4
 MIN_SHARE = 0.1
 # A class is ordered if its tokens come in the same order on this share of its pages.
 MIN_ORDERED = 0.9
+# A slot rotates among stock texts, as adverts do, if at least this share of its text is on other pages too.
+MIN_STOCK = 0.8
 
 _HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKEN = {"token": pa.int64(), "parent": pa.int64(), "is_text": pa.bool_(), "count": pa.int64(), "chars": pa.int64()}
@@ -65,8 +68,8 @@ def deduce_templates(
     """One row per `host` with its `template`, from all its pages; copies of a page count once.
 
     The template lists each token with its `parent` element, its `class`, the class that this is `nested_in`, whether
-    it `repeats` there, and the `chars` that it holds on a page that has the element. Each of its tokens is on
-    `min_share` of the pages, so it is at most `1 / min_share` times as long as the outline of an average page.
+    it `repeats` there, whether its text `rotates`, and the `chars` that it holds on a page that has the element. Each
+    token is on `min_share` of the pages, so a template is at most `1 / min_share` times an average page's tokens.
     """
     with Scratch() as scratch:
         outlines = _outlines(_with_host(pages.select(url, text_or_empty(html)).toDF("url", "html")))
@@ -80,7 +83,7 @@ def deduce_templates(
         valid = F.col("ordered") & nested & ~F.min("is_text").over(members)
         # A class that fails falls apart into its elements, each with the text that always comes with it.
         fixed = F.col("valid") | F.isnull("encloser")
-        fields = F.struct("token", "parent", "is_text", "class", "nested_in", "repeats", "chars")
+        fields = F.struct("token", "parent", "is_text", "class", "nested_in", "repeats", "rotates", "chars")
         return materialize(
             tokens.withColumns({"valid": valid, "nested_in": F.min("encloser").over(members)})
             .filter(~F.col("is_text") | fixed)
@@ -124,9 +127,12 @@ def _frequent_tokens(
         (F.min("count") < F.max("count")).alias("varies"),
         F.sum("chars").alias("chars"),
     )
+    tokens = scratch.store(tokens)
+    rotates = sum_where(F.col("pages") > 1, "chars") > MIN_STOCK * F.sum("chars")
+    slots = tokens.filter("is_text").groupBy("host", F.col("parent").alias("token")).agg(rotates.alias("rotates"))
     hosts = scratch.store(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
     common = skew_join(tokens.filter(F.col("pages") >= min_pages), hosts, "host")
-    return common.filter(F.col("pages") >= min_share * F.col("host_pages"))
+    return common.filter(F.col("pages") >= min_share * F.col("host_pages")).join(slots, ["host", "token"], "left")
 
 
 def _order_of_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
