@@ -21,6 +21,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         file_system, path = self._resolve()
@@ -61,13 +66,17 @@ class Location:
 
     def contains(self, other: "Location") -> bool:
         """Whether `other` is this location or lies beneath it."""
-        return other._qualified().startswith(self._qualified())
+        return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
     def write_text(self, text: str = "") -> None:
+        """Write a small text file here, creating its folders."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file here, creating its folders."""
         file_system, path = self._resolve()
         with closing(file_system.create(path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def publish(self, write: Callable[[str], None]) -> Callable[[], None]:
         """Have `write` fill a new folder, and only once that is whole, put it in this place.
@@ -121,10 +130,6 @@ class Location:
         if file_system.exists(destination) or not file_system.rename(source, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def _qualified(self) -> str:
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
-
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

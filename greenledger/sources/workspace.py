@@ -1,7 +1,10 @@
 """Working space in the folder that all executors share."""
 
+import io
 import uuid
+import zipfile
 from collections.abc import Callable
+from importlib.resources import files
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from greenledger.session import checkpoint_folder
 from greenledger.sources.locations import Location
 
+_LIBRARY_ARCHIVE = "greenledger-library.zip"
+
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """A path in the shared folder that nothing has used yet."""
@@ -52,3 +57,22 @@ def materialize(df: DataFrame) -> DataFrame:
     The table outlives lost executors, cuts the lineage, and tells later joins its true size.
     """
     return Scratch().store(df)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python tasks can import it."""
+    context = spark.sparkContext
+    if any(file.endswith(_LIBRARY_ARCHIVE) for file in context.listFiles):
+        return
+    packed, folders = io.BytesIO(), [("greenledger", files("greenledger"))]
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, folder in folders:
+            for entry in folder.iterdir():
+                if entry.is_dir():
+                    folders.append((f"{name}/{entry.name}", entry))
+                elif entry.name.endswith(".py"):
+                    archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+    target = new_folder(spark, "library")
+    target.make_temporary_folder()
+    (target / _LIBRARY_ARCHIVE).write_bytes(packed.getvalue())
+    context.addPyFile((target / _LIBRARY_ARCHIVE).uri())

@@ -1,9 +1,12 @@
 """CSV, raw inputs, the output store and the shared folder."""
 
 import csv
+import sys
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -13,7 +16,7 @@ from greenledger.sources.locations import Location
 from greenledger.sources.raw import SINGLE_LINE_SETTING, InputError, check_raw, read_raw
 from greenledger.sources.schemas import text_schema
 from greenledger.sources.store import OutputStore
-from greenledger.sources.workspace import Scratch, materialize
+from greenledger.sources.workspace import Scratch, materialize, ship_library
 from tests.support import assert_same_rows, frame, rows_of, write_raw
 
 AWKWARD_TEXTS = [
@@ -154,3 +157,13 @@ def test_scratch_tables_go_when_freed_and_others_stay(spark):
         scratch.free(first, lasting)
         assert [exists(table) for table in (first, second, lasting)] == [False, True, True]
     assert [exists(table) for table in (second, lasting)] == [False, True]
+
+
+def test_the_library_is_shipped_once_and_whole(spark):
+    def modules(batches):
+        (archive,) = (entry for entry in sys.path if entry.endswith("greenledger-library.zip"))
+        yield pa.record_batch({"name": zipfile.ZipFile(archive).namelist()})
+
+    for _ in range(2):
+        ship_library(spark)
+    assert ("greenledger/sources/workspace.py",) in rows_of(spark.range(0, 1, 1, 1).mapInArrow(modules, "name string"))
