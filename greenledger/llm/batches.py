@@ -1,18 +1,28 @@
 """Texts inside a task: Arrow batches of bounded size, split into words without a Python call per word."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from greenledger.sources.workspace import ship_library
 
 # What a task works on at a time; a longer text is taken whole, on its own.
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 2048
 
 
+def map_batches(df: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """`df.mapInArrow`, for work that needs this package on the executors."""
+    ship_library(df.sparkSession)
+    return df.mapInArrow(work, schema)
+
+
 def bounded_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """All rows of the batches, in slices that hold about `SLICE_BYTES` in the given text columns."""
     for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenledger.functions.numbers import sum_where
 from greenledger.llm.article_slots import Template, article_text
-from greenledger.llm.batches import bounded_slices
+from greenledger.llm.batches import bounded_slices, map_batches
 from greenledger.llm.columns import text_or_empty
 from greenledger.llm.page_outline import Outline
 from greenledger.operators.joins import skew_join
@@ -58,7 +58,7 @@ def extract_main_text(
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     schema = rows.select("page_id", "url").schema.add("text", "string")
-    extracted = skew_join(rows, templates, "host", "left").mapInArrow(extract, schema)
+    extracted = map_batches(skew_join(rows, templates, "host", "left"), extract, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -114,7 +114,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
         for batch in bounded_slices(batches, "html"):
             yield pa.record_batch([batch["host"], list(map(tokens_of, batch["html"].to_pylist()))], schema=_OUTLINES)
 
-    return pages.select("host", "html").dropna().mapInArrow(read, from_arrow_schema(_OUTLINES))
+    return map_batches(pages.select("host", "html").dropna(), read, from_arrow_schema(_OUTLINES))
 
 
 def _frequent_tokens(

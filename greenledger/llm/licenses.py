@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from greenledger.llm.batches import Words, band_keys, bounded_slices, offsets_of, places_within, scramble
+from greenledger.llm.batches import Words, band_keys, bounded_slices, map_batches, offsets_of, places_within, scramble
 from greenledger.llm.license_notices import NOTICES
 
 SHINGLE_WORDS = 3
@@ -59,7 +59,7 @@ def scan_licenses(
             yield pa.record_batch({"doc_id": batch["doc_id"], "matches": matches})
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    scanned = rows.mapInArrow(scan, rows.select("doc_id").schema.add("matches", from_arrow_type(_MATCHES)))
+    scanned = map_batches(rows, scan, rows.select("doc_id").schema.add("matches", from_arrow_type(_MATCHES)))
     return scanned.select("doc_id", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.bag_minhash import overlaps, shingle_bags, signatures
-from greenledger.llm.batches import band_keys, bounded_slices, offsets_of
+from greenledger.llm.batches import band_keys, bounded_slices, map_batches, offsets_of
 from greenledger.operators.components import group_leaders
 from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import Scratch, materialize
@@ -107,7 +107,7 @@ def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
             columns = {"bag": [bag.digest() for bag in bags], "size": [bag.size() for bag in bags], "bands": list(keys)}
             yield pa.record_batch({"node": batch["node"], **columns})
 
-    return rows.mapInArrow(sign, "node long, bag binary, size long, bands array<long>")
+    return map_batches(rows, sign, "node long, bag binary, size long, bands array<long>")
 
 
 def _circles(distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -172,7 +172,7 @@ def _overlap_bounds(texts: DataFrame, similarity: Similarity, scratch: Scratch)
     def if_only(name: str) -> Column:
         return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
-    bags = scratch.store(texts.mapInArrow(list_units, "node long, group long, units array<long>"))
+    bags = scratch.store(map_batches(texts, list_units, "node long, group long, units array<long>"))
     units = bags.select("node", "group", F.explode("units").alias("unit"))
     holders = units.groupBy("unit").agg(if_only("group"), if_only("node"))
     private = scratch.store(holders.groupBy("group", "node").agg((-F.count("*")).alias("units")))

@@ -13,6 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenledger.llm.batches import map_batches
 from greenledger.llm.scans import prefix_scan
 from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import materialize
@@ -80,5 +81,5 @@ def _search(blocks: DataFrame, separator: int, dtype: str, block_tokens: int) ->
             ends = pa.array([np.append(ends, stop) if cut_off else ends], pa.list_(pa.int64()))
             yield pa.record_batch({"file": [block["file"]], "first": [first], "ends": ends, "cut_off": [cut_off]})
 
-    found = blocks.mapInArrow(search, "file string, first long, ends array<long>, cut_off boolean")
+    found = map_batches(blocks, search, "file string, first long, ends array<long>, cut_off boolean")
     return found.withColumns({"docs": F.size("ends"), "last_end": F.array_max("ends")})
