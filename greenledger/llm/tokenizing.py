@@ -4,7 +4,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from greenledger.llm.batches import Words, bounded_slices
+from greenledger.llm.batches import Words, bounded_slices, map_batches
 
 ID_BYTES = 4
 # A worker remembers the ids of at most so many words, of at most so many characters.
@@ -51,15 +51,18 @@ def tokenize(
     A null text counts as empty, so its `ids` are `end_id` alone.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    end = end_id.to_bytes(ID_BYTES, "little")
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
-        for batch in bounded_slices(batches, "text"):
-            ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    return rows.mapInArrow(encode, rows.select("doc_id", F.lit(end).alias("ids")).schema)
+    encode = partial(tokenize_batches, vocabulary=vocabulary, end_id=end_id)
+    return map_batches(rows, encode, rows.select("doc_id").schema.add("ids", "binary"))
+
+
+def tokenize_batches(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """What `tokenize` does within a task, for a step that goes on with the ids in the same Python worker."""
+    encoder, end = _encoder(vocabulary), end_id.to_bytes(ID_BYTES, "little")
+    for batch in bounded_slices(batches, "text"):
+        ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
 class _Encoder:
