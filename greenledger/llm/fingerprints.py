@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from greenledger.llm.columns import computed_once, words_of
 
 SAMPLES = 64
-# Hexadecimal digits kept of each sample; different samples agree by chance once in 65,536 times.
-SAMPLE_DIGITS = 4
+# What is kept of each sample; different samples agree by chance once in 65,536 times.
+SAMPLE_BYTES = 2
 # The least value times the document's words is a standard exponential: above this once in 500 million times.
 _HOPELESS = 20
 
@@ -22,7 +22,7 @@ _HOPELESS = 20
 def fingerprint(
     docs: DataFrame, samples: int = SAMPLES, keys: Sequence[str] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
-    """The `keys` and the `fingerprint` of each whole text, in hexadecimal.
+    """The `keys` and the `fingerprint` of each whole text, two bytes to a sample.
 
     Equal texts have equal fingerprints, and so do all texts without words, null included. Repeated rows give one
     row, while different texts under one key, null or not, each give their own. Other columns are left out. The
@@ -32,18 +32,17 @@ def fingerprint(
     terms = _count_terms(docs.select(computed_once(document).alias("document"), F.col(text).alias("text")))
     least = terms.groupBy("document").agg(F.array(*(F.min(_rank(place)) for place in range(samples))).alias("ranks"))
     # A rank is a function of the sampled term and step, and so stands for them.
-    digits = F.transform("ranks", lambda rank: F.substring(F.hex(F.xxhash64(rank)), -SAMPLE_DIGITS, SAMPLE_DIGITS))
-    return least.select("document.keys.*", F.array_join(digits, "").alias("fingerprint"))
+    digits = F.transform("ranks", lambda rank: F.right(F.hex(F.xxhash64(rank)), F.lit(2 * SAMPLE_BYTES)))
+    return least.select("document.keys.*", F.unhex(F.array_join(digits, "")).alias("fingerprint"))
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of samples in which two fingerprints agree, which estimates their generalised Jaccard similarity."""
 
     def agrees(start: Column) -> Column:
-        ours, theirs = (F.substring(digits.cast("binary"), start, SAMPLE_DIGITS) for digits in (first, second))
-        return ours == theirs
+        return F.substring(first, start, SAMPLE_BYTES) == F.substring(second, start, SAMPLE_BYTES)
 
-    starts = F.sequence(F.lit(1), F.length(first), F.lit(SAMPLE_DIGITS))
+    starts = F.sequence(F.lit(1), F.length(first), F.lit(SAMPLE_BYTES))
     return F.array_size(F.filter(starts, agrees)) / F.array_size(starts)
 
 
@@ -69,8 +68,8 @@ def _rank(place: int) -> Column:
 
     With r and c drawn from Gamma(2, 1) and b uniform, the step is t = floor(ln(weight) / r + b) and the value is
     c / exp(r * (t + 1 - b)). Here r = -ln(u1 * u2) and b = -ln(u1) / r, which is uniform and independent of r. The
-    value is then c * u2 * (u1 * u2) ** t, and the first steps, where most terms stay, need no logarithm. Nor does c,
-    unless its lower bound 1 - u3 * u4 leaves the term a chance.
+    value is then c * u2 * (u1 * u2) ** t, and the first two steps, where most terms stay, need no logarithm. Nor
+    does c, unless its lower bound 1 - u3 * u4 leaves the term a chance.
     """
 
     def uniform(seed: int, shift: int) -> str:
@@ -79,8 +78,8 @@ def _rank(place: int) -> Column:
     u1, u2, u3, u4 = uniform(~place, 0), *(uniform(place, shift) for shift in (0, 21, 42))
     step = f"({u1} * {u2})"
     decay = f"{u2} * pow({step}, floor(ln({u2} * weight) / -ln({step})) + 1)"
-    for early in (f"{u2} * {step} * {step}", f"{u2} * {step}", u2):
+    for early in (f"{u2} * {step}", u2):
         decay = f"if({early} * weight < 1, {early}, {decay})"
     least_decay = f"if({u2} * weight < 1, {u2}, {step} * least({u2}, 1 / weight))"
     hopeful = f"(1 - {u3} * {u4}) * {least_decay} * words < {_HOPELESS}"
-    return F.expr(f"if({hopeful}, -ln({u3} * {u4}) * {decay}, NULL)")
+    return F.expr(f"if({hopeful}, float(-ln({u3} * {u4}) * {decay}), NULL)")
