@@ -5,9 +5,9 @@
    buckets with the same best-connected member are merged into that member's *circle*.
 3. A circle is verified exactly in one task. A large one is cut into blocks that each get the central member
    too, which settles a group of any number of mutual copies in linear work.
-4. Where a large circle still holds several classes, an exact bound removes the members that share too little
-   with other classes, as when all they have in common is boilerplate. What is left outside the largest class is
-   compared with the rest, block against block. Only this remainder costs more than linear work.
+4. Where a large circle still holds several classes, what lies outside the largest is compared with the rest, block
+   against block. If that is much, an exact bound first removes the members that share too little with other
+   classes, as when all they have in common is boilerplate. Only what it leaves can cost more than linear work.
 
 No bucket is capped, no pair of documents is ever a row, and a task returns at most one link per text.
 """
@@ -31,6 +31,8 @@ from greenledger.sources.workspace import Scratch, materialize
 # A circle is first cut into this many blocks, and then its blocks grow to this many times their least size.
 _BLOCK_GROWTH = 16
 _BLOCK_SHINGLES = 500_000
+# Sending each text to so few tiles costs less than counting its shingles for the bound would.
+_CHEAP_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -131,12 +133,15 @@ def _verified_groups(circles: DataFrame, texts: DataFrame, similarity: Similarit
     links = _verify(members.withColumn("tile", F.explode(tiles)), texts, similarity)
     groups = scratch.store(group_leaders(links, scratch))
 
-    crowds = _with_group(members.filter(F.col("blocks") > 1), groups)
-    divided = scratch.store(_in_several_groups(crowds, "circle"))
-    if divided.isEmpty():
+    crowds = scratch.store(_with_group(members.filter(F.col("blocks") > 1), groups))
+    layout = scratch.store(_layout(crowds, similarity))
+    if layout.isEmpty():
         return groups
-    hopeful = _could_link(scratch.store(crowds.join(divided, "circle", "left_semi")), texts, similarity, scratch)
-    links = scratch.store(_verify(_cross_tiles(hopeful, similarity, scratch), texts, similarity, label="group"))
+    if not (costly := layout.filter(F.col("outside") > _CHEAP_BLOCKS)).isEmpty():
+        hopeful = _could_link(crowds.join(costly, "circle", "left_semi"), texts, similarity, scratch)
+        crowds = crowds.join(costly, "circle", "left_anti").unionByName(hopeful)
+        layout = scratch.store(_layout(crowds, similarity))
+    links = scratch.store(_verify(_cross_tiles(crowds, layout), texts, similarity, label="group"))
     if links.isEmpty():
         return groups
     return group_leaders(links.unionByName(groups.select("node", "group").toDF("a", "b")), scratch)
@@ -152,7 +157,7 @@ def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity, sc
     able = scratch.store(members.join(bounds, "node").filter(F.col("bound") * whole >= F.col("size") * part))
     smallest = scratch.store(able.groupBy("circle").agg(F.min("size").alias("smallest")))
     enough = F.col("bound") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
-    return able.join(smallest, "circle").filter(enough)
+    return able.join(smallest, "circle").filter(enough).select(*members.columns)
 
 
 def _overlap_bounds(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -186,8 +191,8 @@ def _overlap_bounds(texts: DataFrame, similarity: Similarity, scratch: Scratch)
     return nodes.select("node", F.least("node_shares", "group_shares").alias("bound"))
 
 
-def _cross_tiles(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Tiles in which each member outside a circle's largest group meets every other member."""
+def _layout(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each circle of several groups, the largest as `main`, and the number of blocks `inside` and `outside` it."""
     parts = members.groupBy("circle", "group").agg(F.count("*").alias("docs"), F.sum("size").alias("size"))
     main = F.max(F.struct("docs", "size", "group"))
     layout = parts.groupBy("circle").agg(
@@ -195,11 +200,16 @@ def _cross_tiles(members: DataFrame, similarity: Similarity, scratch: Scratch) -
         _block_count(main["docs"], main["size"], similarity).alias("inside"),
         _block_count(F.sum("docs") - main["docs"], F.sum("size") - main["size"], similarity).alias("outside"),
     )
+    return layout.filter(F.col("outside") > 0)
+
+
+def _cross_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles in which each member outside a circle's largest group meets every other member."""
     inside, outside, in_main = F.col("inside"), F.col("outside"), F.col("group") == F.col("main")
     own = F.when(in_main, outside + _block(inside)).otherwise(_block(outside))
     partners = F.sequence(F.lit(0), F.when(in_main, outside).otherwise(outside + inside) - 1)
     return (
-        members.join(scratch.store(layout.filter(outside > 0)), "circle")
+        members.join(layout, "circle")
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.least(own, "partner") * (outside + inside) + F.greatest(own, "partner"))
     )
