@@ -15,7 +15,6 @@ from greenledger.functions.geometry import EARTH_RADIUS_M, earth_centred
 from greenledger.functions.numbers import or_zero, ratio
 from greenledger.functions.wkt import parse_polygon, ring_edges
 from greenledger.operators.joins import skew_join
-from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import materialize
 
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)

@@ -81,7 +81,10 @@ RAW_THREAT_ANSWERS = {
     "code_level_counts": Answer([("L1", False, 4, 3), ("L2", False, 3, 1), ("L2", True, 4, 3), ("L3", True, 2, 1)]),
     "site_impact_coverage": Answer([("CZ", 3, 2, 2, 5, 1), ("DE", 0, 0, 0, 3, 1), ("FR", 1, 0, 1, 0, 0)]),
     "threat_taxonomy_rollup": Answer(
-        [("A", 0, 5, 2), ("A01", 2, 4, 2), ("A01.02", 2, 2, 1), ("A02", 1, 1, 1), ("H01", 1, 1, 1), ("J03.08.", 0, 0, 0)]
+        [
+            *(("A", 0, 5, 2), ("A01", 2, 4, 2), ("A01.02", 2, 2, 1), ("A02", 1, 1, 1)),
+            *(("H01", 1, 1, 1), ("J03.08.", 0, 0, 0)),
+        ]
     ),
     "threat_cooccurrence": Answer([("A01.02", "A02", 1, 1, 1, 3.0)]),
     "site_threat_counts_stream": Answer([("CZ1", 3, 2, 1), ("CZ2", 5, 3, 1), ("DE1", 3, 1, 1), ("FR1", 2, 0, 0)]),
