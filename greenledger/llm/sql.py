@@ -80,7 +80,7 @@ ARTICLE_ELEMENT_TEXTS = r"""
 SELECT page_id, url, text, length(text) AS n_chars FROM (
     SELECT page_id, url, coalesce(html, '').regexp_extract('(?s)<article>(.*)</article>', 1)
         .regexp_replace('</?b>', '', 'g').regexp_replace('(<[^>]*>|\s)+', ' ', 'g')
-        .replace('&quot;', '"').replace('&amp;', '&').ltrim().rtrim() AS text
+        .regexp_replace('&quot;?', '"', 'g').regexp_replace('&amp;?', '&', 'g').ltrim().rtrim() AS text
     FROM pages
 )
 """
