@@ -17,8 +17,7 @@ MIN_SENTENCE_CHARS = 20
 
 _QUOTE_MARKS = r"^[\h>]*+"
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\h*:\h*$"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|(?<=[。！？])"
-_NOT_SPELLING = r"[^\p{L}\p{N}]+"
+_FULL_STOPS = ".!?。！？"
 
 
 def link_conversations(
@@ -72,10 +71,9 @@ def _parse(rows: DataFrame) -> DataFrame:
 
     def paragraph(start: Column, number: Column) -> Column:
         own = F.slice(lines, start + 1, F.get(starts, number + 1) - start)
-        joined = F.lower(F.array_join(own["line"], " "))
-        return F.struct(own[0]["level"].alias("level"), joined.alias("text"), _spelling(joined).alias("spelling"))
+        return F.struct(own[0]["level"].alias("level"), _sentences(own["line"]).alias("sentences"))
 
-    spelled = F.filter(F.transform(starts, paragraph), lambda each: each["spelling"] != "")
+    spelled = F.filter(F.transform(starts, paragraph), lambda each: _spelling(each["sentences"]) != "")
     own_lines = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["line"], "\n")
     return (
         rows.withColumn("marked", computed_once(F.transform(F.split("text", r"\r\n?|\n"), mark)))
@@ -88,22 +86,29 @@ def _parse(rows: DataFrame) -> DataFrame:
     )
 
 
-def _spelling(text: Column) -> Column:
-    return F.regexp_replace(text, _NOT_SPELLING, "")
+def _sentences(lines: Column) -> Column:
+    """The lower-cased letters and digits of each sentence; spaces go first, which spares the pattern most matches."""
+    unspaced = F.lower(F.replace(F.array_join(lines, ""), F.lit(" ")))
+    return F.split(F.regexp_replace(unspaced, rf"[^a-z\p{{L}}\p{{N}}{_FULL_STOPS}]+", ""), f"[{_FULL_STOPS}]")
+
+
+def _spelling(sentences: Column) -> Column:
+    return F.array_join(sentences, "")
 
 
 def _contexts(paragraphs: Column) -> Column:
     """For each level, a hash of all that stands at that level."""
 
     def whole_level(level: Column) -> Column:
-        return F.xxhash64(F.array_join(F.filter(paragraphs, lambda each: each["level"] == level)["spelling"], ""))
+        own = F.filter(paragraphs, lambda each: each["level"] == level)
+        return F.xxhash64(_spelling(F.flatten(own["sentences"])))
 
     return F.map_from_entries(F.transform(F.array_distinct(paragraphs["level"]), lambda n: F.struct(n, whole_level(n))))
 
 
 def _passages(paragraph: Column) -> Column:
     """A paragraph as a whole, with and without what it quotes in turn, and its sentences, for trimmed quotes."""
-    level, whole = paragraph["level"], paragraph["spelling"]
+    level, whole = paragraph["level"], _spelling(paragraph["sentences"])
     context = F.try_element_at(F.col("contexts"), level + 1)
 
     def passage(spelling: Column, *within: Column) -> Column:
@@ -114,7 +119,7 @@ def _passages(paragraph: Column) -> Column:
             F.lit(bool(within)).alias("in_context"),
         )
 
-    sentences = F.transform(F.split(paragraph["text"], _SENTENCE_BREAK), lambda text: passage(_spelling(text)))
+    sentences = F.transform(paragraph["sentences"], lambda sentence: passage(sentence))
     wholes = F.array(passage(whole), F.when(context.isNotNull(), passage(whole, context)))
     return F.concat(F.array_compact(wholes), F.filter(sentences, lambda each: each["chars"] >= MIN_SENTENCE_CHARS))
 
