@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from greenledger.operators.joins import skew_join
 from greenledger.operators.sizing import spread
-from greenledger.sources.workspace import materialize
+from greenledger.sources.workspace import Scratch, materialize
 
 # Each pass repeats the extensions of the passes before it, so the state is stored after this many.
 _PASSES_PER_STORE = 3
@@ -39,25 +39,28 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataF
     distinct = baskets.groupBy(ranks.alias("later")).agg(F.count("*").alias("baskets"))
     holders = materialize(spread(distinct, "later")).withColumn("itemset", F.array().cast("array<int>"))
 
-    found = []
-    for size in itertools.count(1):
-        holders = holders.select("*", F.posexplode("later").alias("place", "item")).select(
-            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
-            "baskets",
-            F.concat("itemset", F.array("item")).alias("itemset"),
-        )
-        counts = holders.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
-        if size == 1:
-            found.append(counts)
-            continue
-        frequent = materialize(counts.filter(F.col("baskets") >= min_baskets))
-        found.append(frequent)
-        # A larger set needs all of its `size + 1` subsets to be frequent.
-        if frequent.count() <= size:
-            break
-        holders = skew_join(holders.filter(F.size("later") > 0), frequent, "itemset", "left_semi")
-        if size % _PASSES_PER_STORE == 0:
-            holders = materialize(holders)
+    found, spent = [], None
+    with Scratch() as scratch:
+        for size in itertools.count(1):
+            holders = holders.select("*", F.posexplode("later").alias("place", "item")).select(
+                F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+                "baskets",
+                F.concat("itemset", F.array("item")).alias("itemset"),
+            )
+            counts = holders.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+            if size == 1:
+                found.append(counts)
+                continue
+            frequent = materialize(counts.filter(F.col("baskets") >= min_baskets))
+            found.append(frequent)
+            # A larger set needs all of its `size + 1` subsets to be frequent.
+            if frequent.count() <= size:
+                break
+            holders = skew_join(holders.filter(F.size("later") > 0), frequent, "itemset", "left_semi")
+            if size % _PASSES_PER_STORE == 0:
+                holders = scratch.store(holders)
+                scratch.free(spent)
+                spent = holders
 
     names = F.transform("itemset", lambda rank: F.element_at(vocabulary, rank))
     return reduce(DataFrame.unionByName, found).select(F.sort_array(names).alias("items"), "baskets")
