@@ -91,14 +91,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with its columns unchanged.
 
-    Of several rows with the class's key, that with the least text stays. Rows with a null key stay once per text.
+    Of several rows with the class's key, a hash of the text picks one. Rows with a null key stay once per text.
     """
-    kept = near_duplicate_classes(docs, similarity, key, text).filter("kept").select("doc_id").dropna().distinct()
-    rows = docs.select(F.col(key).cast("long"), text, F.struct("*")).toDF("doc_id", "text", "row")
-    identity = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), F.isnull("doc_id").alias("keyless")
-    once = rows.groupBy(*identity).agg(F.min_by("row", F.struct("text")).alias("row"))
-    marked = once.join(kept.withColumn("kept", F.lit(True)), "doc_id", "left")
-    return marked.filter(F.col("kept") | F.col("keyless")).select("row.*")
+    rows = docs.select(F.col(key).cast("long"), F.xxhash64(text), F.struct("*")).toDF("doc_id", "version", "row")
+    identity = F.struct("doc_id", F.when(F.isnull("doc_id"), F.col("version")).alias("version")).alias("identity")
+    kept = near_duplicate_classes(docs, similarity, key, text).filter(F.col("doc_id") == F.col("class_id"))
+    kept = kept.withColumn("version", F.lit(None).cast("long")).select(identity, "kept").distinct()
+    # Grouped and joined by the same column, the texts are shuffled once.
+    once = rows.groupBy(identity).agg(F.min_by("row", "version").alias("row"))
+    return once.join(kept, "identity", "left").filter(F.col("kept") | F.isnull("identity.doc_id")).select("row.*")
 
 
 def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
