@@ -19,8 +19,15 @@ SLICE_ROWS = 2048
 
 def map_batches(df: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
     """`df.mapInArrow`, for work that needs this package on the executors."""
+
+    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # A worker outlives its task, and its allocators would sit on the freed memory while it waits.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(work_and_release, schema)
 
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from greenledger.llm.batches import Words, bounded_slices, map_batches
 
 ID_BYTES = 4
-# A worker remembers the ids of at most so many words, of at most so many characters.
+# A task remembers the ids of at most so many words, of at most so many characters.
 REMEMBERED_WORDS = 690_000
 REMEMBERED_LENGTH = 32
 
@@ -59,7 +59,7 @@ def tokenize_batches(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """What `tokenize` does within a task, for a step that goes on with the ids in the same Python worker."""
-    encoder, end = _encoder(vocabulary), end_id.to_bytes(ID_BYTES, "little")
+    encoder, end = _Encoder(vocabulary), end_id.to_bytes(ID_BYTES, "little")
     for batch in bounded_slices(batches, "text"):
         ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
@@ -108,8 +108,3 @@ class _Encoder:
 
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-
-
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
-    return _Encoder(vocabulary)

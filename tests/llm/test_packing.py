@@ -25,14 +25,19 @@ def plain() -> Tokenizer:
     return Tokenizer.from_file(Vocabulary.word_bpe().path)
 
 
+@pytest.fixture(scope="module")
+def by_word():
+    return tokenizing._Encoder(Vocabulary.word_bpe())
+
+
 def ids_of(packed: bytes) -> list[int]:
     return np.frombuffer(packed, "<u4").tolist()
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join)), min_size=1))
-def test_encoding_by_word_equals_encoding_the_text(plain, texts):
-    found = tokenizing._encoder(Vocabulary.word_bpe()).encode(pa.array(texts, pa.string())).to_pylist()
+def test_encoding_by_word_equals_encoding_the_text(plain, by_word, texts):
+    found = by_word.encode(pa.array(texts, pa.string())).to_pylist()
     assert list(map(ids_of, found)) == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
