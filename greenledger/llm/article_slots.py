@@ -8,6 +8,8 @@ from greenledger.llm.page_outline import HEADINGS, Block, Element, Outline
 # The tags that may enclose an article, and those of them that say so.
 _WRAPPERS = frozenset("article center div form main section table tbody td tr".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
+# How the label of an article's own header starts, as in "entry-header".
+_ARTICLE_LABELS = ("article", "entry", "post", "story")
 # Text counts this many times more under such a tag, and this many times less in a repeating record.
 _EMPHASIS = 4
 # The longest line that can be the author and date of a comment.
@@ -40,8 +42,7 @@ def article_text(outline: Outline, template: Template) -> str:
 
     records = _records(outline, template)
     region = _heaviest_region(outline, _weights(outline, slots, records, template), records)
-    titles = {element for element in (region.parent or region).children if element.tag == "h1"}
-    inside = _with_descendants(outline, {region} | titles)
+    inside = _with_descendants(outline, {region} | _titles(outline, region, slots))
     blocks = _without_stock_text([block for block in slots if block.element in inside], template)
     return " ".join(block.text for block in _without_comments(outline, blocks, records & inside))
 
@@ -71,9 +72,14 @@ def _furniture(outline: Outline) -> set[Element]:
         return element.tag in _WRAPPERS and landmarks[element] > 0 and 2 * chars[element] > chars[outline.elements[0]]
 
     named = _with_descendants(outline, {each for each in outline.elements if each.furniture and not wraps_page(each)})
-    articles = (each for each in outline.elements if each.tag == "article" and each not in named)
-    headers = (part for article in articles for part in article.children)
-    return named - {title for header in headers for title in header.children if title.tag == "h1"}
+    headers = {each for each in named if each.parent not in named and _heads_an_article(each)}
+    return named - {each for each in _with_descendants(outline, headers) if each.tag == "h1"}
+
+
+def _heads_an_article(element: Element) -> bool:
+    label = element.label.lower()
+    is_header = element.tag == "header" or "header" in label
+    return is_header and (element.parent.tag in _ARTICLE_TAGS or label.startswith(_ARTICLE_LABELS))
 
 
 def _is_menu_item(block: Block) -> bool:
@@ -120,6 +126,20 @@ def _heaviest_region(outline: Outline, weights: Counter, records: set[Element])
     return region
 
 
+def _titles(outline: Outline, region: Element, slots: list[Block]) -> set[Element]:
+    """Any `h1` beside the region or, if the region opens without a heading, the last before it under their parent."""
+    parent = region.parent or region
+    if titles := {element for element in parent.children if element.tag == "h1"}:
+        return titles
+    inside, around = (_with_descendants(outline, {element}) for element in (region, parent))
+    for block in slots:
+        if block.element in inside:
+            return set() if block.element.tag in HEADINGS else titles
+        if block.element.tag == "h1" and block.element in around:
+            titles = {block.element}
+    return titles
+
+
 def _without_stock_text(blocks: list[Block], template: Template) -> list[Block]:
     """Leave out the named slots that rotate among a few texts, unless they are most of what there is."""
     stock = {block for block in blocks if block.element.role in template.rotating and block.element.label}

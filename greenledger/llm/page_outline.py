@@ -20,7 +20,7 @@ _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}
 _CLOSED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # The tags, and the words in a class, id or ARIA role, by which a page says that something is not its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav select svg video".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
@@ -28,6 +28,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these describes the layout or the topic, not the element.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# On these, "header" means the head of a section or of a table.
+_HEADS = HEADINGS | frozenset(("th", "thead", "tr"))
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -103,11 +105,13 @@ class Outline:
         while tag in _CLOSED_BY.get(self._open[-1][1].tag, ()):
             self._close(self._open[-1][1].tag)
         element = self._open[-1][1]
-        label, furniture = _read_attributes(attributes)
-        if tag in _BLOCKS or furniture or tag in _FURNITURE_TAGS:
+        label, named, hidden = _read_attributes(tag, attributes)
+        highlights_code = tag not in _BLOCKS and (element.tag == "pre" or bool(self._depths["code"]))
+        furniture = hidden or tag in _FURNITURE_TAGS or (named and not highlights_code)
+        if tag in _BLOCKS or furniture:
             self._end_block()
             role = _token(element.role, f"<{tag} {label}")
-            element = Element(tag, label, role, element, furniture or tag in _FURNITURE_TAGS)
+            element = Element(tag, label, role, element, furniture)
             element.parent.children.append(element)
             self.elements.append(element)
         self._depths[tag].append(len(self._open))
@@ -133,11 +137,15 @@ def _token(role: int, content: str) -> int:
 
 
 @lru_cache(maxsize=1024)
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's label, without a serial number, and whether it is hidden or furniture."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's label, without a serial number, whether it is named as furniture, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS and _WORD_BREAK.search(values.get("id", "")):
+        # Such an id is an anchor made of the heading's own words.
+        del values["id"]
+    telling = _FURNITURE_WORDS - {"header"} if tag in _HEADS else _FURNITURE_WORDS
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     spelled = [_WORD_BREAK.sub(" ", name).lower().split(" ") for name in names]
-    named = any(words[0] not in _MODIFIERS and _FURNITURE_WORDS.intersection(words) for words in spelled)
+    named = any(words[0] not in _MODIFIERS and telling.intersection(words) for words in spelled)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names else "", named or hidden
+    return re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names else "", named, hidden
