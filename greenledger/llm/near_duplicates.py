@@ -252,7 +252,3 @@ def _block(count: Column) -> Column:
 
 def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return nodes.join(groups.select("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
-
-
-def _in_several_groups(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg((F.min("group") < F.max("group")).alias("several")).filter("several").select(key)
