@@ -1,30 +1,42 @@
 """Choices that depend on the size of a table, taken from the figures that `explain("cost")` prints."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(df: DataFrame, name: str) -> int:
+    """The bytes that a setting of the session stands for, such as "10m" or "-1"."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", df.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(number) * _SIZE_UNITS[unit]
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
     The estimate does not see the rows that `explode` adds, so store an exploded table first.
     """
-    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(df)
+    return _estimated_bytes(_plans(df).optimizedPlan()) <= size_setting(df, _BROADCAST_LIMIT)
 
 
 def reads_little(df: DataFrame) -> bool:
     """Whether all the tables that `df` reads are together within that limit."""
-    tables = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(tables.apply(index)) for index in range(tables.size())) <= _broadcast_limit(df)
+    tables = _plans(df).analyzed().collectLeaves()
+    read = sum(_estimated_bytes(tables.apply(index)) for index in range(tables.size()))
+    return read <= size_setting(df, _BROADCAST_LIMIT)
 
 
 def needs_shuffle(df: DataFrame) -> bool:
     """Whether computing `df` takes a shuffle."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plans(df).executedPlan().toString()
     return any(line.lstrip(" :+-").startswith("Exchange ") for line in plan.splitlines())
 
 
@@ -41,14 +53,15 @@ def fill_idle_cores(scan: DataFrame, key: str, bytes_per_task: int) -> DataFrame
 
     A large table has pieces enough and is not shuffled.
     """
-    spark, size = scan.sparkSession, _estimated_bytes(scan._jdf.queryExecution().optimizedPlan())
-    tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
-    pieces = max(len(scan.inputFiles()), size // spark._jconf.filesMaxPartitionBytes())
+    size = _estimated_bytes(_plans(scan).optimizedPlan())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    pieces = max(len(scan.inputFiles()), size // size_setting(scan, "spark.sql.files.maxPartitionBytes"))
     return scan.repartition(tasks, key) if pieces < tasks else scan
 
 
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _plans(df: DataFrame):
+    """The plans behind `explain`, which itself can only print them."""
+    return df._jdf.queryExecution()
 
 
 def _estimated_bytes(plan) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from greenledger.operators.joins import new_rows, skew_join
 from greenledger.operators.ranking import exact_median, latest_per_key, rank_rows, top_k
+from greenledger.operators.sizing import size_setting
 from greenledger.plans.trees.tables import (
     PACKED_TAXA_SCHEMA,
     clean_trees,
@@ -69,6 +70,13 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert "_row_salt" in plan_of(skew_join(rows, spark.range(10**9).toDF("key"), "key", "left"))
 
 
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("512", 512), ("512b", 512), ("10m", 10 << 20), ("1GB", 1 << 30)])
+def test_size_settings_are_read_with_their_units(spark, text, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+    assert size_setting(session.range(1), "spark.sql.autoBroadcastJoinThreshold") == size
+
+
 @pytest.mark.parametrize("known_rows", [10, 2_000_000])
 def test_new_rows_equals_subtract(spark, known_rows):
     rows = frame(spark, "id long, tag string", [(1, None), (1, ""), (2, "a"), (-1, "a"), (-1, "a"), (None, None)])
