@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from greenledger.llm.columns import computed_once, text_or_empty
 from greenledger.llm.scans import prefix_scan
-from greenledger.operators.ranking import rank_rows
+from greenledger.operators.ranking import cumulative_counts
 from greenledger.sources.workspace import Scratch, materialize
 
 # A sentence of fewer letters and digits says too little about where it comes from.
@@ -37,19 +37,14 @@ def link_conversations(
     rows = messages.select(key, sent, role, text_or_empty(text)).toDF("message_id", "sent_at", "role", "text")
     keyless = F.when(F.isnull("message_id"), F.xxhash64("sent_at", "role", "text"))
     earliest = F.min(F.struct("sent_at", "role", "text", "passages")).alias("first")
+    parsed = materialize(_parse(rows).groupBy("message_id", keyless).agg(earliest).select("message_id", "first.*"))
+    keyed = parsed.filter(F.col("message_id").isNotNull())
     with Scratch() as scratch:
-        once = _parse(rows).groupBy("message_id", keyless).agg(earliest)
-        parsed = scratch.store(once.select("message_id", "first.*"))
-        replies = _follow_to_the_start(_choose_parents(_find_originals(parsed, scratch)), scratch)
-        placed = parsed.join(replies, "message_id", "left").select(
-            F.coalesce("start", "message_id").alias("conversation_id"),
-            F.coalesce("turn", F.lit(0)).alias("turn"),
-            *("message_id", "parent_id", "sent_at", "role", "text"),
-        )
-        placed = materialize(placed)
-    ranked = rank_rows(placed, ["turn", "sent_at", "message_id"], by=["conversation_id"])
-    position = F.when(F.col("message_id").isNotNull(), F.col("position") - 1)
-    return ranked.select("conversation_id", position.alias("position"), *placed.columns[1:])
+        places = _places(keyed, _follow_to_the_start(_find_parents(keyed, scratch), scratch))
+    turn = F.coalesce("turn", F.lit(0)).alias("turn")
+    return parsed.join(places, "message_id", "left").select(
+        "conversation_id", "position", turn, "message_id", "parent_id", "sent_at", "role", "text"
+    )
 
 
 def _parse(rows: DataFrame) -> DataFrame:
@@ -124,13 +119,32 @@ def _passages(paragraph: Column) -> Column:
     return F.concat(F.array_compact(wholes), F.filter(sentences, lambda each: each["chars"] >= MIN_SENTENCE_CHARS))
 
 
-def _find_originals(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+def _find_parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `parent_id` of each reply.
+
+    Replies often carry their whole history. Its deeper levels are looked up only where the lowest points nowhere.
+    """
+    level, levels = F.col("level"), F.col("passages.level")
+    parsed = parsed.withColumn("lowest", F.array_min(F.array_remove(levels, 0)))
+    passages = parsed.select("sent_at", "message_id", "lowest", F.inline("passages"))
+    nearest = passages.filter(level <= F.coalesce("lowest", F.lit(0))).drop("lowest")
+    parents = scratch.store(_choose_parents(_find_originals(nearest, scratch)))
+
+    nested = parsed.filter(F.array_max(levels) > F.col("lowest")).select("message_id")
+    orphans = scratch.store(nested.join(parents, "message_id", "left_anti"))
+    if orphans.isEmpty():
+        return parents
+    deeper = scratch.store(passages.filter(level > F.col("lowest")).join(orphans, "message_id", "left_semi"))
+    own = passages.filter(level == 0).join(scratch.store(deeper.select("hash").distinct()), "hash", "left_semi")
+    return parents.unionByName(_choose_parents(_find_originals(own.unionByName(deeper).drop("lowest"), scratch)))
+
+
+def _find_originals(passages: DataFrame, scratch: Scratch) -> DataFrame:
     """Join each quoted passage to its latest earlier `original`.
 
     Joining on the hash alone would pair every quote of a stock phrase with every use of it. Instead, quotes and
     originals are sorted together in even slices, and each quote takes the last original before it.
     """
-    passages = parsed.filter(F.col("message_id").isNotNull()).select("sent_at", "message_id", F.inline("passages"))
     order = ["hash", "sent_at", "message_id", F.desc("level")]
     sliced = scratch.store(passages.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
     own = F.when(F.col("level") == 0, F.struct("hash", "sent_at", "message_id"))
@@ -166,3 +180,16 @@ def _follow_to_the_start(replies: DataFrame, scratch: Scratch) -> DataFrame:
         paths, spent = scratch.store(doubled.unionByName(paths.filter("arrived"))), paths
         scratch.free(spent)
     return paths
+
+
+def _places(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each message's `conversation_id`, `position`, `turn` and `parent_id`, ranked without its text."""
+    placed = messages.join(replies, "message_id", "left").withColumns(
+        {
+            "conversation_id": F.coalesce("start", "message_id"),
+            "turn": F.coalesce("turn", F.lit(0)),
+            "timed": F.col("sent_at").isNotNull(),
+        }
+    )
+    ranked = cumulative_counts(placed, ["turn", "timed", "sent_at", "message_id", "parent_id"], by=["conversation_id"])
+    return ranked.select("message_id", "conversation_id", F.col("rows_before").alias("position"), "turn", "parent_id")

@@ -28,6 +28,9 @@ THREADS = [
     ("tie b", 9, "user", "> Said in the same second.\nSaid in the same second."),
     ("timeless", None, "user", LONG_TEXT),
     ("to timeless", 10, "user", textwrap.indent(LONG_TEXT, "> ") + "\nThat was long."),
+    ("undated 1", None, "user", "Nobody knows when this was asked."),
+    ("undated 2", None, "user", "> Nobody knows when this was asked.\nNor answered."),
+    ("dated", 10, "user", "> Nobody knows when this was asked.\nBut this was today."),
     ("question", 1, "user", QUESTION),
     ("question", 99, "user", "A later row with a used key."),
     ("null", 11, None, None),
@@ -74,6 +77,8 @@ def linked(cluster) -> dict:
         ("too early", "too early", 0, 0, None, "Nobody has said that yet."),
         ("tie b", "tie a", 1, 1, "tie a", "Said in the same second."),
         ("to timeless", "timeless", 1, 1, "timeless", "That was long."),
+        ("undated 2", "undated 1", 1, 1, "undated 1", "Nor answered."),
+        ("dated", "undated 1", 2, 1, "undated 1", "But this was today."),
         ("null", "null", 0, 0, None, ""),
         ("empty", "empty", 0, 0, None, ""),
         ("marks", "marks", 0, 0, None, ""),
