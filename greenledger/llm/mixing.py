@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from greenledger.functions.numbers import sum_where
 from greenledger.llm.columns import WORD, count_matches, spare_name, unpack
 from greenledger.operators.joins import skew_join
-from greenledger.sources.workspace import materialize
+from greenledger.operators.ranking import rank_rows
+from greenledger.sources.workspace import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -19,17 +21,25 @@ class Mix:
     is dealt round and round to the sources in code-point order, null last. The sources share `total_share`
     times the corpus's words by weight. None is taken more than `max_rate` times over: its excess is shared
     among the others by weight, until none is above.
+
+    A few long documents can throw the draws of a small source far off. A source that misses its target by more
+    than the share `tolerance` is therefore drawn anew, as in rejective sampling, and if none of its `attempts` is
+    close enough, the nearest stands. With one attempt, all draws are independent.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
     total_share: float = 1.5
     max_rate: float = 2.0
     seed: int = 0
+    tolerance: float = 0.005
+    attempts: int = 32
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(*weights, self.total_share, self.max_rate) < 0:
             raise ValueError("A mix needs weights, and neither they nor its share or rate may be negative")
+        if self.attempts < 1:
+            raise ValueError("A mix needs at least one attempt")
 
 
 def allot_copies(
@@ -37,23 +47,24 @@ def allot_copies(
 ) -> DataFrame:
     """Add each document's `size` in words, its source's `source_size`, `target` and `rate`, and its `copies`.
 
-    `copies` is the whole part of the rate, plus one with a probability equal to its fraction. That draw is a
-    hash of the seed and the key, so reruns agree; rows with equal keys draw alike, and a null key draws by its
-    text. A null text has no words, null is a source like any other, and a source without words has rate 0.
-    Repeated rows each count. The new columns replace any of the same names.
+    `copies` is the whole part of the rate, plus one with a probability equal to its fraction. That draw is a hash
+    of the seed, the key and the source's attempt, so reruns agree; a source's rows with equal keys draw alike, and a
+    null key draws by its text. A null text has no words, null is a source like any other, and a source without words
+    has rate 0. Repeated rows each count. The new columns replace any of the same names.
     """
     group, plan = spare_name(docs, "source"), spare_name(docs, "plan")
     size = count_matches(text, WORD)
+    ticket = F.xxhash64(F.lit(mix.seed), key, F.when(F.col(key).isNull(), F.col(text)))
     docs = docs.withColumn(group, F.struct(F.col(source).cast("string").alias("name")))
-    sizes = docs.groupBy(F.col(group).alias("source")).agg(F.sum(size).alias("source_size"))
-    rates = _rates(sizes, mix).select("source", F.struct("source_size", "target", "rate")).toDF(group, plan)
+    with Scratch() as scratch:
+        sized = scratch.store(docs.select(group, ticket, size).toDF("source", "ticket", "size"))
+        sizes = scratch.store(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+        rates = _rates(scratch.store(_with_weights(sizes, mix.weights)), mix)
+        plans = materialize(_accepted_attempts(sized, rates, mix).toDF(group, plan))
 
-    drawn = F.xxhash64(F.lit(mix.seed), key, F.when(F.col(key).isNull(), F.col(text)))
-    uniform = F.shiftrightunsigned(drawn, 11) / float(1 << 53)
-    rate = F.col(plan)["rate"]
-    copies = F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
-    planned = skew_join(docs, materialize(rates), group).drop(group)
-    return unpack(planned.withColumns({"size": size, "copies": copies}), plan)
+    copies = _copies(F.col(plan)["rate"], ticket, F.col(plan)["attempt"])
+    planned = skew_join(docs, plans, group).drop(group)
+    return unpack(planned.withColumns({"size": size, "copies": copies, plan: F.col(plan).dropFields("attempt")}), plan)
 
 
 def mix_sources(
@@ -65,31 +76,47 @@ def mix_sources(
     return allot_copies(packed, mix).select("row", F.explode(copies)).select("row.*")
 
 
-def _rates(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Add `target` and `rate` to a table with one row per source.
-
-    A target is the source's weight times a common level, or its ceiling if that is less. Sources reach their
-    ceilings in the order of ceiling over weight. Supposing that just those before a source are full gives a level
-    that is never too high and for one source exact, so the greatest of these is the level.
-    """
-    ceiling, weight = F.col("source_size") * float(mix.max_rate), F.col("weight")
-    everything = Window.partitionBy()
-    in_filling_order = everything.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source")
-    budget = F.sum("source_size").over(everything) * float(mix.total_share)
-    full = F.sum(ceiling).over(in_filling_order) - ceiling
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(in_filling_order) + weight
-    return (
-        sizes.withColumn("weight", _weight(mix.weights))
-        .withColumn("level", F.when(weight > 0, (budget - full) / open_weight).otherwise(0.0))
-        .withColumn("target", F.least(ceiling, weight * F.max("level").over(everything)))
-        .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    )
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     name = F.col("source.name")
     if isinstance(weights, Mapping):
         stated = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
-        return F.coalesce(*stated, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+        return sizes.withColumn("weight", F.coalesce(*stated, F.lit(0.0)))
+    dealt = F.lit([float(weight) for weight in weights])[((F.col("position") - 1) % len(weights)).cast("int")]
+    return rank_rows(sizes.withColumn("name", name), ["name"]).select(*sizes.columns, dealt.alias("weight"))
+
+
+def _rates(sources: DataFrame, mix: Mix) -> DataFrame:
+    """Each `source` with its `source_size`, `target` and `rate`.
+
+    A target is the source's weight times a common level, or its ceiling if that is less. Each pass shares what the
+    full sources leave among the others, which raises the level, until no further source runs full. That is Newton's
+    method, so there are few passes however many sources there are, and each returns only four sums.
+    """
+    ceiling, weight = F.col("source_size") * float(mix.max_rate), F.col("weight")
+    level, full_before = 0.0, -1
+    while True:
+        full = ceiling <= weight * level
+        sums = F.count_if(full), F.sum("source_size"), sum_where(full, "source_size"), sum_where(~full, "weight")
+        full_now, words, full_words, open_weight = sources.agg(*sums).first()
+        if full_now <= full_before or not open_weight:
+            break
+        level, full_before = (mix.total_share * words - mix.max_rate * full_words) / open_weight, full_now
+    target = F.least(ceiling, weight * level)
+    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+
+
+def _accepted_attempts(sized: DataFrame, rates: DataFrame, mix: Mix) -> DataFrame:
+    """Each source with a struct of its figures and the `attempt` that stands; one pass sums all attempts."""
+    figures, target = ("source_size", "target", "rate"), F.col("target")
+    drawn = (_copies(F.col("rate"), F.col("ticket"), F.lit(attempt)) for attempt in range(mix.attempts))
+    taken = F.array(*(F.sum(F.col("size") * copies) for copies in drawn)).alias("taken")
+    misses = F.transform("taken", lambda words: F.greatest(F.abs(words - target), target * mix.tolerance))
+    first_best = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    totals = skew_join(sized, rates, "source").groupBy("source", *figures).agg(taken)
+    return totals.select("source", F.struct(*figures, first_best.alias("attempt")))
+
+
+def _copies(rate: Column, ticket: Column, attempt: Column) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(ticket, attempt), 11) * 2.0**-53
+    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")

@@ -51,6 +51,32 @@ def test_the_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert mixed != Counter(rows_of(mix_sources(docs, Mix(mix.weights, mix.total_share, seed=1))))
 
 
+def test_thousands_of_sources_get_their_targets(cluster):
+    sizes = {f"host{number:04}": 1 + number * 7 % 40 for number in range(3000)}
+    rows = [(number, "w " * size, source) for number, (source, size) in enumerate(sizes.items())]
+    targets = reshared(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)})
+    assert_same_rows(allot_copies(documents(cluster, rows)).select("source", "target"), list(targets.items()))
+
+
+def test_small_sources_of_uneven_documents_are_drawn_anew(spark):
+    chance = random.Random(3)
+    docs = documents(spark, [(n, "w " * round(chance.lognormvariate(5, 1)), str(n % 10)) for n in range(500)])
+
+    def worst_miss(mix: Mix) -> float:
+        taken, targets = Counter(), {}
+        for source, words, target in rows_of(allot_copies(docs, mix).selectExpr("source", "size * copies", "target")):
+            taken[source] += words
+            targets[source] = target
+        return max(abs(taken[source] / target - 1) for source, target in targets.items())
+
+    assert worst_miss(Mix()) < 0.02 < worst_miss(Mix(attempts=1))
+
+
+def test_a_source_within_the_tolerance_keeps_its_first_draws(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'a b' AS text", "'one' AS source")
+    assert_same_rows(mix_sources(docs, Mix(tolerance=0.1)), rows_of(mix_sources(docs, Mix(attempts=1))))
+
+
 def test_rows_are_repeated_unchanged_and_a_source_without_weight_goes(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     assert_same_rows(mix_sources(docs, Mix({"odd": 1}, total_share=5)), rows_of(docs.filter("source = 'odd'")) * 2)
@@ -63,3 +89,8 @@ def test_an_empty_table(spark):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Mix((1, -1))
+
+
+def test_a_mix_without_attempts_is_refused():
+    with pytest.raises(ValueError, match="attempt"):
+        Mix(attempts=0)
