@@ -23,15 +23,14 @@ BITS_PER_PASS = 8
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add each row's `n_bytes` of UTF-8 text and its `shard_id`, with that shard's figures.
 
-    These are `depth` (the bits of its prefix), `shard_bytes`, `shard_docs` and `oversized`. Every shard holds at
-    most `max_bytes`, unless no bit can split it: a single larger text, or the repeated rows of one key, make a
-    shard of their own that is marked `oversized`. A null text has no bytes, and a row with a null key is hashed
-    by its text. The new columns replace any of the same names.
+    These are `depth` (the bits of its prefix), `shard_bytes`, `shard_docs` and `oversized`. A row is hashed by
+    its key and its text, so the rows of a hot or null key spread like any others. Every shard holds at most
+    `max_bytes`, unless no bit can split it: a single larger text, or repeats of one key with one text, make a shard
+    of their own that is marked `oversized`. A null text has no bytes. The new columns replace any of the same names.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    hashed = F.xxhash64(key, F.when(F.col(key).isNull(), F.col(text)))
-    address = F.shiftrightunsigned(hashed, 64 - HASH_BITS) + (1 << HASH_BITS)
+    address = F.shiftrightunsigned(F.xxhash64(key, text), 64 - HASH_BITS) + (1 << HASH_BITS)
     size = F.octet_length(text_or_empty(text)).cast("long")
     slot, shard = spare_name(docs, "slot"), spare_name(docs, "shard")
 

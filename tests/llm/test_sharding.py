@@ -30,7 +30,7 @@ def split_recursively(entries: list[tuple], shard: int = 1) -> list[tuple]:
 def test_only_oversized_buckets_are_split(cluster, monkeypatch, rows):
     monkeypatch.setattr(sharding, "BITS_PER_PASS", 3)
     docs = documents(cluster, rows)
-    hashed = rows_of(docs.select("doc_id", "text", F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))))
+    hashed = rows_of(docs.select("doc_id", "text", F.xxhash64("doc_id", "text")))
     assigned = assign_shards(docs, LIMIT)
     assert_same_rows(
         assigned.select("doc_id", "n_bytes", "shard_id", "depth", "shard_bytes", "shard_docs", "oversized"),
@@ -60,3 +60,10 @@ def test_written_shards_hold_every_document_once_and_fit(spark, sample_dir, tmp_
 
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, [])).isEmpty()
+
+
+def test_the_texts_of_a_hot_key_are_split_until_they_fit(spark):
+    rows = [(0 if number % 3 == 0 else number, f"text {number:05}") for number in range(900)]
+    placed = rows_of(assign_shards(documents(spark, rows), max_bytes=400).select("shard_bytes", "oversized"))
+    assert len(placed) == len(rows)
+    assert all(size <= 400 and not oversized for size, oversized in placed)
