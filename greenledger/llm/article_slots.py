@@ -67,9 +67,12 @@ def _furniture(outline: Outline) -> set[Element]:
         chars[block.element] += block.unlinked_chars
     chars = _subtree_sums(outline, chars)
     landmarks = _subtree_sums(outline, Counter(each for each in outline.elements if each.tag in ("main", "h1")))
+    mains = _subtree_sums(outline, Counter(each for each in outline.elements if each.tag == "main"))
 
     def wraps_page(element: Element) -> bool:
-        return element.tag in _WRAPPERS and landmarks[element] > 0 and 2 * chars[element] > chars[outline.elements[0]]
+        holds_most = landmarks[element] > 0 and 2 * chars[element] > chars[outline.elements[0]]
+        holds_the_main = mains[element] == mains[outline.elements[0]] == 1
+        return element.tag in _WRAPPERS and (holds_most or holds_the_main)
 
     named = _with_descendants(outline, {each for each in outline.elements if each.furniture and not wraps_page(each)})
     headers = {each for each in named if each.parent not in named and _heads_an_article(each)}

@@ -26,8 +26,12 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
     promo related replies share sharing sidebar social sponsor sponsored subscribe""".split()
 )
+# ARIA roles that say the same, although a class of that name need not.
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog form menubar search toolbar".split())
 # A class that starts with one of these describes the layout or the topic, not the element.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# On an article, a class that ends with one of these is a setting, as in "comments-open".
+_SETTINGS = frozenset("allowed closed disabled enabled open".split())
 # On these, "header" means the head of a section or of a table.
 _HEADS = HEADINGS | frozenset(("th", "thead", "tr"))
 
@@ -38,6 +42,9 @@ _MARKUP = re.compile(
       | <[!?][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# Eight significant digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_HIDING_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _WORD_BREAK = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
@@ -73,6 +80,7 @@ class Outline:
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = position = 0
+        self._anchor_links = False
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
             position = markup.end()
@@ -88,8 +96,8 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._pieces.append(html.unescape(text))
-            if self._depths["a"]:
+            self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if self._anchor_links and self._depths["a"]:
                 self._linked += len(self._pieces[-1])
 
     def _end_block(self) -> None:
@@ -99,9 +107,11 @@ class Outline:
         self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or (tag not in _BLOCKS and attributes.endswith(('"/', "'/", " /"))):
+        if tag in _VOID or (tag not in _BLOCKS and (attributes == "/" or attributes.endswith(('"/', "'/", " /")))):
             self._add_text(" " if tag in ("br", "hr") else "")
             return
+        if tag == "a":
+            self._anchor_links = "href" in attributes.lower()
         while tag in _CLOSED_BY.get(self._open[-1][1].tag, ()):
             self._close(self._open[-1][1].tag)
         element = self._open[-1][1]
@@ -146,6 +156,9 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
     telling = _FURNITURE_WORDS - {"header"} if tag in _HEADS else _FURNITURE_WORDS
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     spelled = [_WORD_BREAK.sub(" ", name).lower().split(" ") for name in names]
+    if tag == "article":
+        spelled = [words for words in spelled if words[-1] not in _SETTINGS]
     named = any(words[0] not in _MODIFIERS and telling.intersection(words) for words in spelled)
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    named |= values.get("role", "").lower() in _FURNITURE_ROLES
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names else "", named, hidden
