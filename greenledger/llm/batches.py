@@ -32,16 +32,31 @@ def map_batches(df: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], sc
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """All rows of the batches, in slices that hold about `SLICE_BYTES` in the given text columns."""
+
+    def bytes_of(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
+
+    return weighed_slices(batches, bytes_of, SLICE_BYTES)
+
+
+def weighed_slices(
+    batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """All rows of the batches, in slices whose weights add up to at most `limit`; a heavier row is on its own."""
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
-        borders, start = offsets_of(sizes), 0
+        borders, start = offsets_of(weigh(batch)), 0
         while start < batch.num_rows:
-            fitting = np.searchsorted(borders, borders[start] + SLICE_BYTES, side="right") - 1 - start
+            fitting = np.searchsorted(borders, borders[start] + limit, side="right") - 1 - start
             rows = int(np.clip(fitting, 1, SLICE_ROWS))
             yield batch.slice(start, rows)
             start += rows
 
 
+def as_lists(values: np.ndarray | pa.Array, sizes) -> pa.ListArray:
+    """The values cut into lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
 def offsets_of(sizes) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

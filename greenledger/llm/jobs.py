@@ -6,14 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenledger.llm.collocations import mine_collocations
 from greenledger.llm.decision_lists import Rule
 from greenledger.llm.html_extraction import extract_main_text
+from greenledger.llm.infilling import fill_in_middle, restored_text
 from greenledger.llm.licenses import scan_licenses
 from greenledger.llm.mixing import allot_copies
 from greenledger.llm.near_duplicates import near_duplicate_classes
 from greenledger.llm.packing import bucket_by_length, decompose
 from greenledger.llm.quality import judge_quality, learn_quality_rules
 from greenledger.llm.sharding import SHARD_BYTES, assign_shards, write_shards
+from greenledger.llm.simhash import simhash_components
 from greenledger.llm.tokenizing import Vocabulary, tokenize
 from greenledger.sources.store import output_location
 
@@ -81,3 +84,21 @@ def duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the article of each web page."""
     return extract_main_text(read_table(spark, input_dir, "pages"))
+
+
+def top_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the 2,000 phrases of two to four words that hold together most firmly in each language."""
+    return mine_collocations(read_table(spark, input_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each document its SimHash in hexadecimal, and the smallest id that steps of up to four bits can reach."""
+    components = simhash_components(read_table(spark, input_dir, "documents"))
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def infilling_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rearrange each document for fill-in-the-middle, and list its cuts with digests of the output and its inverse."""
+    rearranged = fill_in_middle(read_table(spark, input_dir, "documents"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return rearranged.withColumns(digests).drop("output")

@@ -84,3 +84,61 @@ SELECT page_id, url, text, length(text) AS n_chars FROM (
     FROM pages
 )
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM documents, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS split(piece)
+),
+phrases AS (
+    SELECT lang, size, unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+    FROM pieces, range(1, 5) AS sizes(size)
+),
+counts AS (
+    SELECT lang, size, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM phrases AS named(lang, size, phrase) GROUP BY 1, 2, 3 HAVING f >= 30
+),
+scored AS (
+    SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS cut FROM counts) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN counts tail ON tail.lang = whole.lang AND tail.words = whole.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, cut) = 1
+),
+inner_phrases AS (
+    SELECT lang, array_to_string(words[first : last], ' ') AS phrase, max(f) AS longer
+    FROM counts, range(1, 4) AS firsts(first), range(2, 5) AS lasts(last)
+    WHERE first < last AND last <= size AND last - first + 1 < size GROUP BY 1, 2
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored LEFT JOIN inner_phrases USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY 1) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
+"""
+
+INFILLING_MANIFEST = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || sha256(concat('7:', doc_id))[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[1 : low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1 : n], ''), '') AS tail,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -18,8 +18,10 @@ from tests.support import assert_same_rows
         (jobs.duplicate_classes, sql.DUPLICATE_CLASSES),
         (jobs.source_mix, sql.SOURCE_TARGETS),
         (jobs.page_texts, sql.ARTICLE_ELEMENT_TEXTS),
+        (jobs.top_collocations, sql.TOP_COLLOCATIONS),
+        (jobs.infilling_manifest, sql.INFILLING_MANIFEST),
     ],
-    ids=["quality", "licenses", "duplicates", "mix", "pages"],
+    ids=["quality", "licenses", "duplicates", "mix", "pages", "collocations", "infilling"],
 )
 def test_job_matches_its_sql(spark, sample_dir, job, statement):
     with duckdb.connect() as connection:
