@@ -13,7 +13,7 @@ from greenledger.plans.pressure import audits as pressure_audits
 from greenledger.plans.pressure import exposure, maps, overlay
 from greenledger.plans.pressure import jobs as pressure_jobs
 from greenledger.plans.pressure import reports as pressure_reports
-from greenledger.plans.quality import profiles
+from greenledger.plans.quality import fan_out, profiles
 from greenledger.plans.sites import boundaries
 from greenledger.plans.sites import jobs as site_jobs
 from greenledger.plans.sites import reports as site_reports
@@ -28,7 +28,7 @@ from greenledger.plans.trees import reports as tree_reports
 from greenledger.streaming import jobs as streams
 
 _MODULES = (
-    (refresh, profiles),
+    (refresh, profiles, fan_out),
     (site_jobs, site_reports, boundaries),
     (threat_jobs, threat_audits, threat_reports, patterns, intensity, site_types, suggestions),
     (tree_jobs, tree_audits, tree_reports, places),

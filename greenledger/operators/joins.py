@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions, spread
+from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions
+from greenledger.operators.tiled_joins import tiled_join
 from greenledger.sources.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
@@ -55,8 +56,7 @@ def skew_join(
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
     rows = _rereadable(rows)
-    hot = _heavy(materialize(_sampled_counts(rows, keys, "rows")), F.col("rows")).select("_key", "parts")
-    left, right = _slice_and_copy(rows, _with_keys(lookup, keys), hot, keys, "_row_salt")
+    left, right = _slice_and_copy(rows, _with_keys(lookup, keys), _hot_keys(rows, keys), keys, "_row_salt")
     return left.join(right, [*keys, "_row_salt"], how).drop("_row_salt")
 
 
@@ -74,32 +74,12 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _multiplying_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
-    """A join that cuts the product of a hot key's two sides into tiles of about equal size."""
+    """A join in tiles, unless the lookup is small and none of its keys has many rows."""
     lookup = _rereadable(_with_keys(lookup, keys))
-    if fits_broadcast(lookup):
-        if not lookup.groupBy(F.struct(*keys)).count().filter(F.col("count") > _TOLERATED_FAN_OUT).isEmpty():
-            rows = spread(rows)
+    crowded = lookup.groupBy(F.struct(*keys)).count().filter(F.col("count") > _TOLERATED_FAN_OUT)
+    if fits_broadcast(lookup) and crowded.isEmpty():
         return rows.join(F.broadcast(lookup), keys, how)
-
-    rows = _rereadable(rows)
-    counts = _sampled_counts(rows, keys, "rows").join(_sampled_counts(lookup, keys, "partners"), "_key", "full")
-    ours, theirs, parts = F.col("rows"), F.col("partners"), F.col("parts")
-    # A key that was sampled once may have just that row, which no number of slices can split.
-    surely_ours, surely_theirs = (F.greatest(count - 1 / HOT_KEY_SAMPLE, F.lit(1)) for count in (ours, theirs))
-    row_slices = F.least(F.ceil(F.sqrt(parts * surely_ours / surely_theirs)), parts)
-    hot = _heavy(materialize(counts.fillna(1)), ours * theirs)
-    hot_lookup = hot.filter(row_slices < parts).filter(theirs > 1).select("_key", F.ceil(parts / row_slices))
-
-    left, right = _slice_and_copy(rows, lookup, hot.select("_key", row_slices), keys, "_row_salt")
-    right, left = _slice_and_copy(right.withColumn("_matched", F.lit(True)), left, hot_lookup, keys, "_lookup_salt")
-    # Dealt out by hand, or Spark would merge the small partitions from which the large result is made.
-    tile = [*keys, "_row_salt", "_lookup_salt"]
-    joined = spread(left, *tile).join(spread(right, *tile), tile, how)
-    if how == "left":
-        # A key that is hot in the lookup has partners, so a copy that met an empty slice is no miss.
-        unmatched_key = F.when(F.col("_matched").isNull(), F.struct(*keys))
-        joined = joined.withColumn("_key", unmatched_key).join(F.broadcast(hot_lookup), "_key", "left_anti")
-    return joined.drop("_key", "_matched", "_row_salt", "_lookup_salt")
+    return tiled_join(_rereadable(rows), lookup, keys, how)
 
 
 def _with_keys(lookup: DataFrame, keys: list[str]) -> DataFrame:
@@ -113,19 +93,16 @@ def _rereadable(df: DataFrame) -> DataFrame:
     return materialize(df) if needs_shuffle(df) else df
 
 
-def _sampled_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """About how many rows each frequent `_key` has. The sample only decides where rows go, never which match."""
-    sample = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    return sample.groupBy("_key").agg((F.count("*") / HOT_KEY_SAMPLE).alias(name))
+def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose rows would fill more than half a shuffle partition, and how many parts each needs.
 
-
-def _heavy(counts: DataFrame, load: Column) -> DataFrame:
-    """The keys whose `load` would fill more than half a shuffle partition, and how many `parts` each needs.
-
-    There are at most twice as many as there are partitions, which bounds their broadcast.
+    There are at most twice as many as there are partitions, which bounds their broadcast. The sample only decides
+    where rows go, never which match.
     """
-    per_part = max(1, (counts.agg(F.sum(load)).first()[0] or 0) / (2 * shuffle_partitions(counts)))
-    return counts.filter(load > per_part).withColumn("parts", F.ceil(load / per_part) * _PARTS_PER_SHARE)
+    sample = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts, rows = materialize(sample.groupBy("_key").count()), F.col("count") / HOT_KEY_SAMPLE
+    per_part = max(1, (counts.agg(F.sum(rows)).first()[0] or 0) / (2 * shuffle_partitions(counts)))
+    return counts.filter(rows > per_part).select("_key", F.ceil(rows / per_part) * _PARTS_PER_SHARE)
 
 
 def _slice_and_copy(

@@ -1,7 +1,9 @@
-"""The profiles in DuckDB SQL."""
+"""The profiles and the audit of the joins in DuckDB SQL."""
 
 from greenledger.plans.quality.profiles import INTENDED_KEYS
+from greenledger.plans.sites.sql import COUNTRY_AREA_TABLES
 from greenledger.plans.sql_fragments import blank, norm, union_all
+from greenledger.plans.trees.sql import MUNICIPALITY_GPS, TAXA_CLEAN, TREES_SJTSK
 from greenledger.plans.trees.tables import MUNICIPALITY
 from greenledger.sources.schemas import RAW_SCHEMAS
 
@@ -55,3 +57,49 @@ APPROX_FREQUENT_VALUES = union_all(
     for table, columns in {"pollutant_releases": "icp nazev_latky", "site_impacts": "sitecode impactcode"}.items()
     for column in columns.split()
 )
+
+
+def _joined_steps(table: str, rows: str, *lookups: tuple[str, str, str]) -> str:
+    """Makes every row of each join, and counts them."""
+    steps = []
+    for step, (name, lookup, keys) in enumerate(lookups, 1):
+        steps.append(f"""
+        SELECT '{table}' AS table_name, {step} AS step, '{name}' AS lookup, count(*) AS rows_in,
+               count(*) FILTER (partners = 0) AS unmatched_rows, count(*) FILTER (partners > 1) AS multiplied_rows,
+               coalesce(max(partners), 0) AS most_partners, coalesce(sum(made), 0)::BIGINT AS rows_out
+        FROM (
+            SELECT count(found) AS partners, count(*) AS made FROM (SELECT *, row_number() OVER () AS number FROM {rows})
+            LEFT JOIN (SELECT {keys}, 1 AS found FROM {lookup}) USING ({keys}) GROUP BY number
+        )
+        """)
+        rows = f"(SELECT base.* FROM {rows} base LEFT JOIN {lookup} USING ({keys}))"
+    return union_all(steps)
+
+
+JOIN_FAN_OUT = union_all(
+    [
+        _joined_steps(
+            "trees_clean",
+            f"({TREES_SJTSK})",
+            ("municipality_gps", f"({MUNICIPALITY_GPS})", MUNICIPALITY),
+            ("taxa_clean", f"({TAXA_CLEAN})", "kod"),
+        ),
+        _joined_steps(
+            "sites_clean",
+            "(SELECT upper(country_code) AS country_code FROM protected_sites)",
+            ("country_area_inc_fresh", f"(FROM ({COUNTRY_AREA_TABLES}) WHERE measure = 'INC_FRESH')", "country_code"),
+            ("country_area_exc_fresh", f"(FROM ({COUNTRY_AREA_TABLES}) WHERE measure = 'EXC_FRESH')", "country_code"),
+        ),
+        _joined_steps(
+            "impact_clean",
+            f"""(SELECT {norm("sitecode")} AS sitecode
+                 FROM site_impacts JOIN impact_codes ON {norm("impactcode")} = {norm("code")})""",
+            ("protected_sites", "protected_sites", "sitecode"),
+        ),
+        _joined_steps(
+            "air_emissions_wide",
+            "(FROM pollutant_releases WHERE nazev_typu_uniku = 'Úniky do ovzduší')",
+            ("facilities", "facilities", "icp, nazev_provozovny"),
+        ),
+    ]
+)

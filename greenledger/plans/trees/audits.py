@@ -7,6 +7,7 @@ from greenledger.functions.grid import EMPTY_BLOCK, block_point, coordinate_bloc
 from greenledger.functions.numbers import or_zero, parse_int
 from greenledger.functions.text import is_missing
 from greenledger.operators.audit import missing_pairs, reconcile_keys
+from greenledger.operators.join_chains import Lookup, partner_counts
 from greenledger.operators.joins import skew_join
 from greenledger.operators.reshape import stack_tables
 from greenledger.plans.trees.pages import (
@@ -21,12 +22,17 @@ from greenledger.plans.trees.tables import (
     MUNICIPALITY,
     SOUTHING,
     WESTING,
+    locate_municipalities,
     read_gazetteer,
     read_grid_trees,
+    read_packed_taxa,
+    tree_lookups,
     unlocated_municipalities,
+    unpack_taxa,
     without_footer,
 )
 from greenledger.sources.raw import read_raw
+from greenledger.sources.workspace import materialize
 
 
 def register_centroid_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,6 +60,29 @@ def tree_municipality_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return gaps.filter(F.col("problem").isNotNull())
 
 
+def multiplied_tree_objects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The objects that the final tree table lists more than once per species, and which input is to blame.
+
+    Repeated `register_rows`, repeated `listing_rows` and several `gazetteer_points` for the municipality multiply each
+    other, and so inflate every count over that table. `final_rows` is worked out without making those rows.
+    """
+    packed = materialize(read_packed_taxa(spark, input_dir))
+    lookups = tree_lookups(unpack_taxa(packed), locate_municipalities(*read_gazetteer(spark, input_dir)))
+    trees = read_grid_trees(spark, input_dir).filter(F.col("kod").isNotNull())
+    points, species, listings = (F.col("partners")[name] for name in ("municipality_gps", "taxa_clean", "listing"))
+    return (
+        partner_counts(trees, [*lookups, Lookup("listing", packed, ["kod"])])
+        .groupBy("kod")
+        .agg(
+            F.sum("rows").alias("register_rows"),
+            F.max(listings).alias("listing_rows"),
+            F.max(points).alias("gazetteer_points"),
+            F.sum(F.col("rows") * F.greatest(points, F.lit(1)) * F.greatest(species, F.lit(1))).alias("final_rows"),
+        )
+        .filter(F.greatest("register_rows", "listing_rows", "gazetteer_points") > 1)
+    )
+
+
 def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
     """The register rows that get no position, and why.
 

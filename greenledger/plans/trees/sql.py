@@ -159,6 +159,17 @@ WITH trees AS ({TREES_SJTSK}), gaps AS (
 SELECT *, (SELECT count(*) FROM trees WHERE obec_s_rozsirenou_pusobnosti = municipality) AS register_rows FROM gaps
 """
 
+MULTIPLIED_TREE_OBJECTS = f"""
+WITH listing AS ({TREE_LISTING_EXTRACT}), towns AS ({MUNICIPALITY_GPS}), trees AS (
+    SELECT kod, (SELECT count(*) FROM listing WHERE kod = tree.kod) AS listed,
+           (SELECT count(*) FROM towns WHERE obec_s_rozsirenou_pusobnosti = tree.obec_s_rozsirenou_pusobnosti) AS points
+    FROM ({TREES_SJTSK}) tree
+)
+SELECT kod, count(*) AS register_rows, max(listed) AS listing_rows, max(points) AS gazetteer_points, final_rows
+FROM trees JOIN (SELECT kod, count(*) AS final_rows FROM ({TREES_CLEAN}) GROUP BY kod) USING (kod)
+GROUP BY kod, final_rows HAVING greatest(register_rows, listing_rows, gazetteer_points) > 1
+"""
+
 TREES_WITHOUT_POSITION = f"""
 SELECT kod, nazev, obec_s_rozsirenou_pusobnosti, organ_ochrany_prirody, souradnice,
        CASE WHEN {blank("souradnice")} OR trim(souradnice, ' ') = '{{X:, Y:}}' THEN 'NOT_MEASURED'

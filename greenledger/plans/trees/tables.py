@@ -8,6 +8,7 @@ from greenledger.functions.grid import first_coordinate
 from greenledger.functions.numbers import or_zero, parse_int
 from greenledger.functions.text import fill_tokens, pack_list
 from greenledger.operators.cleaning import delete_where, normalize_text, update_where
+from greenledger.operators.join_chains import Lookup, left_join_chain
 from greenledger.operators.joins import skew_join
 from greenledger.operators.reprojection import reproject_points
 from greenledger.operators.reshape import zip_explode
@@ -171,15 +172,21 @@ def unpack_taxa(packed: DataFrame) -> DataFrame:
     return update_where(rows, no_count, dict.fromkeys([own, total], NOT_STATED))
 
 
-def clean_trees(grid: DataFrame, taxa: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The final tree table, one row per object and species, with WGS84 positions and the municipality.
+def tree_lookups(taxa: DataFrame, municipalities: DataFrame) -> list[Lookup]:
+    """What the final tree table adds to each register row.
 
-    An object's own counts repeat on each of its rows, so they must not be summed over this table.
+    The species come last: they grow with the register, so theirs is the join whose result must be spread out.
     """
     # The lookups match on their keys as stored; the rest is normalized before the join multiplies it.
     species = normalize_text(taxa.drop("nazev", "pocet_skutecny"), trim_only=["id_web"], untouched=["kod"])
     places = normalize_text(municipalities, trim_only=["lat_obec", "long_obec"], untouched=[MUNICIPALITY])
+    return [Lookup("municipality_gps", places, [MUNICIPALITY]), Lookup("taxa_clean", species, ["kod"], fans_out=True)]
+
+
+def clean_trees(grid: DataFrame, taxa: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The final tree table, one row per object and species, with WGS84 positions and the municipality.
+
+    An object's own counts repeat on each of its rows, so they must not be summed over this table.
+    """
     trees = reproject_points(grid.drop("okres", "kraj"), SOUTHING, WESTING)
-    return skew_join(
-        skew_join(trees, places, MUNICIPALITY, "left"), species, "kod", "left", many_to_many=True
-    ).selectExpr(*_FINAL_COLUMNS)
+    return left_join_chain(trees, tree_lookups(taxa, municipalities)).selectExpr(*_FINAL_COLUMNS)
