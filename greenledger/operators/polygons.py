@@ -6,13 +6,13 @@ the cells that matter to it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.functions.geometry import EARTH_RADIUS_M, earth_centred
-from greenledger.functions.numbers import or_zero, ratio
+from greenledger.functions.numbers import or_zero
 from greenledger.functions.wkt import parse_polygon, ring_edges
 from greenledger.operators.joins import skew_join
 from greenledger.sources.workspace import materialize
@@ -108,7 +108,7 @@ def overlap_with_discs(discs: DataFrame, shapes: DataFrame, key: str) -> DataFra
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
     """The `key` of each polygon in which two edges pass through each other; only edges in one cell are compared."""
     sides = {"x": _usual_side("run"), "y": _usual_side("rise")}
-    pieces = _pieces(_edges(shapes).withColumn("edge", F.struct("x0", "y0", "x1", "y1")), *sides.values())
+    pieces = _pieces(polygon_edges(shapes).withColumn("edge", F.struct("x0", "y0", "x1", "y1")), *sides.values())
     for axis, side in sides.items():
         low, high = (end(f"{axis}0", f"{axis}1") / side for end in (F.least, F.greatest))
         pieces = pieces.withColumn(axis, F.explode(F.sequence(F.floor(low - 1e-6), F.floor(high + 1e-6))))
@@ -126,58 +126,15 @@ def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
     return pairs.filter(separates(first, second) & separates(second, first)).select(key).distinct()
 
 
-def union_area(shapes: DataFrame, key: str, by: Sequence[str], lines: int = 400) -> DataFrame:
-    """For each group, the `area_m2` of the ground that is land of at least one of its polygons.
-
-    Ground that `n` polygons cover counts one `n`-th for each. A polygon's area is exact, and the share of it that
-    counts is measured along evenly spaced parallels, so polygons that lie apart or coincide give no error at all.
-    About `lines` parallels cross a polygon that makes up most of its group, and fewer where many errors even out.
-    """
-    area, height = F.col("area_m2"), F.col("north") - F.col("south")
-    width = F.least(F.col("east") - F.col("west"), F.col("run") / 2) * F.cos(F.radians(F.col("south") + height / 2))
-    thickness = F.least(ratio(area, width * METRES_PER_DEGREE**2), height)
-    wanted = lines * F.greatest(F.sqrt(F.sum(area * area)) / F.sum(area), F.lit(0.1))
-    # A long sliver of next to no area must not call for countless parallels.
-    finest = F.sum("rise") / F.sum("edge_count") / (5 * lines)
-    spacing = F.greatest(F.sum(area * thickness) / F.sum(area) / wanted, finest)
-    shapes = shapes.filter(area > 0)
-    shapes = skew_join(shapes, materialize(shapes.groupBy(*by).agg(spacing.alias("spacing"))), list(by))
-
-    x0, y0, x1, y1, step = map(F.col, ("x0", "y0", "x1", "y1", "step"))
-    first, beyond = (F.ceil(end(y0, y1) / F.col("spacing") - 0.5) for end in (F.least, F.greatest))
-    latitude = (F.col("line") + 0.5) * F.col("spacing")
-    crossings = (
-        _edges(shapes)
-        .withColumn("line", F.explode(F.when(first < beyond, F.sequence(first, beyond - 1))))
-        .withColumns({"x": x0 + (x1 - x0) * (latitude - y0) / (y1 - y0), "step": F.signum(y0 - y1).cast("int")})
-        .select(*by, key, "line", "x", "step", F.cos(F.radians(latitude)).alias("scale"))
-    )
-    eastwards = Window.partitionBy(*by, "line").orderBy("x", F.desc("step"))
-    so_far = eastwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covering = F.sum(step).over(so_far) - step
-    measured = (
-        crossings.withColumn("stretch", F.when(covering > 0, (F.col("x") - F.lag("x").over(eastwards)) / covering))
-        .withColumn("credit", or_zero(F.sum("stretch").over(so_far)))
-        .groupBy(*by, key)
-        .agg(*(F.sum(-step * F.col("scale") * F.col(name)).alias(name) for name in ("x", "credit")))
-    )
-
-    # A polygon too small for any parallel gets the share of those that were only just large enough.
-    share = F.when(F.col("x") > 0, F.least(F.greatest(F.col("credit") / F.col("x"), F.lit(0.0)), F.lit(1.0)))
-    small = F.when(height < 4 * F.col("spacing"), share)
-    unmeasured = or_zero(F.sum(F.when(share.isNull(), area))) * F.coalesce(F.avg(small), F.lit(1.0))
-    shares = shapes.join(measured, [*by, key], "left")
-    return shares.groupBy(*by).agg((or_zero(F.sum(area * share)) + unmeasured).alias("area_m2"))
+def polygon_edges(shapes: DataFrame) -> DataFrame:
+    """One row for each edge, from `x0`, `y0` to `x1`, `y1`, in place of the `polygon`."""
+    return shapes.select("*", F.inline(_edges_of("polygon"))).drop("polygon")
 
 
 def _edges_of(polygon: str) -> Column:
     return F.flatten(F.transform(F.flatten(polygon), ring_edges))
 
 
-def _edges(shapes: DataFrame) -> DataFrame:
-    return shapes.select("*", F.inline(_edges_of("polygon"))).drop("polygon")
-
-
 def _usual_side(extent: str) -> Column:
     return F.greatest(_EDGES_PER_CELL * F.col(extent) / F.col("edge_count"), F.lit(1e-9))
 
@@ -204,7 +161,7 @@ def _edges_due_north(points: DataFrame, shapes: DataFrame, key: str) -> DataFram
     x0, y0, x1, y1, long = map(F.col, ("x0", "y0", "x1", "y1", "long"))
     width = _usual_side("run")
     spanned = F.sequence(F.floor(F.least(x0, x1) / width), F.floor(F.greatest(x0, x1) / width))
-    strips = materialize(_edges(shapes).select(key, F.explode(spanned).alias("strip"), x0, y0, x1, y1))
+    strips = materialize(polygon_edges(shapes).select(key, F.explode(spanned).alias("strip"), x0, y0, x1, y1))
     placed = skew_join(points, shapes.select(key, "run", "edge_count"), key).withColumn("strip", F.floor(long / width))
     above = F.when((x0 <= long) != (x1 <= long), y0 + (y1 - y0) * (long - x0) / (x1 - x0) > F.col("lat"))
     pairs = skew_join(placed, strips, [key, "strip"], many_to_many=True).filter(above)
@@ -214,7 +171,7 @@ def _edges_due_north(points: DataFrame, shapes: DataFrame, key: str) -> DataFram
 def _edges_near(discs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """Each disc with the pieces of edges whose middle lies in a cell that is within half a cell of it."""
     side = F.col("side")
-    pieces = _pieces(_edges(shapes.withColumn("side", _disc_cell())), side, side)
+    pieces = _pieces(polygon_edges(shapes.withColumn("side", _disc_cell())), side, side)
     middles = (F.floor((F.col(f"{axis}0") + F.col(f"{axis}1")) / 2 / side).alias(f"cell_{axis}") for axis in "xy")
     cells = materialize(pieces.select(key, *middles, "x0", "y0", "x1", "y1"))
 
