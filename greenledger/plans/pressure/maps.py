@@ -1,4 +1,4 @@
-"""The layers of the finished map, as GeoJSON."""
+"""The finished map, as GeoJSON layers and as image tiles."""
 
 from functools import partial
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from greenledger.functions.grid import in_grid_range
 from greenledger.functions.numbers import M2_PER_HECTARE, or_zero, parse_int, ratio, weighted_sum
 from greenledger.operators.joins import skew_join
+from greenledger.operators.raster import draw_tiles, layer_masks, point_runs, polygon_runs
 from greenledger.operators.reprojection import reproject_points
 from greenledger.operators.reshape import stack_tables
 from greenledger.plans.emissions.tables import emitter_totals, read_releases_and_facilities
@@ -19,6 +20,10 @@ from greenledger.sources.raw import read_raw
 from greenledger.sources.store import OutputStore, OutputTarget
 from greenledger.sources.workspace import materialize
 
+MAX_ZOOM = 10
+# The colours of sites with an index of 0, up to 1 and above 1, of emitters and of trees, in the order of painting.
+TILE_COLOURS = {"none": "b8e186", "partial": "fdb863", "cumulative": "d7301f", "emitter": "3f007d", "tree": "00441b"}
+
 
 def map_layers_export(spark: SparkSession, input_dir: str, output_dir: OutputTarget = None) -> DataFrame:
     """Export the map's three layers as GeoJSON features, and list the features as stored, with their extents.
@@ -27,6 +32,36 @@ def map_layers_export(spark: SparkSession, input_dir: str, output_dir: OutputTar
     emissions in kilograms, and for protected objects their number of trees.
     """
     store = OutputStore.for_job(spark, input_dir, output_dir)
+    layers = _read_layers(spark, input_dir)
+    exports = (partial(store.save_geojson, name, _features(*layer)) for name, layer in layers.items())
+    stored = dict(zip(layers, run_together(spark, *exports)))
+    return stack_tables({name: _listed(layers[name][0], features) for name, features in stored.items()}, label="layer")
+
+
+def pressure_map_tiles(
+    spark: SparkSession, input_dir: str, output_dir: OutputTarget = None, max_zoom: int = MAX_ZOOM
+) -> DataFrame:
+    """Draw the map on Web Mercator tiles from zoom 0 to `max_zoom`, and count the pixels of each colour on each tile.
+
+    The table `pressure_map_tiles` gets a `png` for each `zoom`, `tile_x` and `tile_y` that shows anything. A pixel whose
+    centre lies in several sites takes their highest index. Emitters and trees are painted over the sites, but take
+    nothing from the sites' counts.
+    """
+    layers = {name: features for name, (_, features) in _read_layers(spark, input_dir).items()}
+    zooms, index, place = range(max_zoom + 1), F.col("value"), F.col("coordinates")
+    band = F.when(index == 0, "none").when(index > 1, "cumulative").otherwise("partial")
+    sites = materialize(layers["sites"].select("code", band.alias("layer"), place.alias("polygon")))
+    position = place[0].alias("long"), place[1].alias("lat")
+    points = stack_tables({name: layers[f"{name}s"].select(*position) for name in ("emitter", "tree")}, label="layer")
+
+    masks = layer_masks(polygon_runs(sites, "code", zooms).union(point_runs(materialize(points), zooms)), TILE_COLOURS)
+    highest = {"none": F.expr("none & ~(partial | cumulative)"), "partial": F.expr("partial & ~cumulative")}
+    tiles = draw_tiles(masks.withColumns(highest), TILE_COLOURS)
+    return OutputStore.for_job(spark, input_dir, output_dir).save_table("pressure_map_tiles", tiles).drop("png")
+
+
+def _read_layers(spark: SparkSession, input_dir: str) -> dict[str, tuple[str, DataFrame]]:
+    """Each layer's kind of geometry, and the `code`, `name`, `value` and `coordinates` of its features."""
     sources = materialize(placed_sources(emitter_totals(*read_releases_and_facilities(spark, input_dir))))
     grid = read_grid_trees(spark, input_dir).filter(in_grid_range(SOUTHING, WESTING))
     trees, position = reproject_points(grid, SOUTHING, WESTING), F.array("long", "lat")
@@ -35,9 +70,7 @@ def map_layers_export(spark: SparkSession, input_dir: str, output_dir: OutputTar
         "emitters": ("Point", sources.select("icp", "provozovna", "celkem_mnozstvi", position)),
         "trees": ("Point", trees.select("kod", "nazev", parse_int("pocet_skutecny"), position)),
     }
-    exports = (partial(store.save_geojson, name, _features(*layer)) for name, layer in layers.items())
-    stored = dict(zip(layers, run_together(spark, *exports)))
-    return stack_tables({name: _listed(layers[name][0], features) for name, features in stored.items()}, label="layer")
+    return {name: (kind, rows.toDF("code", "name", "value", "coordinates")) for name, (kind, rows) in layers.items()}
 
 
 def _indexed_sites(spark: SparkSession, input_dir: str, zones: EmitterZones) -> DataFrame:
@@ -51,7 +84,7 @@ def _indexed_sites(spark: SparkSession, input_dir: str, zones: EmitterZones) ->
 
 
 def _features(kind: str, rows: DataFrame) -> DataFrame:
-    return rows.toDF("code", "name", "value", "coordinates").select(
+    return rows.select(
         F.lit("Feature").alias("type"),
         F.struct(F.lit(kind).alias("type"), "coordinates").alias("geometry"),
         F.struct("code", "name", "value").alias("properties"),

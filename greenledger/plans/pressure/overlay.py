@@ -93,8 +93,8 @@ def overlay_sites(sites: DataFrame, boundaries: DataFrame, zones: EmitterZones)
     """The hectares of each site that the zones of each size class reach, shaped like the overlay export.
 
     `shape` says what was measured. A BOUNDARY comes under its own code, with its measured area as `rozl`, and with
-    the `register_code` that it matches, if any. A registered site that is NOT_DRAWN, or whose boundary is
-    UNREADABLE, is taken as a disc.
+    the `register_code` that it matches, if any. A registered site without a readable boundary is taken as a DISC;
+    `site_boundary_audit` says why it has none.
 
     The pieces of one site and class are summed, with `zones` counting them, so `pressure_index` gives the same
     result as it would on the separate pieces. A site of type C appears under both kinds, and one of no known
@@ -105,11 +105,9 @@ def overlay_sites(sites: DataFrame, boundaries: DataFrame, zones: EmitterZones)
     outlines = shapes.select("sitecode", "site_key", (F.col("area_m2") / M2_PER_HECTARE).alias("rozl"))
     drawn = skew_join(outlines, register_rows(sites, *facts), "site_key", "left").withColumn("shape", F.lit("BOUNDARY"))
 
-    attempts = boundaries.groupBy("site_key").agg(F.max(is_readable()).alias("readable"))
-    others = sites.join(attempts, normalized("sitecode") == F.col("site_key"), "left").filter("readable IS NOT TRUE")
-    reason = F.when(F.isnull("readable"), "NOT_DRAWN").otherwise("UNREADABLE").alias("shape")
-    others = materialize(others.select("sitecode", "areaha", "latitude", "longitude", *facts, reason))
-    stand_ins = others.withColumns({"rozl": known_area_ha(), "register_code": F.col("sitecode")})
+    others = sites.join(shapes.select("site_key"), normalized("sitecode") == F.col("site_key"), "left_anti")
+    others = materialize(others.select("sitecode", "areaha", "latitude", "longitude", *facts))
+    stand_ins = others.withColumns({"rozl": known_area_ha(), "register_code": F.col("sitecode"), "shape": F.lit("DISC")})
 
     on_boundaries = zones.overlay_boundaries(shapes).join(drawn, "sitecode")
     on_discs = zones.overlay_discs(site_discs(others)).join(stand_ins, "sitecode")

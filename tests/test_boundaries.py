@@ -148,8 +148,8 @@ def test_every_site_is_overlaid_and_says_by_which_shape(spark, tmp_path):
     expected = [
         *((" drawn", "Louka", measured, ZONE_HA / 4, "MALE", kind, 1, "BOUNDARY", "DRAWN") for kind in ("EVL", "PO")),
         ("STRAY", None, measured, ZONE_HA / 4, "MALE", None, 1, "BOUNDARY", None),
-        ("CUT", "Louka", 1.0, 1.0, "MALE", None, 1, "UNREADABLE", "CUT"),
-        ("BARE", "Louka", 1.0, 1.0, "MALE", None, 1, "NOT_DRAWN", "BARE"),
+        ("CUT", "Louka", 1.0, 1.0, "MALE", None, 1, "DISC", "CUT"),
+        ("BARE", "Louka", 1.0, 1.0, "MALE", None, 1, "DISC", "BARE"),
     ]
     assert_same_rows(source_site_overlay(spark, raw), expected, tolerance=1e-4)
     as_medium = pressure_from_emitters(spark, raw, thresholds_kg=(5.0, 6.0)).filter("sitecode = 'BARE'")
