@@ -1,173 +1,243 @@
-"""Telling which of the slots that a template leaves open in a page hold its article."""
+"""Finding the slot that a host's nested template leaves open for the article, and reading pages through it.
 
-from collections import Counter
-from collections.abc import Iterable, Mapping
+The slot is found once for a host, by going down the template to where its pages differ most. A page then gives all
+that stands in that slot, less what the template itself puts there.
+"""
 
-from greenledger.llm.page_outline import HEADINGS, Block, Element, Outline
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-# The tags that may enclose an article, and those of them that say so.
-_WRAPPERS = frozenset("article center div form main section table tbody td tr".split())
-_ARTICLE_TAGS = frozenset(("article", "main"))
-# How the label of an article's own header starts, as in "entry-header".
-_ARTICLE_LABELS = ("article", "entry", "post", "story")
-# Text counts this many times more under such a tag, and this many times less in a repeating record.
+from greenledger.llm.page_outline import HEADINGS, WRAPPERS, Block, Element, Outline
+
+# A role holds stock text, such as notices and rotating adverts, if this share of its text is on other pages too.
+MIN_STOCK = 0.8
+# Text counts this many times more under a title or a landmark, and this many times less in a repeated record.
 _EMPHASIS = 4
-# The longest line that can be the author and date of a comment.
-_BYLINE_CHARS = 80
 
 
-class Template:
-    """What the pages of one host have in common; a host with too few pages has an empty template."""
+class Template(NamedTuple):
+    """What it takes to read a host's pages.
+
+    `slots` are the roles that hold the article, the likeliest first. `fixed` are the roles and texts there that belong
+    to the template, and `comments` the roles of what readers have added.
+    """
+
+    slots: Sequence[int] = ()
+    fixed: Collection[int] = ()
+    comments: Collection[int] = ()
 
-    def __init__(self, tokens: Iterable[Mapping] = ()):
-        tokens = list(tokens)
-        self.fixed_text = {token["token"] for token in tokens if token["is_text"]}
-        self.rotating = {token["token"] for token in tokens if token["rotates"]}
-        self.repeats = {token["token"]: token["repeats"] for token in tokens if not token["is_text"]}
-        self.usual_chars = Counter({token["token"]: token["chars"] for token in tokens if not token["is_text"]})
-        for token in tokens:
-            if token["is_text"]:
-                self.usual_chars[token["parent"]] -= token["chars"]
+    @classmethod
+    def of(cls, tokens: Iterable[Mapping]) -> "Template":
+        """From a row of `deduce_templates`, or from the `element_tokens` of a page that stands alone."""
+        slots = _article_slots(_nested_roles(tokens))
+        return cls(
+            [slot.token for slot in slots],
+            [token for slot in slots for token in _fixed_in(slot)],
+            [role.token for slot in slots for role in _comments_in(slot)],
+        )
 
 
 def article_text(outline: Outline, template: Template) -> str:
-    """The text in the slots of the page's heaviest region, without that of furniture, menus and comments."""
-    furniture = _furniture(outline)
-    visible = [block for block in outline.blocks if block.element not in furniture and not _is_menu_item(block)]
-    slots = [block for block in visible if block.token not in template.fixed_text]
-    if not slots:
-        # Nothing varies, as when a host serves one article under many addresses.
-        marked = _with_descendants(outline, {element for element in outline.elements if element.tag == "article"})
-        slots = [block for block in visible if block.element in marked]
-
-    records = _records(outline, template)
-    region = _heaviest_region(outline, _weights(outline, slots, records, template), records)
-    inside = _with_descendants(outline, {region} | _titles(outline, region, slots))
-    blocks = _without_stock_text([block for block in slots if block.element in inside], template)
-    return " ".join(block.text for block in _without_comments(outline, blocks, records & inside))
-
-
-def _with_descendants(outline: Outline, elements: set[Element]) -> set[Element]:
-    for element in outline.elements:
-        if element.parent in elements:
-            elements.add(element)
-    return elements
-
-
-def _subtree_sums(outline: Outline, own: Counter) -> Counter:
-    for element in reversed(outline.elements[1:]):
-        own[element.parent] += own[element]
-    return own
-
-
-def _furniture(outline: Outline) -> set[Element]:
-    """What the markup calls furniture, unless it wraps the page or is the title in an article's own header."""
-    chars = Counter()
-    for block in outline.blocks:
-        chars[block.element] += block.unlinked_chars
-    chars = _subtree_sums(outline, chars)
-    landmarks = _subtree_sums(outline, Counter(each for each in outline.elements if each.tag in ("main", "h1")))
-    mains = _subtree_sums(outline, Counter(each for each in outline.elements if each.tag == "main"))
-
-    def wraps_page(element: Element) -> bool:
-        holds_most = landmarks[element] > 0 and 2 * chars[element] > chars[outline.elements[0]]
-        holds_the_main = mains[element] == mains[outline.elements[0]] == 1
-        return element.tag in _WRAPPERS and (holds_most or holds_the_main)
-
-    named = _with_descendants(outline, {each for each in outline.elements if each.furniture and not wraps_page(each)})
-    headers = {each for each in named if each.parent not in named and _heads_an_article(each)}
-    return named - {each for each in _with_descendants(outline, headers) if each.tag == "h1"}
-
-
-def _heads_an_article(element: Element) -> bool:
-    label = element.label.lower()
-    is_header = element.tag == "header" or "header" in label
-    return is_header and (element.parent.tag in _ARTICLE_TAGS or label.startswith(_ARTICLE_LABELS))
-
-
-def _is_menu_item(block: Block) -> bool:
-    return block.element.tag in ("li", "div", "body") and 4 * block.unlinked_chars < len(block.text)
-
-
-def _records(outline: Outline, template: Template) -> set[Element]:
-    """The elements that open a repeating class; where the template does not know, those with a like sibling."""
-    alike = Counter((element.parent, element.role) for element in outline.elements)
-
-    def looks_repeated(element: Element) -> bool:
-        return alike[element.parent, element.role] > 1 and bool(element.label or element.tag not in ("div", "td", "tr"))
-
-    return {element for element in outline.elements if template.repeats.get(element.role, looks_repeated(element))}
-
-
-def _weights(outline: Outline, slots: list[Block], records: set[Element], template: Template) -> Counter:
-    """The text under each element, each slot counting for as much as it usually holds on this host."""
-    filled, weights = Counter(), Counter()
-    for block in slots:
-        filled[block.element.role] += block.unlinked_chars
-    for block in slots:
-        if own := filled[block.element.role]:
-            weights[block.element] += block.unlinked_chars / own * template.usual_chars.get(block.element.role, own)
-    for element in reversed(outline.elements[1:]):
-        if element in records and element.children:
-            weights[element] /= _EMPHASIS
-        elif element.tag in _ARTICLE_TAGS or any(child.tag == "h1" and weights[child] for child in element.children):
-            weights[element] *= _EMPHASIS
-        weights[element.parent] += weights[element]
-    return weights
-
-
-def _heaviest_region(outline: Outline, weights: Counter, records: set[Element]) -> Element:
-    """Go down while one wrapper holds most of the weight and leaves hardly any paragraphs behind."""
-    region = outline.elements[0]
-    while region.tag != "article":
-        wrappers = [child for child in region.children if child.tag in _WRAPPERS and child not in records]
-        heaviest = max(wrappers, key=weights.__getitem__, default=None)
-        paragraphs = sum(weights[child] for child in region.children if child.tag == "p")
-        if 2 * weights[heaviest] <= weights[region] or 8 * paragraphs > weights[region]:
-            break
-        region = heaviest
-    return region
-
-
-def _titles(outline: Outline, region: Element, slots: list[Block]) -> set[Element]:
-    """Any `h1` beside the region or, if the region opens without a heading, the last before it under their parent."""
-    parent = region.parent or region
-    if titles := {element for element in parent.children if element.tag == "h1"}:
+    """The text in the first of the template's slots that the page has; one that has none is its own template."""
+    roles = {element.role for element in outline.elements}
+    if roles.isdisjoint(template.slots):
+        template = Template.of(element_tokens(outline))
+    slot = next(role for role in template.slots if role in roles)
+    frames = {element for element in outline.elements if element.role == slot}
+    data = [each for each in outline.blocks if each.element.role not in template.fixed]
+    data = [block for block in data if block.token() not in template.fixed]
+
+    inside = outline.with_descendants(frames)
+    titled = {element.parent for element in inside if element.tag == "h1"}
+    comments = outline.with_descendants({each for each in inside - titled if each.role in template.comments})
+    if {block.element for block in data if block.element.tag not in HEADINGS} & (inside - comments):
+        inside -= comments
+    inside |= _outer_titles(outline, frames, inside, data)
+    return " ".join(block.text for block in data if block.element in inside)
+
+
+def element_tokens(outline: Outline) -> list[dict]:
+    """One token for each role of a page, in page order, with the figures that `_Role` describes."""
+    own = outline.own_chars()
+    chars = outline.subtree_sums(own)
+    last_paragraphs = {each.parent: place for place, each in enumerate(outline.elements) if each.tag == "p"}
+    tokens: dict[int, dict] = {}
+    for place, element in enumerate(outline.elements):
+        parent = element.parent
+        if element.role not in tokens:
+            names = {"token": element.role, "parent": parent and parent.role, "tag": element.tag}
+            figures = {"place": place, "count": 0, "own": 0, "chars": 0, "leads": 0, "amid_text": False}
+            tokens[element.role] = {**names, "named": bool(element.label), **figures}
+        token = tokens[element.role]
+        token["count"] += 1
+        token["own"] += own[element]
+        token["chars"] += chars[element]
+        token["leads"] |= 2 * chars[element] > chars[parent]
+        token["amid_text"] |= place < last_paragraphs.get(parent, 0)
+    return list(tokens.values())
+
+
+@dataclass(eq=False, slots=True)
+class _Role:
+    """A token of a template, with figures that are summed over the `pages` that have it. A text has no `tag`.
+
+    It occurs `count` times, first at `place`. `own` characters stand directly in it and `chars` anywhere within. Of its
+    own, `fresh` count each wording once and `stock` are on several pages. It `leads` on the pages where it holds most
+    of its parent's text, and is `amid_text` if a paragraph ever follows it.
+    """
+
+    token: int
+    parent: "_Role | None"
+    tag: str | None
+    named: bool
+    place: int
+    count: int
+    own: int
+    chars: int
+    leads: int
+    amid_text: bool
+    pages: int = 1
+    fresh: int | None = None
+    stock: int = 0
+    equivalence_class: int | None = None
+    nested_in: int | None = None
+    repeats: bool = False
+    children: list["_Role"] = field(default_factory=list)
+    texts: list["_Role"] = field(default_factory=list)
+
+    def subtree(self) -> list["_Role"]:
+        roles = [self]
+        for role in roles:
+            roles.extend(role.children)
+        return roles
+
+    def opens_a_class(self) -> bool:
+        return self.nested_in is not None and self.nested_in == self.parent.equivalence_class
+
+    def is_many(self) -> bool:
+        """Whether its parent usually has several."""
+        return bool(self.parent) and self.count * self.parent.pages >= 1.5 * self.parent.count * self.pages
+
+    def is_stock(self) -> bool:
+        return self.stock > MIN_STOCK * self.own
+
+    def is_titled(self) -> bool:
+        return any(child.tag == "h1" and (self.tag == "article" or not child.is_stock()) for child in self.children)
+
+    def unexplained(self) -> int:
+        """The characters in elements that are too rare for the template."""
+        return self.chars - self.own - sum(child.chars for child in self.children)
+
+
+def _nested_roles(tokens: Iterable[Mapping]) -> _Role:
+    roles = {}
+    for token in map(dict, tokens):
+        roles[token["token"]] = _Role(equivalence_class=token.pop("class", None), **token)
+    for role in sorted(roles.values(), key=lambda role: (role.place, role.token)):
+        role.parent = roles.get(role.parent)
+        if role.parent:
+            (role.parent.children if role.tag else role.parent.texts).append(role)
+    return next(role for role in roles.values() if not role.parent)
+
+
+def _article_slots(root: _Role) -> list[_Role]:
+    """Go down while one wrapper holds most of the data. Classes that are never on one page are layouts of their own."""
+    weights, marked = _weigh(root)
+
+    def leading_wrappers(role: _Role) -> list[_Role]:
+        if role.tag == "article" or (role.parent and role.is_titled() and role not in marked):
+            return []
+        total = sum(weights[child] for child in role.children) + _own_data(role)
+        leaves_text = 8 * sum(weights[child] for child in role.children if child.tag == "p") > total
+        wrappers = [each for each in role.children if each.tag in WRAPPERS]
+        leading, pages_left = [], role.pages
+        for child in sorted(wrappers, key=lambda child: (child not in marked, -weights[child])):
+            leads = 2 * weights[child] > total or (child.opens_a_class() and 2 * child.leads > child.pages)
+            is_whole = not leaves_text and (child.tag == "article" or not child.is_many())
+            if child.pages <= pages_left and (child in marked or (leads and is_whole)):
+                leading.append(child)
+                pages_left -= child.pages
+        return leading
+
+    slots, pending = [], [root]
+    while pending:
+        role = pending.pop()
+        if inner := leading_wrappers(role):
+            pending.extend(reversed(inner))
+        elif 2 * role.unexplained() <= role.chars:
+            slots.append(role)
+    return slots
+
+
+def _own_data(role: _Role) -> int:
+    return (role.own if role.fresh is None else role.fresh) + role.unexplained()
+
+
+def _weigh(root: _Role) -> tuple[dict[_Role, float], set[_Role]]:
+    """How much data each role holds, and the roles on the way to a single `article` element that has a title."""
+    weights, marked = {}, set()
+    for role in reversed(root.subtree()):
+        inner = _own_data(role) + sum(weights[child] for child in role.children)
+        weights[role] = role.chars if role.tag == "article" else inner
+        if role.is_many() and role.children:
+            weights[role] /= _EMPHASIS
+            continue
+        if role.tag in ("article", "main") or role.is_titled():
+            weights[role] *= _EMPHASIS
+        if (role.tag == "article" and role.is_titled()) or not marked.isdisjoint(role.children):
+            marked.add(role)
+    return weights, marked
+
+
+def _fixed_in(slot: _Role) -> list[int]:
+    """The boxes of stock text in a slot, the site's name beside it, and its menus and the lines of its own class.
+
+    The last two stay in an `article` element, which says that its running text is the article's. If the title or most
+    of the text would be template, the host serves one article under several addresses, and none of it is.
+    """
+    inner, declared = slot.subtree(), slot.tag == "article"
+    menus = [role for role in inner if not declared and role.tag in ("body", "div", "li") and not role.own]
+    boxes = [role for role in inner[1:] if (role.tag == "div" or (role.tag == "p" and role.named)) and role.is_stock()]
+    running = [role for role in inner if not declared and (role is slot or role.tag == "p") and role not in boxes]
+    lines = [text for role in running for text in role.texts if text.equivalence_class == slot.equivalence_class]
+    names = [role for role in (slot.parent or slot).subtree() if role.tag == "h1" and role.is_stock()]
+
+    one_title = slot.parent and any(name in inner for name in names)
+    if one_title or 2 * sum(each.own for each in boxes + lines) > slot.chars:
+        return [role.token for role in menus]
+    return [each.token for each in menus + boxes + lines + names]
+
+
+def _comments_in(slot: _Role) -> list[_Role]:
+    """Articles within or beside the article, and repeating classes of several fields that some pages end with."""
+    inner, classes = slot.subtree(), defaultdict(list)
+    for role in inner:
+        classes[role.equivalence_class].append(role)
+
+    def is_comment(role: _Role) -> bool:
+        if role.tag == "article":
+            return role.count > role.pages or (slot.tag == "article" and role is not slot)
+        if slot.tag == "article" or not (role.repeats and role.named and role.pages < slot.pages) or role.amid_text:
+            return False
+        fields = [member for member in classes[role.equivalence_class] if member.own or not member.children]
+        return len(fields) > 1 and not any(member.tag in HEADINGS for member in fields)
+
+    return list(filter(is_comment, inner))
+
+
+def _outer_titles(outline: Outline, frames: set[Element], inside: set[Element], data: list[Block]) -> set[Element]:
+    """Any `h1` beside the slot or, if the slot opens without a heading, the last before it under their parent."""
+    if any(element.tag == "h1" and not element.furniture for element in inside):
+        return set()
+    parents = {frame.parent or frame for frame in frames}
+    if titles := {element for element in outline.elements if element.tag == "h1" and element.parent in parents}:
         return titles
-    inside, around = (_with_descendants(outline, {element}) for element in (region, parent))
-    for block in slots:
+    around = outline.with_descendants(parents)
+    for block in data:
         if block.element in inside:
             return set() if block.element.tag in HEADINGS else titles
         if block.element.tag == "h1" and block.element in around:
             titles = {block.element}
     return titles
-
-
-def _without_stock_text(blocks: list[Block], template: Template) -> list[Block]:
-    """Leave out the named slots that rotate among a few texts, unless they are most of what there is."""
-    stock = {block for block in blocks if block.element.role in template.rotating and block.element.label}
-    stock = {block for block in stock if block.element.tag not in HEADINGS}
-    if 2 * sum(len(block.text) for block in stock) > sum(len(block.text) for block in blocks):
-        return blocks
-    return [block for block in blocks if block not in stock]
-
-
-def _without_comments(outline: Outline, blocks: list[Block], records: set[Element]) -> list[Block]:
-    """Cut off records at the end that are untitled articles of their own, or that start with a byline and go on."""
-    outermost: dict[Element | None, Element] = {}
-    for element in outline.elements:
-        if element.parent in outermost or (element in records and element.tag in ("article", "div", "li", "section")):
-            outermost[element] = outermost.get(element.parent, element)
-
-    end = len(blocks)
-    while end and (record := outermost.get(blocks[end - 1].element)):
-        start = end
-        while start and outermost.get(blocks[start - 1].element) is record:
-            start -= 1
-        first, last = blocks[start], blocks[end - 1]
-        has_byline = len(first.text) <= _BYLINE_CHARS and first.element.tag not in HEADINGS
-        is_post = record.tag == "article" and first.element.tag != "h1"
-        if not (is_post or (has_byline and first.element.role != last.element.role)):
-            break
-        end = start
-    return blocks[:end] or blocks

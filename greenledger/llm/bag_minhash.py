@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from greenledger.llm.batches import Words, places_within, scramble
+from greenledger.llm.batches import Words, scramble
+from greenledger.operators.arrays import places_within
 
 # How the 64 random bits of a point are spent. Weights up to 2 ** (LEVEL_BITS + 1) are told apart exactly;
 # larger ones are discretised to one part in 2 ** LEVEL_BITS.

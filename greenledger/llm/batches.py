@@ -1,33 +1,17 @@
 """Texts inside a task: Arrow batches of bounded size, split into words without a Python call per word."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from greenledger.sources.workspace import ship_library
+from greenledger.operators.arrays import offsets_of, weighed_slices
 
 # What a task works on at a time; a longer text is taken whole, on its own.
 SLICE_BYTES = 4 << 20
-SLICE_ROWS = 2048
-
-
-def map_batches(df: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
-    """`df.mapInArrow`, for work that needs this package on the executors."""
-
-    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
-        # A worker outlives its task, and its allocators would sit on the freed memory while it waits.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
-
-    ship_library(df.sparkSession)
-    return df.mapInArrow(work_and_release, schema)
 
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
@@ -39,35 +23,6 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator
     return weighed_slices(batches, bytes_of, SLICE_BYTES)
 
 
-def weighed_slices(
-    batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], np.ndarray], limit: int
-) -> Iterator[pa.RecordBatch]:
-    """All rows of the batches, in slices whose weights add up to at most `limit`; a heavier row is on its own."""
-    for batch in batches:
-        borders, start = offsets_of(weigh(batch)), 0
-        while start < batch.num_rows:
-            fitting = np.searchsorted(borders, borders[start] + limit, side="right") - 1 - start
-            rows = int(np.clip(fitting, 1, SLICE_ROWS))
-            yield batch.slice(start, rows)
-            start += rows
-
-
-def as_lists(values: np.ndarray | pa.Array, sizes) -> pa.ListArray:
-    """The values cut into lists of these sizes."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
-
-
-def offsets_of(sizes) -> np.ndarray:
-    """Where runs of these sizes start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def places_within(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, ... for each of the runs of these sizes, laid end to end."""
-    offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers; the constants are those of the SplitMix64 generator."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

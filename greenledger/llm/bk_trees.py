@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from greenledger.llm.batches import offsets_of, places_within
+from greenledger.operators.arrays import offsets_of, places_within
 
 # An edge is its parent's number times this, plus its distance; a search's range never reaches the next parent's edges.
 _EDGES_PER_NODE = 256

@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from greenledger.llm.batches import offsets_of, scramble
+from greenledger.llm.batches import scramble
+from greenledger.operators.arrays import offsets_of
 
 # A chunk has about 2 ** CHUNK_BITS bytes.
 CHUNK_BITS = 9

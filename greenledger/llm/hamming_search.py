@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.llm.batches import as_lists, map_batches, weighed_slices
 from greenledger.llm.bk_trees import Forest
 from greenledger.llm.columns import computed_once
+from greenledger.operators.arrays import as_lists, map_batches, sizes_of, weighed_slices
 from greenledger.operators.sizing import fits_broadcast
 from greenledger.sources.workspace import Scratch
 
@@ -45,7 +45,9 @@ def hamming_links(fingerprints: DataFrame, radius: int, scratch: Scratch, tree_n
 
 def deal_into_shards(fingerprints: DataFrame, radius: int, tree_nodes: int, scratch: Scratch) -> DataFrame:
     """Each `fingerprint` with the `mask` and `bits` of its shards, which have from two to `tree_nodes` members."""
-    value, nothing = F.col("fingerprint"), F.lit(0).cast("long")
+    value = F.col("fingerprint")
+    # Not a literal, which the optimizer would take out of the joins' keys.
+    nothing = value.bitwiseAND(0)
     members, fitting = fingerprints.select(nothing.alias("mask"), nothing.alias("bits"), value), []
     while True:
         sizes = scratch.store(members.groupBy(*_SHARD).count().filter(F.col("count") > 1))
@@ -71,8 +73,8 @@ def _finer_masks(members: DataFrame, radius: int) -> DataFrame:
 
 def _plant_trees(shards: DataFrame) -> DataFrame:
     def plant(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in weighed_slices(batches, lambda rows: _lengths(rows["probes"]), _VISITS_AT_A_TIME):
-            forest = Forest.plant(_lengths(batch["probes"]), batch["probes"].flatten().to_numpy())
+        for batch in weighed_slices(batches, lambda rows: sizes_of(rows["probes"]), _VISITS_AT_A_TIME):
+            forest = Forest.plant(sizes_of(batch["probes"]), batch["probes"].flatten().to_numpy())
             arrays = {name: as_lists(getattr(forest, name), forest.sizes) for name in Forest._fields[1:]}
             yield pa.record_batch({"mask": batch["mask"], "bits": batch["bits"], **arrays})
 
@@ -82,15 +84,15 @@ def _plant_trees(shards: DataFrame) -> DataFrame:
 
 def _search_trees(probed: DataFrame, radius: int) -> DataFrame:
     def most_visits(batch: pa.RecordBatch) -> np.ndarray:
-        return _lengths(batch["probes"]) * _lengths(batch["values"])
+        return sizes_of(batch["probes"]) * sizes_of(batch["values"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in weighed_slices(batches, most_visits, _VISITS_AT_A_TIME):
             probes, *nodes = (batch[name].flatten().to_numpy() for name in ("probes", *Forest._fields[1:]))
-            forest = Forest(_lengths(batch["values"]), *nodes)
+            forest = Forest(sizes_of(batch["values"]), *nodes)
             values, number = np.unique(np.concatenate([probes, forest.values]), return_inverse=True)
             leaders = np.arange(len(values))
-            trees = np.repeat(np.arange(batch.num_rows), _lengths(batch["probes"]))
+            trees = np.repeat(np.arange(batch.num_rows), sizes_of(batch["probes"]))
             for probe, node, distance in forest.walk(probes, trees, radius):
                 near = distance <= radius
                 leaders = _merge(leaders, number[probe[near]], number[len(probes) + node[near]])
@@ -108,7 +110,3 @@ def _merge(leaders: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.nda
         while not np.array_equal(higher := leaders[leaders], leaders):
             leaders = higher
     return leaders
-
-
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return lists.value_lengths().to_numpy().astype(np.int64)

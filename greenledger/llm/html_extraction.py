@@ -16,77 +16,90 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenledger.functions.numbers import sum_where
-from greenledger.llm.article_slots import Template, article_text
-from greenledger.llm.batches import bounded_slices, map_batches
+from greenledger.llm.article_slots import Template, article_text, element_tokens
+from greenledger.llm.batches import bounded_slices
 from greenledger.llm.columns import text_or_empty
-from greenledger.llm.page_outline import Outline
+from greenledger.llm.page_outline import FURNITURE_WORDS, Outline
+from greenledger.operators.arrays import map_batches
 from greenledger.operators.joins import skew_join
 from greenledger.sources.workspace import Scratch, materialize
 
-# A class is frequent on this many of a host's different pages, if they are also this share of them.
-MIN_PAGES = 4
+# A class is frequent on this share of a host's different pages.
 MIN_SHARE = 0.1
 # A class is ordered if its tokens come in the same order on this share of its pages.
 MIN_ORDERED = 0.9
-# A slot rotates among stock texts, as adverts do, if at least this share of its text is on other pages too.
-MIN_STOCK = 0.8
 
 _HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_TOKEN = {"token": pa.int64(), "parent": pa.int64(), "is_text": pa.bool_(), "count": pa.int64(), "chars": pa.int64()}
+_NAMES = {"token": pa.int64(), "parent": pa.int64(), "tag": pa.string(), "named": pa.bool_()}
+_SUMS = ("count", "own", "chars", "leads")
+_TOKEN = _NAMES | dict.fromkeys(("place", *_SUMS), pa.int64()) | {"amid_text": pa.bool_()}
 _OUTLINES = pa.schema({"host": pa.string(), "tokens": pa.list_(pa.struct(_TOKEN))})
 
 
 def extract_main_text(
-    pages: DataFrame, templates: DataFrame | None = None, key: str = "page_id", url: str = "url", html: str = "html"
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    furniture_words: frozenset[str] = FURNITURE_WORDS,
+    key: str = "page_id",
+    url: str = "url",
+    html: str = "html",
 ) -> DataFrame:
     """For each row its `page_id`, `url`, the `text` of its article and that text's `n_chars`.
 
-    The text is the article's blocks in page order, with character references decoded and white space reduced to
-    single spaces. `templates` default to those that the pages themselves show. A page whose host has none, because it
-    has few pages or the address is null, is judged by its own structure. Null or empty HTML gives '', repeated rows
-    each get their row, and other columns are left out.
+    The text is the blocks in the article's slot of the host's template, in page order, with character references
+    decoded and white space reduced to single spaces. Of equally likely slots the first is taken. `templates` default to
+    those that the pages themselves show. A page with a null address or a rare layout is its own template. Within the
+    slot, elements also go if HTML marks them as furniture, or if their class or id is made of `furniture_words`.
+
+    Nothing is dropped for its length, and a page of any length is read whole. Null or empty HTML gives '', repeated
+    rows each get their row, an empty table gives an empty result, and other columns are left out.
     """
-    templates = deduce_templates(pages, url=url, html=html) if templates is None else templates
+    if templates is None:
+        templates = deduce_templates(pages, furniture_words=furniture_words, url=url, html=html)
     rows = _with_host(pages.select(key, url, text_or_empty(html)).toDF("page_id", "url", "html"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "html"):
-            hosts = batch["host"].to_pylist()
-            rows_of_hosts = {host: row for row, host in enumerate(hosts)}
-            known = {host: Template(batch["template"][row].as_py() or ()) for host, row in rows_of_hosts.items()}
-            texts = [article_text(Outline(page), known[host]) for page, host in zip(batch["html"].to_pylist(), hosts)]
+            texts = [
+                article_text(Outline(page, furniture_words), Template(slots or (), set(fixed or ()), comments or ()))
+                for page, slots, fixed, comments in zip(*batch.select(["html", *Template._fields]).to_pydict().values())
+            ]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     schema = rows.select("page_id", "url").schema.add("text", "string")
-    extracted = map_batches(skew_join(rows, templates, "host", "left"), extract, schema)
+    extracted = map_batches(skew_join(rows, materialize(_find_slots(templates)), "host", "left"), extract, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduce_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE, url: str = "url", html: str = "html"
+    pages: DataFrame,
+    min_share: float = MIN_SHARE,
+    furniture_words: frozenset[str] = FURNITURE_WORDS,
+    url: str = "url",
+    html: str = "html",
 ) -> DataFrame:
-    """One row per `host` with its `template`, from all its pages; copies of a page count once.
+    """One row per `host` with its `template`, from all its pages, however few; copies of a page count once.
 
-    The template lists each token with its `parent` element, its `class`, the class that this is `nested_in`, whether
-    it `repeats` there, whether its text `rotates`, and the `chars` that it holds on a page that has the element. Each
-    token is on `min_share` of the pages, so a template is at most `1 / min_share` times an average page's tokens.
+    The template lists each token with its `parent` element, its `class`, the class that this is `nested_in`, whether it
+    `repeats` there, and figures on the text that it holds. Each token is on `min_share` of the pages, and a text on two
+    at least, so a template is at most `1 / min_share` times an average page's tokens.
     """
     with Scratch() as scratch:
-        outlines = _outlines(_with_host(pages.select(url, text_or_empty(html)).toDF("url", "html")))
+        outlines = _outlines(_with_host(pages.select(url, text_or_empty(html)).toDF("url", "html")), furniture_words)
         outlines = scratch.store(outlines.withColumn("page", F.xxhash64("host", "tokens")).dropDuplicates(["page"]))
-        occurrences = outlines.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
-        tokens = scratch.store(_frequent_tokens(outlines, occurrences, min_pages, min_share, scratch))
+        occurrences = outlines.select("host", "page", F.inline("tokens"))
+        tokens = scratch.store(_frequent_tokens(outlines, occurrences, min_share, scratch))
         tokens = _nest(tokens).join(_order_of_classes(occurrences, tokens), ["host", "class"])
 
-        members = Window.partitionBy("host", "class")
+        members, opens = Window.partitionBy("host", "class"), F.col("encloser").isNotNull()
         nested = F.min("encloser").over(members).eqNullSafe(F.max("encloser").over(members))
-        valid = F.col("ordered") & nested & ~F.min("is_text").over(members)
+        valid = F.col("ordered") & nested & (F.count("tag").over(members) > 0)
+        repeats = (F.col("valid") & F.col("varies") & opens).alias("repeats")
+        fields = F.struct(*_TOKEN, "pages", "fresh", "stock", "class", "nested_in", repeats)
         # A class that fails falls apart into its elements, each with the text that always comes with it.
-        fixed = F.col("valid") | F.isnull("encloser")
-        fields = F.struct("token", "parent", "is_text", "class", "nested_in", "repeats", "rotates", "chars")
         return materialize(
             tokens.withColumns({"valid": valid, "nested_in": F.min("encloser").over(members)})
-            .filter(~F.col("is_text") | fixed)
+            .filter(F.col("tag").isNotNull() | F.col("valid") | ~opens)
             .groupBy("host")
             .agg(F.sort_array(F.collect_list(fields)).alias("template"))
         )
@@ -96,19 +109,17 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.withColumn("host", F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")))
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's `host` and distinct `tokens`: its elements in page order, then its texts."""
+def _outlines(pages: DataFrame, furniture_words: frozenset[str]) -> DataFrame:
+    """Each page's `host` and distinct `tokens`: its elements in page order, then its texts, which have no `tag`."""
 
-    def tokens_of(page: str) -> list[tuple]:
-        outline, tokens = Outline(page), {}
-        for element in outline.elements:
-            parent = element.parent.role if element.parent else None
-            tokens.setdefault(element.role, [element.role, parent, False, 0, 0])[3] += 1
-        for block in outline.blocks:
-            tokens.setdefault(block.token, [block.token, block.element.role, True, 0, 0])[3] += 1
-            for token in (block.token, block.element.role):
-                tokens[token][4] += block.unlinked_chars
-        return list(map(tuple, tokens.values()))
+    def tokens_of(page: str) -> list[dict]:
+        outline, texts = Outline(page, furniture_words), {}
+        for place, block in enumerate(outline.blocks, len(outline.elements)):
+            new = {"token": block.token(), "parent": block.element.role, "place": place, "count": 0, "own": 0}
+            text = texts.setdefault(new["token"], new)
+            text["count"] += 1
+            text["own"] += block.unlinked_chars
+        return [*element_tokens(outline), *texts.values()]
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "html"):
@@ -117,27 +128,31 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return map_batches(pages.select("host", "html").dropna(), read, from_arrow_schema(_OUTLINES))
 
 
-def _frequent_tokens(
-    outlines: DataFrame, occurrences: DataFrame, min_pages: int, min_share: float, scratch: Scratch
-) -> DataFrame:
+def _frequent_tokens(outlines: DataFrame, occurrences: DataFrame, min_share: float, scratch: Scratch) -> DataFrame:
     """The tokens of frequent classes; `class` is the hash of their occurrence vector."""
-    tokens = occurrences.groupBy("host", "token", "parent", "is_text").agg(
+    tokens = occurrences.groupBy("host", *_NAMES).agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("class"),
         F.count("*").alias("pages"),
         (F.min("count") < F.max("count")).alias("varies"),
-        F.sum("chars").alias("chars"),
+        F.min("place").alias("place"),
+        F.max("amid_text").alias("amid_text"),
+        *(F.sum(name).alias(name) for name in _SUMS),
     )
-    tokens = scratch.store(tokens)
-    rotates = sum_where(F.col("pages") > 1, "chars") > MIN_STOCK * F.sum("chars")
-    slots = tokens.filter("is_text").groupBy("host", F.col("parent").alias("token")).agg(rotates.alias("rotates"))
+    tokens, is_text, shared = scratch.store(tokens), F.isnull("tag"), F.col("pages") > 1
+    wordings = F.sum(F.expr("own div pages")).alias("fresh"), sum_where(shared, "own").alias("stock")
+    filled = tokens.filter(is_text).groupBy("host", F.col("parent").alias("token")).agg(*wordings)
     hosts = scratch.store(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
-    common = skew_join(tokens.filter(F.col("pages") >= min_pages), hosts, "host")
-    return common.filter(F.col("pages") >= min_share * F.col("host_pages")).join(slots, ["host", "token"], "left")
+    return (
+        skew_join(tokens.filter(shared | ~is_text), hosts, "host")
+        .filter(F.col("pages") >= min_share * F.col("host_pages"))
+        .join(filled, ["host", "token"], "left")
+        .fillna(0, ["fresh", "stock"])
+    )
 
 
 def _order_of_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
     """Whether each class is `ordered`."""
-    sequence = F.xxhash64(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"])
+    sequence = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "token")))["token"])
     return (
         occurrences.join(tokens.select("host", "token", "class"), ["host", "token"])
         .groupBy("host", "class", "page")
@@ -151,12 +166,18 @@ def _order_of_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def _nest(tokens: DataFrame) -> DataFrame:
     """Give the outermost tokens of each class their `encloser`: the class of the element that they stand in."""
-    parents = tokens.select("host", "token", "class", "pages").toDF("host", "parent", "parent_class", "parent_pages")
+    parents = tokens.select("host", "token", "class").toDF("host", "parent", "parent_class")
     encloser = F.nullif("parent_class", F.col("class"))
-    return tokens.join(parents, ["host", "parent"], "left").withColumns(
-        {
-            "encloser": encloser,
-            "repeats": F.col("varies") & encloser.isNotNull(),
-            "chars": F.col("chars") / F.when(F.col("is_text"), F.col("parent_pages")).otherwise(F.col("pages")),
-        }
-    )
+    return tokens.join(parents, ["host", "parent"], "left").withColumn("encloser", encloser)
+
+
+def _find_slots(templates: DataFrame) -> DataFrame:
+    """Each `host` with the fields of its `Template`: a few numbers, which are all that travels with a page."""
+    schema = pa.schema({"host": pa.string()} | dict.fromkeys(Template._fields, pa.list_(pa.int64())))
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Template.of(tokens.as_py()) for tokens in batch["template"]]
+            yield pa.record_batch([batch["host"], *zip(*found)], schema=schema)
+
+    return map_batches(templates, find, from_arrow_schema(schema))

@@ -6,6 +6,7 @@ That bounds the Jaccard similarity of a notice and its window from below, and th
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from greenledger.llm.batches import Words, band_keys, bounded_slices, map_batches, offsets_of, places_within, scramble
+from greenledger.llm.batches import Words, band_keys, bounded_slices, scramble
 from greenledger.llm.license_notices import NOTICES
+from greenledger.operators.arrays import map_batches, offsets_of, places_within
 
 SHINGLE_WORDS = 3
 BAND_ROWS = 2
@@ -28,6 +30,7 @@ MAX_STRETCH = 1.25
 # The index of the notices goes to every executor, so their total length is limited.
 MAX_NOTICE_CHARS = 20_000_000
 
+_VERSION = re.compile(r"\d+(?:\.\d+)+$")
 _WINDOWS_AT_A_TIME = 1024
 _SCREEN_BITS = 22
 _MATCHES = pa.list_(
@@ -46,10 +49,12 @@ def scan_licenses(
     """For each row its `doc_id`, the sorted `licenses` that its whole text declares, and their `matches`.
 
     A notice matches where one window holds `min_containment` of its shingles; the bands miss such a window at most
-    at `miss_rate`. Case and punctuation are ignored, and `first_word` and `n_words` count runs of letters and digits.
-    Of notices that match the same words, that with the most shingles found less those missing wins, and then the
-    first by name. A null or empty text has no matches, repeated rows each get their row, and other columns are left
-    out. Nothing is shuffled.
+    at `miss_rate`. If its name ends in a version, as "MPL-2.0" does, the shingles that state it must be among them.
+    Case and punctuation are ignored, and `first_word` and `n_words` count runs of letters and digits. Of notices that
+    match the same words, that with the most shingles found less those missing wins, and then the first by name.
+
+    A null or empty text has no matches, and one of any length is scanned whole. Repeated rows each get their row, an
+    empty table gives an empty result, and other columns are left out. Nothing is shuffled.
     """
     index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, min_containment, miss_rate))
 
@@ -67,6 +72,7 @@ class _Notice(NamedTuple):
     license: str
     shingles: frozenset[tuple[str, ...]]
     needed: int
+    version: frozenset[tuple[str, ...]]
     hashes: np.ndarray
 
 
@@ -99,7 +105,9 @@ class NoticeIndex:
             shingles = frozenset(_shingles(words, 0, len(hashes)))
             needed = math.ceil(Fraction(str(min_containment)) * len(shingles))
             stride = 1 << (math.ceil(MAX_STRETCH * count / 2) - 1).bit_length()
-            by_stride[stride].append(_Notice(name, shingles, needed, hashes[:count]))
+            numbers = "".join(_VERSION.findall(name)).split(".")
+            version = frozenset(shingle for shingle in shingles if shingle[-1] in numbers)
+            by_stride[stride].append(_Notice(name, shingles, needed, version, hashes[:count]))
             self._in_a_notice[hashes[:count] >> (32 - _SCREEN_BITS)] = True
         self.scales = [_Scale(stride, members, miss_rate) for stride, members in by_stride.items()]
 
@@ -113,7 +121,7 @@ class NoticeIndex:
                 end = min(start + scale.width + SHINGLE_WORDS - 1, words.offsets[text + 1])
                 window = enumerate(_shingles(words, start, end), start - words.offsets[text])
                 shared = {place: shingle for place, shingle in window if shingle in notice.shingles}
-                if (count := len(set(shared.values()))) >= notice.needed:
+                if (count := len(set(shared.values()))) >= notice.needed and notice.version.issubset(shared.values()):
                     total = len(notice.shingles)
                     finds[text].add(_Find(total - 2 * count, notice.license, tuple(shared), count / total))
         return [_best_for_each_place(finds[text]) if text in finds else [] for text in range(len(texts))]

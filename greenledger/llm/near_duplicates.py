@@ -1,13 +1,13 @@
 """Classes of near-duplicate documents, by weighted Jaccard similarity of their word shingles.
 
 1. Every text gets a BagMinHash signature, and texts with equal bags collapse into one.
-2. Texts that agree on a band share a bucket. The buckets of a group of near copies are nearly the same, so all
-   buckets with the same best-connected member are merged into that member's *circle*.
-3. A circle is verified exactly in one task. A large one is cut into blocks that each get the central member
-   too, which settles a group of any number of mutual copies in linear work.
-4. Where a large circle still holds several classes, what lies outside the largest is compared with the rest, block
-   against block. If that is much, an exact bound first removes the members that share too little with other
-   classes, as when all they have in common is boilerplate. Only what it leaves can cost more than linear work.
+2. Texts that agree on a band share a bucket. Those in an overfull one are *crowded*: the bands cannot tell them apart,
+   so among each other they meet in the buckets of the exact signatures of `crowds` instead.
+3. The buckets of a group of near copies are nearly the same, so all buckets with the same best-connected member are
+   merged into that member's *circle*.
+4. A circle is verified exactly in one task. A large one is cut into blocks that each get the central member too, which
+   settles any number of mutual copies in linear work. What then lies outside its largest class is compared with the
+   rest, block against block.
 
 No bucket is capped, no pair of documents is ever a row, and a task returns at most one link per text.
 """
@@ -23,7 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.bag_minhash import overlaps, shingle_bags, signatures
-from greenledger.llm.batches import band_keys, bounded_slices, map_batches, offsets_of
+from greenledger.llm.batches import band_keys, bounded_slices
+from greenledger.llm.crowds import crowd_signatures
+from greenledger.llm.sifting import sift
+from greenledger.operators.arrays import map_batches
 from greenledger.operators.components import group_leaders
 from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import Scratch, materialize
@@ -31,8 +34,6 @@ from greenledger.sources.workspace import Scratch, materialize
 # A circle is first cut into this many blocks, and then its blocks grow to this many times their least size.
 _BLOCK_GROWTH = 16
 _BLOCK_SHINGLES = 500_000
-# Sending each text to so few tiles costs less than counting its shingles for the bound would.
-_CHEAP_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -40,19 +41,26 @@ class Similarity:
     """When two texts are near duplicates, and how they are searched for.
 
     `miss_rate` is the chance that a pair exactly at the `threshold` shares no band; it falls steeply above.
-    `block_docs` is the size of circle that is still verified in one piece, and does not change the result.
+    A bucket of over `crowd_docs` is overfull, and a circle of `block_docs` is still verified in one piece. Neither can
+    lose a link.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_rows: int = 5
     miss_rate: float = 1e-4
+    crowd_docs: int = 16
     block_docs: int = 64
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold and miss_rate must lie between 0 and 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it was written, so that a pair right at it is similar."""
+        return Fraction(str(self.threshold))
+
     @property
     def bands(self) -> int:
         """The fewest bands that meet the miss rate."""
@@ -67,7 +75,8 @@ def near_duplicate_classes(
     A class is everything that a chain of near duplicates connects, and is named after its smallest id. A text of
     fewer words than a shingle only matches the same words, and all texts without words, null included, form one
     class. Keys are whole numbers, and rows that share one count as versions of one document. A row with a null
-    key takes no part: it is kept, with a null class. Other columns are left out.
+    key takes no part: it is kept, with a null class. Texts of any length are compared whole, an empty table gives an
+    empty result, and other columns are left out.
     """
     rows = docs.select(F.col(key).cast("long").alias("node"), F.col(text).cast("string").alias("text"))
     # Every lookup below is a stored table, so Spark can check its size for a broadcast or split a hot key.
@@ -75,8 +84,9 @@ def near_duplicate_classes(
     with Scratch() as scratch:
         firsts = signed.dropna().groupBy("bag").agg(F.min("node").alias("node"), F.first("size"), F.first("bands"))
         distinct = scratch.store(firsts.toDF("bag", "node", "size", "bands"))
-        circles = scratch.store(_circles(distinct, scratch))
-        texts = scratch.store(rows.join(circles.select("node"), "node", "left_semi").distinct())
+        candidates = scratch.store(_candidates(distinct, similarity, scratch))
+        texts = scratch.store(sift(rows, candidates, "node")[0].join(candidates, "node", "left_semi").distinct())
+        circles = scratch.store(_circles(_bucket_entries(candidates, texts, similarity, scratch), scratch))
         groups = _verified_groups(circles, texts, similarity, scratch)
         classes = materialize(_with_group(distinct, groups).select("bag", "group"))
 
@@ -91,15 +101,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with its columns unchanged.
 
-    Of several rows with the class's key, a hash of the text picks one. Rows with a null key stay once per text.
+    Of several rows with the class's key, a hash of the text picks one. Rows with a null key stay once per text. Only
+    the rows that may have to go are shuffled.
     """
+    verdict = F.max("kept").alias("kept"), F.count("*").alias("rows")
+    keys = near_duplicate_classes(docs, similarity, key, text).groupBy("doc_id").agg(*verdict)
+    contested = materialize(keys.filter("NOT kept OR rows > 1"))
     rows = docs.select(F.col(key).cast("long"), F.xxhash64(text), F.struct("*")).toDF("doc_id", "version", "row")
-    identity = F.struct("doc_id", F.when(F.isnull("doc_id"), F.col("version")).alias("version")).alias("identity")
-    kept = near_duplicate_classes(docs, similarity, key, text).filter(F.col("doc_id") == F.col("class_id"))
-    kept = kept.withColumn("version", F.lit(None).cast("long")).select(identity, "kept").distinct()
-    # Grouped and joined by the same column, the texts are shuffled once.
-    once = rows.groupBy(identity).agg(F.min_by("row", "version").alias("row"))
-    return once.join(kept, "identity", "left").filter(F.col("kept") | F.isnull("identity.doc_id")).select("row.*")
+    suspects, clear = sift(rows, contested, "doc_id")
+    keyless_text = F.when(F.isnull("doc_id"), F.col("version"))
+    once = suspects.groupBy("doc_id", keyless_text).agg(F.min_by("row", "version").alias("row"))
+    staying = once.join(contested.filter("NOT kept"), "doc_id", "left_anti")
+    return clear.select("row").union(staying.select("row")).select("row.*")
 
 
 def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,13 +126,29 @@ def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(rows, sign, "node long, bag binary, size long, bands array<long>")
 
 
-def _circles(distinct: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `circle` with the `node` and `size` of its members; two texts that share a bucket share a circle."""
+def _candidates(distinct: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The `node` and `size` of each text that shares `buckets` with others, and whether it is `crowded`."""
     entries = distinct.select("node", "size", F.explode("bands").alias("bucket"))
     shared = scratch.store(entries.groupBy("bucket").count().filter(F.col("count") > 1))
-    company, buckets = F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")
-    candidates = scratch.store(entries.join(shared, "bucket").groupBy("node", "size").agg(company, buckets))
-    entries = candidates.withColumn("bucket", F.explode("buckets"))
+    buckets, crowded = F.collect_list("bucket"), F.max("count") > similarity.crowd_docs
+    sharing = sift(entries, shared, "bucket")[0].join(shared, "bucket")
+    return sharing.groupBy("node", "size").agg(buckets.alias("buckets"), crowded.alias("crowded"))
+
+
+def _bucket_entries(candidates: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The bands and the `crowd_signatures` as one table. In its bands, a crowded text waits for those that are not."""
+    crowded = texts.join(candidates.filter("crowded"), "node", "left_semi")
+    exact = scratch.store(crowd_signatures(crowded, similarity.exact_threshold, similarity.shingle_words))
+    return exact.union(candidates.select("node", "size", F.explode("buckets"), ~F.col("crowded")))
+
+
+def _circles(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `circle` with the `node` and `size` of its members; a bucket with an active member lies within one."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.max("active").alias("live"))
+    live = scratch.store(buckets.filter("count > 1 AND live"))
+    company, own = F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")
+    members = scratch.store(entries.join(live, "bucket").groupBy("node", "size").agg(company, own))
+    entries = members.withColumn("bucket", F.explode("buckets"))
     best_connected = F.max_by("node", F.struct("company", "node")).alias("circle")
     centres = scratch.store(entries.groupBy("bucket").agg(best_connected))
     return entries.join(centres, "bucket").select("circle", "node", "size").distinct()
@@ -134,64 +163,16 @@ def _verified_groups(circles: DataFrame, texts: DataFrame, similarity: Similarit
     links = _verify(members.withColumn("tile", F.explode(tiles)), texts, similarity)
     groups = scratch.store(group_leaders(links, scratch))
 
-    crowds = scratch.store(_with_group(members.filter(F.col("blocks") > 1), groups))
-    layout = scratch.store(_layout(crowds, similarity))
+    large = scratch.store(_with_group(members.filter(F.col("blocks") > 1), groups))
+    layout = scratch.store(_layout(large, similarity))
     if layout.isEmpty():
         return groups
-    if not (costly := layout.filter(F.col("outside") > _CHEAP_BLOCKS)).isEmpty():
-        hopeful = _could_link(crowds.join(costly, "circle", "left_semi"), texts, similarity, scratch)
-        crowds = crowds.join(costly, "circle", "left_anti").unionByName(hopeful)
-        layout = scratch.store(_layout(crowds, similarity))
-    links = scratch.store(_verify(_cross_tiles(crowds, layout), texts, similarity, label="group"))
+    links = scratch.store(_verify(_cross_tiles(large, layout), texts, similarity, label="group"))
     if links.isEmpty():
         return groups
     return group_leaders(links.unionByName(groups.select("node", "group").toDF("a", "b")), scratch)
 
 
-def _could_link(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The members that may still have a near duplicate in another group.
-
-    Such a pair needs an overlap of `t` of either size, and of `t / (1 + t)` of their summed sizes.
-    """
-    part, whole = Fraction(str(similarity.threshold)).as_integer_ratio()
-    bounds = _overlap_bounds(texts.join(members.select("node", "group").distinct(), "node"), similarity, scratch)
-    able = scratch.store(members.join(bounds, "node").filter(F.col("bound") * whole >= F.col("size") * part))
-    smallest = scratch.store(able.groupBy("circle").agg(F.min("size").alias("smallest")))
-    enough = F.col("bound") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
-    return able.join(smallest, "circle").filter(enough).select(*members.columns)
-
-
-def _overlap_bounds(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """For each `node`, a `bound` on its overlap with any text of another `group`.
-
-    It cannot share the shingles that it alone has, nor more than its whole group shares. Both are plain counts,
-    so a shingle that many texts have is summed up inside the tasks and never joined.
-    """
-
-    def list_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, "text"):
-            units = [bag.units() for bag in shingle_bags(batch["text"], similarity.shingle_words)]
-            borders = pa.array(offsets_of([len(each) for each in units]), pa.int32())
-            lists = pa.ListArray.from_arrays(borders, np.concatenate(units).view(np.int64))
-            yield pa.record_batch({"node": batch["node"], "group": batch["group"], "units": lists})
-
-    def if_only(name: str) -> Column:
-        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
-
-    bags = scratch.store(map_batches(texts, list_units, "node long, group long, units array<long>"))
-    units = bags.select("node", "group", F.explode("units").alias("unit"))
-    holders = units.groupBy("unit").agg(if_only("group"), if_only("node"))
-    private = scratch.store(holders.groupBy("group", "node").agg((-F.count("*")).alias("units")))
-
-    def less_private(key: str, held: DataFrame) -> DataFrame:
-        return held.union(private.select(key, "units")).groupBy(key).agg(F.sum("units").alias(f"{key}_shares"))
-
-    of_node = less_private("node", bags.select("node", F.size("units").alias("units")))
-    of_group = less_private("group", units.drop("node").distinct().select("group", F.lit(1).alias("units")))
-    nodes = bags.select("node", "group").distinct().join(of_node, "node").join(scratch.store(of_group), "group")
-    return nodes.select("node", F.least("node_shares", "group_shares").alias("bound"))
-
-
 def _layout(members: DataFrame, similarity: Similarity) -> DataFrame:
     """For each circle of several groups, the largest as `main`, and the number of blocks `inside` and `outside` it."""
     parts = members.groupBy("circle", "group").agg(F.count("*").alias("docs"), F.sum("size").alias("size"))
@@ -218,7 +199,7 @@ def _cross_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity, label: str = "node") -> DataFrame:
     """Links (`a`, `b`) between labels that connect all near duplicates within each `circle` and `tile`."""
-    part, whole = Fraction(str(similarity.threshold)).as_integer_ratio()
+    part, whole = similarity.exact_threshold.as_integer_ratio()
 
     def link(tile: pa.Table) -> pa.Table:
         shared = overlaps(shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words))

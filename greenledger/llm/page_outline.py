@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,20 +18,25 @@ _BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": _BLOCKS}
 _CLOSED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+# The tags that may enclose an article.
+WRAPPERS = frozenset("article center div form main section table tbody td tr".split())
 
-# The tags, and the words in a class, id or ARIA role, by which a page says that something is not its article.
+# The tags and ARIA roles, and the words in a class or id, by which a page says that something is not its article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav select svg video".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe""".split()
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
+)
+FURNITURE_WORDS = frozenset(
+    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
+    header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share sharing
+    sidebar social sponsor sponsored subscribe""".split()
+)
+# Words for a place or a kind of box. With any other beside it, as in "share-price", a furniture word names a topic.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form global icons inline
+    inner item left link links list main page panel post posts primary reader right section signup site slot text thread
+    title top unit user widget wrap wrapper""".split()
 )
-# ARIA roles that say the same, although a class of that name need not.
-_FURNITURE_ROLES = frozenset("alert alertdialog dialog form menubar search toolbar".split())
-# A class that starts with one of these describes the layout or the topic, not the element.
-_MODIFIERS = frozenset("category has no tag with without".split())
-# On an article, a class that ends with one of these is a setting, as in "comments-open".
-_SETTINGS = frozenset("allowed closed disabled enabled open".split())
 # On these, "header" means the head of a section or of a table.
 _HEADS = HEADINGS | frozenset(("th", "thead", "tr"))
 
@@ -45,41 +50,48 @@ _MARKUP = re.compile(
 # Eight significant digits already lie beyond Unicode, and Python refuses to read a number of thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
-_WORD_BREAK = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[^\x00-\x7f]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LETTER = re.compile(r"\w")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `label` is its first class or its id, and `furniture` what its own markup says."""
+    """A block element. `label` is its first class or its id, and `furniture` what the markup says of it."""
 
     tag: str
     label: str
-    role: int
     parent: "Element | None"
     furniture: bool
-    children: list["Element"] = field(default_factory=list)
+    role: int = 0
 
 
 class Block(NamedTuple):
-    """A stretch of text between two block tags; `token` stands for this text in this role."""
+    """A stretch of text between two block tags, with the length of what is neither link nor bare punctuation."""
 
     element: Element
     text: str
-    token: int
     unlinked_chars: int
 
+    def token(self) -> int:
+        """A number that stands for this text in this role."""
+        return _token(self.element.role, self.text)
+
 
 class Outline:
-    """The `elements` and text `blocks` of a page, both in page order. Broken markup is read as far as it goes."""
+    """The `elements` of a page and its text `blocks` outside furniture, both in page order.
+
+    Broken markup is read as far as it goes.
+    """
 
-    def __init__(self, page: str):
-        self.elements = [Element("body", "", 0, None, False)]
+    def __init__(self, page: str, furniture_words: frozenset[str] = FURNITURE_WORDS):
+        self.elements = [Element("body", "", None, False)]
         self.blocks: list[Block] = []
+        self._furniture_words = furniture_words
         self._open: list[tuple[str, Element]] = [("", self.elements[0])]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._linked = position = 0
+        self._unlinked = position = 0
         self._anchor_links = False
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
@@ -93,18 +105,42 @@ class Outline:
                 self._start(tag, markup["attributes"])
         self._add_text(page[position:])
         self._end_block()
+        self._empty_furniture()
+        self._name_roles()
+
+    def subtree_sums(self, own: Counter) -> Counter:
+        """For each element, its own number plus those of all that it encloses."""
+        sums = own.copy()
+        for element in reversed(self.elements[1:]):
+            sums[element.parent] += sums[element]
+        return sums
+
+    def own_chars(self) -> Counter:
+        """The unlinked characters that stand directly in each element."""
+        chars = Counter()
+        for block in self.blocks:
+            chars[block.element] += block.unlinked_chars
+        return chars
+
+    def with_descendants(self, elements: set[Element]) -> set[Element]:
+        """These elements and all that they enclose."""
+        found = set(elements)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            if self._anchor_links and self._depths["a"]:
-                self._linked += len(self._pieces[-1])
+            text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(text)
+            if not (self._anchor_links and self._depths["a"]) and _LETTER.search(text):
+                self._unlinked += len(text.strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1][1]
-            self.blocks.append(Block(element, text, _token(element.role, text), max(0, len(text) - self._linked)))
-        self._pieces, self._linked = [], 0
+            self.blocks.append(Block(self._open[-1][1], text, self._unlinked))
+        self._pieces, self._unlinked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag not in _BLOCKS and (attributes == "/" or attributes.endswith(('"/', "'/", " /")))):
@@ -115,14 +151,12 @@ class Outline:
         while tag in _CLOSED_BY.get(self._open[-1][1].tag, ()):
             self._close(self._open[-1][1].tag)
         element = self._open[-1][1]
-        label, named, hidden = _read_attributes(tag, attributes)
+        label, named, declared = _read_attributes(tag, attributes, self._furniture_words)
         highlights_code = tag not in _BLOCKS and (element.tag == "pre" or bool(self._depths["code"]))
-        furniture = hidden or tag in _FURNITURE_TAGS or (named and not highlights_code)
+        furniture = declared or (named and not highlights_code)
         if tag in _BLOCKS or furniture:
             self._end_block()
-            role = _token(element.role, f"<{tag} {label}")
-            element = Element(tag, label, role, element, furniture)
-            element.parent.children.append(element)
+            element = Element(tag, label, element, furniture)
             self.elements.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element))
@@ -141,24 +175,60 @@ class Outline:
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()
 
+    def _empty_furniture(self) -> None:
+        """Furniture that wraps the whole page is none, and the titles in an article's own header move out of it."""
+        root, chars = self.elements[0], self.subtree_sums(self.own_chars())
+        mains, titles = (self.subtree_sums(Counter(e for e in self.elements if e.tag == tag)) for tag in ("main", "h1"))
+        headed: dict[Element, Element] = {}
+        for element in self.elements[1:]:
+            holds_most = (mains[element] or titles[element]) and 2 * chars[element] > chars[root]
+            if element.tag in WRAPPERS and (holds_most or mains[element] == mains[root] == 1):
+                element.furniture = False
+            if element.furniture and _heads_an_article(element):
+                headed[element] = element.parent
+            elif element.parent in headed and not element.furniture:
+                headed[element] = headed[element.parent]
+                if element.tag in HEADINGS:
+                    element.parent = headed[element]
+            element.furniture |= element.parent.furniture
+        self.blocks = [block for block in self.blocks if not block.element.furniture]
+
+    def _name_roles(self) -> None:
+        """Layout boxes without a label are told apart by what they open with."""
+        openings: dict[Element, int] = {}
+
+        def name(element: Element) -> str:
+            is_bare = not element.label and element.tag in ("div", "td", "tr")
+            return f"<{element.tag} {openings.get(element, '') if is_bare else element.label}"
+
+        for element in reversed(self.elements[1:]):
+            if not element.furniture:
+                openings[element.parent] = _token(0, name(element))
+        for element in self.elements[1:]:
+            element.role = _token(element.parent.role, name(element))
+
 
 def _token(role: int, content: str) -> int:
     return xxhash.xxh3_64_intdigest(content.encode(), seed=role) >> 1
 
 
+def _heads_an_article(element: Element) -> bool:
+    label = element.label.lower()
+    is_header = element.tag == "header" or "header" in label
+    is_own = element.parent.tag in ("article", "main", "section") or label.startswith(("article", "entry", "post"))
+    return is_header and is_own
+
+
 @lru_cache(maxsize=1024)
-def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's label, without a serial number, whether it is named as furniture, and whether it is hidden."""
+def _read_attributes(tag: str, attributes: str, furniture_words: frozenset[str]) -> tuple[str, bool, bool]:
+    """An element's label without a serial number, whether its name calls it furniture, and whether HTML itself does."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    if tag in HEADINGS and _WORD_BREAK.search(values.get("id", "")):
-        # Such an id is an anchor made of the heading's own words.
-        del values["id"]
-    telling = _FURNITURE_WORDS - {"header"} if tag in _HEADS else _FURNITURE_WORDS
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    spelled = [_WORD_BREAK.sub(" ", name).lower().split(" ") for name in names]
-    if tag == "article":
-        spelled = [words for words in spelled if words[-1] not in _SETTINGS]
-    named = any(words[0] not in _MODIFIERS and telling.intersection(words) for words in spelled)
-    named |= values.get("role", "").lower() in _FURNITURE_ROLES
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    telling = furniture_words - {"header"} if tag in _HEADS else furniture_words
+    meanings = ({word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS for name in names)
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names else "", named, hidden
+    return (
+        re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names and tag not in HEADINGS else "",
+        any(words and words <= telling for words in meanings),
+        hidden or tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES,
+    )

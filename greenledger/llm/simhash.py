@@ -15,9 +15,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.llm.batches import bounded_slices, map_batches, offsets_of, places_within
+from greenledger.llm.batches import bounded_slices
 from greenledger.llm.columns import text_or_empty
 from greenledger.llm.hamming_search import BITS, TREE_NODES, hamming_links
+from greenledger.operators.arrays import map_batches, offsets_of, places_within
 from greenledger.operators.components import group_leaders
 from greenledger.sources.workspace import Scratch, materialize
 

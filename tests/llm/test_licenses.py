@@ -43,6 +43,11 @@ def test_matches_are_exactly_those_of_an_exhaustive_search():
     assert licenses_in(texts, NoticeIndex(notices, 0.8, 1e-6)) == expected
 
 
+@pytest.mark.parametrize(("name", "version", "other"), [("MPL-2.0", "2.0", "1.1"), ("GPL-2.0", " 2", " 1")])
+def test_a_notice_of_another_version_is_not_taken_for_a_known_one(name, version, other):
+    assert not any(licenses_in([wording.replace(version, other) for wording in NOTICES[name]]))
+
+
 def test_the_bands_meet_the_miss_rate():
     assert all((1 - scale.least_similarity**BAND_ROWS) ** scale.bands <= 1e-6 for scale in INDEX.scales)
 

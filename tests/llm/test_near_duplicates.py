@@ -2,7 +2,8 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ import pytest
 
 from greenledger.llm import near_duplicates
 from greenledger.llm.bag_minhash import Bag, overlaps, shingle_bags, signatures
+from greenledger.llm.crowds import crowd_signatures
 from greenledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, edited, prose, words_in
-from tests.support import assert_same_rows, brute_force_groups, rows_of
+from tests.support import assert_same_rows, brute_force_groups, frame, rows_of
 
 
 def bag_of(text: str | None) -> Counter:
@@ -72,21 +74,64 @@ def test_classes_are_those_of_comparing_all_pairs(spark, cluster, block_docs):
     assert_same_rows(near_duplicate_classes(docs, Similarity(block_docs=block_docs)), all_pairs_classes(texts))
 
 
-def test_hot_groups_cost_linear_work(spark, monkeypatch):
-    copies = [edited(prose("hot", 200), number, 1) for number in range(1500)] + [prose("same", 50)] * 1500
-    boilerplate = [f"{prose('passage', 100)} {prose(number, 40)}" for number in range(1500)]
-    verify, tile_sizes = near_duplicates._verify, []
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Fills with the number of texts in each tile that is verified."""
+    verify, sizes = near_duplicates._verify, []
 
     def counting(tiles, *arguments, **options):
-        tile_sizes.extend(count for *_, count in rows_of(tiles.groupBy("circle", "tile").count()))
+        sizes.extend(count for *_, count in rows_of(tiles.groupBy("circle", "tile").count()))
         return verify(tiles, *arguments, **options)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return sizes
+
+
+def test_hot_groups_cost_linear_work(spark, tile_sizes):
+    copies = [edited(prose("hot", 200), number, 1) for number in range(1500)] + [prose("same", 50)] * 1500
+    boilerplate = [f"{prose('passage', 100)} {prose(number, 40)}" for number in range(1500)]
     classes = near_duplicate_classes(documents(spark, enumerate(copies + boilerplate)))
     assert Counter(Counter(row[1] for row in rows_of(classes)).values()) == {1500: 2, 1: 1500}
     assert sum(tile_sizes) < 3 * 3000 and max(tile_sizes) < 150
 
 
+def templated_texts(count: int, sentences: int = 60, each: int = 6) -> list[str]:
+    """One passage, followed by a few sentences out of a small stock."""
+    chance, stock = random.Random(count), [prose(f"stock {number}", 15) for number in range(sentences)]
+    return [" ".join([prose("passage", 120), *chance.sample(stock, each)]) for _ in range(count)]
+
+
+def test_texts_from_one_template_cost_linear_work(spark, tile_sizes):
+    compared = {}
+    for count in (1000, 4000):
+        tile_sizes.clear()
+        texts = templated_texts(count)
+        classes = near_duplicate_classes(documents(spark, enumerate([*texts, edited(texts[7], 1, 3)])))
+        assert (count, 7, False) in rows_of(classes)
+        compared[count] = sum(size * (size - 1) // 2 for size in tile_sizes)
+    assert compared[4000] <= 6 * compared[1000] and compared[4000] < 50 * 4000
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
+def test_similar_texts_in_a_crowd_always_share_a_live_signature(spark, monkeypatch, threshold):
+    monkeypatch.setattr("greenledger.llm.crowds._BYTES_PER_PART", 50_000)
+    texts = templated_texts(300, sentences=40, each=7)
+    texts += [text.rsplit(maxsplit=cut)[0] for cut, text in enumerate(texts[:70])] + [None, "a", "a"]
+    texts += [edited(text, number, number % 9) for number, text in enumerate(texts[:70])] + [*tangled_texts().values()]
+    entries, meeting = defaultdict(list), set()
+    signed = crowd_signatures(frame(spark, "node long, text string", enumerate(texts)), threshold, 5)
+    for node, _, bucket, active in rows_of(signed):
+        entries[bucket].append((node, active))
+    for members in entries.values():
+        meeting |= {(a, b) for (a, first), (b, second) in itertools.combinations(sorted(members), 2) if first or second}
+
+    shared = overlaps(shingle_bags(pa.array(texts), 5))
+    union = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
+    similar = np.argwhere(np.triu(shared * threshold.denominator >= union * threshold.numerator, 1))
+    assert len(similar) > 300 and set(map(tuple, similar.tolist())) <= meeting
+    assert not all(active for members in entries.values() for _, active in members)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_DOCUMENTS, (20, "one"), (21, edited(LONG_TEXT, 1, 50)), (None, "one")]
     first = {1: 0, 2: 0, 20: 3, 21: 5}
