@@ -2,6 +2,8 @@
 
 A line's quote level is the number of `>` before it. A message's own text is at level 0, the message it answers at
 level 1, and so on. Passages are hashed without case, punctuation and line breaks, so re-wrapped quotes still match.
+Paragraphs and sentences are looked up first. Only for the replies that these leave without a parent come the costlier
+searches: runs of words, for quotes that were trimmed, and then the deeper levels.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +11,15 @@ from pyspark.sql import functions as F
 
 from greenledger.llm.columns import computed_once, text_or_empty
 from greenledger.llm.scans import prefix_scan
+from greenledger.llm.sifting import sift
 from greenledger.operators.ranking import cumulative_counts
 from greenledger.sources.workspace import Scratch, materialize
 
-# A sentence of fewer letters and digits says too little about where it comes from.
-MIN_SENTENCE_CHARS = 20
+# A sentence of fewer letters and digits says where it comes from only if no more than so many messages have it.
+SHORT_SENTENCE_CHARS = 20
+RARE_USES = 3
+# An excerpt from within a sentence is found by its runs of so many words.
+RUN_WORDS = 4
 
 _QUOTE_MARKS = r"^[\h>]*+"
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\h*:\h*$"
@@ -27,16 +33,18 @@ def link_conversations(
 
     A quoted passage points to the latest earlier message that has it as its own text. The `parent_id` is taken from
     the lowest quote level that points anywhere, so a reply to a lost message hangs on the one before. Within a level,
-    an original that itself quotes what the reply shows it quoting wins, then the most quoted one, then the latest.
+    an original that itself quotes what the reply shows it quoting wins, then the most quoted one, then the latest. A
+    quote that was trimmed to parts of sentences, or to short and rare ones, counts if half of it points to one message.
 
     `conversation_id` is the message that a chain of replies starts from, `turn` the number of replies since, and
     `position` the place in the order of turn, time and key, from 0. Ties in time go by key, and a null time comes
     first. A null text is empty. Of rows with the same key the earliest stays. A row with a null key is linked to
-    nothing and has no conversation or position. Other columns are left out.
+    nothing and has no conversation or position. Texts of any length are taken whole, an empty table gives an empty
+    result, and other columns are left out.
     """
     rows = messages.select(key, sent, role, text_or_empty(text)).toDF("message_id", "sent_at", "role", "text")
     keyless = F.when(F.isnull("message_id"), F.xxhash64("sent_at", "role", "text"))
-    earliest = F.min(F.struct("sent_at", "role", "text", "passages")).alias("first")
+    earliest = F.min(F.struct("sent_at", "role", "text", "passages", "lowest", "quoted")).alias("first")
     parsed = materialize(_parse(rows).groupBy("message_id", keyless).agg(earliest).select("message_id", "first.*"))
     keyed = parsed.filter(F.col("message_id").isNotNull())
     with Scratch() as scratch:
@@ -48,7 +56,7 @@ def link_conversations(
 
 
 def _parse(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its unquoted lines, and add the hashed `passages` of all levels."""
+    """Replace `text` by its unquoted lines. Add the hashed `passages`, the `lowest` level and what is `quoted` at it."""
     marked, lines, starts, paragraphs = map(F.col, ("marked", "lines", "starts", "paragraphs"))
 
     def mark(line: Column) -> Column:
@@ -66,7 +74,8 @@ def _parse(rows: DataFrame) -> DataFrame:
 
     def paragraph(start: Column, number: Column) -> Column:
         own = F.slice(lines, start + 1, F.get(starts, number + 1) - start)
-        return F.struct(own[0]["level"].alias("level"), _sentences(own["line"]).alias("sentences"))
+        written, sentences = F.array_join(own["line"], " "), _sentences(own["line"])
+        return F.struct(own[0]["level"].alias("level"), written.alias("written"), sentences.alias("sentences"))
 
     spelled = F.filter(F.transform(starts, paragraph), lambda each: _spelling(each["sentences"]) != "")
     own_lines = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["line"], "\n")
@@ -77,6 +86,8 @@ def _parse(rows: DataFrame) -> DataFrame:
         .withColumn("paragraphs", computed_once(spelled))
         .withColumn("contexts", computed_once(_contexts(paragraphs)))
         .withColumn("passages", F.array_distinct(F.flatten(F.transform(paragraphs, _passages))))
+        .withColumn("lowest", computed_once(F.array_min(F.array_remove(paragraphs["level"], 0))))
+        .withColumn("quoted", F.filter(paragraphs, lambda each: each["level"] == F.col("lowest"))["written"])
         .withColumn("text", F.btrim(F.regexp_replace(own_lines, r"\n{3,}", "\n\n"), F.lit("\n")))
     )
 
@@ -106,37 +117,86 @@ def _passages(paragraph: Column) -> Column:
     level, whole = paragraph["level"], _spelling(paragraph["sentences"])
     context = F.try_element_at(F.col("contexts"), level + 1)
 
-    def passage(spelling: Column, *within: Column) -> Column:
+    def passage(spelling: Column, *within: Column, short_below: int = 0) -> Column:
         return F.struct(
             F.xxhash64(spelling, *within).alias("hash"),
             level.alias("level"),
             F.length(spelling).alias("chars"),
             F.lit(bool(within)).alias("in_context"),
+            (F.length(spelling) < short_below).alias("short"),
         )
 
-    sentences = F.transform(paragraph["sentences"], lambda sentence: passage(sentence))
+    sentences = F.array_remove(paragraph["sentences"], "")
     wholes = F.array(passage(whole), F.when(context.isNotNull(), passage(whole, context)))
-    return F.concat(F.array_compact(wholes), F.filter(sentences, lambda each: each["chars"] >= MIN_SENTENCE_CHARS))
+    parts = F.transform(sentences, lambda sentence: passage(sentence, short_below=SHORT_SENTENCE_CHARS))
+    return F.concat(F.array_compact(wholes), parts)
 
 
 def _find_parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `parent_id` of each reply.
-
-    Replies often carry their whole history. Its deeper levels are looked up only where the lowest points nowhere.
-    """
-    level, levels = F.col("level"), F.col("passages.level")
-    parsed = parsed.withColumn("lowest", F.array_min(F.array_remove(levels, 0)))
-    passages = parsed.select("sent_at", "message_id", "lowest", F.inline("passages"))
-    nearest = passages.filter(level <= F.coalesce("lowest", F.lit(0))).drop("lowest")
+    """The `parent_id` of each reply."""
+    nearest = _passages_at(parsed, F.col("level") <= F.coalesce("lowest", F.lit(0)))
     parents = scratch.store(_choose_parents(_find_originals(nearest, scratch)))
+    quoting, nested = F.col("lowest").isNotNull(), F.array_max("passages.level") > F.col("lowest")
+    for search, has_more in ((_originals_of_excerpts, quoting), (_originals_of_deeper_levels, nested)):
+        keys = scratch.store(parsed.filter(has_more).select("message_id").join(parents, "message_id", "left_anti"))
+        if not keys.isEmpty():
+            orphans = sift(parsed, keys, "message_id")[0].join(keys, "message_id", "left_semi").drop("text")
+            found = search(parsed, scratch.store(orphans), scratch)
+            parents = scratch.store(parents.unionByName(_choose_parents(found)))
+    return parents
+
+
+def _passages_at(messages: DataFrame, wanted: Column, short: bool = False) -> DataFrame:
+    passages = messages.select("sent_at", "message_id", "lowest", F.inline("passages"))
+    return passages.filter(wanted & (F.col("short") == short)).drop("lowest", "short")
+
+
+def _originals_of_deeper_levels(parsed: DataFrame, orphans: DataFrame, scratch: Scratch) -> DataFrame:
+    deeper = _passages_at(orphans, F.col("level") > F.col("lowest"))
+    return _find_originals(_quoted_in(deeper, _passages_at(parsed, F.col("level") == 0), scratch).union(deeper), scratch)
+
+
+def _originals_of_excerpts(parsed: DataFrame, orphans: DataFrame, scratch: Scratch) -> DataFrame:
+    """The originals to which runs of words and rare short sentences lead for half the letters of a quote."""
+    level, lowest = F.col("level"), F.col("lowest")
+    quoted = _runs(orphans, F.explode("quoted"), lowest).union(_passages_at(orphans, level == lowest, short=True))
+    quoted = scratch.store(quoted)
+    short = scratch.store(_quoted_in(quoted, _passages_at(parsed, level == 0, short=True), scratch))
+    rare = short.join(scratch.store(short.groupBy("hash").count().filter(F.col("count") > RARE_USES)), "hash", "anti")
+    runs = scratch.store(_quoted_in(quoted, _runs(parsed, F.col("text"), F.lit(0)), scratch))
+
+    found = _find_originals(quoted.unionByName(runs).unionByName(rare), scratch)
+    votes = found.groupBy("message_id", "level", F.col("original").dropFields("hash").alias("original"), "in_context")
+    letters = orphans.select("message_id", _letters(_words(F.array_join("quoted", " "))).alias("letters"))
+    return votes.agg(F.sum("chars").alias("chars")).join(letters, "message_id").filter("2 * chars >= letters")
+
+
+def _runs(messages: DataFrame, text: Column, level: Column) -> DataFrame:
+    """The runs of words in a text, as passages. Each stands for its first word's letters, and the last for all its own."""
+    words, start, last = F.col("words"), F.col("start"), F.size("words") - RUN_WORDS
+    run = [words[start + step] for step in range(RUN_WORDS)]
+    chars = F.length(F.when(start == last, F.concat(*run)).otherwise(run[0]))
+    return (
+        messages.select("sent_at", "message_id", level.alias("level"), text.alias("text"))
+        .select("sent_at", "message_id", "level", computed_once(_words(F.col("text"))).alias("words"))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("sent_at", "message_id", F.xxhash64(*run), "level", chars, F.lit(False))
+        .toDF("sent_at", "message_id", "hash", "level", "chars", "in_context")
+    )
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{N}]+"), 0)
+
+
+def _letters(words: Column) -> Column:
+    return F.length(_spelling(words))
+
 
-    nested = parsed.filter(F.array_max(levels) > F.col("lowest")).select("message_id")
-    orphans = scratch.store(nested.join(parents, "message_id", "left_anti"))
-    if orphans.isEmpty():
-        return parents
-    deeper = scratch.store(passages.filter(level > F.col("lowest")).join(orphans, "message_id", "left_semi"))
-    own = passages.filter(level == 0).join(scratch.store(deeper.select("hash").distinct()), "hash", "left_semi")
-    return parents.unionByName(_choose_parents(_find_originals(own.unionByName(deeper).drop("lowest"), scratch)))
+def _quoted_in(quotes: DataFrame, own: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those of the messages' own passages that are among the quotes."""
+    hashes = scratch.store(quotes.select("hash").distinct())
+    return sift(own, hashes, "hash")[0].join(hashes, "hash", "left_semi").select(*own.columns)
 
 
 def _find_originals(passages: DataFrame, scratch: Scratch) -> DataFrame:

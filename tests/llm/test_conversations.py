@@ -37,6 +37,13 @@ THREADS = [
     ("empty", 11, "user", ""),
     ("marks", 11, "user", ">\n> >"),
     (None, 12, "user", f"> {ANSWER}\nNo key."),
+    ("park", 20, "user", "Is the park open? We would like to bring the children and their old dog on Sunday. Any fee?"),
+    ("sentence", 21, "user", "> Is the park open?\nIt is."),
+    ("line", 22, "user", "> like to bring the children and their old dog on\nOn a leash."),
+    ("rare", 23, "user", "> Any fee?\nNone."),
+    *((f"polite {number}", 24, "user", f"Many thanks. Note {number} is done.") for number in range(5)),
+    ("common", 25, "user", "> Many thanks.\nWho said that?"),
+    ("stray", 26, "user", "> A lost message that says to bring the children and much else besides.\nWhere is it?"),
 ]
 
 
@@ -49,6 +56,21 @@ def random_tree(size: int) -> tuple[list[tuple], dict]:
     return [(f"t{number}", 100 + number, "user", f"{quotes[number]}\n{own[number]}") for number in parents], parents
 
 
+def interleaved_threads(size: int) -> list[tuple[str, str]]:
+    """What each message quotes of a random earlier one, whole or trimmed, and its own text, which some repeat."""
+    chance, messages = random.Random(9), []
+    for number in range(size):
+        seed = chance.choice([number] * 9 + [number // 2])
+        own = " ".join(prose(f"{seed}.{part}", 4 + (seed + part) % 9).replace(" ", "x ") + "." for part in range(4))
+        words = chance.choice(messages)[1].split() if number % 10 else prose(f"lost {number}", 20).split()
+        start = chance.randrange(len(words) - 4)
+        trimmed = words[start : start + chance.randint(4, 10)]
+        messages.append((chance.choice([" ".join(words), " ".join(words).split(".")[0], " ".join(trimmed)]), own))
+    return messages
+
+
+INTERLEAVED = interleaved_threads(300)
+MIXED = [(f"m{n}", 10_000 + n, "user", f"> {quote.upper()}\n{own}") for n, (quote, own) in enumerate(INTERLEAVED)]
 TREE, PARENTS = random_tree(200)
 # The same two messages again and again; all pairs of them would be four million.
 STOCK = [(f"s{n}", 1000 + n, "user", "> Hello there!\nHi." if n % 2 else "Hello there!") for n in range(4000)]
@@ -56,9 +78,9 @@ STOCK = [(f"s{n}", 1000 + n, "user", "> Hello there!\nHi." if n % 2 else "Hello
 
 @pytest.fixture(scope="module")
 def linked(cluster) -> dict:
-    result = link_conversations(with_clashes(frame(cluster, SCHEMA, THREADS + TREE + STOCK)))
+    result = link_conversations(with_clashes(frame(cluster, SCHEMA, THREADS + TREE + STOCK + MIXED)))
     rows = result.toArrow().to_pylist()
-    assert len(rows) == len(THREADS) - 2 + len(TREE) + len(STOCK)
+    assert len(rows) == len(THREADS) - 2 + len(TREE) + len(STOCK) + len(MIXED)
     assert not re.search("Python|InArrow|Cartesian", plan_of(result))
     return {row["message_id"]: row for row in rows}
 
@@ -83,6 +105,11 @@ def linked(cluster) -> dict:
         ("empty", "empty", 0, 0, None, ""),
         ("marks", "marks", 0, 0, None, ""),
         (None, None, None, 0, None, "No key."),
+        ("sentence", "park", 1, 1, "park", "It is."),
+        ("line", "park", 2, 1, "park", "On a leash."),
+        ("rare", "park", 3, 1, "park", "None."),
+        ("common", "common", 0, 0, None, "Who said that?"),
+        ("stray", "stray", 0, 0, None, "Where is it?"),
     ],
 )
 def test_a_message_finds_its_place(linked, message, conversation, position, turn, parent, text):
@@ -97,6 +124,15 @@ def test_a_tree_comes_back_whole_with_parents_first(linked):
         assert reply["turn"] == original["turn"] + 1 and reply["position"] > original["position"]
 
 
+def test_parents_equal_searching_all_earlier_messages(linked):
+    def spelled(text: str) -> str:
+        return f" {text.replace('.', '')} "
+
+    for number, (quote, _) in enumerate(INTERLEAVED):
+        holders = [f"m{n}" for n, (_, own) in enumerate(INTERLEAVED[:number]) if spelled(quote) in spelled(own)]
+        assert linked[f"m{number}"]["parent_id"] == (holders[-1] if holders else None)
+
+
 def test_a_stock_phrase_points_to_its_latest_use(linked):
     assert all(linked[f"s{number}"]["parent_id"] == f"s{number - 1}" for number in range(1, len(STOCK), 2))
 
