@@ -16,21 +16,30 @@ SAMPLES = 64
 # What is kept of each sample; different samples agree by chance once in 65,536 times.
 SAMPLE_BYTES = 2
 # The least value times the document's words is a standard exponential: above this once in 500 million times.
-_HOPELESS = 20
+HOPELESS = 20
 
 
 def fingerprint(
-    docs: DataFrame, samples: int = SAMPLES, keys: Sequence[str] = ("doc_id",), text: str = "text"
+    docs: DataFrame,
+    samples: int = SAMPLES,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    hopeless: float | None = HOPELESS,
 ) -> DataFrame:
     """The `keys` and the `fingerprint` of each whole text, two bytes to a sample.
 
     Equal texts have equal fingerprints, and so do all texts without words, null included. Repeated rows give one
-    row, while different texts under one key, null or not, each give their own. Other columns are left out. The
-    samples are drawn where a text is read, so only one row per document is shuffled.
+    row, while different texts under one key, null or not, each give their own. An empty table gives an empty result,
+    and other columns are left out. The samples are drawn where a text is read, whatever its length, so only one row
+    per document is shuffled.
+
+    A term whose value is sure to be above `hopeless` over the text's words is not worked out. That spoils one sample
+    in exp(`hopeless`); with None, every term is worked out.
     """
     document = F.struct(F.struct(*keys).alias("keys"), F.xxhash64(text))
     terms = _count_terms(docs.select(computed_once(document).alias("document"), F.col(text).alias("text")))
-    least = terms.groupBy("document").agg(F.array(*(F.min(_rank(place)) for place in range(samples))).alias("ranks"))
+    ranks = F.array(*(F.min(_rank(place, hopeless)) for place in range(samples)))
+    least = terms.groupBy("document").agg(ranks.alias("ranks"))
     # A rank is a function of the sampled term and step, and so stands for them.
     digits = F.transform("ranks", lambda rank: F.right(F.hex(F.xxhash64(rank)), F.lit(2 * SAMPLE_BYTES)))
     return least.select("document.keys.*", F.unhex(F.array_join(digits, "")).alias("fingerprint"))
@@ -63,7 +72,7 @@ def _count_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def _rank(place: int) -> Column:
+def _rank(place: int, hopeless: float | None) -> Column:
     """The value by which a `term` of at least `weight` 1 competes for a place; the least wins.
 
     With r and c drawn from Gamma(2, 1) and b uniform, the step is t = floor(ln(weight) / r + b) and the value is
@@ -81,5 +90,5 @@ def _rank(place: int) -> Column:
     for early in (f"{u2} * {step}", u2):
         decay = f"if({early} * weight < 1, {early}, {decay})"
     least_decay = f"if({u2} * weight < 1, {u2}, {step} * least({u2}, 1 / weight))"
-    hopeful = f"(1 - {u3} * {u4}) * {least_decay} * words < {_HOPELESS}"
+    hopeful = "true" if hopeless is None else f"(1 - {u3} * {u4}) * {least_decay} * words < {hopeless}"
     return F.expr(f"if({hopeful}, float(-ln({u3} * {u4}) * {decay}), NULL)")

@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of Parquet tables: `documents`, `labels` and `pages`."""
+"""The corpus operators applied to a folder of Parquet tables: `documents`, `labels`, `pages` and `messages`."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.llm.collocations import mine_collocations
+from greenledger.llm.conversations import link_conversations
 from greenledger.llm.decision_lists import Rule
+from greenledger.llm.fingerprints import fingerprint
 from greenledger.llm.html_extraction import extract_main_text
 from greenledger.llm.infilling import fill_in_middle, restored_text
 from greenledger.llm.licenses import scan_licenses
@@ -17,6 +19,7 @@ from greenledger.llm.packing import bucket_by_length, decompose
 from greenledger.llm.quality import judge_quality, learn_quality_rules
 from greenledger.llm.sharding import SHARD_BYTES, assign_shards, write_shards
 from greenledger.llm.simhash import simhash_components
+from greenledger.llm.token_counts import count_tokens
 from greenledger.llm.tokenizing import Vocabulary, tokenize
 from greenledger.sources.store import output_location
 
@@ -53,6 +56,21 @@ def packing_index(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
     return bucket_by_length(pieces.drop("ids")).select(*SEQUENCE_COLUMNS)
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each document a fingerprint that `fingerprints.likeness` can compare with any other."""
+    return fingerprint(read_table(spark, input_dir, "documents"))
+
+
+def token_file_counts(spark: SparkSession, input_dir: str, separator: int = END_OF_DOCUMENT) -> DataFrame:
+    """Count the tokens of each document in the flat files of 16-bit ids under `tokens/`."""
+    return count_tokens(spark, f"{str(input_dir).rstrip('/')}/tokens", separator)
+
+
+def message_threads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order the messages into conversations by what they quote, and strip the quotes."""
+    return link_conversations(read_table(spark, input_dir, "messages"))
+
+
 def document_shards(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_bytes: int = SHARD_BYTES
 ) -> DataFrame:

@@ -50,7 +50,8 @@ def allot_copies(
     `copies` is the whole part of the rate, plus one with a probability equal to its fraction. That draw is a hash
     of the seed, the key and the source's attempt, so reruns agree; a source's rows with equal keys draw alike, and a
     null key draws by its text. A null text has no words, null is a source like any other, and a source without words
-    has rate 0. Repeated rows each count. The new columns replace any of the same names.
+    has rate 0. Repeated rows each count, a text of any length is taken whole or not at all, and of equally good
+    attempts the first stands. An empty table gives an empty result. The new columns replace any of the same names.
     """
     group, plan = spare_name(docs, "source"), spare_name(docs, "plan")
     size = count_matches(text, WORD)

@@ -23,7 +23,7 @@ def decompose(tokenized: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
 
     One row per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and `ids`.
     Each id lies in exactly one piece. Repeated rows are each cut, a null `doc_id` stays null, a row with
-    null or empty `ids` has no piece, and other columns are left out.
+    null or empty `ids` has no piece, an empty table gives an empty result, and other columns are left out.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

@@ -60,7 +60,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
 
     `base_failed` marks a text of under 50 words, null and empty ones included, or with over half its words in
     repeated runs. `rejected_by` is the first learned rule that holds, and a document is `kept` if neither
-    applies. Each row is judged alone, so repeated rows stay. The new columns replace any of the same names.
+    applies. Each row is judged alone and by its whole text, however long, so repeated rows stay and an empty table
+    gives an empty result. The new columns replace any of the same names.
     """
     verdict = spare_name(docs, "verdict")
     return unpack(_with_verdict(docs, verdict, rules, text), verdict)

@@ -26,7 +26,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
     These are `depth` (the bits of its prefix), `shard_bytes`, `shard_docs` and `oversized`. A row is hashed by
     its key and its text, so the rows of a hot or null key spread like any others. Every shard holds at most
     `max_bytes`, unless no bit can split it: a single larger text, or repeats of one key with one text, make a shard
-    of their own that is marked `oversized`. A null text has no bytes. The new columns replace any of the same names.
+    of their own that is marked `oversized`. A null text has no bytes, and an empty table has no shards. The new columns
+    replace any of the same names.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -65,6 +65,12 @@ def test_the_shortcuts_choose_what_the_textbook_formulas_choose(spark, samples):
     assert (samples[::2, place] == samples[1::2, place]).tolist() == expected
 
 
+def test_working_out_every_term_gives_the_same_samples(spark, samples):
+    docs = documents(spark, enumerate(" ".join(bag.elements()) for bag in BAGS))
+    exact = dict(rows_of(fingerprint(docs, samples=16, hopeless=None)))
+    assert [exact[number] for number in range(len(BAGS))] == [row[:16].tobytes() for row in samples]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_DOCUMENTS, (20, "a b a"), (21, "b\na  a"), (22, "same key"), (22, "other words")]
     result = fingerprint(documents(spark, rows), samples=8)

@@ -1,13 +1,15 @@
-"""The jobs on the sample tables, against their SQL."""
+"""The jobs on the sample tables, against their SQL, and on made-up inputs that the samples lack."""
 
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from greenledger.llm import jobs, sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -29,3 +31,24 @@ def test_job_matches_its_sql(spark, sample_dir, job, statement):
             connection.read_parquet(str(Path(sample_dir, f"{table}.parquet"))).create_view(table)
         expected = pa.table(connection.sql(statement))
     assert_same_rows(job(spark, sample_dir).select(*expected.column_names), expected)
+
+
+def test_equal_sample_texts_get_equal_fingerprints(spark, sample_dir):
+    texts = dict(rows_of(pq.read_table(Path(sample_dir, "documents.parquet"), columns=["doc_id", "text"])))
+    prints = dict(rows_of(jobs.document_fingerprints(spark, sample_dir)))
+    assert prints.keys() == texts.keys()
+    assert len({(texts[key], prints[key]) for key in texts}) == len(set(texts.values()))
+
+
+def test_token_files_are_counted(spark, tmp_path):
+    (tmp_path / "tokens").mkdir()
+    np.array([7, 8, 9, 2, 2, 5], "<u2").tofile(tmp_path / "tokens/part.bin")
+    counts = jobs.token_file_counts(spark, str(tmp_path)).select("doc_index", "n_tokens", "terminated")
+    assert_same_rows(counts, [(0, 3, True), (1, 0, True), (2, 1, False)])
+
+
+def test_messages_are_threaded(spark, tmp_path):
+    messages = {"message_id": [5, 4], "sent_at": [1, 2], "role": ["user", "bot"], "text": ["Ready?", "> Ready?\nYes."]}
+    pq.write_table(pa.table(messages), tmp_path / "messages.parquet")
+    threads = jobs.message_threads(spark, str(tmp_path)).select("conversation_id", "position", "text")
+    assert_same_rows(threads, [(5, 0, "Ready?"), (5, 1, "Yes.")])

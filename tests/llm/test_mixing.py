@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 
 from greenledger.llm.mixing import Mix, allot_copies, mix_sources
 from tests.llm.corpus import ODD_DOCUMENTS, documents, words_in
@@ -72,6 +73,32 @@ def test_small_sources_of_uneven_documents_are_drawn_anew(spark):
     assert worst_miss(Mix()) < 0.02 < worst_miss(Mix(attempts=1))
 
 
+def chained_hash(*fields: tuple[int, int]) -> int:
+    """Spark's `xxhash64` of whole numbers with these widths in bytes, unsigned."""
+    state = 42
+    for value, width in fields:
+        state = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), state)
+    return state
+
+
+@pytest.mark.parametrize("mix", [Mix(seed=5), Mix(attempts=1)], ids=["redrawn", "independent"])
+def test_copies_equal_drawing_one_document_at_a_time(spark, mix):
+    chance, expected = random.Random(4), []
+    sources = {name: {key: chance.randint(1, 90) for key in range(n, 400, 4)} for n, name in enumerate("abcd")}
+    words = {name: sum(sizes.values()) for name, sizes in sources.items()}
+    for name, target in reshared(words, dict(zip("abcd", (5, 2, 1, 5)))).items():
+        whole, fraction = divmod(target / words[name], 1)
+        tickets, tried = {key: chained_hash((mix.seed, 4), (key, 8)) for key in sources[name]}, []
+        for attempt in range(mix.attempts):
+            draws = {key: chained_hash((ticket, 8), (attempt, 4)) / 2**64 for key, ticket in tickets.items()}
+            copies = {key: int(whole) + (draw < fraction) for key, draw in draws.items()}
+            miss = abs(sum(copies[key] * size for key, size in sources[name].items()) - target)
+            tried.append((max(miss, mix.tolerance * target), attempt, copies))
+        expected += min(tried)[2].items()
+    docs = documents(spark, [(key, "w " * size, name) for name, sizes in sources.items() for key, size in sizes.items()])
+    assert_same_rows(allot_copies(docs, mix).select("doc_id", "copies"), expected)
+
+
 def test_a_source_within_the_tolerance_keeps_its_first_draws(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "'a b' AS text", "'one' AS source")
     assert_same_rows(mix_sources(docs, Mix(tolerance=0.1)), rows_of(mix_sources(docs, Mix(attempts=1))))
