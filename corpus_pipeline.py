@@ -15,22 +15,38 @@ from greenledger.sources.workspace import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules, or those learned from the folder's labelled documents, reject."""
+    """Drop what the fixed rules, or those learned from the folder's labelled documents, reject.
+
+    Null and empty texts are too short and go. Each row is judged by its whole text alone, so repeated rows fare alike,
+    and nulls or further columns do not matter. An empty table stays empty.
+    """
     return filter_quality(docs, quality_rules(spark, sf_dir))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Texts of any length are compared whole, and null and empty ones are one class. Of rows with the same id one stays,
+    and of rows without an id one for each text. Further columns pass unchanged, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; a repeat keeps its `doc_id`."""
+    """Repeat or leave out documents until each source has its share; a repeat keeps its `doc_id`.
+
+    Null is a source like any other, a null text has no words, and a long one is never cut. Repeated rows each count and
+    draw alike. Further columns pass unchanged, and an empty table stays empty.
+    """
     return mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token `ids` as little-endian uint32."""
+    """One row per training sequence, with its token `ids` as little-endian uint32.
+
+    A null or empty text is just the end-of-document id, and a long one fills as many sequences as it needs. Repeated
+    rows are each packed, a null id stays null, further columns are left out, and an empty table gives no sequences.
+    """
     return bucket_by_length(checksummed_pieces(docs)).select(*SEQUENCE_COLUMNS, "ids")
 
 
