@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenledger.llm.bag_minhash import shingle_bags
-from greenledger.llm.batches import scramble
+from greenledger.llm.batches import Words, scramble
 from greenledger.operators.arrays import as_lists, offsets_of, sizes_of
 from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import ship_library
 
-# A signature at which a text expects so few others is long enough. Phrases often come together, so a further one is
-# expected to keep at least this share of the company, however rare it is.
+# A signature at which a text expects so few others is long enough.
 SMALL_COMPANY = 0.25
-LEAST_SHARE = 0.25
 
 _BYTES_PER_PART = 1 << 20
 _SIGNATURE = pa.struct(dict.fromkeys(("node", "size", "bucket"), pa.int64()) | {"active": pa.bool_()})
@@ -64,6 +62,55 @@ class _Tally(NamedTuple):
         return pa.table({"range": ranges, "part": parts, **lists}).filter(sizes > 0)
 
 
+class _Phrases(NamedTuple):
+    """A text's shared phrases, the rarest first: their `weights` in shingles, the words that they span there, and the
+    figures of their `_Tally`."""
+
+    weights: np.ndarray
+    spans: np.ndarray
+    holders: np.ndarray
+    smallest: np.ndarray
+    marks: np.ndarray
+
+
+class _Run(NamedTuple):
+    """A signature with the others that it is expected to meet, the shingles `skipped` on the way to it, how many it may
+    `spare` in all, and the `spans` of its phrases."""
+
+    company: float
+    signature: int
+    next_phrase: int
+    skipped: int
+    spare: int
+    spans: tuple
+
+    def __lt__(self, other: "_Run") -> bool:
+        return self.company > other.company
+
+
+class _PhraseBook:
+    """The phrases among the shared shingles of some texts."""
+
+    def __init__(self, totals: _Tally, shingle_words: int):
+        self._figures, phrase = np.unique(np.column_stack(totals[1:]), axis=0, return_inverse=True)
+        order, self._width = np.argsort(totals.units), shingle_words
+        self._units, self._phrase = totals.units[order], phrase.ravel()[order]
+
+    def phrases_of(self, units: np.ndarray, in_reading_order: np.ndarray) -> _Phrases:
+        """The phrases of a text, from the units of its bag and from its shingles as they come."""
+        own, weights = np.unique(self._look_up(units)[1], return_counts=True)
+        words, phrase = self._look_up(in_reading_order)
+        first, beyond = np.full(len(own), len(units)), np.zeros(len(own), np.int64)
+        np.minimum.at(first, np.searchsorted(own, phrase), words)
+        np.maximum.at(beyond, np.searchsorted(own, phrase), words + self._width)
+        return _Phrases(weights, np.column_stack([first, beyond]), *self._figures[own].T)
+
+    def _look_up(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.searchsorted(self._units, units)
+        known = np.flatnonzero(np.searchsorted(self._units, units, "right") > place)
+        return known, self._phrase[place[known]]
+
+
 def crowd_signatures(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     """For each `node` and `text`, rows of its `size` and its signatures as `bucket`; never more than it has shingles.
 
@@ -94,14 +141,10 @@ def crowd_signatures(texts: DataFrame, threshold: Fraction, shingle_words: int)
         return totals.as_rows(place[shared], counts, tallies["range"], tallies["part"])
 
     def sign(part: pa.Table, totals: pa.Table) -> pa.Table:
-        shared, *figures = _Tally.of(totals)
-        phrases, phrase = np.unique(np.column_stack(figures), axis=0, return_inverse=True)
-        shared, phrase = np.sort(shared), phrase.ravel()[np.argsort(shared)]
-        signed = []
-        for node, units in zip(part["node"].to_pylist(), units_of(part)):
-            place = np.searchsorted(shared, units)
-            own, weights = np.unique(phrase[place[np.searchsorted(shared, units, "right") > place]], return_counts=True)
-            found = _signatures(len(units), weights, *phrases[own].T, threshold)
+        book, words = _PhraseBook(_Tally.of(totals), shingle_words), Words.of(part["text"].combine_chunks())
+        shingles, signed = words.shingle_hashes(shingle_words).view(np.int64), []
+        for node, units, start in zip(part["node"].to_pylist(), units_of(part), words.offsets):
+            found = _signatures(len(units), book.phrases_of(units, shingles[start : start + len(units)]), threshold)
             signed.append(pa.array([(node, len(units), *signature) for signature in found], _SIGNATURE))
         return pa.Table.from_struct_array(pa.concat_arrays(signed))
 
@@ -113,40 +156,42 @@ def crowd_signatures(texts: DataFrame, threshold: Fraction, shingle_words: int)
     return both.applyInArrow(sign, from_arrow_schema(pa.schema(_SIGNATURE)))
 
 
-def _signatures(
-    size: int, weights: np.ndarray, holders: np.ndarray, smallest: np.ndarray, marks: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, bool]]:
-    """Each signature of a text whose shared phrases these are, the rarest first, and whether it is active.
+def _signatures(size: int, phrases: _Phrases, threshold: Fraction) -> Iterator[tuple[int, bool]]:
+    """Each signature of a text of `size` shingles, and whether it is active; the fullest are lengthened first.
 
     A lengthened signature stays, but passive. It is there for the texts that did not lengthen theirs.
     """
     part, whole = threshold.as_integer_ratio()
     # A match takes `t` of the text's own size, and `t / (1 + t)` of its size and its partner's together.
     most_spare = size - math.ceil(size * threshold)
-    spare_at = np.minimum(most_spare, size + (-(size + smallest) * part) // (whole + part)).tolist()
-    shingles_before, others_before = offsets_of(weights).tolist(), offsets_of(holders - 1).tolist()
-    crowd, marks = int(holders.max(initial=2)) - 1, marks.tolist()
-
-    def beyond(start: int, skipped: int, spare: int) -> int:
-        return bisect_right(shingles_before, shingles_before[start] + spare - skipped)
-
-    def lengthen(company: float, signature: int, start: int, skipped: int, spare: int) -> None:
-        for place in range(start, beyond(start, skipped, spare)):
-            if (passed := skipped + shingles_before[place] - shingles_before[start]) <= spare_at[place]:
-                others = others_before[place + 1] - others_before[place]
-                expected = min(others, company * max(others / crowd, LEAST_SHARE))
-                longer = (signature + marks[place]) * _FACTOR % 2**63
-                heapq.heappush(fullest_first, (-expected, longer, place + 1, passed, min(spare, spare_at[place])))
-
-    fullest_first, room = [], size
-    if size:
-        lengthen(crowd, 1, 0, size - shingles_before[-1], most_spare)
-    while fullest_first:
-        negated, signature, start, skipped, spare = heapq.heappop(fullest_first)
-        end, room = beyond(start, skipped, spare), room - 1
+    spare_at = np.minimum(most_spare, size + (-(size + phrases.smallest) * part) // (whole + part)).tolist()
+    shingles_before, others_before = offsets_of(phrases.weights).tolist(), offsets_of(phrases.holders - 1).tolist()
+    crowd, marks, spans = int(phrases.holders.max(initial=2)) - 1, phrases.marks.tolist(), phrases.spans.tolist()
+
+    def beyond(run: _Run) -> int:
+        return bisect_right(shingles_before, shingles_before[run.next_phrase] + run.spare - run.skipped)
+
+    def lengthened(run: _Run) -> Iterator[_Run]:
+        for place in range(run.next_phrase, beyond(run)):
+            skipped = run.skipped + shingles_before[place] - shingles_before[run.next_phrase]
+            if skipped <= spare_at[place]:
+                # A phrase that shares words with one of the run tends to come with it, and so thins out nothing.
+                follows = any(first < spans[place][1] and spans[place][0] < end for first, end in run.spans)
+                share = 1 if follows else (others_before[place + 1] - others_before[place]) / crowd
+                signature, spare = (run.signature + marks[place]) * _FACTOR % 2**63, min(run.spare, spare_at[place])
+                yield _Run(run.company * share, signature, place + 1, skipped, spare, (*run.spans, spans[place]))
+
+    unshared = size - shingles_before[-1]
+    waiting = sorted(lengthened(_Run(crowd, 1, 0, unshared, most_spare, ()))) if size else []
+    for left in reversed(range(size)):
+        if not waiting:
+            return
+        run = heapq.heappop(waiting)
+        end = beyond(run)
         # A text that can spare all the rest may share no further phrase with its match.
-        can_go_on = end <= len(marks) and len(fullest_first) + end - start <= room
-        goes_on = can_go_on and -negated > SMALL_COMPANY and 2 * (others_before[end] - others_before[start]) <= crowd
-        if goes_on:
-            lengthen(-negated, signature, start, skipped, spare)
-        yield signature, not goes_on
+        possible = end <= len(marks) and len(waiting) + end - run.next_phrase <= left
+        helps = possible and 2 * (others_before[end] - others_before[run.next_phrase]) <= crowd
+        goes_on = helps and run.company > SMALL_COMPANY
+        for longer in lengthened(run) if goes_on else ():
+            heapq.heappush(waiting, longer)
+        yield run.signature, not goes_on

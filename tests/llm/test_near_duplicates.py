@@ -98,7 +98,8 @@ def test_hot_groups_cost_linear_work(spark, tile_sizes):
 def templated_texts(count: int, sentences: int = 60, each: int = 6) -> list[str]:
     """One passage, followed by a few sentences out of a small stock."""
     chance, stock = random.Random(count), [prose(f"stock {number}", 15) for number in range(sentences)]
-    return [" ".join([prose("passage", 120), *chance.sample(stock, each)]) for _ in range(count)]
+    passage = prose("passage", 120)
+    return [" ".join([passage, *chance.sample(stock, each)]) for _ in range(count)]
 
 
 def test_texts_from_one_template_cost_linear_work(spark, tile_sizes):
