@@ -93,8 +93,8 @@ def search_phrases(texts: DataFrame, wanted: Collocations, scratch: Scratch) ->
                 choose = partial(_extensions, frontier, frequent_pairs, wanted.max_words)
                 longer = count_phrases(texts, choose, wanted.min_count).withColumn("expanded", F.lit(False))
                 known = longer.union(phrases.select("lang", "phrase", "a", F.col("expanded") | is_next))
-                known = known.groupBy("lang", "phrase").agg(*(F.max(name).alias(name) for name in ("count", "expanded")))
-                counted, spent = scratch.store(known), counted
+                merged = (F.max(name).alias(name) for name in ("count", "expanded"))
+                counted, spent = scratch.store(known.groupBy("lang", "phrase").agg(*merged)), counted
             scratch.free(spent, rated)
             width *= _WIDENING
 

@@ -56,7 +56,7 @@ def link_conversations(
 
 
 def _parse(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its unquoted lines. Add the hashed `passages`, the `lowest` level and what is `quoted` at it."""
+    """Replace `text` by its unquoted lines. Add hashed `passages`, the `lowest` level and what is `quoted` there."""
     marked, lines, starts, paragraphs = map(F.col, ("marked", "lines", "starts", "paragraphs"))
 
     def mark(line: Column) -> Column:
@@ -153,7 +153,8 @@ def _passages_at(messages: DataFrame, wanted: Column, short: bool = False) -> Da
 
 def _originals_of_deeper_levels(parsed: DataFrame, orphans: DataFrame, scratch: Scratch) -> DataFrame:
     deeper = _passages_at(orphans, F.col("level") > F.col("lowest"))
-    return _find_originals(_quoted_in(deeper, _passages_at(parsed, F.col("level") == 0), scratch).union(deeper), scratch)
+    own = _quoted_in(deeper, _passages_at(parsed, F.col("level") == 0), scratch)
+    return _find_originals(own.union(deeper), scratch)
 
 
 def _originals_of_excerpts(parsed: DataFrame, orphans: DataFrame, scratch: Scratch) -> DataFrame:
@@ -172,7 +173,7 @@ def _originals_of_excerpts(parsed: DataFrame, orphans: DataFrame, scratch: Scrat
 
 
 def _runs(messages: DataFrame, text: Column, level: Column) -> DataFrame:
-    """The runs of words in a text, as passages. Each stands for its first word's letters, and the last for all its own."""
+    """The runs of words in a text, as passages. Each counts its first word's letters, and the last all its own."""
     words, start, last = F.col("words"), F.col("start"), F.size("words") - RUN_WORDS
     run = [words[start + step] for step in range(RUN_WORDS)]
     chars = F.length(F.when(start == last, F.concat(*run)).otherwise(run[0]))

@@ -63,8 +63,7 @@ class _Tally(NamedTuple):
 
 
 class _Phrases(NamedTuple):
-    """A text's shared phrases, the rarest first: their `weights` in shingles, the words that they span there, and the
-    figures of their `_Tally`."""
+    """A text's shared phrases, the rarest first, with their `weights` in shingles and their `spans` of words."""
 
     weights: np.ndarray
     spans: np.ndarray
@@ -74,8 +73,7 @@ class _Phrases(NamedTuple):
 
 
 class _Run(NamedTuple):
-    """A signature with the others that it is expected to meet, the shingles `skipped` on the way to it, how many it may
-    `spare` in all, and the `spans` of its phrases."""
+    """A signature with its expected `company`, the shingles `skipped` so far and how many it may `spare` in all."""
 
     company: float
     signature: int

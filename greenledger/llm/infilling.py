@@ -22,9 +22,8 @@ from greenledger.operators.arrays import map_batches
 
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
-_RESULT = pa.struct(
-    {"n": pa.int64(), "form": pa.string(), "prefix_chars": pa.int64(), "middle_chars": pa.int64(), "output": pa.string()}
-)
+_LENGTHS = dict.fromkeys(("prefix_chars", "middle_chars"), pa.int64())
+_RESULT = pa.struct({"n": pa.int64(), "form": pa.string(), **_LENGTHS, "output": pa.string()})
 
 
 @dataclass(frozen=True)

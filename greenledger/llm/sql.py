@@ -113,7 +113,8 @@ inner_phrases AS (
     FROM counts, range(1, 4) AS firsts(first), range(2, 5) AS lasts(last)
     WHERE first < last AND last <= size AND last - first + 1 < size GROUP BY 1, 2
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored LEFT JOIN inner_phrases USING (lang, phrase)
 JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY 1) USING (lang)
 WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000

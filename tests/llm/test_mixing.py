@@ -95,7 +95,7 @@ def test_copies_equal_drawing_one_document_at_a_time(spark, mix):
             miss = abs(sum(copies[key] * size for key, size in sources[name].items()) - target)
             tried.append((max(miss, mix.tolerance * target), attempt, copies))
         expected += min(tried)[2].items()
-    docs = documents(spark, [(key, "w " * size, name) for name, sizes in sources.items() for key, size in sizes.items()])
+    docs = documents(spark, [(key, "w " * size, name) for name in sources for key, size in sources[name].items()])
     assert_same_rows(allot_copies(docs, mix).select("doc_id", "copies"), expected)
 
 
