@@ -98,7 +98,7 @@ def _cut(paths: DataFrame) -> DataFrame:
 
 
 def _bounded_cells(parts: DataFrame, tolerance: float, exact_corners: int) -> DataFrame:
-    """Each `cell` with the `low` and `high` bound on what is covered; if these differ, it is `mergeable` or `crowded`."""
+    """Each `cell` with bounds on what is covered; if `low` and `high` differ, it is `mergeable` or `crowded`."""
     side, row = F.col("cell.side"), F.col("cell.y")
     south, north = (F.radians(F.least(F.greatest(edge * side, F.lit(-90)), F.lit(90))) for edge in (row, row + 1))
     whole = math.radians(2 * EARTH_RADIUS_M**2) * side * F.cos((south + north) / 2) * F.sin((north - south) / 2)
@@ -106,7 +106,8 @@ def _bounded_cells(parts: DataFrame, tolerance: float, exact_corners: int) -> Da
     high = F.greatest(low, F.least(F.sum("area"), whole))
     apart = high - low > low * (tolerance / 100)
     crowded = apart & ~few & (side > _SMALLEST_SIDE)
-    return parts.groupBy("cell").agg(low, high, apart & few, crowded).toDF("cell", "low", "high", "mergeable", "crowded")
+    cells = parts.groupBy("cell").agg(low, high, apart & few, crowded)
+    return cells.toDF("cell", "low", "high", "mergeable", "crowded")
 
 
 def _merge(parts: DataFrame) -> DataFrame:

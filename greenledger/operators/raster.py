@@ -66,8 +66,9 @@ def layer_masks(runs: DataFrame, layers: Iterable[str]) -> DataFrame:
     """For each stretch of 64 pixels that a run touches, its tile, its `place` there, and one mask for each layer."""
     start = F.col("stretch") * _MASK_PIXELS
     first, beyond = F.greatest(F.col("first") - start, F.lit(0)), F.least(F.col("beyond") - start, F.lit(_MASK_PIXELS))
+    stretches = F.expr(f"sequence(first div {_MASK_PIXELS}, (beyond - 1) div {_MASK_PIXELS})")
     return (
-        runs.withColumn("stretch", F.expr(f"explode(sequence(first div {_MASK_PIXELS}, (beyond - 1) div {_MASK_PIXELS}))"))
+        runs.withColumn("stretch", F.explode(stretches))
         .withColumns({"first": first.cast("int"), "beyond": beyond.cast("int")})
         .withColumn("mask", F.expr(f"shiftleft(-1L, first) & shiftrightunsigned(-1L, {_MASK_PIXELS} - beyond)"))
         .groupBy(

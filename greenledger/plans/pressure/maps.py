@@ -43,9 +43,9 @@ def pressure_map_tiles(
 ) -> DataFrame:
     """Draw the map on Web Mercator tiles from zoom 0 to `max_zoom`, and count the pixels of each colour on each tile.
 
-    The table `pressure_map_tiles` gets a `png` for each `zoom`, `tile_x` and `tile_y` that shows anything. A pixel whose
-    centre lies in several sites takes their highest index. Emitters and trees are painted over the sites, but take
-    nothing from the sites' counts.
+    The table `pressure_map_tiles` gets a `png` for each `zoom`, `tile_x` and `tile_y` that shows anything. A pixel
+    whose centre lies in several sites takes their highest index. Emitters and trees are painted over the sites, but
+    take nothing from the sites' counts.
     """
     layers = {name: features for name, (_, features) in _read_layers(spark, input_dir).items()}
     zooms, index, place = range(max_zoom + 1), F.col("value"), F.col("coordinates")

@@ -107,10 +107,10 @@ def overlay_sites(sites: DataFrame, boundaries: DataFrame, zones: EmitterZones)
 
     others = sites.join(shapes.select("site_key"), normalized("sitecode") == F.col("site_key"), "left_anti")
     others = materialize(others.select("sitecode", "areaha", "latitude", "longitude", *facts))
-    stand_ins = others.withColumns({"rozl": known_area_ha(), "register_code": F.col("sitecode"), "shape": F.lit("DISC")})
+    stand_ins = others.withColumns({"rozl": known_area_ha(), "register_code": F.col("sitecode")})
 
     on_boundaries = zones.overlay_boundaries(shapes).join(drawn, "sitecode")
-    on_discs = zones.overlay_discs(site_discs(others)).join(stand_ins, "sitecode")
+    on_discs = zones.overlay_discs(site_discs(others)).join(stand_ins.withColumn("shape", F.lit("DISC")), "sitecode")
     return on_boundaries.unionByName(on_discs, allowMissingColumns=True).select(
         *("sitecode", "nazev", "rozl"),
         F.col("overlap_ha").alias("area_impact"),

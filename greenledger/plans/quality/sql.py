@@ -68,7 +68,8 @@ def _joined_steps(table: str, rows: str, *lookups: tuple[str, str, str]) -> str:
                count(*) FILTER (partners = 0) AS unmatched_rows, count(*) FILTER (partners > 1) AS multiplied_rows,
                coalesce(max(partners), 0) AS most_partners, coalesce(sum(made), 0)::BIGINT AS rows_out
         FROM (
-            SELECT count(found) AS partners, count(*) AS made FROM (SELECT *, row_number() OVER () AS number FROM {rows})
+            SELECT count(found) AS partners, count(*) AS made
+            FROM (SELECT *, row_number() OVER () AS number FROM {rows})
             LEFT JOIN (SELECT {keys}, 1 AS found FROM {lookup}) USING ({keys}) GROUP BY number
         )
         """)

@@ -126,7 +126,7 @@ def test_multiplied_objects_by_hand(spark, tmp_path):
     town = {"obec_s_rozsirenou_pusobnosti": "TOWN"}
     raw = write_raw(
         tmp_path,
-        tree_register=[tree("once"), *[tree("twice", **town), tree(" twice")], tree("placed", **town), *[tree(None)] * 2],
+        tree_register=[tree("once"), tree("twice", **town), tree(" twice"), tree("placed", **town), *[tree(None)] * 2],
         municipalities=[("key", "TOWN")],
         municipality_points=[("key", "50", "15")] * 3,
     )

@@ -60,7 +60,7 @@ def test_a_hot_key_is_joined_in_several_tasks(cluster, hot_side):
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("key = 0")))
     shares = [row[1] / 40_000 for row in tasks.collect()]
     assert sum(shares) == pytest.approx(1)
-    assert max(shares) <= 0.65
+    assert max(shares) <= 1.5 / 4
 
 
 def test_only_a_small_lookup_is_broadcast(spark):
@@ -128,4 +128,4 @@ def test_a_hot_key_that_is_stored_together_is_multiplied_in_all_tasks(spark, tmp
     joined = clean_trees(read_grid_trees(session, raw), taxa, towns)
     made = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(made) == 1000**2 + 40_000
-    assert max(made) < 0.3 * sum(made)
+    assert max(made) <= 1.5 * sum(made) / 8

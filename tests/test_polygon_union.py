@@ -89,7 +89,8 @@ def test_concave_polygons_come_out_alike_merged_whole_and_cut_fine(spark):
     merged = Paths(np.concatenate(rings), np.array([len(ring) for ring in rings])).covered_area()
     assert merged == pytest.approx(sampled_union(rings), rel=0.002)
     texts = [(1, "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in ring) + "))") for ring in rings]
-    ((_, area, error),) = rows_of(union_area(read_polygons(frame(spark, "id int, wkt string", texts)), ["id"], 1e-4, 24))
+    shapes = read_polygons(frame(spark, "id int, wkt string", texts))
+    ((_, area, error),) = rows_of(union_area(shapes, ["id"], tolerance=1e-4, exact_corners=24))
     assert abs(area - merged) <= error + 1 <= 1e-4 * merged
 
 
