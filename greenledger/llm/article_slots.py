@@ -46,8 +46,8 @@ def article_text(outline: Outline, template: Template) -> str:
         template = Template.of(element_tokens(outline))
     slot = next(role for role in template.slots if role in roles)
     frames = {element for element in outline.elements if element.role == slot}
-    data = [each for each in outline.blocks if each.element.role not in template.fixed]
-    data = [block for block in data if block.token() not in template.fixed]
+    fixed = set(template.fixed)
+    data = [block for block in outline.blocks if block.element.role not in fixed and block.token() not in fixed]
 
     inside = outline.with_descendants(frames)
     titled = {element.parent for element in inside if element.tag == "h1"}
@@ -200,7 +200,7 @@ def _fixed_in(slot: _Role) -> list[int]:
     inner, declared = slot.subtree(), slot.tag == "article"
     menus = [role for role in inner if not declared and role.tag in ("body", "div", "li") and not role.own]
     boxes = [role for role in inner[1:] if (role.tag == "div" or (role.tag == "p" and role.named)) and role.is_stock()]
-    running = [role for role in inner if not declared and (role is slot or role.tag == "p") and role not in boxes]
+    running = {role for role in inner if not declared and (role is slot or role.tag == "p")}.difference(boxes)
     lines = [text for role in running for text in role.texts if text.equivalence_class == slot.equivalence_class]
     names = [role for role in (slot.parent or slot).subtree() if role.tag == "h1" and role.is_stock()]
 

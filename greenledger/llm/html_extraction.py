@@ -61,7 +61,7 @@ def extract_main_text(
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "html"):
             texts = [
-                article_text(Outline(page, furniture_words), Template(slots or (), set(fixed or ()), comments or ()))
+                article_text(Outline(page, furniture_words), Template(slots or (), fixed or (), comments or ()))
                 for page, slots, fixed, comments in zip(*batch.select(["html", *Template._fields]).to_pydict().values())
             ]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})

@@ -67,7 +67,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A stretch of text between two block tags, with the length of what is neither link nor bare punctuation."""
+    """A stretch of text between two block tags, with its length less links and the punctuation between them."""
 
     element: Element
     text: str
@@ -92,7 +92,7 @@ class Outline:
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._unlinked = position = 0
-        self._anchor_links = False
+        self._anchor_links = self._has_link = False
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
             position = markup.end()
@@ -134,13 +134,15 @@ class Outline:
         if text:
             text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(text)
-            if not (self._anchor_links and self._depths["a"]) and _LETTER.search(text):
+            if self._anchor_links and self._depths["a"]:
+                self._has_link = True
+            elif _LETTER.search(text):
                 self._unlinked += len(text.strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1][1], text, self._unlinked))
-        self._pieces, self._unlinked = [], 0
+            self.blocks.append(Block(self._open[-1][1], text, self._unlinked if self._has_link else len(text)))
+        self._pieces, self._unlinked, self._has_link = [], 0, False
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag not in _BLOCKS and (attributes == "/" or attributes.endswith(('"/', "'/", " /")))):
