@@ -1,22 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little, shuffle_partitions
-from greenledger.operators.tiled_joins import tiled_join
+from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little
+from greenledger.operators.tiled_joins import JoinType, sliced_join, tiled_join
 from greenledger.sources.workspace import materialize
 
-HOT_KEY_SAMPLE = 0.01
 # A task may make this many times the rows that it reads before they are worth dealing out.
 _TOLERATED_FAN_OUT = 64
-# Parts are hashed to tasks, so they are made smaller than a task's share and even out.
-_PARTS_PER_SHARE = 2
-
-JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def skew_join(
@@ -31,8 +25,8 @@ def skew_join(
     """`rows.join(lookup, on, how)`, without sending all rows of a hot key to one task.
 
     A lookup whose size passes the check is broadcast, so that `rows` is not shuffled at all.
-    Otherwise the hot keys of `rows` are cut into slices, and the lookup rows of those keys are
-    copied to each slice. The lookup should have few rows per key. If it can have hot keys too,
+    Otherwise the hot keys of `rows` are cut into slices that are dealt to the tasks in turn, each with a
+    copy of its key's lookup rows. The lookup should have few rows per key. If it can have hot keys too,
     say `many_to_many`: a key is then hot by the rows that it produces, and these are spread over the
     tasks however the inputs are stored. With `null_safe`, null keys match each other.
     """
@@ -55,9 +49,7 @@ def skew_join(
         lookup = materialize(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
-    rows = _rereadable(rows)
-    left, right = _slice_and_copy(rows, _with_keys(lookup, keys), _hot_keys(rows, keys), keys, "_row_salt")
-    return left.join(right, [*keys, "_row_salt"], how).drop("_row_salt")
+    return sliced_join(_rereadable(rows), _with_keys(lookup, keys), keys, how)
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -91,33 +83,3 @@ def _with_keys(lookup: DataFrame, keys: list[str]) -> DataFrame:
 def _rereadable(df: DataFrame) -> DataFrame:
     """`df` in a form that is cheap to read once more, and whose rows then come in the same order."""
     return materialize(df) if needs_shuffle(df) else df
-
-
-def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys whose rows would fill more than half a shuffle partition, and how many parts each needs.
-
-    There are at most twice as many as there are partitions, which bounds their broadcast. The sample only decides
-    where rows go, never which match.
-    """
-    sample = df.select(F.struct(*keys).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts, rows = materialize(sample.groupBy("_key").count()), F.col("count") / HOT_KEY_SAMPLE
-    per_part = max(1, (counts.agg(F.sum(rows)).first()[0] or 0) / (2 * shuffle_partitions(counts)))
-    return counts.filter(rows > per_part).select("_key", F.ceil(rows / per_part) * _PARTS_PER_SHARE)
-
-
-def _slice_and_copy(
-    sliced: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add a `salt` that spreads the hot keys of one side and repeats the other side for each value.
-
-    The salt is a hash of a row's partition and its place there. Unlike a hash of the values, it also
-    separates identical copies; unlike a random number, it is the same when a lost task runs again.
-    """
-
-    def salted(df: DataFrame, value: Column) -> DataFrame:
-        marked = df.join(F.broadcast(hot.toDF("_hot_key", "_hot_slices")), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn(salt, value).drop("_hot_key", "_hot_slices")
-
-    slices = F.coalesce("_hot_slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slices)
-    return salted(sliced, own_slice), salted(copied, F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -1,9 +1,12 @@
-"""A many-to-many join in which every task makes about the same number of rows.
+"""Joins in which every task makes about the same number of rows.
 
 The rows that a key makes are the product of its two sides. Where that is a noticeable part of a task's share, the
 product is cut into a grid of small, nearly square tiles. All tiles are numbered from the largest down and dealt to the
 tasks in turn, so two tasks differ by at most one tile. Hashing a few large tiles instead would let them collide. The
 many light keys are hashed, and even out by their number.
+
+A row's slice of its grid is a hash of its place in its partition. Unlike a hash of the values, that also separates
+identical copies. Pass tables that come in the same order when a lost task reads them again, as stored ones do.
 """
 
 from collections.abc import Sequence
@@ -13,68 +16,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.operators.sizing import shuffle_partitions
-from greenledger.sources.workspace import materialize
+from greenledger.sources.workspace import Scratch, materialize
 
+HOT_KEY_SAMPLE = 0.01
 # A tile is at most one in so many parts of a task's share, and a key under one in so many parts is hashed.
 _TILES_PER_SHARE = 8
 _KEYS_PER_SHARE = 32
 # Fewer rows than this are not worth placing.
 _LEAST_TILE_ROWS = 256
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def tiled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with the result spread evenly over the session's shuffle partitions.
 
-    The keys of both sides are counted first, so both are read twice. A row's slice of its grid is a hash of its place
-    in its partition, which also separates identical copies. Pass tables that come in the same order when a lost task
-    reads them again, as stored ones do.
+    Either side may have hot keys. The keys of both are counted first, so both are read twice.
     """
-    tasks = shuffle_partitions(rows)
-    both = rows.select(*keys, F.lit(True).alias("_ours")).union(lookup.select(*keys, F.lit(False)))
-    # In the type that both sides share, since equal numbers of different widths hash apart.
-    key = F.struct(*(F.col(name).cast(field.dataType).alias(name) for name, field in zip(keys, both.schema)))
-    grids = F.broadcast(_grids(both.select(key.alias("_key"), "_ours"), tasks))
-
-    def dealt(side: DataFrame, sliced: str, copied: str) -> DataFrame:
-        grid = F.col("_grid")
-        number = grid["first"] + F.col("_down") * grid["across"] + F.col("_across")
-        return (
-            side.join(grids, key == F.col("_key"), "left")
-            .withColumn(f"_{sliced}", F.pmod(F.xxhash64(F.monotonically_increasing_id()), grid[sliced]))
-            .withColumn(f"_{copied}", F.explode_outer(F.sequence(F.lit(0), grid[copied] - 1)))
-            .withColumn("_tile", F.coalesce(number, F.pmod(F.xxhash64(key), F.lit(tasks))).cast("int"))
-            .withColumn("_one_of_several", grid[copied] > 1)
-            .drop("_key", "_grid", "_down", "_across")
-            .repartitionById(tasks, "_tile")
-        )
-
-    partners = dealt(lookup, "across", "down").drop("_one_of_several").withColumn("_matched", F.lit(True))
-    joined = dealt(rows, "down", "across").join(partners, [*keys, "_tile"], how)
+    key, is_ours = _shared_key(rows, lookup, keys), F.col("_ours")
+    both = rows.select(key.alias("_key"), F.lit(True).alias("_ours")).union(lookup.select(key, F.lit(False)))
+    grids = _grids(both.groupBy("_key").agg(F.count_if(is_ours).alias("ours"), F.count_if(~is_ours).alias("theirs")))
+    partners = _dealt(lookup, key, grids, "across", "down").drop("_one_of_several").withColumn("_matched", F.lit(True))
+    joined = _dealt(rows, key, grids, "down", "across").join(partners, [*keys, "_tile"], how)
     # Only a key with partners is cut across, so a copy that met an empty slice of them is no miss.
     return joined.filter("_matched OR _one_of_several IS NOT TRUE").drop("_tile", "_matched", "_one_of_several")
 
 
-def _grids(keys: DataFrame, tasks: int) -> DataFrame:
+def sliced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
+    """`rows.join(lookup, keys, how)` for a lookup with few rows per key, with `rows` spread evenly over the tasks.
+
+    Each grid is one slice wide, so the lookup is read once. The heavy keys are found in a sample of `rows`, which only
+    decides where rows go, never which match. Without heavy keys this is the plain join.
+    """
+    key = _shared_key(rows, lookup, keys)
+    sampled = rows.select(key.alias("_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key")
+    grids = _grids(sampled.agg((F.count("*") / HOT_KEY_SAMPLE).alias("ours"), F.lit(1).alias("theirs")))
+    if grids.isEmpty():
+        return rows.join(lookup, list(keys), how)
+    slices, copies = _dealt(rows, key, grids, "down", "across"), _dealt(lookup, key, grids, "across", "down")
+    return slices.join(copies, [*keys, "_tile"], how).drop("_tile", "_one_of_several")
+
+
+def _shared_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """The keys as one value, in the types that both sides share, since equal numbers of different widths hash apart."""
+    shared = rows.select(*keys).union(lookup.select(*keys)).schema
+    return F.struct(*(F.col(name).cast(field.dataType).alias(name) for name, field in zip(keys, shared)))
+
+
+def _grids(counts: DataFrame) -> DataFrame:
     """Each heavy `_key` with its `_grid`: the slices `down` the rows and `across` the lookup, and its `first` tile.
 
-    There are at most `_KEYS_PER_SHARE` such keys for each task, which bounds their numbering and their broadcast.
+    `counts` has the rows of each key on both sides, `ours` and `theirs`. At most `_KEYS_PER_SHARE` keys for each task
+    are heavy, which bounds their numbering and their broadcast.
     """
-    ours, theirs = (F.greatest(F.count_if(side), F.lit(1)).cast("double") for side in (F.col("_ours"), ~F.col("_ours")))
-    counts = keys.groupBy("_key").agg((ours * theirs).alias("load"), (ours / theirs).alias("shape"))
+    ours, theirs = (F.greatest(side, F.lit(1)).cast("double") for side in ("ours", "theirs"))
     load, parts, down, across = map(F.col, ("load", "parts", "down", "across"))
-    # The light keys matter only for the total, and are stored as one row.
-    counts = counts.groupBy(F.when(load > _LEAST_TILE_ROWS, F.col("_key")).alias("_key"))
-    counts = materialize(counts.agg(F.sum(load).alias("load"), F.max("shape").alias("shape")))
-    share = (counts.agg(F.sum(load)).first()[0] or 0) / tasks
-
     largest_first = Window.partitionBy(F.isnull("_key")).orderBy(-load / (down * across), "_key")
-    return materialize(
-        counts.filter(F.col("_key").isNotNull() & (load > share / _KEYS_PER_SHARE))
-        .withColumn("parts", F.ceil(load / max(share / _TILES_PER_SHARE, _LEAST_TILE_ROWS)))
-        .withColumn("down", _between(F.round(F.sqrt(parts * F.col("shape"))), F.lit(1), parts).cast("long"))
-        .withColumn("across", F.ceil(parts / down))
-        .withColumn("first", F.sum(down * across).over(largest_first) - down * across)
-        .select("_key", F.struct("down", "across", "first").alias("_grid"))
+    with Scratch() as scratch:
+        # The light keys matter only for the total, and are stored as one row.
+        loads = counts.groupBy(F.when(ours * theirs > _LEAST_TILE_ROWS, F.col("_key")).alias("_key"))
+        loads = scratch.store(loads.agg(F.sum(ours * theirs).alias("load"), F.max(ours / theirs).alias("shape")))
+        share = (loads.agg(F.sum(load)).first()[0] or 0) / shuffle_partitions(counts)
+        return materialize(
+            loads.filter(F.col("_key").isNotNull() & (load > share / _KEYS_PER_SHARE))
+            .withColumn("parts", F.ceil(load / max(share / _TILES_PER_SHARE, _LEAST_TILE_ROWS)))
+            .withColumn("down", _between(F.round(F.sqrt(parts * F.col("shape"))), F.lit(1), parts).cast("long"))
+            .withColumn("across", F.ceil(parts / down))
+            .withColumn("first", F.sum(down * across).over(largest_first) - down * across)
+            .select("_key", F.struct("down", "across", "first").alias("_grid"))
+        )
+
+
+def _dealt(side: DataFrame, key: Column, grids: DataFrame, sliced: str, copied: str) -> DataFrame:
+    """Send each row to the task of its `_tile`: one slice along one edge of its grid, and all along the other."""
+    grid, tasks = F.col("_grid"), shuffle_partitions(side)
+    number = grid["first"] + F.col("_down") * grid["across"] + F.col("_across")
+    return (
+        side.join(F.broadcast(grids), key == F.col("_key"), "left")
+        .withColumn(f"_{sliced}", F.pmod(F.xxhash64(F.monotonically_increasing_id()), grid[sliced]))
+        .withColumn(f"_{copied}", F.explode_outer(F.sequence(F.lit(0), grid[copied] - 1)))
+        .withColumn("_tile", F.coalesce(number, F.pmod(F.xxhash64(key), F.lit(tasks))).cast("int"))
+        .withColumn("_one_of_several", grid[copied] > 1)
+        .drop("_key", "_grid", "_down", "_across")
+        .repartitionById(tasks, "_tile")
     )
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from greenledger.operators.join_chains import Lookup, chain_fan_out, left_join_chain
+from greenledger.operators.joins import skew_join
 from greenledger.operators.tiled_joins import tiled_join
 from greenledger.plans.trees.audits import multiplied_tree_objects
 from greenledger.plans.trees.jobs import trees_clean
@@ -77,6 +78,41 @@ def test_rows_without_a_partner_are_dealt_evenly_and_kept_once(spark):
     assert sum(found) == 10_000
 
 
+@pytest.mark.parametrize(
+    ("key", "how", "stored_in"),
+    [
+        ("if(id % 3 = 0, 0, id)", "left", 1),
+        ("if(id % 5 < 4, 0, id)", "inner", 16),
+        ("int(log2(id + 1))", "left_semi", 4),
+        ("if(id % 2 = 0, NULL, -id)", "left_anti", 8),
+    ],
+    ids=["a third", "four fifths", "halving sizes of a narrower type", "nulls"],
+)
+def test_hot_keys_are_dealt_evenly_to_a_lookup_that_does_not_fan_out(spark, key, how, stored_in):
+    session = session_with(spark, 32)
+    rows = session.range(0, 200_000, numPartitions=stored_in).selectExpr(f"{key} AS key")
+    joined = skew_join(rows, session.range(200_000).toDF("key"), "key", how)
+    assert_even([made for _, made in rows_of(joined.groupBy(F.spark_partition_id()).count())], 32, 200_000)
+
+
+def test_a_join_without_heavy_keys_is_left_to_spark(spark):
+    rows = session_with(spark, 4).range(500_000).toDF("key")
+    joined = skew_join(rows, rows.filter("key % 2 = 0"), "key")
+    assert "_tile" not in plan_of(joined)
+    assert joined.count() == 250_000
+
+
+def test_every_step_of_a_chain_loads_all_tasks_alike(spark):
+    session = session_with(spark, 24)
+    trees = session.range(120_000).selectExpr("if(id % 3 = 0, 0, id) AS town", "if(id % 3 = 1, 1, id) AS kod")
+    towns = session.range(120_000).selectExpr("id AS town", "id % 14 AS region")
+    species = session.range(120_004).selectExpr("if(id < 120000, id, 1) AS kod", "id AS name")
+    lookups = [Lookup("towns", towns, ["town"]), Lookup("species", species, ["kod"], fans_out=True)]
+    for steps, total in ((1, 120_000), (2, 280_000)):
+        per_task = left_join_chain(trees, lookups[:steps]).groupBy(F.spark_partition_id()).agg(F.count("region"))
+        assert_even([made for _, made in rows_of(per_task)], 24, total)
+
+
 def small_chain(session) -> tuple:
     trees = frame(session, "id int, kod string, town string", [(1, "a", "T"), (2, "a", "U"), (3, "b", "T"), (4,), (4,)])
     towns = frame(session, "town string, district string", [("T", "north"), ("T", "south"), (None, "nowhere")])

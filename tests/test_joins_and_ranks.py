@@ -33,10 +33,20 @@ def skewed(cluster):
 def test_salted_join_equals_plain_join(cluster, skewed, how):
     lookup = frame(cluster, "key long, tag string", [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")])
     joined = skew_join(skewed, lookup, "key", how)
-    assert "_row_salt" in plan_of(joined)
+    assert "_tile" in plan_of(joined)
     assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("many_to_many", [False, True])
+def test_both_zeros_and_all_nans_are_one_key_each(cluster, many_to_many):
+    odd = "element_at(array(0D, -0D, double('NaN'), 1.5D), int(id % 4) + 1) AS key"
+    lookup = frame(cluster, "key double, tag string", [(-0.0, "zero"), (float("nan"), "nan")])
+    for size in (8, ROWS):
+        rows = cluster.range(size).selectExpr(odd).union(cluster.range(ROWS).selectExpr("2D"))
+        joined = skew_join(rows, lookup, "key", many_to_many=many_to_many)
+        assert_same_rows(joined.groupBy("tag").count(), [("zero", size // 2), ("nan", size // 4)])
+
+
 def test_null_safe_join_matches_nulls(cluster, skewed):
     lookup = frame(cluster, "key long, tag string", [(0, "a"), (None, "d")])
     expected = skewed.join(lookup, skewed.key.eqNullSafe(lookup.key), "left").drop(lookup.key)
@@ -67,7 +77,7 @@ def test_only_a_small_lookup_is_broadcast(spark):
     rows = spark.range(3_000_000).selectExpr("id % 10 AS key")
     small = spark.range(5000).toDF("key").join(spark.range(5000).selectExpr("id AS key", "id AS tag"), "key")
     assert "SortMergeJoin" not in plan_of(skew_join(rows, small, "key", "left"))
-    assert "_row_salt" in plan_of(skew_join(rows, spark.range(10**9).toDF("key"), "key", "left"))
+    assert "_tile" in plan_of(skew_join(rows, spark.range(10**9).toDF("key"), "key", "left"))
 
 
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("512", 512), ("512b", 512), ("10m", 10 << 20), ("1GB", 1 << 30)])
