@@ -56,9 +56,11 @@ class Location:
 
     def matching(self, pattern: str) -> list[list[str]]:
         """The entries beneath this folder that match a glob pattern, each as the names that lead to it."""
-        file_system, glob = (self / pattern)._resolve()
-        depth = pattern.count("/") + 1
-        return sorted(entry.getPath().toString().split("/")[-depth:] for entry in file_system.globStatus(glob) or ())
+        return sorted(names for names, _ in self._entries(pattern))
+
+    def file_sizes(self, pattern: str) -> dict[tuple[str, ...], int]:
+        """The bytes of each file that `matching` finds, from the same single search."""
+        return {tuple(names): entry.getLen() for names, entry in self._entries(pattern)}
 
     def folders_with(self, marker: str) -> list[str]:
         """The names of the subfolders that hold a file called `marker`."""
@@ -68,6 +70,12 @@ class Location:
         """Whether `other` is this location or lies beneath it."""
         return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
+    def read_text(self) -> str:
+        """The contents of a small text file."""
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def write_text(self, text: str = "") -> None:
         """Write a small text file here, creating its folders."""
         self.write_bytes(text.encode())
@@ -120,6 +128,11 @@ class Location:
 
         return remove
 
+    def _entries(self, pattern: str):
+        file_system, glob = (self / pattern)._resolve()
+        depth = pattern.count("/") + 1
+        return [(entry.getPath().toString().split("/")[-depth:], entry) for entry in file_system.globStatus(glob) or ()]
+
     def _split(self) -> tuple["Location", str]:
         parent, _, name = self.path.rpartition("/")
         return Location(self.spark, parent), name

@@ -2,6 +2,7 @@
 
 Every batch publishes a folder named after its number, and readers see only whole folders. A batch
 that runs again after a stop takes the place of its earlier folder, so no row is lost or doubled.
+A table has one writer at a time, and only its last batch may run again, as under a streaming query.
 """
 
 from collections import defaultdict
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from greenledger.operators.ranking import latest_per_key
-from greenledger.sources.locations import SUCCESS_MARKER, Location
+from greenledger.sources.locations import Location
 from greenledger.sources.schemas import no_rows
+from greenledger.streaming.manifests import Contents, batch_folder, read_contents, write_manifest
 
 # A session setting: for how many batches a merged table keeps what a newer snapshot has replaced, for its readers.
 RETENTION_SETTING = "spark.greenledger.retainedBatches"
@@ -22,11 +24,12 @@ RETAINED_BATCHES = 10
 
 
 class Part(NamedTuple):
-    """What one batch wrote to one partition."""
+    """What one batch wrote to one partition, and its size in bytes."""
 
     batch: int
     partition: str
     folder: Location
+    size: int
 
 
 class AppendTable:
@@ -37,25 +40,33 @@ class AppendTable:
         self._schema = schema
         self._partition = F.lit(0) if partition is None else F.coalesce(partition, F.lit(0))
         self._written: dict[int, Callable[[], None]] = {}
+        self._own_record: Contents | None = None
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
         writer = rows.select(*self._schema.names, self._partition.alias("part")).write.partitionBy("part")
-        self._written[batch] = (self._root / f"batch={batch}").publish(writer.parquet)
+        contents = {number: sizes for number, sizes in self._contents().items() if number != batch}
+
+        def write(path: str) -> None:
+            writer.parquet(path)
+            contents[batch] = write_manifest(Location(self._root.spark, path), batch, contents)
+
+        self._written[batch] = batch_folder(self._root, batch).publish(write)
+        self._own_record = contents
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
         return [str(number) for (number,) in rows.select(self._partition).distinct().collect()]
 
-    def parts(self, partitions: Collection[str] = ("*",), before: int | None = None) -> list[Part]:
-        """The committed parts of these partitions, oldest first; no other partition is even listed."""
-        whole = set(self._root.folders_with(SUCCESS_MARKER))
-        parts = (
-            Part(int(batch.removeprefix("batch=")), part.removeprefix("part="), self._root / batch / part)
-            for batch, part in self._root.matching(f"batch=*/part={{{','.join(partitions)}}}")
-            if batch in whole
-        )
-        return sorted(part for part in parts if before is None or part.batch < before)
+    def parts(self, partitions: Collection[str] | None = None, before: int | None = None) -> list[Part]:
+        """The committed parts of these partitions, or of all, oldest first."""
+        return [
+            Part(batch, partition, batch_folder(self._root, batch) / f"part={partition}", size)
+            for batch, sizes in sorted(self._contents().items())
+            if before is None or batch < before
+            for partition, size in sorted(sizes.items())
+            if partitions is None or partition in partitions
+        ]
 
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The rows of the given parts, or of all committed ones."""
@@ -67,8 +78,13 @@ class AppendTable:
         """Remove the earlier batches that this object wrote and that have none of the `used` parts."""
         needed = {part.batch for part in used if part.folder.path.startswith(self._root.path)}
         for batch in [batch for batch in self._written if batch < before and batch not in needed]:
+            del self._own_record[batch]
             self._written.pop(batch)()
 
+    def _contents(self) -> Contents:
+        """The writer keeps its own record, while a mere reader asks the manifests each time."""
+        return read_contents(self._root) if self._own_record is None else self._own_record
+
 
 class MergeTable:
     """A table with one row per key, which batches insert and replace.
@@ -101,7 +117,7 @@ class MergeTable:
             part
             for base, *changes in self._layers(batch).values()
             if len(changes) > 1 and changes[-1].batch == batch
-            if 2 * sum(change.folder.size() for change in changes) >= base.folder.size()
+            if 2 * sum(change.size for change in changes) >= base.size
             for part in (base, *changes)
         ]
         if due:
