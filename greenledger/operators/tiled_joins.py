@@ -9,7 +9,9 @@ A row's slice of its grid is a hash of its place in its partition. Unlike a hash
 identical copies. Pass tables that come in the same order when a lost task reads them again, as stored ones do.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import wraps
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +26,26 @@ _TILES_PER_SHARE = 8
 _KEYS_PER_SHARE = 32
 # Fewer rows than this are not worth placing.
 _LEAST_TILE_ROWS = 256
+_WORKING_COLUMNS = ("_key", "_grid", "_down", "_across", "_tile", "_one_of_several", "_matched")
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
+def _sparing_own_columns(join: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keep columns that are named like the working ones under other names during the join."""
+
+    @wraps(join)
+    def guarded(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
+        clashing = (name for name in (*rows.columns, *lookup.columns) if name.lower() in _WORKING_COLUMNS)
+        aside = {name: f"{name}_{uuid.uuid4().hex}" for name in clashing}
+        sides = (side.withColumnsRenamed(aside) for side in (rows, lookup))
+        joined = join(*sides, [aside.get(key, key) for key in keys], how)
+        return joined.withColumnsRenamed({spare: name for name, spare in aside.items()})
+
+    return guarded
+
+
+@_sparing_own_columns
 def tiled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with the result spread evenly over the session's shuffle partitions.
 
@@ -42,6 +60,7 @@ def tiled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Lit
     return joined.filter("_matched OR _one_of_several IS NOT TRUE").drop("_tile", "_matched", "_one_of_several")
 
 
+@_sparing_own_columns
 def sliced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
     """`rows.join(lookup, keys, how)` for a lookup with few rows per key, with `rows` spread evenly over the tasks.
 

@@ -47,6 +47,15 @@ def test_both_zeros_and_all_nans_are_one_key_each(cluster, many_to_many):
         assert_same_rows(joined.groupBy("tag").count(), [("zero", size // 2), ("nan", size // 4)])
 
 
+@pytest.mark.parametrize("many_to_many", [False, True])
+def test_columns_named_like_the_working_ones_pass_through(cluster, skewed, many_to_many):
+    rows, lookup = skewed.toDF("_key", "_Tile", "_down"), frame(cluster, "_key long, _matched string", [(0, "a")])
+    joined = skew_join(rows, lookup, "_key", "left", many_to_many=many_to_many)
+    plain = rows.join(lookup, "_key", "left")
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, plain)
+
+
 def test_null_safe_join_matches_nulls(cluster, skewed):
     lookup = frame(cluster, "key long, tag string", [(0, "a"), (None, "d")])
     expected = skewed.join(lookup, skewed.key.eqNullSafe(lookup.key), "left").drop(lookup.key)
