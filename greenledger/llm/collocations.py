@@ -61,10 +61,10 @@ def mine_collocations(
     `n` is the number of words in the language. Of cuts with equal scores the first gives `l` and `r`. Ranks start at 1
     and go by score, then by count, then by the phrase's bytes. Overlapping occurrences count, and so does every one of
     repeated rows. A null language is "und", a null text is empty, and long texts are taken whole. A language without
-    candidates has no rows, as has an empty table. Other columns are ignored.
+    candidates has no rows, as has an empty table. Other columns are ignored. Invalid UTF-8 is read as U+FFFD.
     """
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(language.alias("lang"), text_or_empty(text).cast("binary").alias("text"))
+    texts = docs.select(language.alias("lang"), F.make_valid_utf8(text_or_empty(text)).cast("binary").alias("text"))
     with Scratch() as scratch:
         phrases = search_phrases(texts, wanted, scratch)
         finalists = phrases.filter(_survives(wanted) & (F.col("score") >= F.col("level")))

@@ -23,7 +23,7 @@ from greenledger.operators.arrays import map_batches
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
 _LENGTHS = dict.fromkeys(("prefix_chars", "middle_chars"), pa.int64())
-_RESULT = pa.struct({"n": pa.int64(), "form": pa.string(), **_LENGTHS, "output": pa.string()})
+_RESULT = pa.struct({"n": pa.int64(), "form": pa.string(), **_LENGTHS, "output": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,8 @@ def fill_in_middle(
     the fourth in which order. A text that is empty, null or holds a sentinel stays `plain`, with null lengths.
 
     A text of any length is taken whole. A null key draws as an empty one, repeated rows each get their row with the
-    same cuts, an empty table gives an empty result, and other columns are left out.
+    same cuts, an empty table gives an empty result, and other columns are left out. Bytes that are no valid UTF-8 are
+    kept, and count as one character each.
     """
     draws = F.unhex(F.sha2(F.concat_ws("", F.lit(f"{infilling.seed}:"), F.col(key).cast("string")), 256))
     rows = docs.select(key, draws, text_or_empty(text).cast("binary")).toDF("doc_id", "draws", "text")
@@ -72,7 +73,8 @@ def fill_in_middle(
             results = [_rearrange(whole, Units(chunks, memo), drawn, infilling) for whole, chunks, drawn in documents]
             yield pa.RecordBatch.from_struct_array(pa.array(results, _RESULT)).add_column(0, "doc_id", batch["doc_id"])
 
-    return map_batches(rows, transform, StructType([rows.schema["doc_id"], *from_arrow_schema(pa.schema(_RESULT))]))
+    schema = StructType([rows.schema["doc_id"], *from_arrow_schema(pa.schema(_RESULT))])
+    return map_batches(rows, transform, schema).withColumn("output", F.col("output").cast("string"))
 
 
 def restored_text(infilling: Infilling = Infilling(), output: str = "output", form: str = "form") -> Column:

@@ -67,6 +67,7 @@ def simhash_fingerprints(
 
     A to Z are lower-cased. A shingle is a run of words joined by single spaces, or all words of a shorter text, and
     counts as often as it occurs. A bit is set if over half of the shingles' XXH64 hashes have it, so a tie gives 0.
+    Bytes that are no valid UTF-8 are hashed as they are.
     """
     rows = docs.select(key, text_or_empty(text)).toDF("doc_id", "text")
 
