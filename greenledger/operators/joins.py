@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.operators.sizing import fits_broadcast, needs_shuffle, reads_little
-from greenledger.operators.tiled_joins import JoinType, sliced_join, tiled_join
+from greenledger.operators.tiled_joins import JoinType, sliced_join, tiled_join, with_keys
 from greenledger.sources.workspace import materialize
 
 # A task may make this many times the rows that it reads before they are worth dealing out.
@@ -49,7 +49,7 @@ def skew_join(
         lookup = materialize(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
-    return sliced_join(_rereadable(rows), _with_keys(lookup, keys), keys, how)
+    return sliced_join(_rereadable(rows), lookup, keys, how)
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -67,19 +67,13 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 def _multiplying_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
     """A join in tiles, unless the lookup is small and none of its keys has many rows."""
-    lookup = _rereadable(_with_keys(lookup, keys))
+    lookup = _rereadable(with_keys(lookup, keys))
     crowded = lookup.groupBy(F.struct(*keys)).count().filter(F.col("count") > _TOLERATED_FAN_OUT)
     if fits_broadcast(lookup) and crowded.isEmpty():
         return rows.join(F.broadcast(lookup), keys, how)
     return tiled_join(_rereadable(rows), lookup, keys, how)
 
 
-def _with_keys(lookup: DataFrame, keys: list[str]) -> DataFrame:
-    for key in keys:
-        lookup = lookup.filter(F.col(key).isNotNull())
-    return lookup
-
-
 def _rereadable(df: DataFrame) -> DataFrame:
     """`df` in a form that is cheap to read once more, and whose rows then come in the same order."""
     return materialize(df) if needs_shuffle(df) else df

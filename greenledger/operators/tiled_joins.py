@@ -51,7 +51,7 @@ def tiled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Lit
 
     Either side may have hot keys. The keys of both are counted first, so both are read twice.
     """
-    key, is_ours = _shared_key(rows, lookup, keys), F.col("_ours")
+    key, lookup, is_ours = _shared_key(rows, lookup, keys), with_keys(lookup, keys), F.col("_ours")
     both = rows.select(key.alias("_key"), F.lit(True).alias("_ours")).union(lookup.select(key, F.lit(False)))
     grids = _grids(both.groupBy("_key").agg(F.count_if(is_ours).alias("ours"), F.count_if(~is_ours).alias("theirs")))
     partners = _dealt(lookup, key, grids, "across", "down").drop("_one_of_several").withColumn("_matched", F.lit(True))
@@ -67,7 +67,7 @@ def sliced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Jo
     Each grid is one slice wide, so the lookup is read once. The heavy keys are found in a sample of `rows`, which only
     decides where rows go, never which match. Without heavy keys this is the plain join.
     """
-    key = _shared_key(rows, lookup, keys)
+    key, lookup = _shared_key(rows, lookup, keys), with_keys(lookup, keys)
     sampled = rows.select(key.alias("_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key")
     grids = _grids(sampled.agg((F.count("*") / HOT_KEY_SAMPLE).alias("ours"), F.lit(1).alias("theirs")))
     if grids.isEmpty():
@@ -76,6 +76,13 @@ def sliced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Jo
     return slices.join(copies, [*keys, "_tile"], how).drop("_tile", "_one_of_several")
 
 
+def with_keys(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that can be a partner: those without a null in their keys."""
+    for key in keys:
+        lookup = lookup.filter(F.col(key).isNotNull())
+    return lookup
+
+
 def _shared_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
     """The keys as one value, in the types that both sides share, since equal numbers of different widths hash apart."""
     shared = rows.select(*keys).union(lookup.select(*keys)).schema
