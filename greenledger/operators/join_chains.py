@@ -1,9 +1,11 @@
 """Enriching a table from one lookup after another, and knowing beforehand what that will do to its rows.
 
 A left join promises to lose no row, but it quietly repeats those whose key the lookup has twice, and each further
-lookup multiplies the repeats. `chain_fan_out` tells that from the counts of the keys, however large the result is.
+lookup multiplies the repeats. `chain_fan_out` tells that from the counts of the keys, however large the result is, and
+`check_growth` stops a job on it. Nor does the promise cover the lookup's own rows; `unclaimed_rows` lists those lost.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from greenledger.functions.numbers import or_zero
 from greenledger.operators.joins import skew_join
+from greenledger.sources.store import DataCheckError
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,12 @@ def left_join_chain(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows.select(*columns)
 
 
+def unclaimed_rows(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The rows of the lookup that joining it to `rows` leaves out, those with a null key among them."""
+    unclaimed = skew_join(lookup.table, rows.select(*lookup.keys).distinct(), lookup.keys, "left_anti")
+    return unclaimed.select(*lookup.table.columns)
+
+
 def partner_counts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Each combination of keys with its `rows`, and a struct of the `partners` that it has in each lookup.
 
@@ -82,3 +91,27 @@ def chain_fan_out(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         steps.append(F.struct(F.lit(step).alias("step"), F.lit(lookup.name).alias("lookup"), *named))
         arriving = leaving
     return partner_counts(rows, lookups).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+
+def check_growth(rows: DataFrame, lookups: Sequence[Lookup], max_growth: float) -> None:
+    """Refuse a chain that would make over `max_growth` times as many rows as it is given, before it makes any.
+
+    The error names the keys that make the most rows, and their partners in each lookup. All keys must be columns of
+    `rows`. An infinite limit costs nothing.
+    """
+    if not max_growth >= 1:
+        raise ValueError("Outer joins keep every row, so max_growth must be at least 1")
+    if math.isinf(max_growth):
+        return
+    counted = partner_counts(rows, lookups)
+    keys = F.struct(*counted.drop("rows", "partners").columns).alias("key")
+    # In doubles, since a few hot keys multiply to more than 64 bits can hold.
+    factors = (F.greatest(F.col("partners")[lookup.name], F.lit(1)) for lookup in lookups)
+    made = math.prod(factors, start=F.col("rows").cast("double"))
+    heaviest = F.max(F.struct(made.alias("made"), keys, "rows", "partners"))
+    given, total, worst = counted.agg(F.sum("rows"), F.sum(made), heaviest).first()
+    if given and total / given > max_growth:
+        raise DataCheckError(
+            f"The joins would make {total:,.0f} rows of {given:,}, over {max_growth:g} times as many. Most come from "
+            f"{worst.key.asDict()}: {worst.made:,.0f}, from {worst.rows:,} rows with {worst.partners.asDict()} partners"
+        )

@@ -1,6 +1,7 @@
 """Rebuilding every stored output from the raw tables, in a run that can be stopped and resumed."""
 
 import hashlib
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -39,16 +40,19 @@ TABLES = (
 CSV_EXPORTS = ("tree_listing_extract", "taxa_full", "trees_wgs84")
 
 
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_growth: float = math.inf
+) -> DataFrame:
     """Rebuild the twelve tables and three CSV exports, and return how many rows each holds as stored.
 
     Nothing is written unless every input has its declared columns. If the last run into `output_dir`
     was stopped and the inputs are still the same, only the outputs that it did not finish are built.
+    `max_growth` guards the tree table as in `trees_clean`; a run that it stops is resumed like any other.
     """
     check_raw(spark, input_dir, INPUTS)
     store = ResumableStore(output_location(spark, input_dir, output_dir), _fingerprint(spark, input_dir))
     jobs = (
-        _tree_tables,
+        partial(_tree_tables, max_growth=max_growth),
         sites_clean,
         impact_clean,
         air_emissions_wide,
@@ -96,7 +100,7 @@ class ResumableStore(OutputStore):
             entry.write_text()
 
 
-def _tree_tables(spark: SparkSession, input_dir: str, store: OutputStore) -> None:
+def _tree_tables(spark: SparkSession, input_dir: str, store: OutputStore, max_growth: float) -> None:
     """The tree outputs, with every input read once. Steps hand over Parquet; CSV is only exported."""
 
     def from_pages() -> DataFrame:
@@ -121,7 +125,7 @@ def _tree_tables(spark: SparkSession, input_dir: str, store: OutputStore) -> Non
         return grid
 
     parts = run_together(spark, from_register, from_pages, partial(trees.municipality_gps, spark, input_dir, store))
-    store.save_table("trees_clean", clean_trees(*parts))
+    store.save_table("trees_clean", clean_trees(*parts, max_growth))
 
 
 def _fingerprint(spark: SparkSession, input_dir: str) -> str:

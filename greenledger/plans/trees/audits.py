@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from greenledger.functions.grid import EMPTY_BLOCK, block_point, coordinate_blocks, first_coordinate
 from greenledger.functions.numbers import or_zero, parse_int
-from greenledger.functions.text import is_missing
+from greenledger.functions.text import is_blank, is_missing, normalized
 from greenledger.operators.audit import missing_pairs, reconcile_keys
-from greenledger.operators.join_chains import Lookup, partner_counts
+from greenledger.operators.join_chains import Lookup, partner_counts, unclaimed_rows
 from greenledger.operators.joins import skew_join
 from greenledger.operators.reshape import stack_tables
 from greenledger.plans.trees.pages import (
@@ -83,6 +83,24 @@ def multiplied_tree_objects(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def species_without_object(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The listed objects whose species never reach the final tree table, with the `species_rows` and `trees` so lost.
+
+    That table starts from the register and matches codes exactly. With OTHER_SPELLING, the register has the code in
+    another case; NO_CODE objects are listed without one, and NOT_REGISTERED ones are missing from the register.
+    """
+    listed = unpack_taxa(read_packed_taxa(spark, input_dir)).groupBy("kod", "id_web").agg(
+        F.min("nazev").alias("nazev"),
+        F.count("*").alias("species_rows"),
+        F.sum(parse_int("pocet_stromu_na_tento_taxon")).alias("trees"),
+    )
+    codes = materialize(read_grid_trees(spark, input_dir).select("kod").distinct())
+    lost = unclaimed_rows(codes, Lookup("taxa_clean", listed, ["kod"])).withColumn("spelling", normalized("kod"))
+    spellings = codes.select(F.col("kod").alias("spelling"), F.lit(True).alias("known"))
+    cause = F.when(is_blank("kod"), "NO_CODE").when(F.col("known"), "OTHER_SPELLING").otherwise("NOT_REGISTERED")
+    return skew_join(lost, spellings, "spelling", "left").select(*listed.columns, cause.alias("cause"))
+
+
 def trees_without_position(spark: SparkSession, input_dir: str) -> DataFrame:
     """The register rows that get no position, and why.
 

@@ -1,5 +1,6 @@
 """Jobs that store the tree tables and their CSV exports."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -91,9 +92,17 @@ def municipality_gps(spark: SparkSession, input_dir: str, output_dir: OutputTarg
 
 
 def trees_clean(
-    spark: SparkSession, input_dir: str, output_dir: OutputTarget = None, taxa_csv: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: OutputTarget = None,
+    taxa_csv: str | None = None,
+    max_growth: float = math.inf,
 ) -> DataFrame:
-    """Store the final tree table, along with the grid, species and municipality tables it is joined from."""
+    """Store the final tree table, along with the grid, species and municipality tables it is joined from.
+
+    If it would have over `max_growth` times the register's rows, the job stops before the joins, names the object that
+    is most to blame, and leaves the earlier tree table in place.
+    """
     store = OutputStore.for_job(spark, input_dir, output_dir)
     parts = run_together(
         spark,
@@ -101,7 +110,7 @@ def trees_clean(
         partial(taxa_clean, spark, input_dir, store, taxa_csv),
         partial(municipality_gps, spark, input_dir, store),
     )
-    return store.save_table("trees_clean", clean_trees(*parts))
+    return store.save_table("trees_clean", clean_trees(*parts, max_growth))
 
 
 def save_grid(grid: DataFrame, store: OutputStore) -> DataFrame:

@@ -170,6 +170,17 @@ FROM trees JOIN (SELECT kod, count(*) AS final_rows FROM ({TREES_CLEAN}) GROUP B
 GROUP BY kod, final_rows HAVING greatest(register_rows, listing_rows, gazetteer_points) > 1
 """
 
+SPECIES_WITHOUT_OBJECT = f"""
+WITH register AS ({TREES_SJTSK}), lost AS (
+    SELECT kod, id_web, min(nazev) AS nazev, count(*) AS species_rows,
+           sum(try_cast(pocet_stromu_na_tento_taxon AS BIGINT))::BIGINT AS trees
+    FROM ({TAXA_CLEAN}) ANTI JOIN register USING (kod) GROUP BY kod, id_web
+)
+SELECT *, CASE WHEN {blank("kod")} THEN 'NO_CODE'
+               WHEN {norm("kod")} IN (SELECT kod FROM register) THEN 'OTHER_SPELLING' ELSE 'NOT_REGISTERED' END AS cause
+FROM lost
+"""
+
 TREES_WITHOUT_POSITION = f"""
 SELECT kod, nazev, obec_s_rozsirenou_pusobnosti, organ_ochrany_prirody, souradnice,
        CASE WHEN {blank("souradnice")} OR trim(souradnice, ' ') = '{{X:, Y:}}' THEN 'NOT_MEASURED'

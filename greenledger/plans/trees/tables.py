@@ -1,5 +1,7 @@
 """Transforms from the tree register, its species lists and the gazetteer to the final tree table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
@@ -8,7 +10,7 @@ from greenledger.functions.grid import first_coordinate
 from greenledger.functions.numbers import or_zero, parse_int
 from greenledger.functions.text import fill_tokens, pack_list
 from greenledger.operators.cleaning import delete_where, normalize_text, update_where
-from greenledger.operators.join_chains import Lookup, left_join_chain
+from greenledger.operators.join_chains import Lookup, check_growth, left_join_chain
 from greenledger.operators.joins import skew_join
 from greenledger.operators.reprojection import reproject_points
 from greenledger.operators.reshape import zip_explode
@@ -183,10 +185,13 @@ def tree_lookups(taxa: DataFrame, municipalities: DataFrame) -> list[Lookup]:
     return [Lookup("municipality_gps", places, [MUNICIPALITY]), Lookup("taxa_clean", species, ["kod"], fans_out=True)]
 
 
-def clean_trees(grid: DataFrame, taxa: DataFrame, municipalities: DataFrame) -> DataFrame:
+def clean_trees(grid: DataFrame, taxa: DataFrame, municipalities: DataFrame, max_growth: float = math.inf) -> DataFrame:
     """The final tree table, one row per object and species, with WGS84 positions and the municipality.
 
-    An object's own counts repeat on each of its rows, so they must not be summed over this table.
+    An object's own counts repeat on each of its rows, so they must not be summed over this table. Inputs that would
+    give more than `max_growth` rows for the average register row are refused.
     """
+    lookups = tree_lookups(taxa, municipalities)
+    check_growth(grid, lookups, max_growth)
     trees = reproject_points(grid.drop("okres", "kraj"), SOUTHING, WESTING)
-    return left_join_chain(trees, tree_lookups(taxa, municipalities)).selectExpr(*_FINAL_COLUMNS)
+    return left_join_chain(trees, lookups).selectExpr(*_FINAL_COLUMNS)

@@ -4,14 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from greenledger.operators.join_chains import Lookup, chain_fan_out, left_join_chain
+from greenledger.operators.join_chains import Lookup, chain_fan_out, check_growth, left_join_chain, unclaimed_rows
 from greenledger.operators.joins import skew_join
 from greenledger.operators.tiled_joins import tiled_join
-from greenledger.plans.trees.audits import multiplied_tree_objects
+from greenledger.plans.refresh import full_refresh
+from greenledger.plans.trees.audits import multiplied_tree_objects, species_without_object
 from greenledger.plans.trees.jobs import trees_clean
 from greenledger.plans.trees.tables import PACKED_TAXA_SCHEMA
 from greenledger.sources.csv_files import csv_sink
-from tests.odd_rows import tree
+from greenledger.sources.store import DataCheckError
+from tests.odd_rows import at, detail_page, listing_page, tree
 from tests.support import assert_same_rows, frame, plan_of, rows_of, write_raw
 
 # No task may make more than this many times its even share.
@@ -78,6 +80,11 @@ def test_rows_without_a_partner_are_dealt_evenly_and_kept_once(spark):
     assert sum(found) == 10_000
 
 
+def test_rows_with_a_null_key_are_kept_however_many_the_lookup_has(cluster):
+    rows, lookup = (cluster.range(600).selectExpr("if(id % 3 = 0, id, NULL) AS key", f"id AS {n}") for n in "ab")
+    assert_same_rows(tiled_join(rows, lookup, ["key"], "left"), rows.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize(
     ("key", "how", "stored_in"),
     [
@@ -146,6 +153,47 @@ def test_fan_out_never_makes_the_rows(spark):
     assert_same_rows(steps.select("rows_out"), [(10**12,), (10**18,)])
 
 
+def test_unclaimed_rows_are_those_that_the_join_leaves_out(cluster):
+    trees, (towns, species) = small_chain(cluster)
+    assert_same_rows(unclaimed_rows(trees, towns), [(None, "nowhere")])
+    assert_same_rows(unclaimed_rows(trees, species), [("c", "yew")])
+    assert_same_rows(unclaimed_rows(trees.limit(0), species), species.table)
+
+
+def test_growth_is_allowed_up_to_the_limit(spark):
+    trees, lookups = small_chain(spark)
+    check_growth(trees, lookups, 13 / 5)
+    check_growth(trees.limit(0), lookups, 1)
+    with pytest.raises(DataCheckError, match="13 rows of 5.*'town': 'T', 'kod': 'a'.*'towns': 2, 'species': 3"):
+        check_growth(trees, lookups, 2.5)
+    for senseless in (0.5, float("nan")):
+        with pytest.raises(ValueError):
+            check_growth(trees, lookups, senseless)
+
+
+def test_growth_beyond_64_bits_is_refused_too(spark):
+    same = spark.range(10**5).selectExpr("0 AS key")
+    with pytest.raises(DataCheckError, match=f"{10**20:,} rows"):
+        check_growth(same, [Lookup(name, same, ["key"]) for name in "abc"], 100)
+
+
+@pytest.mark.parametrize("job", [trees_clean, full_refresh])
+def test_a_delivery_that_would_blow_up_the_tree_table_leaves_the_earlier_one(spark, tmp_path, job):
+    raw = write_raw(
+        tmp_path / "in",
+        tree_register=[tree("alone"), tree("placed", obec_s_rozsirenou_pusobnosti="TOWN")],
+        municipalities=[("key", "TOWN")],
+        municipality_points=[("key", "50", "15")] * 9,
+    )
+    table = str(tmp_path / "out" / "trees_clean")
+    spark.range(3).write.parquet(table)
+    with pytest.raises(DataCheckError, match="10 rows of 2.*PLACED"):
+        job(spark, raw, str(tmp_path / "out"), max_growth=4)
+    assert spark.read.parquet(table).count() == 3
+    job(spark, raw, str(tmp_path / "out"), max_growth=5)
+    assert spark.read.parquet(table).count() == 10
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_the_tree_table_is_written_evenly_when_one_code_is_hot(spark, tmp_path, broadcast):
     session = session_with(spark, 8, broadcast)
@@ -167,3 +215,17 @@ def test_multiplied_objects_by_hand(spark, tmp_path):
         municipality_points=[("key", "50", "15")] * 3,
     )
     assert_same_rows(multiplied_tree_objects(spark, raw), [("TWICE", 2, 0, 3, 4), ("PLACED", 1, 0, 3, 3)])
+
+
+def test_lost_species_by_hand(spark, tmp_path):
+    objects = [(kod, str(web_id), "Alej", "5") for web_id, kod in enumerate(["A1", "a1", "B2", "B2", ""])]
+    species = detail_page(("dub", "Quercus", "2"), ("tis", "Taxus", "3"))
+    pages = [(1, "listing", "1", at(1), listing_page(*objects)), (2, "detail", "2", at(1), species)]
+    raw = write_raw(tmp_path, tree_register=[tree("a1"), tree("A1"), tree(None)], tree_pages=pages)
+    lost = [
+        ("a1", "1", 1, None, "OTHER_SPELLING"),
+        ("B2", "2", 2, 5, "NOT_REGISTERED"),
+        ("B2", "3", 1, None, "NOT_REGISTERED"),
+        ("", "4", 1, None, "NO_CODE"),
+    ]
+    assert_same_rows(species_without_object(spark, raw).drop("nazev"), lost)
