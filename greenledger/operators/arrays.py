@@ -11,6 +11,8 @@ from greenledger.sources.workspace import ship_library
 
 SLICE_ROWS = 2048
 
+_MEMBERS_AT_A_TIME = 16_384
+
 
 def map_batches(df: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
     """`df.mapInArrow`, for work that needs this package on the executors."""
@@ -57,3 +59,11 @@ def places_within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... for each of the runs of these sizes, laid end to end."""
     offsets = offsets_of(sizes)
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+
+
+def members_of(firsts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All members of the ranges with these first members and sizes, in bounded lots: which range, and which member."""
+    offsets = offsets_of(sizes)
+    for start in range(0, offsets[-1], _MEMBERS_AT_A_TIME):
+        owners = np.repeat(np.arange(len(sizes)), np.diff(offsets.clip(start, start + _MEMBERS_AT_A_TIME)))
+        yield owners, (firsts - offsets[:-1])[owners] + np.arange(start, start + len(owners))

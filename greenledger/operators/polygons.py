@@ -1,29 +1,35 @@
 """Measuring polygons in longitude and latitude, as joins and sums over their edges.
 
 Edges are independent rows with the land on their left, so a boundary with a million of them spreads over many
-tasks. Each polygon has a grid of its own, sized by its average edge, and a point or disc meets only the edges in
-the cells that matter to it.
+tasks. Each polygon has a grid of its own, sized by its average edge, and a point meets only the edges in the cells
+that matter to it. Discs are measured in the task that holds the polygon, so that their pairs need no shuffle.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from greenledger.functions.geometry import EARTH_RADIUS_M, earth_centred
-from greenledger.functions.numbers import or_zero
 from greenledger.functions.wkt import parse_polygon, ring_edges
+from greenledger.operators.arrays import map_batches, sizes_of, weighed_slices
 from greenledger.operators.joins import skew_join
+from greenledger.operators.outlines import Outlines, trim
+from greenledger.operators.point_trees import PointTree, length_of
+from greenledger.operators.proximity import PointIndex
+from greenledger.operators.sizing import shuffle_partitions
 from greenledger.sources.workspace import materialize
 
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
-# A strip or cell is as wide as this many average edges; for discs it is at least this many degrees.
+# A strip or cell is as wide as this many average edges.
 _EDGES_PER_CELL = 4
-_DISC_CELL = 0.02
-# A disc's centre is moved by about a micrometre, so that it lies on neither an edge nor a corner.
-_NUDGE = (1.3e-11, 0.7e-11)
+_EDGES_AT_A_TIME = 200_000
 
 
 def read_polygons(df: DataFrame, wkt: str = "wkt") -> DataFrame:
@@ -77,32 +83,30 @@ def points_on_land(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     return windings.filter(F.col("winding") > 0).drop("winding")
 
 
-def overlap_with_discs(discs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+def overlap_with_discs(
+    discs: DataFrame, shapes: DataFrame, key: str, centres: PointIndex | None = None, count: str = "count"
+) -> DataFrame:
     """The discs that reach the land of the polygon that their `key` names, with the `overlap` in square metres.
 
     `discs` are distinct rows with a `long`, a `lat` and a `radius` of some kilometres at most, since each is measured
-    in a plane. A disc counts whole if its centre is on the land, and each edge that enters it corrects that by the
-    segment that it cuts off. A disc that touches no edge is thus settled by the inside test alone.
+    in a plane.
+
+    Where the discs are too many to list for each polygon, give their `centres` as an index of earth-centred points,
+    each with a `count`. A row of `discs` then stands for the discs of its `radius` around all of them, and has the `x`,
+    `y`, `z` and, as `extent`, the radius of its polygon's bounding circle. It comes back once for each block of the
+    index that reaches the land, with the `count` of the discs that do and their mean `overlap`.
     """
-    radius, middle = F.col("radius"), (F.col("west") + F.col("east")) / 2
-    placed = skew_join(discs, shapes.select(key, "west", "south", "east", "north", _disc_cell().alias("side")), key)
-    placed = placed.select(F.struct(*discs.columns).alias("disc"), *placed.columns).withColumns(
-        {
-            "long": F.col("long") + 360 * F.rint((middle - F.col("long")) / 360) + _NUDGE[0],
-            "lat": F.col("lat") + _NUDGE[1],
-        }
-    )
-    turns = _edges_due_north(placed.select("disc", key, "long", "lat"), shapes, key).select("disc", "turn")
-    segments = _with_segments(_edges_near(placed, shapes, key)).select("disc", "segment")
-    totals = turns.unionByName(segments, allowMissingColumns=True).groupBy("disc").sum("turn", "segment")
-    whole = math.pi * radius * radius
-    overlap = F.least(whole * or_zero("winding") + or_zero("segments"), whole)
-    return (
-        totals.toDF("disc", "winding", "segments")
-        .select("disc.*", "winding", "segments")
-        .select(*discs.columns, overlap.alias("overlap"))
-        .filter(F.col("overlap") > 0)
-    )
+    rings = F.transform(F.flatten("polygon"), lambda ring: F.flatten(ring))
+    outlines = shapes.select(key, rings.alias("_rings"), F.col("edge_count").alias("_edges"))
+    if centres is not None:
+        schema = StructType([*discs.schema]).add(count, "long").add("overlap", "double")
+        searches = discs.withColumn("reach", F.col("extent") + F.col("radius"))
+        work = partial(_overlap_block, columns=discs.columns, count=count)
+        return centres.measure(searches, [count], work, schema, lambda visits: _trimmed(visits.join(outlines, key)))
+    lot = F.pmod(F.xxhash64("long", "lat"), F.lit(shuffle_partitions(discs)))
+    lots = discs.groupBy(key, lot.alias("_lot")).agg(F.collect_list(F.struct(*discs.columns)).alias("_discs"))
+    schema = StructType([*discs.schema]).add("overlap", "double")
+    return map_batches(skew_join(lots, outlines, key), _overlap_listed, schema)
 
 
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
@@ -139,10 +143,6 @@ def _usual_side(extent: str) -> Column:
     return F.greatest(_EDGES_PER_CELL * F.col(extent) / F.col("edge_count"), F.lit(1e-9))
 
 
-def _disc_cell() -> Column:
-    return F.greatest(_usual_side("run"), _usual_side("rise"), F.lit(_DISC_CELL))
-
-
 def _pieces(edges: DataFrame, width: Column, height: Column) -> DataFrame:
     """Edges cut into equal pieces that are no wider and no higher than a cell; an edge of no length has none."""
     count = F.ceil(F.greatest(F.abs(F.col("x1") - F.col("x0")) / width, F.abs(F.col("y1") - F.col("y0")) / height))
@@ -168,45 +168,88 @@ def _edges_due_north(points: DataFrame, shapes: DataFrame, key: str) -> DataFram
     return pairs.select(*points.columns, F.signum(x0 - x1).cast("int").alias("turn"))
 
 
-def _edges_near(discs: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
-    """Each disc with the pieces of edges whose middle lies in a cell that is within half a cell of it."""
-    side = F.col("side")
-    pieces = _pieces(polygon_edges(shapes.withColumn("side", _disc_cell())), side, side)
-    middles = (F.floor((F.col(f"{axis}0") + F.col(f"{axis}1")) / 2 / side).alias(f"cell_{axis}") for axis in "xy")
-    cells = materialize(pieces.select(key, *middles, "x0", "y0", "x1", "y1"))
+def _few_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return weighed_slices(batches, lambda batch: batch["_edges"].to_numpy(), _EDGES_AT_A_TIME)
 
-    degrees = F.col("radius") / METRES_PER_DEGREE
-    extents = {
-        "x": ("long", degrees / F.cos(F.radians("lat")), "west", "east"),
-        "y": ("lat", degrees, "south", "north"),
-    }
-    for axis, (centre, reach, low, high) in extents.items():
-        start = F.greatest(F.col(centre) - reach - side / 2, F.col(low) - 1e-9)
-        end = F.least(F.col(centre) + reach + side / 2, F.col(high) + 1e-9)
-        touched = F.when(start <= end, F.sequence(F.floor(start / side), F.floor(end / side)))
-        discs = discs.withColumn(f"cell_{axis}", F.explode(touched))
-    return skew_join(discs, cells, [key, "cell_x", "cell_y"], many_to_many=True)
-
-
-def _with_segments(pairs: DataFrame) -> DataFrame:
-    """Add `segment`: the triangle less the sector that an edge's part inside the disc spans with the centre."""
-    east, north = METRES_PER_DEGREE * F.cos(F.radians("lat")), METRES_PER_DEGREE
-    in_plane = {
-        "x": (F.col("x0") - F.col("long")) * east,
-        "y": (F.col("y0") - F.col("lat")) * north,
-        "dx": (F.col("x1") - F.col("x0")) * east,
-        "dy": (F.col("y1") - F.col("y0")) * north,
-    }
-    # The edge's line passes the centre `aside`, and from there the edge runs from `start` for its `length`.
-    x, y, dx, dy, length, radius = map(F.col, ("x", "y", "dx", "dy", "length", "radius"))
-    aside, start, enters, leaves = map(F.col, ("aside", "start", "enters", "leaves"))
-    half_chord = F.sqrt(F.greatest(radius * radius - aside * aside, F.lit(0.0)))
-    triangle = aside * (leaves - enters)
-    return (
-        pairs.withColumns(in_plane)
-        .withColumn("length", F.greatest(F.sqrt(dx * dx + dy * dy), F.lit(1e-30)))
-        .withColumns({"aside": (x * dy - y * dx) / length, "start": (x * dx + y * dy) / length})
-        .withColumns({"enters": F.greatest(start, -half_chord), "leaves": F.least(start + length, half_chord)})
-        .withColumn("segment", (triangle - radius * radius * F.atan2(triangle, aside * aside + enters * leaves)) / 2)
-        .withColumn("segment", F.when(enters < leaves, F.col("segment")))
-    )
+
+def _trimmed(visits: DataFrame) -> DataFrame:
+    """Leave each copy of a polygon only the detail that the discs of its block can reach."""
+
+    def trim_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_edges(batches):
+            low, high = (np.array([axis.to_numpy() for axis in batch[end].flatten()]) for end in ("_low", "_high"))
+            centre = np.array(_long_and_lat((low + high) / 2))
+            spread = np.degrees(np.arcsin(np.minimum(length_of(high - low) / (2 * EARTH_RADIUS_M), 1)))
+            north = 1.01 * (spread + batch["radius"].to_numpy() / METRES_PER_DEGREE)
+            east = north / np.cos(np.radians(np.minimum(np.abs(centre[1]) + north, 90)))
+            margin = np.where(np.abs(centre[0]) + east < 180, [east, north], np.inf)
+            rings, edges = trim(batch["_rings"], centre - margin, centre + margin)
+            others = batch.drop_columns(["_rings", "_edges"])
+            yield others.append_column("_rings", rings).append_column("_edges", pa.array(edges))
+
+    fields = StructType.fromDDL("_rings array<array<double>>, _edges long")
+    return map_batches(visits, trim_batches, StructType([*visits.drop(*fields.names).schema, *fields]))
+
+
+def _long_and_lat(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    x, y, z = positions
+    return np.degrees(np.arctan2(y, x)), np.degrees(np.arctan2(z, np.hypot(x, y)))
+
+
+def _overlap_listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measure each polygon against its own list of discs."""
+    for batch in _few_edges(batches):
+        discs = pa.RecordBatch.from_struct_array(batch["_discs"].flatten())
+        long, lat, radius = (np.asarray(discs[name], float) for name in ("long", "lat", "radius"))
+        polygon = np.repeat(np.arange(len(batch)), sizes_of(batch["_discs"]))
+        share, _ = Outlines(batch["_rings"]).shares(polygon, long, lat, radius / METRES_PER_DEGREE)
+        yield discs.append_column("overlap", pa.array(share * math.pi * radius * radius)).filter(share > 0)
+
+
+def _overlap_block(tree: PointTree, rows: pa.RecordBatch, columns: list[str], count: str) -> Iterator[pa.RecordBatch]:
+    """Measure each polygon against the discs around the points of one block."""
+    for batch in _few_edges([rows]):
+        discs, area = _sum_overlaps(tree, batch, tree.points[count].to_numpy())
+        totals = batch.select(columns).append_column(count, pa.array(discs))
+        yield totals.append_column("overlap", pa.array(area / np.maximum(discs, 1))).filter(discs > 0)
+
+
+def _sum_overlaps(tree: PointTree, polygons: pa.RecordBatch, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many discs reach each polygon's land, and the sum of their overlaps.
+
+    A box of centres is taken at once if each of its discs holds the whole polygon, or if none comes near an edge.
+    """
+    outlines = Outlines(polygons["_rings"])
+    extent, radius = (np.asarray(polygons[name], float) for name in ("extent", "radius"))
+    (long, lat), whole = _long_and_lat(tree.positions), math.pi * radius * radius
+    box_counts, box_scales = tree.totals(counts), tree.totals(counts * np.cos(np.radians(lat)) * METRES_PER_DEGREE**2)
+    discs, area = np.zeros(len(polygons), np.int64), np.zeros(len(polygons))
+
+    def add(polygon: np.ndarray, count: np.ndarray, overlaps: np.ndarray) -> None:
+        np.add.at(discs, polygon, count * (overlaps > 0))
+        np.add.at(area, polygon, overlaps.clip(0, count * whole[polygon]))
+
+    def settle(level: int, polygon: np.ndarray, box: np.ndarray, span: np.ndarray) -> np.ndarray:
+        settled = span <= (radius - extent)[polygon]
+        held, by = polygon[settled], box[settled]
+        add(held, box_counts[level][by], outlines.square_degrees[held] * box_scales[level][by])
+
+        point, probe, tried = box * tree.sizes[level], radius[polygon], ~settled
+        if level:
+            # One wider disc holds all those of the box, also where their planes are narrower than its own.
+            low, high = tree.corners[level]
+            across, first = length_of(high - low), np.radians(np.abs(lat[:: tree.sizes[level]]))
+            stretch = np.cos(first) / np.cos(np.minimum(first + 2 * across / EARTH_RADIUS_M, math.pi / 2))
+            probe = (probe + across[box]) * 1.01 * stretch[box]
+            tried &= probe < extent[polygon]
+        if tried.any():
+            polygon, count, point = polygon[tried], box_counts[level][box[tried]], point[tried]
+            share, entered = outlines.shares(polygon, long[point], lat[point], probe[tried] / METRES_PER_DEGREE)
+            settled[tried] = alike = ~entered | (level == 0)
+            add(polygon, count, alike * count * share * whole[polygon])
+        return settled
+
+    for level, polygon, point, distance in tree.walk(polygons, extent + radius, settle):
+        if not level:
+            settle(level, polygon, point, distance)
+    return discs, area

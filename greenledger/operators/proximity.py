@@ -1,37 +1,46 @@
 """Exact neighbour searches among points of any density.
 
 A plain grid join pairs every query with every point in the cells around it, which turns quadratic
-where points crowd. Here a crowded cell is split until none of its parts is. A query walks from coarse
-cells to fine ones, one equi-join per level, and drops or settles whole cells by their bounding boxes,
-so it only meets the individual points that can still change its answer.
+where points crowd. Here the points are cut into blocks of bounded size, smaller where they crowd, and a
+query is sent to the few blocks in its reach. The task that holds a block drops or settles whole boxes of
+its points at once. Only queries and points are shuffled or stored, never their pairs.
 """
 
 import math
 import operator
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from greenledger.operators.arrays import map_batches
 from greenledger.operators.joins import skew_join
-from greenledger.operators.sizing import reads_little, spread
+from greenledger.operators.point_trees import PointTree, offer_nearest, sum_within
+from greenledger.operators.sizing import spread
 from greenledger.sources.workspace import materialize
 
-# A cell with more points than this is split, into this many parts along each axis.
-CELL_POINTS = 256
+# A cell with more points than this is split, into this many parts along each axis. The uncrowded parts form a block.
+CELL_POINTS = 2048
 SPLIT = 8
 # The longest list of places that `nearest_listed` sends to every task.
 LISTED_PLACES = 20_000
 
-_RECOMPUTED_LEVELS = 3
+# A block is copied to a further task for every so many queries, but at most so many points are copied per query.
+_QUERIES_PER_COPY = 2048
+_COPIED_PER_QUERY = 4
 # Distances that agree to the micrometre are ties, and no cell is made smaller than that.
 _DIGITS = 6
 _RESOLUTION = 10.0**-_DIGITS
 
+Search = Callable[[PointTree, pa.RecordBatch], Iterator[pa.RecordBatch]]
+Completion = Callable[[DataFrame], DataFrame]
+
 
 class PointIndex:
     """Points in Euclidean space, in metres, prepared for searches of about `reach` around a query.
@@ -62,64 +71,60 @@ class PointIndex:
     def within(self, queries: DataFrame, sums: Sequence[str]) -> DataFrame:
         """The points within each query's reach: the query's columns, the `sums`, the `point` and its `distance`.
 
-        A query may have its own `reach` column. A cell that lies wholly within its `lump_within` column
-        (by default the reach) can come as one row, with the sums of all its points and the position of one.
+        A query may have its own `reach` column. The points of a block that lie within its `lump_within` column
+        (by default the reach) come as one row, with their sums and the position of one. The other rows are
+        made as they are read, so aggregate them rather than storing them.
         """
-        reach, coarser = F.col("reach"), []
-        if "reach" in queries.columns:
-            widest = queries.agg(F.max(reach / self._scale)).first()[0] or 0.0
-            while self._side * SPLIT ** len(coarser) < widest:
-                coarser.insert(0, (self._side * SPLIT ** (len(coarser) + 1), None, self._points))
-        else:
+        widest = self._widest(queries)
+        if "reach" not in queries.columns:
             queries = queries.withColumn("reach", self._reach * self._scale)
-        queries, levels = self._dealt_out(queries), [*coarser, *self._levels]
-        lump_within = F.col("lump_within" if "lump_within" in queries.columns else "reach")
-
-        result = [*queries.columns, *sums, "point", "distance"]
-        unsettled = F.when(F.col("_span") > F.least(lump_within, reach), F.col("_child"))
-        found, open_cells = [], []
-        for side, loose, crowded in levels:
-            if side >= self._side:
-                # A query starts at the finest level whose cells are as wide as its reach.
-                width = self._scale * side
-                starts_here = (reach <= width) & ((reach > width / SPLIT) | F.lit(side == self._side))
-                open_cells.append(self._cells_around(queries.filter(starts_here), reach, side))
-            entered = reduce(DataFrame.unionByName, open_cells)
-            pairs = self._meet(entered, side, loose, crowded, sums, F.sum).filter(F.col("_gap") <= reach)
-            if crowded is None:
-                found.append(pairs.select(*result))
-                break
-            pairs = pairs.select(*result, unsettled.alias("_cell"))
-            # Every later level builds on this one; only for a few queries and levels is recomputing cheaper.
-            if len(levels) > _RECOMPUTED_LEVELS or not reads_little(queries):
-                pairs = materialize(pairs)
-            found.append(pairs.filter(F.col("_cell").isNull()).drop("_cell"))
-            open_cells = [pairs.filter(F.col("_cell").isNotNull()).select(*queries.columns, "_cell")]
-        return reduce(DataFrame.unionByName, found)
+        lump = F.least("lump_within" if "lump_within" in queries.columns else "reach", "reach").cast("double")
+        totals = [*(F.sum(name).alias(name) for name in sums), F.min(F.struct(*self._axes)).alias("point")]
+        blocks = self._placed.groupBy("_home").agg(*totals)
+        meet = partial(self._blocks_near, queries.withColumn("_lump", lump), F.col("reach"), widest)
+        covered = (F.col("_span") <= F.col("_lump")) & F.lit(self._is_crowded)
+        visits = materialize(meet().filter(~covered).select(*queries.columns, "_lump", "_reach", "_block"))
+
+        fields = [*queries.schema, *blocks.drop("_home").schema, *StructType().add("distance", "double")]
+        values = [F.col(name).cast(blocks.schema[name].dataType).alias(name) for name in sums]
+        found = self._search(visits, values, partial(sum_within, sums=list(sums)), StructType(fields))
+        if not self._is_crowded:
+            return found
+        whole = meet(blocks).filter(covered).withColumn("distance", _length(self._offsets("point")))
+        return found.union(whole.select(*found.columns))
 
     def nearest(self, queries: DataFrame, label: str) -> DataFrame:
         """Each query with the `label` and `distance` of the nearest point within reach, else nulls.
 
         Ties go to the smallest label.
         """
-        # `_best` is the distance to the nearest point seen so far; nothing beyond it needs a closer look.
         reach = self._reach * self._scale
-        open_cells = self._cells_around(self._dealt_out(queries), reach, self._side).withColumn("_best", reach)
-        bound = F.least(F.col("_best") + _RESOLUTION, reach)
+        met = self._blocks_near(queries, reach, self._reach)
+        if self._is_crowded:
+            # The nearest point is no farther than the far corner of any block.
+            bounds = met.groupBy(*queries.columns).agg((F.min("_span") + _RESOLUTION).alias("_bound"))
+            met = self._blocks_near(materialize(bounds), F.least("_bound", reach), self._reach)
+        visits = materialize(met.select(*queries.columns, "_reach", "_block"))
+        schema = StructType([*queries.schema, self._points.schema[label]]).add("distance", "double")
+        found = self._search(visits, [label], partial(offer_nearest, label=label, slack=_RESOLUTION), schema)
+
         merit = F.struct(F.rint(F.col("distance") * 10**_DIGITS).alias("rounded"), label, "distance")
-        offers = queries
-        for side, loose, crowded in self._levels:
-            pairs = self._meet(open_cells, side, loose, crowded, [label], F.min).filter(F.col("_gap") <= bound)
-            if crowded is not None:
-                improved = F.least("_best", F.min("distance").over(Window.partitionBy(*queries.columns)))
-                pairs = materialize(pairs.withColumn("_best", improved).filter(F.col("_gap") <= bound))
-                cells = pairs.filter(F.col("_child").isNotNull())
-                open_cells = cells.select(*queries.columns, "_best", F.col("_child").alias("_cell"))
-            points = pairs.filter(F.col("_child").isNull()).select(*queries.columns, merit.alias("_offer"))
-            offers = offers.unionByName(points, allowMissingColumns=True)
+        offers = queries.unionByName(found.select(*queries.columns, merit.alias("_offer")), allowMissingColumns=True)
         best = offers.groupBy(*queries.columns).agg(F.min("_offer").alias("_offer"))
         return best.select(*queries.columns, f"_offer.{label}", "_offer.distance")
 
+    def measure(
+        self, queries: DataFrame, values: Sequence[str], work: Search, schema: StructType, complete: Completion
+    ) -> DataFrame:
+        """The rows that `work` makes of each block, with the points' `values`, and batches of the queries near it.
+
+        A query may have its own `reach` column. `complete` adds its bulky columns, once for every block that it
+        reaches, whose corners it then has as `_low` and `_high`.
+        """
+        reach = F.col("reach") if "reach" in queries.columns else self._reach * self._scale
+        met = self._blocks_near(queries, reach, self._widest(queries))
+        return self._search(materialize(met.select(*queries.columns, "_block")), values, work, schema, complete)
+
     @cached_property
     def _levels(self) -> list[tuple[float, DataFrame, DataFrame | None]]:
         """Each level's cell side, the points of its uncrowded cells, and the others, which make up the next."""
@@ -135,9 +140,32 @@ class PointIndex:
             side /= SPLIT
         return [*levels, (side, points, None)]
 
-    def _dealt_out(self, queries: DataFrame) -> DataFrame:
-        """Where points crowd, some queries take far more work than others, so they are mixed across tasks."""
-        return spread(queries, *queries.columns) if len(self._levels) > 1 else queries
+    @property
+    def _is_crowded(self) -> bool:
+        """Whether some blocks are so small that very many can lie within the usual reach."""
+        return len(self._levels) > 2
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        """Every point with its `_home`: its level, and the cell one level up whose uncrowded parts are its block."""
+        homes = (
+            loose.withColumn("_home", F.struct(F.lit(level).alias("level"), self._cell(side * SPLIT).alias("cell")))
+            for level, (side, loose, _) in enumerate(self._levels)
+        )
+        return reduce(DataFrame.unionByName, homes)
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """Each `_home` with its number as `_block`, its `_size`, and its bounding box from `_low` to `_high`."""
+        corners = self._per_axis(F.min).alias("_low"), self._per_axis(F.max).alias("_high")
+        blocks = self._placed.groupBy("_home", *self._layer).agg(*corners, F.count("*").alias("_size"))
+        return materialize(blocks.withColumn("_block", F.monotonically_increasing_id()))
+
+    def _widest(self, queries: DataFrame) -> float:
+        """The longest reach of any query, for layer 1."""
+        if "reach" not in queries.columns:
+            return self._reach
+        return queries.agg(F.max(F.col("reach") / self._scale)).first()[0] or 0.0
 
     def _cell(self, side: float) -> Column:
         return self._per_axis(lambda axis: F.floor(F.col(axis) / (self._scale * side)), *self._layer)
@@ -145,47 +173,62 @@ class PointIndex:
     def _per_axis(self, value: Callable[[str], Column], *others: str) -> Column:
         return F.struct(*(value(axis).alias(axis) for axis in self._axes), *others)
 
-    def _cells_around(self, queries: DataFrame, reach: Column, side: float) -> DataFrame:
-        """Each query once for every `_cell` that the box around its reach touches."""
-        touched = queries
+    def _blocks_near(
+        self, queries: DataFrame, reach: Column, widest: float, totals: DataFrame | None = None
+    ) -> DataFrame:
+        """Each query with its `_reach`, every `_block` within that, its `totals` and the `_span` to its far corner.
+
+        They meet on the finest of several grids whose cells are as wide as the query's reach.
+        """
+        sides = [self._side * SPLIT]
+        while sides[-1] < widest:
+            sides.append(sides[-1] * SPLIT)
+        own, width = F.col("_reach"), self._scale * F.col("_side")
+        fitting = F.coalesce(*(F.when(own <= self._scale * side, side) for side in sides[:-1]), F.lit(sides[-1]))
+        touched = queries.withColumn("_reach", reach.cast("double")).withColumn("_side", fitting)
         for axis in self._axes:
-            first, last = (F.floor((F.col(axis) + offset) / (self._scale * side)) for offset in (-reach, reach))
+            first, last = (F.floor((F.col(axis) + offset) / width) for offset in (-own, own))
             touched = touched.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
-        cell = self._per_axis(lambda axis: F.col(f"_{axis}"), *self._layer)
-        return touched.select(*queries.columns, cell.alias("_cell"))
+        cell = self._per_axis(lambda axis: F.col(f"_{axis}"), "_side", *self._layer)
+        touched = touched.select(*queries.columns, own, cell.alias("_cell"))
+
+        blocks = self._blocks if totals is None else materialize(self._blocks.join(totals, "_home"))
+        cell = self._per_axis(lambda axis: F.floor(F.col(f"_low.{axis}") / width), "_side", *self._layer)
+        blocks = blocks.withColumn("_side", F.explode(F.lit(sides))).withColumn("_cell", cell)
+        box = list(zip(self._offsets("_low"), self._offsets("_high")))
+        return (
+            skew_join(touched, blocks.drop("_home", "_side", *self._layer), "_cell")
+            .filter(_length(F.greatest(low, -high, F.lit(0.0)) for low, high in box) <= own)
+            .withColumn("_span", _length(F.greatest(-low, high) for low, high in box))
+        )
 
-    def _meet(
+    def _search(
         self,
-        open_cells: DataFrame,
-        side: float,
-        loose: DataFrame | None,
-        crowded: DataFrame | None,
-        values: Sequence[str],
-        fold: Callable[[str], Column],
+        visits: DataFrame,
+        values: Sequence[Column | str],
+        work: Search,
+        schema: StructType,
+        complete: Completion = lambda queries: queries,
     ) -> DataFrame:
-        """Pair queries with what their open cells hold: each `loose` point, and each part with `crowded` ones.
+        """Bring the queries of the stored `visits`, made `complete`, together with the points of their `_block`.
 
-        `_child` names such a part, unless it holds a single position. `distance` leads to one actual
-        `point`; `_gap` and `_span` are the least and the greatest distance to the bounding box.
+        A task holds the points of one block at a time, and the queries stream past them.
         """
-        cell, position, contents = self._cell(side).alias("_cell"), F.struct(*self._axes), []
-        if loose is not None:
-            corners = (position.alias(name) for name in ("point", "_low", "_high"))
-            contents.append(loose.select(cell, self._cell(side).alias("_child"), *corners, *values))
-        if crowded is not None:
-            corners = self._per_axis(F.min).alias("_low"), self._per_axis(F.max).alias("_high")
-            parts = crowded.groupBy(cell, self._cell(side / SPLIT).alias("_child"))
-            contents.append(parts.agg(F.min(position).alias("point"), *corners, *(fold(v).alias(v) for v in values)))
-        distance, box = _length(self._offsets("point")), list(zip(self._offsets("_low"), self._offsets("_high")))
-        gap = _length(F.greatest(low, -high, F.lit(0.0)) for low, high in box)
-        return skew_join(open_cells, reduce(DataFrame.unionByName, contents), "_cell").withColumns(
-            {
-                "distance": distance,
-                "_gap": distance if crowded is None else gap,
-                "_span": _length(F.greatest(-low, high) for low, high in box),
-                "_child": F.when(F.col("_low") != F.col("_high"), F.col("_child")),
-            }
+        per_copy = F.greatest(F.lit(_QUERIES_PER_COPY), F.col("_size") / _COPIED_PER_QUERY)
+        demand = visits.groupBy("_block").count().join(self._blocks, "_block")
+        copies = materialize(demand.withColumn("_copies", F.ceil(F.col("count") / per_copy)))
+        points = skew_join(self._placed, copies.select("_home", "_block", "_copies"), "_home").select(
+            "_block",
+            F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy"),
+            F.struct(*self._axes, *values).alias("point"),
         )
+        copy = F.pmod(F.xxhash64(*visits.columns), F.col("_copies")).alias("_copy")
+        dealt = skew_join(visits, copies.select("_block", "_copies", "_low", "_high"), "_block")
+        queries = complete(dealt.select(*visits.columns, "_low", "_high", copy)).drop("_low", "_high")
+        asking = queries.select("_block", "_copy", F.struct(*queries.drop("_block", "_copy").columns).alias("query"))
+        rows = spread(points.unionByName(asking, allowMissingColumns=True), "_block", "_copy")
+        ordered = rows.sortWithinPartitions("_block", "_copy", F.isnull("point"))
+        return map_batches(ordered, partial(_search_blocks, axes=self._axes, work=work), schema)
 
     def _offsets(self, position: str) -> list[Column]:
         """How far a position lies from the query along each axis."""
@@ -223,5 +266,24 @@ def nearest_listed(queries: DataFrame, places: DataFrame, axes: Sequence[str], l
     return queries.withColumn("_found", search(F.struct(*axes))).select(*queries.columns, "_found.*")
 
 
+def _search_blocks(batches: Iterable[pa.RecordBatch], axes: Sequence[str], work: Search) -> Iterator[pa.RecordBatch]:
+    """Apply `work` to sorted rows, in which the points of each copy of a block come right before its queries."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            asks = batch["point"].is_null().to_numpy(zero_copy_only=False)
+            keys = np.array([batch["_block"].to_numpy(), batch["_copy"].to_numpy(), asks])
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(keys).any(axis=0)) + 1, len(batch)]):
+                yield tuple(keys[:, start]), batch.slice(start, end - start)
+
+    for (*_, asks), slices in groupby(runs(), key=operator.itemgetter(0)):
+        if asks:
+            for _, rows in slices:
+                yield from filter(len, work(tree, pa.RecordBatch.from_struct_array(rows["query"])))
+        else:
+            points = pa.concat_arrays([rows["point"] for _, rows in slices])
+            tree = PointTree(pa.RecordBatch.from_struct_array(points), axes)
+
+
 def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(reduce(operator.add, (part * part for part in components)))

@@ -65,22 +65,20 @@ class EmitterZones:
     def overlay_boundaries(self, shapes: DataFrame) -> DataFrame:
         """Overlay the zones on the readable rows of `read_boundaries`; holes and separate parts are respected.
 
-        Zones that hold a whole site are taken by the cell.
+        Zones that hold a whole site, or lie far from its edges, are taken together.
         """
-        site, zone = F.col("radius"), F.col("zone_radius")
-        nearby = self._near(bounding_circles(shapes, "sitecode"), reach=site + zone, lump_within=zone - site)
-        x, y, z = (F.col("point")[axis] for axis in "xyz")
-        centre = F.degrees(F.atan2(y, x)).alias("long"), F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat")
-        discs = nearby.groupBy("sitecode", *centre, zone.alias("radius"), "weight").agg(F.sum("zones").alias("zones"))
-        discs = materialize(discs)
-        reached = materialize(shapes.join(discs.select("sitecode").distinct(), "sitecode", "left_semi"))
-        return self._totals(overlap_with_discs(discs, reached, "sitecode"))
+        circles = bounding_circles(shapes, "sitecode").withColumnRenamed("radius", "extent")
+        discs = self._per_class(circles).withColumnRenamed("zone_radius", "radius")
+        return self._totals(overlap_with_discs(discs, shapes, "sitecode", centres=self._index, count="zones"))
 
     def _near(self, sites: DataFrame, reach: Column, lump_within: Column) -> DataFrame:
         """Each site with the `zones` in its reach, searched for one size class at a time."""
+        searches = self._per_class(sites).withColumns({"reach": reach, "lump_within": lump_within})
+        return self._index.within(searches, ["zones"])
+
+    def _per_class(self, sites: DataFrame) -> DataFrame:
         per_class = sites.withColumn("weight", F.explode(F.lit(list(SIZE_WEIGHTS.values()))))
-        searches = per_class.withColumn("zone_radius", F.col("weight") * self._zone_radius)
-        return self._index.within(searches.withColumns({"reach": reach, "lump_within": lump_within}), ["zones"])
+        return per_class.withColumn("zone_radius", F.col("weight") * self._zone_radius)
 
     @staticmethod
     def _totals(pieces: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from greenledger.session import SHARED_FOLDER_SETTING, build_session
 from greenledger.sources.schemas import RAW_SCHEMAS
+from greenledger.sources.workspace import Scratch
 from tests.odd_rows import ODD_ROWS
 from tests.scrambling import scrambled
 from tests.support import raw_table, write_raw
@@ -81,3 +82,17 @@ def scrambled_dir(sample_dir, tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All raw tables, without a row."""
     return write_raw(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The number of rows in each scratch table that the test has written so far."""
+    store, counts = Scratch.store, []
+
+    def counting(scratch: Scratch, df):
+        table = store(scratch, df)
+        counts.append(sum(pq.read_metadata(file).num_rows for file in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    return counts
