@@ -43,3 +43,11 @@ def test_map_layers_store_no_pairs(cluster, dense_dir, stored_rows, first_overla
     ((index,),) = support.rows_of(maps.map_layers_export(cluster, dense_dir).filter("code = 'B0'").select("value"))
     assert index == pytest.approx(first_overlaps.sum() / ARROW_M2, rel=1e-5)
     assert sum(stored_rows) < FEW_ROWS
+
+
+def test_the_overlay_stores_no_pairs(cluster, dense_dir, stored_rows, first_overlaps):
+    rows = overlay.source_site_overlay(cluster, dense_dir).select("sitecode", "zones", "area_impact")
+    found = {code: figures for code, *figures in support.rows_of(rows)}
+    assert len(found) == 2 * len(PLACES)
+    assert found["B0"] == pytest.approx([(first_overlaps > 1e-6).sum(), first_overlaps.sum() / 1e4], rel=1e-5)
+    assert sum(stored_rows) < FEW_ROWS
