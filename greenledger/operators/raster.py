@@ -36,11 +36,14 @@ def polygon_runs(shapes: DataFrame, key: str, zooms: Sequence[int]) -> DataFrame
     Edges are straight in longitude and latitude, so each is met at the true latitude of every row that it crosses.
     """
     x0, y0, x1, y1 = map(F.col, ("x0", "y0", "x1", "y1"))
-    top, bottom = (_first_centre_from(_southward(end(y0, y1))) for end in (F.greatest, F.least))
+    # An edge is projected once, before it is repeated for the zooms.
+    ends = {"top": _southward(F.greatest(y0, y1)), "bottom": _southward(F.least(y0, y1))}
+    top, bottom = map(F.col, ends)
     latitude = F.degrees(F.atan(F.sinh(math.pi * (1 - 2 * (F.col("row") + 0.5) / _world_pixels()))))
     along = F.least(F.greatest((latitude - y0) / (y1 - y0), F.lit(0.0)), F.lit(1.0))
     crossings = (
-        _at_each_zoom(polygon_edges(shapes.select(key, "layer", "polygon")), zooms)
+        _at_each_zoom(polygon_edges(shapes.select(key, "layer", "polygon")).withColumns(ends), zooms)
+        .withColumns({end: _first_centre_from(F.col(end) * _world_pixels()) for end in ends})
         .withColumn("row", F.explode(F.when(top < bottom, F.sequence(top, bottom - 1))))
         .withColumns({"first": _first_centre_from(_eastward(x0 + (x1 - x0) * along)), "turn": F.signum(y0 - y1)})
         .select(key, "layer", "zoom", "row", "first", "turn")
@@ -56,8 +59,8 @@ def polygon_runs(shapes: DataFrame, key: str, zooms: Sequence[int]) -> DataFrame
 
 def point_runs(points: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """As `polygon_runs`, for the pixel that holds each `long` and `lat`. What lies off the map is left out."""
-    row, first = F.floor(_southward(F.col("lat"))), F.floor(_eastward(F.col("long")))
-    placed = _at_each_zoom(points.dropna(subset=["long", "lat"]), zooms)
+    row, first = F.floor(F.col("south") * _world_pixels()), F.floor(_eastward(F.col("long")))
+    placed = _at_each_zoom(points.dropna(subset=["long", "lat"]).withColumn("south", _southward(F.col("lat"))), zooms)
     pixels = placed.select("layer", "zoom", row.alias("row"), first.alias("first"), (first + 1).alias("beyond"))
     return pixels.filter((F.least("row", "first") >= 0) & (F.greatest("row", "first") < _world_pixels()))
 
@@ -114,8 +117,9 @@ def _eastward(longitude: Column) -> Column:
 
 
 def _southward(latitude: Column) -> Column:
+    """The share of the world map's height that lies north of a latitude."""
     bounded = F.least(F.greatest(latitude, F.lit(-_OFF_THE_MAP)), F.lit(_OFF_THE_MAP))
-    return (0.5 - F.asinh(F.tan(F.radians(bounded))) / (2 * math.pi)) * _world_pixels()
+    return 0.5 - F.asinh(F.tan(F.radians(bounded))) / (2 * math.pi)
 
 
 def _first_centre_from(position: Column) -> Column:

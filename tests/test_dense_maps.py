@@ -51,3 +51,10 @@ def test_the_overlay_stores_no_pairs(cluster, dense_dir, stored_rows, first_over
     assert len(found) == 2 * len(PLACES)
     assert found["B0"] == pytest.approx([(first_overlaps > 1e-6).sum(), first_overlaps.sum() / 1e4], rel=1e-5)
     assert sum(stored_rows) < FEW_ROWS
+
+
+def test_map_tiles_store_no_pairs(cluster, dense_dir, stored_rows):
+    tiles = maps.pressure_map_tiles(cluster, dense_dir).groupBy()
+    ((none, partial, cumulative),) = support.rows_of(tiles.sum("none_pixels", "partial_pixels", "cumulative_pixels"))
+    assert none == partial == 0 < cumulative
+    assert sum(stored_rows) < FEW_ROWS
