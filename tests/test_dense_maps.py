@@ -58,3 +58,9 @@ def test_map_tiles_store_no_pairs(cluster, dense_dir, stored_rows):
     ((none, partial, cumulative),) = support.rows_of(tiles.sum("none_pixels", "partial_pixels", "cumulative_pixels"))
     assert none == partial == 0 < cumulative
     assert sum(stored_rows) < FEW_ROWS
+
+
+def test_tree_exposure_stores_no_pairs(cluster, dense_dir, stored_rows):
+    found = exposure.tree_emitter_exposure(cluster, dense_dir)
+    assert support.assert_matches_sql(found, support.sql_of("tree_emitter_exposure"), dense_dir) == len(PLACES)
+    assert sum(stored_rows) < FEW_ROWS
