@@ -64,3 +64,9 @@ def test_tree_exposure_stores_no_pairs(cluster, dense_dir, stored_rows):
     found = exposure.tree_emitter_exposure(cluster, dense_dir)
     assert support.assert_matches_sql(found, support.sql_of("tree_emitter_exposure"), dense_dir) == len(PLACES)
     assert sum(stored_rows) < FEW_ROWS
+
+
+def test_the_index_of_discs_stores_no_pairs(cluster, dense_dir, stored_rows):
+    found = overlay.pressure_from_emitters(cluster, dense_dir)
+    assert support.assert_matches_sql(found, support.sql_of("pressure_from_emitters"), dense_dir) == len(PLACES)
+    assert sum(stored_rows) < FEW_ROWS
