@@ -33,3 +33,8 @@ def peak_bytes(parse) -> int:
 def test_the_tree_table_parses_a_few_pages_at_a_time(spark, empty_dir, parsers):
     jobs.trees_clean(spark, empty_dir)
     assert max(map(peak_bytes, parsers)) < FEW_BYTES
+
+
+def test_the_audit_of_missing_pairs_parses_a_few_pages_at_a_time(spark, empty_dir, parsers):
+    audits.tree_missing_pairs(spark, empty_dir)
+    assert max(map(peak_bytes, parsers)) < FEW_BYTES
