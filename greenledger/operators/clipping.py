@@ -24,6 +24,16 @@ class Paths(NamedTuple):
         """The inverse of `of`."""
         return as_lists(self.points.ravel(), 2 * self.sizes)
 
+    def take(self, chosen: np.ndarray) -> Self:
+        """The paths at these places."""
+        sizes = self.sizes[chosen]
+        return Paths(self.points[np.repeat(offsets_of(self.sizes)[chosen], sizes) + places_within(sizes)], sizes)
+
+    def numbers(self) -> np.ndarray:
+        """A number for each path, below their count, that only equal paths share."""
+        buffers = [None, pa.py_buffer(16 * offsets_of(self.sizes)), pa.py_buffer((self.points + 0.0).ravel())]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.sizes), buffers).dictionary_encode().indices.to_numpy()
+
     def cells(self, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """On a grid of squares with each path's own side: the first cell that it reaches, and how many it spans."""
         starts = offsets_of(self.sizes)[:-1]

@@ -3,12 +3,16 @@
 Every polygon, however small, is cut along a grid, and each part is measured exactly. What is covered in a cell is at
 least its largest part, and at most all its parts or the whole cell. The two meet if one polygon is alone there or fills
 the cell, so the thousands that may lie under it are never compared. Any other cell with few corners is merged exactly.
-A crowded one is cut finer, until the bounds of its group are within the tolerance.
+A crowded one is cut finer, until the bounds of its group are within the tolerance. Once a cell fits a task, its finer
+parts are made and measured there, and are neither shuffled nor stored.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from greenledger.functions.geometry import EARTH_RADIUS_M
 from greenledger.functions.numbers import sum_where
-from greenledger.operators.arrays import map_batches, weighed_slices
+from greenledger.operators.arrays import map_batches, offsets_of, places_within, sizes_of, weighed_slices
 from greenledger.operators.clipping import Paths
 from greenledger.operators.joins import skew_join
 from greenledger.operators.sizing import spread
@@ -32,6 +36,8 @@ _DIVISOR = 4
 # About a tenth of a micrometre in degrees, where the digits of a coordinate run out.
 _SMALLEST_SIDE = 2.0**-40
 _CORNERS_AT_A_TIME = 200_000
+# A cell with more corners is cut by many tasks together.
+_TASK_CORNERS = 50_000
 
 
 def union_area(
@@ -51,23 +57,33 @@ def union_area(
         sides = scratch.store(shapes.groupBy("_group").agg(F.pow(2.0, F.ceil(F.log2(side))).alias("side")))
         paths = skew_join(shapes.select("_group", _as_one_path("polygon").alias("path")), sides, "_group")
         known = sides.selectExpr("_group", "0D AS low", "0D AS high", "false AS crowded")
-        while True:
-            parts = scratch.store(_cut(paths))
-            cells = scratch.store(_bounded_cells(parts, tolerance, exact_corners))
-            merged = _merge(parts.join(cells.filter("mergeable"), "cell", "left_semi"))
-            others = cells.filter("NOT mergeable").select("cell._group", "low", "high", "crowded")
-            totals = scratch.store(_totals(known.union(others).union(merged), tolerance))
+        packed = {}
+        for depth in count():
+            found = [known]
+            if paths is not None:
+                parts = scratch.store(_cut(paths))
+                cells = scratch.store(_bounded_cells(parts, tolerance, exact_corners))
+                unsettled = parts.join(cells.filter("for_task"), "cell", "left_semi")
+                packed[depth] = scratch.store(_pack(unsettled, exact_corners))
+                found.append(cells.filter("NOT for_task").select("cell._group", "low", "high", "crowded"))
+            for since, packs in packed.items():
+                if since < depth:
+                    packs = skew_join(packs.filter("crowded"), totals.filter(vague), "_group", "left_semi")
+                found.append(_refine(packs, depth - since, tolerance, exact_corners))
+            totals = scratch.store(_totals(reduce(DataFrame.union, found), tolerance))
             if totals.filter(vague).isEmpty():
                 area, error = ((high + low) / 2).alias("area_m2"), ((high - low) / 2).alias("error_m2")
                 return materialize(totals.select("_group.*", area, error))
 
-            crowded = cells.filter("crowded").select("cell", "cell._group")
-            crowded = scratch.store(skew_join(crowded, totals.filter(vague), "_group", "left_semi"))
-            finer = parts.join(crowded, "cell", "left_semi").withColumn("side", F.col("cell.side") / _DIVISOR)
-            paths = spread(scratch.store(finer.select("cell._group", "path", "side").distinct()))
             kept = (F.when(vague, F.col(f"settled_{name}")).otherwise(F.col(name)) for name in ("low", "high"))
             known = totals.select("_group", *kept, F.lit(False)).toDF(*known.columns)
-            scratch.free(parts, cells, crowded)
+            if paths is not None:
+                large = cells.filter("crowded AND NOT for_task").select("cell", "cell._group")
+                large, paths = skew_join(large, totals.filter(vague), "_group", "left_semi"), None
+                if not large.isEmpty():
+                    finer = parts.join(large, "cell", "left_semi").withColumn("side", F.col("cell.side") / _DIVISOR)
+                    paths = spread(scratch.store(finer.select("cell._group", "path", "side").distinct()))
+                scratch.free(parts, cells)
 
 
 def _as_one_path(polygon: str) -> Column:
@@ -98,7 +114,10 @@ def _cut(paths: DataFrame) -> DataFrame:
 
 
 def _bounded_cells(parts: DataFrame, tolerance: float, exact_corners: int) -> DataFrame:
-    """Each `cell` with bounds on what is covered; if `low` and `high` differ, it is `mergeable` or `crowded`."""
+    """Each `cell` with bounds on what is covered; if `low` and `high` differ, it can be merged or is `crowded`.
+
+    Either is `for_task`, unless it has too many corners.
+    """
     side, row = F.col("cell.side"), F.col("cell.y")
     south, north = (F.radians(F.least(F.greatest(edge * side, F.lit(-90)), F.lit(90))) for edge in (row, row + 1))
     whole = math.radians(2 * EARTH_RADIUS_M**2) * side * F.cos((south + north) / 2) * F.sin((north - south) / 2)
@@ -106,20 +125,64 @@ def _bounded_cells(parts: DataFrame, tolerance: float, exact_corners: int) -> Da
     high = F.greatest(low, F.least(F.sum("area"), whole))
     apart = high - low > low * (tolerance / 100)
     crowded = apart & ~few & (side > _SMALLEST_SIDE)
-    cells = parts.groupBy("cell").agg(low, high, apart & few, crowded)
-    return cells.toDF("cell", "low", "high", "mergeable", "crowded")
-
-
-def _merge(parts: DataFrame) -> DataFrame:
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            areas = [Paths.of(cell.values).covered_area() for cell in batch["paths"]]
-            yield pa.record_batch({"_group": batch["_group"], "area": pa.array(areas, pa.float64())})
-
-    cells = spread(parts, "cell").groupBy("cell").agg(F.collect_list("path").alias("paths"))
-    cells = cells.select("cell._group", "paths")
-    merged = map_batches(cells, merge, cells.select("_group").schema.add("area", "double"))
-    return merged.selectExpr("_group", "area AS low", "area AS high", "false AS crowded")
+    for_task = (apart & few) | (crowded & (F.sum(F.size("path")) <= 2 * _TASK_CORNERS))
+    return parts.groupBy("cell").agg(low, high, for_task, crowded).toDF("cell", "low", "high", "for_task", "crowded")
+
+
+def _pack(parts: DataFrame, exact_corners: int) -> DataFrame:
+    """One row for each cell, with the `paths` of its parts and their number of `corners`."""
+    corners = F.sum(F.size("path") / 2).cast("long").alias("corners")
+    cells = spread(parts, "cell").groupBy("cell").agg(F.collect_list("path").alias("paths"), corners)
+    crowded = (F.col("corners") > exact_corners).alias("crowded")
+    return cells.select("cell._group", "cell.side", "paths", "corners", crowded)
+
+
+def _refine(packs: DataFrame, steps: int, tolerance: float, exact_corners: int) -> DataFrame:
+    """The bounds of the cells that come of cutting what is crowded in the packed ones so many times."""
+
+    def refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in weighed_slices(batches, lambda rows: rows["corners"].to_numpy(), _TASK_CORNERS):
+            parts = Paths.of(batch["paths"].flatten())
+            packs = np.repeat(np.arange(len(batch)), sizes_of(batch["paths"]))
+            for pack, *bounds in _finer_bounds(parts, packs, batch["side"].to_numpy(), steps, tolerance, exact_corners):
+                yield pa.record_batch([batch["_group"].take(pack), *bounds], ["_group", "low", "high", "crowded"])
+
+    fields = StructType.fromDDL("low double, high double, crowded boolean")
+    return map_batches(packs, refine, StructType([packs.schema["_group"], *fields]))
+
+
+def _finer_bounds(
+    parts: Paths, packs: np.ndarray, sides: np.ndarray, steps: int, tolerance: float, exact_corners: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Lots of cells, each with its pack, its bounds and whether it is crowded, by the rules of `_bounded_cells`."""
+    areas, keys = parts.areas(), np.vstack([parts.cells(sides[packs])[0].T, packs])
+    order = np.lexsort(keys)
+    if not len(order := order[areas[order] > 0]):
+        return
+    parts, areas, keys = parts.take(order), areas[order], keys[:, order]
+    starts = np.flatnonzero(np.append(True, np.diff(keys).any(axis=0)))
+    (_, row, pack), sizes = keys[:, starts], np.diff(starts, append=len(order))
+    side, corners = sides[pack], np.add.reduceat(parts.sizes, starts)
+    south, north = (np.radians((edge * side).clip(-90, 90)) for edge in (row, row + 1))
+    whole = math.radians(2 * EARTH_RADIUS_M**2) * side * np.cos((south + north) / 2) * np.sin((north - south) / 2)
+    low = np.maximum.reduceat(areas, starts)
+    high = np.maximum(low, np.minimum(np.add.reduceat(areas, starts), whole))
+    apart, few = high - low > low * (tolerance / 100), corners <= exact_corners
+    crowded = apart & ~few & (side > _SMALLEST_SIDE)
+    if not steps:
+        borders = offsets_of(corners)
+        for cell in np.flatnonzero(apart & few):
+            own = parts.points[borders[cell] : borders[cell + 1]], parts.sizes[starts[cell] :][: sizes[cell]]
+            low[cell] = high[cell] = Paths(*own).covered_area()
+        yield pack, low, high, crowded
+    elif len(cells := np.flatnonzero(crowded)):
+        for lot in np.split(cells, np.flatnonzero(np.diff(np.cumsum(corners[cells]) // _TASK_CORNERS)) + 1):
+            cell = np.repeat(lot, sizes[lot])
+            crowd = parts.take(starts[cell] + places_within(sizes[lot]))
+            distinct = np.unique(cell * len(cell) + crowd.numbers(), return_index=True)[1]
+            finer, owners = crowd.take(distinct).cut(side[cell[distinct]] / _DIVISOR)
+            packs = pack[cell[distinct][owners]]
+            yield from _finer_bounds(finer, packs, sides / _DIVISOR, steps - 1, tolerance, exact_corners)
 
 
 def _totals(cells: DataFrame, tolerance: float) -> DataFrame:

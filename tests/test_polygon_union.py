@@ -101,3 +101,17 @@ def test_the_parts_of_a_path_lie_in_one_cell_each_and_add_up(seed, corners, expo
     parts, owners = whole.cut(np.array([side]))
     assert parts.cells(np.full(len(owners), side))[1].max() <= 1
     assert parts.areas().sum() == pytest.approx(whole.areas()[0], abs=1)
+
+
+def test_the_finer_parts_of_a_crowd_are_not_stored(spark, stored_rows):
+    boxes = scattered(7, 1500, 0.2, 0.01, 0.1)
+    ((_, area, error),) = rows_of(union_area(shapes_of(spark, {"crowd": boxes}), ["name"]))
+    assert abs(area - exact_union(boxes)) <= error + 1 <= TOLERANCE * area
+    assert sum(stored_rows) < 3 * len(boxes)
+
+
+def test_cells_too_large_for_a_task_give_the_same_bounds(spark, areas, monkeypatch):
+    monkeypatch.setattr("greenledger.operators.polygon_union._TASK_CORNERS", 300)
+    name = "a crowd far from a giant"
+    ((_, *found),) = rows_of(union_area(shapes_of(spark, {name: GROUPS[name]}), ["name"]))
+    assert found == pytest.approx(areas[name], abs=1)
