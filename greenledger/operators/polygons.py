@@ -26,6 +26,8 @@ from greenledger.operators.sizing import shuffle_partitions
 from greenledger.sources.workspace import materialize
 
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
+# The columns of `read_polygons` from which overlaps are measured.
+OUTLINE = ("polygon", "edge_count")
 
 # A strip or cell is as wide as this many average edges.
 _EDGES_PER_CELL = 4
@@ -69,12 +71,12 @@ def read_polygons(df: DataFrame, wkt: str = "wkt") -> DataFrame:
     )
 
 
-def bounding_circles(shapes: DataFrame, key: str) -> DataFrame:
+def bounding_circles(shapes: DataFrame, key: str, *kept: str) -> DataFrame:
     """For each polygon, the earth-centred `x`, `y`, `z` of a point and a `radius` that reaches all its ground."""
     west, south, east, north = map(F.col, ("west", "south", "east", "north"))
     widest = F.cos(F.radians(F.greatest(south, -north, F.lit(0.0))))
     radius = F.hypot((east - west) * widest, north - south) * (METRES_PER_DEGREE / 2)
-    return shapes.select(key, *earth_centred((south + north) / 2, (west + east) / 2), radius.alias("radius"))
+    return shapes.select(key, *earth_centred((south + north) / 2, (west + east) / 2), radius.alias("radius"), *kept)
 
 
 def points_on_land(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
@@ -94,15 +96,23 @@ def overlap_with_discs(
     Where the discs are too many to list for each polygon, give their `centres` as an index of earth-centred points,
     each with a `count`. A row of `discs` then stands for the discs of its `radius` around all of them, and has the `x`,
     `y`, `z` and, as `extent`, the radius of its polygon's bounding circle. It comes back once for each block of the
-    index that reaches the land, with the `count` of the discs that do and their mean `overlap`.
+    index that reaches the land, with the `count` of the discs that do and their mean `overlap`. Rows that have kept
+    their polygon's `OUTLINE` spare it a join where the index allows: it is then shuffled only to the blocks in reach.
     """
     rings = F.transform(F.flatten("polygon"), lambda ring: F.flatten(ring))
-    outlines = shapes.select(key, rings.alias("_rings"), F.col("edge_count").alias("_edges"))
+    outline = rings.alias("_rings"), F.col("edge_count").alias("_edges")
+    outlines = shapes.select(key, *outline)
     if centres is not None:
-        schema = StructType([*discs.schema]).add(count, "long").add("overlap", "double")
-        searches = discs.withColumn("reach", F.col("extent") + F.col("radius"))
-        work = partial(_overlap_block, columns=discs.columns, count=count)
-        return centres.measure(searches, [count], work, schema, lambda visits: _trimmed(visits.join(outlines, key)))
+        has_outline = set(OUTLINE) <= set(discs.columns)
+        bare, carried = discs.drop(*OUTLINE) if has_outline else discs, has_outline and centres.routes_in_place
+
+        def complete(visits: DataFrame) -> DataFrame:
+            return _trimmed(visits.select("*", *outline).drop(*OUTLINE) if carried else visits.join(outlines, key))
+
+        schema = StructType([*bare.schema]).add(count, "long").add("overlap", "double")
+        searches = (discs if carried else bare).withColumn("reach", F.col("extent") + F.col("radius"))
+        work = partial(_overlap_block, columns=bare.columns, count=count)
+        return centres.measure(searches, [count], work, schema, complete)
     lot = F.pmod(F.xxhash64("long", "lat"), F.lit(shuffle_partitions(discs)))
     lots = discs.groupBy(key, lot.alias("_lot")).agg(F.collect_list(F.struct(*discs.columns)).alias("_discs"))
     schema = StructType([*discs.schema]).add("overlap", "double")

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructType
 from greenledger.operators.arrays import map_batches
 from greenledger.operators.joins import skew_join
 from greenledger.operators.point_trees import PointTree, offer_nearest, sum_within
-from greenledger.operators.sizing import spread
+from greenledger.operators.sizing import fits_broadcast, spread
 from greenledger.sources.workspace import materialize
 
 # A cell with more points than this is split, into this many parts along each axis. The uncrowded parts form a block.
@@ -119,11 +119,17 @@ class PointIndex:
         """The rows that `work` makes of each block, with the points' `values`, and batches of the queries near it.
 
         A query may have its own `reach` column. `complete` adds its bulky columns, once for every block that it
-        reaches, whose corners it then has as `_low` and `_high`.
+        reaches, whose corners it then has as `_low` and `_high`. If the index `routes_in_place`, the query may bring
+        them along instead.
         """
         reach = F.col("reach") if "reach" in queries.columns else self._reach * self._scale
-        met = self._blocks_near(queries, reach, self._widest(queries))
-        return self._search(materialize(met.select(*queries.columns, "_block")), values, work, schema, complete)
+        visits = self._blocks_near(queries, reach, self._widest(queries)).select(*queries.columns, "_block")
+        return self._search(visits if self.routes_in_place else materialize(visits), values, work, schema, complete)
+
+    @cached_property
+    def routes_in_place(self) -> bool:
+        """Whether the list of blocks can be broadcast, so that queries learn their blocks without a shuffle."""
+        return fits_broadcast(self._blocks)
 
     @cached_property
     def _levels(self) -> list[tuple[float, DataFrame, DataFrame | None]]:
@@ -210,7 +216,7 @@ class PointIndex:
         schema: StructType,
         complete: Completion = lambda queries: queries,
     ) -> DataFrame:
-        """Bring the queries of the stored `visits`, made `complete`, together with the points of their `_block`.
+        """Bring the queries of the `visits`, made `complete`, together with the points of their `_block`.
 
         A task holds the points of one block at a time, and the queries stream past them.
         """

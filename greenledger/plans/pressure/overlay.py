@@ -13,7 +13,7 @@ from greenledger.functions.geometry import arc_to_chord, chord_to_arc, disc_over
 from greenledger.functions.numbers import M2_PER_HECTARE, or_zero, weighted_sum
 from greenledger.functions.text import normalized
 from greenledger.operators.joins import skew_join
-from greenledger.operators.polygons import bounding_circles, overlap_with_discs
+from greenledger.operators.polygons import OUTLINE, bounding_circles, overlap_with_discs
 from greenledger.operators.proximity import PointIndex
 from greenledger.plans.emissions.sizes import SIZE_WEIGHTS, size_class, size_weight
 from greenledger.plans.emissions.tables import emitter_totals, read_releases_and_facilities
@@ -67,7 +67,7 @@ class EmitterZones:
 
         Zones that hold a whole site, or lie far from its edges, are taken together.
         """
-        circles = bounding_circles(shapes, "sitecode").withColumnRenamed("radius", "extent")
+        circles = bounding_circles(shapes, "sitecode", *OUTLINE).withColumnRenamed("radius", "extent")
         discs = self._per_class(circles).withColumnRenamed("zone_radius", "radius")
         return self._totals(overlap_with_discs(discs, shapes, "sitecode", centres=self._index, count="zones"))
 
