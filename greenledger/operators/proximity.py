@@ -34,6 +34,8 @@ LISTED_PLACES = 20_000
 # A block is copied to a further task for every so many queries, but at most so many points are copied per query.
 _QUERIES_PER_COPY = 2048
 _COPIED_PER_QUERY = 4
+# Nor is it copied further once a copy holds at most one in so many parts of a core's share of the search.
+_PARTS_PER_CORE = 4
 # Distances that agree to the micrometre are ties, and no cell is made smaller than that.
 _DIGITS = 6
 _RESOLUTION = 10.0**-_DIGITS
@@ -220,9 +222,7 @@ class PointIndex:
 
         A task holds the points of one block at a time, and the queries stream past them.
         """
-        per_copy = F.greatest(F.lit(_QUERIES_PER_COPY), F.col("_size") / _COPIED_PER_QUERY)
-        demand = visits.groupBy("_block").count().join(self._blocks, "_block")
-        copies = materialize(demand.withColumn("_copies", F.ceil(F.col("count") / per_copy)))
+        copies = self._copies(visits)
         points = skew_join(self._placed, copies.select("_home", "_block", "_copies"), "_home").select(
             "_block",
             F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy"),
@@ -236,6 +236,20 @@ class PointIndex:
         ordered = rows.sortWithinPartitions("_block", "_copy", F.isnull("point"))
         return map_batches(ordered, partial(_search_blocks, axes=self._axes, work=work), schema)
 
+    def _copies(self, visits: DataFrame) -> DataFrame:
+        """Each visited block with the number of `_copies` among which its queries are shared out.
+
+        On a denser map a block has both more points and more queries, so copies for a fixed number of queries would
+        grow with the square. A block gets no more than its share of all visits, or of all pairs, calls for.
+        """
+        demand = materialize(visits.groupBy("_block").count().join(self._blocks, "_block"))
+        asked = F.col("count").cast("double")
+        loads = asked, asked * F.col("_size")
+        share = F.greatest(*(load / (total or 1) for load, total in zip(loads, demand.agg(*map(F.sum, loads)).first())))
+        parts = _PARTS_PER_CORE * visits.sparkSession.sparkContext.defaultParallelism
+        per_copy = F.greatest(F.lit(_QUERIES_PER_COPY), F.col("_size") / _COPIED_PER_QUERY)
+        return demand.withColumn("_copies", F.ceil(F.least(asked / per_copy, share * parts)))
+
     def _offsets(self, position: str) -> list[Column]:
         """How far a position lies from the query along each axis."""
         return [F.col(f"{position}.{axis}") - F.col(axis) for axis in self._axes]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from greenledger.operators import proximity
 from greenledger.operators.polygons import METRES_PER_DEGREE, read_polygons
 from greenledger.plans.pressure.overlay import EmitterZones
 from greenledger.sources.workspace import materialize
@@ -34,3 +35,15 @@ def test_outlines_are_shuffled_only_to_their_blocks(spark, zones, capsys):
     hectares = sum(scanline_overlap(SQUARE - at, 1000) for at in EMITTERS) / 1e4
     ((code, _, count, overlap),) = rows_of(overlaid)
     assert (code, count, overlap) == ("near", len(EMITTERS), pytest.approx(hectares, rel=1e-4))
+
+
+def test_twice_the_density_shuffles_no_more_than_twice_the_rows(spark, monkeypatch):
+    deal, dealt = proximity.spread, []
+    monkeypatch.setattr(proximity, "spread", lambda rows, *keys: dealt.append(rows.count()) or deal(rows, *keys))
+    for density in (1, 2):
+        places, asking = 500 * density, 10_000 * spark.sparkContext.defaultParallelism * density
+        points = spark.range(places).selectExpr(f"id / {places} AS x", "0D AS y", "1 AS one")
+        queries = spark.range(asking).selectExpr(f"id / {asking} AS x", "1D AS y")
+        found = proximity.PointIndex(points, "xy", 100.0).within(queries, ["one"])
+        assert found.groupBy().sum("one").first()[0] == places * asking
+    assert dealt[1] <= 2 * dealt[0]
