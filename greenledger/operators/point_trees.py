@@ -70,19 +70,21 @@ class PointTree:
 
 
 def sum_within(tree: PointTree, queries: pa.RecordBatch, sums: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Each query with one row for all the points within its `_lump`, and one for every other point within `_reach`."""
-    lump, origins = queries["_lump"].to_numpy(), tree.positions_of(queries)
-    asked, places = queries.drop_columns(["_lump", "_reach"]), tree.points.drop_columns(sums).to_struct_array()
+    """Each query with one row for all the points within its `reach`; any beyond its `lump_within` get a row each."""
+    limits = [name for name in ("reach", "lump_within") if name in queries.schema.names]
+    limits = np.array([queries[name].to_numpy(zero_copy_only=False) for name in limits], float)
+    reach, lump = limits[0], np.fmin.reduce(limits)
+    origins, places = tree.positions_of(queries), tree.points.drop_columns(sums).to_struct_array()
 
     def rows(query: np.ndarray, values: list[pa.Array], point: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
-        columns = [*asked.take(query).columns, *values, places.take(point), distance]
-        return pa.record_batch(columns, [*asked.schema.names, *sums, "point", "distance"])
+        columns = [*queries.take(query).columns, *values, places.take(point), distance]
+        return pa.record_batch(columns, [*queries.schema.names, *sums, "point", "distance"])
 
     values = [tree.points[name] for name in sums]
     terms = [part for value in values for part in (value.fill_null(0), value.is_valid().cast(pa.int64()))]
     per_box = [tree.totals(term.to_numpy(zero_copy_only=False)) for term in terms]
     totals, sample = [np.zeros(len(lump), boxes[0].dtype) for boxes in per_box], np.full(len(lump), -1)
-    lots = tree.walk(queries, queries["_reach"].to_numpy(), lambda level, query, box, span: span <= lump[query])
+    lots = tree.walk(queries, reach, lambda level, query, box, span: span <= lump[query])
     for level, query, box, distance in lots:
         alone = distance > lump[query]
         if alone.any():

@@ -83,9 +83,9 @@ class PointIndex:
         lump = F.least("lump_within" if "lump_within" in queries.columns else "reach", "reach").cast("double")
         totals = [*(F.sum(name).alias(name) for name in sums), F.min(F.struct(*self._axes)).alias("point")]
         blocks = self._placed.groupBy("_home").agg(*totals)
-        meet = partial(self._blocks_near, queries.withColumn("_lump", lump), F.col("reach"), widest)
-        covered = (F.col("_span") <= F.col("_lump")) & F.lit(self._is_crowded)
-        visits = materialize(meet().filter(~covered).select(*queries.columns, "_lump", "_reach", "_block"))
+        meet = partial(self._blocks_near, queries, F.col("reach"), widest)
+        covered = (F.col("_span") <= lump) & F.lit(self._is_crowded)
+        visits = materialize(meet().filter(~covered).select(*queries.columns, "_block"))
 
         fields = [*queries.schema, *blocks.drop("_home").schema, *StructType().add("distance", "double")]
         values = [F.col(name).cast(blocks.schema[name].dataType).alias(name) for name in sums]

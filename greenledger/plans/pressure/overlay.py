@@ -58,6 +58,7 @@ class EmitterZones:
         are taken by the cell, so a site only meets those whose zone cuts its edge.
         """
         site, zone = F.col("radius"), F.col("zone_radius")
+        discs = discs.select("sitecode", *"xyz", site)
         nearby = self._near(discs, reach=arc_to_chord(site + zone), lump_within=arc_to_chord(F.abs(site - zone)))
         pieces = nearby.filter(F.col("distance") < F.col("reach")).withColumn("apart", chord_to_arc("distance"))
         return self._totals(pieces.withColumn("overlap", disc_overlap(site, zone, F.col("apart"))))

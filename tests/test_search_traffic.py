@@ -6,6 +6,7 @@ import pytest
 from greenledger.operators import proximity
 from greenledger.operators.polygons import METRES_PER_DEGREE, read_polygons
 from greenledger.plans.pressure.overlay import EmitterZones
+from greenledger.plans.sites.tables import site_discs
 from greenledger.sources.workspace import materialize
 from tests.support import frame, rows_of
 from tests.test_boundaries import ring, scanline_overlap
@@ -47,3 +48,16 @@ def test_twice_the_density_shuffles_no_more_than_twice_the_rows(spark, monkeypat
         found = proximity.PointIndex(points, "xy", 100.0).within(queries, ["one"])
         assert found.groupBy().sum("one").first()[0] == places * asking
     assert dealt[1] <= 2 * dealt[0]
+
+
+def test_a_disc_takes_each_needed_number_to_its_blocks_once(spark, zones, monkeypatch):
+    stored = []
+    monkeypatch.setattr(proximity, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    schema = "sitecode string, areaha string, latitude string, longitude string"
+    discs = site_discs(frame(spark, schema, [("A", "7", "0.001", "0.0002")]))
+    ((code, _, count, _),) = rows_of(zones.overlay_discs(discs))
+    assert (code, count) == ("A", len(EMITTERS))
+
+    (visits,) = (table for table in stored if "sitecode" in table.columns)
+    numbers = [value for value in visits.first() if isinstance(value, float)]
+    assert len(set(numbers)) == len(numbers) and "area_ha" not in visits.columns
