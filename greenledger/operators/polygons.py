site_boundary_audit: store and shuffle only edges that may cross

Symptom: Finding self-crossing boundaries stored every edge, read it back four times and shuffled it twice.
Evidence: 157,807 boundaries became 5,158,078 edge rows; their self-join read 303 MB of the job's 515 MB shuffle.
Fix: A polygon of up to 256 edges tries its own edge pairs where it is read and passes on only those that cross. These and all edges of larger polygons go through the same grid as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 725 s, shuffle 5.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.85 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 235 -> 114 MB; at 6 GB of input CPU 5251 -> 2249 s, shuffle 32.82 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 39.56 -> 17.13 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 963 -> 868 s, shuffle 5.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.85 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 235 -> 114 MB.

@@ -31,6 +31,8 @@ OUTLINE = ("polygon", "edge_count")
 
 # A strip or cell is as wide as this many average edges.
 _EDGES_PER_CELL = 4
+# Up to this many edges, trying all their pairs where the polygon is read costs less than shuffling them to cells.
+_FEW_EDGES = 256
 _EDGES_AT_A_TIME = 200_000
 
 
@@ -120,24 +122,19 @@ def overlap_with_discs(
 
 
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
-    """The `key` of each polygon in which two edges pass through each other; only edges in one cell are compared."""
+    """The `key` of each polygon in which two edges pass through each other.
+
+    Edges that are easily seen to cross nothing are dropped first. Of the others, only those in one cell are compared.
+    """
     sides = {"x": _usual_side("run"), "y": _usual_side("rise")}
-    pieces = _pieces(polygon_edges(shapes).withColumn("edge", F.struct("x0", "y0", "x1", "y1")), *sides.values())
+    suspects = _suspect_edges(shapes, key, "run", "rise", "edge_count")
+    pieces = _pieces(suspects.select("*", "edge.*"), *sides.values())
     for axis, side in sides.items():
         low, high = (end(f"{axis}0", f"{axis}1") / side for end in (F.least, F.greatest))
         pieces = pieces.withColumn(axis, F.explode(F.sequence(F.floor(low - 1e-6), F.floor(high + 1e-6))))
     cells = materialize(pieces.select(key, "x", "y", "edge"))
-
-    def separates(line: Column, other: Column) -> Column:
-        def side_of(end: int) -> Column:
-            x, y = other[f"x{end}"] - line["x0"], other[f"y{end}"] - line["y0"]
-            return F.signum((line["x1"] - line["x0"]) * y - (line["y1"] - line["y0"]) * x)
-
-        return side_of(0) * side_of(1) < 0
-
-    first, second = F.col("edge"), F.col("other")
     pairs = skew_join(cells, cells.withColumnRenamed("edge", "other"), [key, "x", "y"], many_to_many=True)
-    return pairs.filter(separates(first, second) & separates(second, first)).select(key).distinct()
+    return pairs.filter(_cross(F.col("edge"), F.col("other"))).select(key).distinct()
 
 
 def polygon_edges(shapes: DataFrame) -> DataFrame:
@@ -149,6 +146,34 @@ def _edges_of(polygon: str) -> Column:
     return F.flatten(F.transform(F.flatten(polygon), ring_edges))
 
 
+def _cross(first: Column, second: Column) -> Column:
+    """Whether two edges pass through each other."""
+
+    def separates(line: Column, other: Column) -> Column:
+        def side_of(end: int) -> Column:
+            x, y = other[f"x{end}"] - line["x0"], other[f"y{end}"] - line["y0"]
+            return F.signum((line["x1"] - line["x0"]) * y - (line["y1"] - line["y0"]) * x)
+
+        return side_of(0) * side_of(1) < 0
+
+    return separates(first, second) & separates(second, first)
+
+
+def _suspect_edges(shapes: DataFrame, *kept: str) -> DataFrame:
+    """Each `edge` that may cross another: of a polygon with few edges those that do, and of any other all."""
+    is_small = F.col("edge_count") <= _FEW_EDGES
+    # A plain explode would make Spark list the edges again, only to see that there are some.
+    pairs = (
+        shapes.filter(is_small)
+        .withColumn("edges", _edges_of("polygon"))
+        .withColumn("edge", F.explode_outer("edges"))
+        .withColumn("other", F.explode_outer("edges"))
+    )
+    crossing = pairs.filter(_cross(F.col("edge"), F.col("other"))).select(*kept, "edge").distinct()
+    untried = polygon_edges(shapes.filter(~is_small)).select(*kept, F.struct("x0", "y0", "x1", "y1").alias("edge"))
+    return crossing.unionByName(untried)
+
+
 def _usual_side(extent: str) -> Column:
     return F.greatest(_EDGES_PER_CELL * F.col(extent) / F.col("edge_count"), F.lit(1e-9))
 

@@ -227,6 +227,28 @@ def test_crossings_equal_comparing_all_edges(cluster):
     assert_same_rows(polygons.self_crossing(shapes_of(cluster, texts), "id"), expected)
 
 
+def circle(corners: int, twisted: bool = False) -> str:
+    """A polygon of 1 km radius around the origin; a `twisted` one has two neighbouring corners swapped."""
+    rim = 1000 * np.exp(2j * math.pi * np.arange(corners) / corners)
+    if twisted:
+        rim[[1, 2]] = rim[[2, 1]]
+    return f"POLYGON ({ring(*zip(rim.real, rim.imag))})"
+
+
+def test_small_polygons_store_only_the_edges_that_cross(cluster, stored_rows):
+    shapes = shapes_of(cluster, [circle(40, twisted=True), *[circle(40)] * 50])
+    assert_same_rows(polygons.self_crossing(shapes, "id"), [(0,)])
+    assert sum(stored_rows) < 40
+
+
+def test_crossings_of_any_size_and_in_odd_rows(cluster):
+    rows = [(f"{corners} {twisted}", circle(corners, twisted)) for corners in (256, 257) for twisted in (True, False)]
+    rows += [(None, circle(8, True)), ("no text", None), ("cut", "POLYGON (("), ("dot", "POLYGON ((1 1, 1 1, 1 1))")]
+    rows += [("twice", circle(8)), ("twisted twice", circle(8, True))] * 2
+    shapes = read_polygons(frame(cluster, "id string, wkt string", rows))
+    assert_same_rows(polygons.self_crossing(shapes, "id"), [("256 True",), ("257 True",), ("twisted twice",)])
+
+
 def test_net_area_counts_overlaps_once(cluster, tmp_path):
     random = np.random.default_rng(10)
     corners, sizes = random.integers(0, 300, (150, 2)), random.integers(1, 60, (150, 2))
