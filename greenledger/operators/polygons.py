site_boundary_audit: test a centre against its whole polygon in one join

Symptom: Placing one centre per boundary built a stored index of every edge, read it twice and shuffled it.
Evidence: The index had 4,092,670 rows and made 102 MB of the job's 184 MB shuffle; using it took a further sampled join.
Fix: A point is joined to its polygon by key, and the edges north of it are counted in that task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 725 s, shuffle 5.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.85 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 235 -> 114 MB; at 6 GB of input CPU 5251 -> 2249 s, shuffle 32.82 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 39.56 -> 17.13 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 963 -> 868 s, shuffle 5.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.85 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 235 -> 114 MB.

@@ -1,8 +1,8 @@
 """Measuring polygons in longitude and latitude, as joins and sums over their edges.
 
-Edges are independent rows with the land on their left, so a boundary with a million of them spreads over many
-tasks. Each polygon has a grid of its own, sized by its average edge, and a point meets only the edges in the cells
-that matter to it. Discs are measured in the task that holds the polygon, so that their pairs need no shuffle.
+Edges are independent rows with the land on their left, so the pairs of a boundary with a million of them spread over
+many tasks. Each polygon has a grid of its own, sized by its average edge, in which an edge meets only those in its
+cells. Points and discs are measured in the task that holds the polygon, so that their pairs need no shuffle.
 """
 
 import math
@@ -29,7 +29,7 @@ METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 # The columns of `read_polygons` from which overlaps are measured.
 OUTLINE = ("polygon", "edge_count")
 
-# A strip or cell is as wide as this many average edges.
+# A cell is as wide as this many average edges.
 _EDGES_PER_CELL = 4
 # Up to this many edges, trying all their pairs where the polygon is read costs less than shuffling them to cells.
 _FEW_EDGES = 256
@@ -82,7 +82,10 @@ def bounding_circles(shapes: DataFrame, key: str, *kept: str) -> DataFrame:
 
 
 def points_on_land(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
-    """Those of the distinct `points` whose `long` and `lat` lie on the land of the polygon that their `key` names."""
+    """Those of the distinct `points` whose `long` and `lat` lie on the land of the polygon that their `key` names.
+
+    A point takes one pass over its polygon's edges, which are neither stored nor shuffled one by one.
+    """
     windings = _edges_due_north(points, shapes, key).groupBy(*points.columns).agg(F.sum("turn").alias("winding"))
     return windings.filter(F.col("winding") > 0).drop("winding")
 
@@ -194,12 +197,9 @@ def _pieces(edges: DataFrame, width: Column, height: Column) -> DataFrame:
 def _edges_due_north(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """Each point with the edges that lie due north of it; their `turn` adds up to 1 on the land and to 0 off it."""
     x0, y0, x1, y1, long = map(F.col, ("x0", "y0", "x1", "y1", "long"))
-    width = _usual_side("run")
-    spanned = F.sequence(F.floor(F.least(x0, x1) / width), F.floor(F.greatest(x0, x1) / width))
-    strips = materialize(polygon_edges(shapes).select(key, F.explode(spanned).alias("strip"), x0, y0, x1, y1))
-    placed = skew_join(points, shapes.select(key, "run", "edge_count"), key).withColumn("strip", F.floor(long / width))
+    placed = skew_join(points, shapes.select(key, "polygon"), key, many_to_many=True)
     above = F.when((x0 <= long) != (x1 <= long), y0 + (y1 - y0) * (long - x0) / (x1 - x0) > F.col("lat"))
-    pairs = skew_join(placed, strips, [key, "strip"], many_to_many=True).filter(above)
+    pairs = polygon_edges(placed).filter(above)
     return pairs.select(*points.columns, F.signum(x0 - x1).cast("int").alias("turn"))
 
 

@@ -249,6 +249,22 @@ def test_crossings_of_any_size_and_in_odd_rows(cluster):
     assert_same_rows(polygons.self_crossing(shapes, "id"), [("256 True",), ("257 True",), ("twisted twice",)])
 
 
+def test_placing_points_stores_no_edges(cluster, stored_rows):
+    points = frame(cluster, "id int, long double, lat double", [(0, 0.001, 0.001), (1, 0.008, 0.008)])
+    found = polygons.points_on_land(points, shapes_of(cluster, [circle(500)] * 2), "id")
+    assert_same_rows(found, [(0, 0.001, 0.001)])
+    assert sum(stored_rows) < 10
+
+
+def test_points_on_land_in_odd_rows(cluster):
+    texts = [(None, circle(8)), ("no text", None), ("cut", "POLYGON (("), ("A", circle(8)), *[("twice", circle(8))] * 2]
+    places = [(code, 0.001, 0.0) for code in (None, "no text", "cut", "undrawn", "A", "A", "twice")]
+    places += [("A", None, 0.0), ("A", 0.001, None), ("A", 0.002, 0.0), ("A", 1.0, 0.0)]
+    shapes = read_polygons(frame(cluster, "id string, wkt string", texts))
+    found = polygons.points_on_land(frame(cluster, "id string, long double, lat double", places), shapes, "id")
+    assert_same_rows(found, [("A", 0.001, 0.0), ("A", 0.002, 0.0), ("twice", 0.001, 0.0)])
+
+
 def test_net_area_counts_overlaps_once(cluster, tmp_path):
     random = np.random.default_rng(10)
     corners, sizes = random.integers(0, 300, (150, 2)), random.integers(1, 60, (150, 2))
