@@ -76,11 +76,19 @@ def _read_layers(spark: SparkSession, input_dir: str) -> dict[str, tuple[str, Da
 def _indexed_sites(spark: SparkSession, input_dir: str, zones: EmitterZones) -> DataFrame:
     shapes = read_boundaries(spark, input_dir).filter(is_readable())
     weighted = weighted_sum("weight", "overlap_ha").alias("vaha_area")
-    pressed = zones.overlay_boundaries(shapes).groupBy("sitecode").agg(weighted)
     register = register_rows(read_raw(spark, input_dir, "protected_sites"), "sitename")
     index = or_zero(ratio("vaha_area", F.col("area_m2") / M2_PER_HECTARE))
-    named = skew_join(shapes, register, "site_key", "left")
-    return named.join(pressed, "sitecode", "left").select("sitecode", "sitename", index, "polygon")
+    # Names and overlaps are brought together first, so that the bulky polygons take part in one join only.
+    facts = zones.overlay_boundaries(shapes).unionByName(_names_by_code(shapes, register), allowMissingColumns=True)
+    per_site = facts.groupBy("sitecode").agg(F.max("sitename").alias("sitename"), weighted)
+    return shapes.join(per_site, "sitecode", "left").select("sitecode", "sitename", index, "polygon")
+
+
+def _names_by_code(shapes: DataFrame, register: DataFrame) -> DataFrame:
+    """Each `sitename` under its normalized `sitecode`, and under every other spelling of that on a boundary."""
+    respelled = materialize(shapes.select("sitecode", "site_key").filter(F.col("sitecode") != F.col("site_key")))
+    plain = register.withColumn("sitecode", F.col("site_key"))
+    return plain.unionByName(skew_join(respelled, register, "site_key")).select("sitecode", "sitename")
 
 
 def _features(kind: str, rows: DataFrame) -> DataFrame:

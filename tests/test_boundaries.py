@@ -19,6 +19,7 @@ from greenledger.plans.pressure.overlay import pressure_from_emitters, source_si
 from greenledger.plans.pressure.tables import pressure_index
 from greenledger.plans.sites.boundaries import net_protected_area, site_boundary_audit
 from greenledger.sources.raw import InputError, read_raw
+from greenledger.sources.store import OutputStore
 from tests.odd_rows import block, box, release, site, tree
 from tests.support import assert_same_rows, frame, raw_table, rows_of, run_sql, write_raw
 
@@ -325,6 +326,30 @@ def test_map_layers(spark, tmp_path):
     assert holed["geometry"] == {"type": "MultiPolygon", "coordinates": [[outline, hole]]}
 
 
+def test_polygons_are_shuffled_once_for_name_and_index(cluster, tmp_path, monkeypatch, capsys):
+    drawn = [("A", f"POLYGON ({box(14, 49, 16, 51)})")]
+    raw = write_raw(tmp_path, protected_sites=[site("A")], site_boundaries=drawn, **ONE_SMALL_SOURCE)
+    layers = {}
+    monkeypatch.setattr(OutputStore, "save_geojson", lambda _, name, features: layers.setdefault(name, features))
+    map_layers_export(cluster, raw)
+    layers["sites"].explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert len([step for step in shuffles if "polygon#" in step]) == 1
+
+
+def test_every_spelling_of_a_code_gets_its_name_and_its_own_index(cluster, tmp_path):
+    near, far = (f"POLYGON ({box(west, 49.9, west + 0.2, 50.1)})" for west in (14.9, 0))
+    names = [("A", "Louka"), ("A", "Louka"), ("a", "Mokřad"), (" b", "Les"), ("C", None), ("D", "Hora"), (None, "Sad")]
+    drawn = [("A", far), ("a", near), (" A", far), ("B", near), ("c", near), ("D", None), ("e", near), (None, near)]
+    sites = [site(code, name=name) for code, name in names]
+    raw = write_raw(tmp_path, protected_sites=sites, site_boundaries=drawn, **ONE_SMALL_SOURCE)
+    index = ZONE_HA * 1e4 / box_m2(14.9, 49.9, 15.1, 50.1)
+    expected = [("A", "Louka", 0.0), ("a", "Louka", index), (" A", "Louka", 0.0), ("B", "Les", index)]
+    expected += [("c", None, index), ("e", None, index), (None, None, 0.0)]
+    found = map_layers_export(cluster, raw).filter("layer = 'sites'")
+    assert_same_rows(found.select("code", "name", "value"), expected)
+
+
 @pytest.mark.parametrize("job", [site_boundary_audit, net_protected_area, source_site_overlay, map_layers_export])
 def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
