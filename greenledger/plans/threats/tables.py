@@ -7,8 +7,10 @@ from greenledger.functions.numbers import area_units, try_decimal
 from greenledger.functions.text import fill_tokens, is_blank, normalized, recode
 from greenledger.operators.cleaning import normalize_text
 from greenledger.operators.joins import skew_join
+from greenledger.operators.sizing import fits_broadcast
 from greenledger.plans.threats.taxonomy import CATEGORY_LABELS, MEANINGLESS_VALUES, UNKNOWN, code_level, country_of
 from greenledger.sources.raw import read_raw
+from greenledger.sources.workspace import materialize
 
 
 def code_list(raw_codes: DataFrame) -> DataFrame:
@@ -46,15 +48,9 @@ def mark_listed(records: DataFrame, codes: DataFrame) -> DataFrame:
     return marked.select(*records.columns, listed.alias("listed"), status.alias("status"))
 
 
-def validate_records(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """The normalized records with a listed code, under the list's wording and category."""
-    meanings = codes.select(
-        F.col("code").alias("impactcode"),
-        F.col("description_use_for_reporting").alias("description"),
-        F.col("level1_code").alias("l1_code"),
-        recode("level1_code", CATEGORY_LABELS).alias("l1_meaning"),
-        code_level("code").alias("impact_code_hierarchy"),
-    )
+def validate_records(records: DataFrame, codes: DataFrame, *kept: str) -> DataFrame:
+    """The normalized records with a listed code, under the list's wording and category and with its `kept` columns."""
+    meanings = _meanings(codes, *kept)
     filled = (
         fill_tokens(name, tokens, UNKNOWN, fill_null=True).alias(name) for name, tokens in MEANINGLESS_VALUES.items()
     )
@@ -83,8 +79,19 @@ def add_site_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def clean_impacts(raw_records: DataFrame, codes: DataFrame, facts: DataFrame) -> DataFrame:
-    """The clean threat table: valid records with their meaning and their `site_facts`. Repeats stay."""
-    return add_site_facts(validate_records(normalize_text(raw_records), codes), facts)
+    """The clean threat table: valid records with their meaning and their `site_facts`. Repeats stay.
+
+    The meaning is most of a record's bytes. So where records must be shuffled to their sites, they take only the number
+    of their list entry along, and get its meaning from a broadcast afterwards.
+    """
+    records = normalize_text(raw_records)
+    if fits_broadcast(facts) or not fits_broadcast(codes):
+        return add_site_facts(validate_records(records, codes), facts)
+    # Stored, so that both joins see the same numbers.
+    numbered = materialize(codes.withColumn("entry", F.monotonically_increasing_id()))
+    meaning = _meanings(codes).columns
+    located = add_site_facts(validate_records(records, numbered, "entry").drop(*meaning), facts)
+    return skew_join(located, _meanings(numbered, "entry"), "entry").select(*meaning, *located.columns).drop("entry")
 
 
 def rejected_impacts(raw_records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -105,5 +112,16 @@ def site_code_sets(records: DataFrame, codes: DataFrame) -> DataFrame:
     return keep_listed(records, codes).groupBy("sitecode").agg(F.sort_array(F.collect_set("impactcode")).alias("codes"))
 
 
+def _meanings(codes: DataFrame, *kept: str) -> DataFrame:
+    return codes.select(
+        F.col("code").alias("impactcode"),
+        F.col("description_use_for_reporting").alias("description"),
+        F.col("level1_code").alias("l1_code"),
+        recode("level1_code", CATEGORY_LABELS).alias("l1_meaning"),
+        code_level("code").alias("impact_code_hierarchy"),
+        *kept,
+    )
+
+
 def _code_column(codes: DataFrame) -> DataFrame:
     return codes.select(F.col("code").alias("impactcode"))
