@@ -7,6 +7,7 @@ number in the registers, so every parser checks the spelling first.
 import math
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -71,7 +72,9 @@ def try_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
 def area_units(hectares: ColumnOrName) -> tuple[Column, Column]:
     """A `decimal(18,4)` area in hectares as exact square kilometres and square metres."""
     hectares = as_column(hectares)
-    return (hectares / HECTARES_PER_KM2).cast("decimal(22,8)"), (hectares * M2_PER_HECTARE).cast("decimal(24,4)")
+    # Decimals are much cheaper to multiply than to divide, and this factor is exact.
+    km2 = hectares * (1 / Decimal(HECTARES_PER_KM2))
+    return km2.cast("decimal(22,8)"), (hectares * M2_PER_HECTARE).cast("decimal(24,4)")
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, strict: bool = False) -> Column:

@@ -74,8 +74,13 @@ def site_facts(sites: DataFrame) -> DataFrame:
 
 
 def add_site_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the `site_facts` of each record's site; nulls for an unknown site."""
-    return skew_join(records, facts, "sitecode", "left").select(*records.columns, *facts.columns[1:])
+    """Add the `site_facts` of each record's site; nulls for an unknown site.
+
+    A stream sends all sites through this join for every batch, so they take their area along in one unit only.
+    """
+    units = dict(zip(("area_km2", "area_m2"), area_units("area_ha")))
+    located = skew_join(records, facts.drop(*units), "sitecode", "left")
+    return located.withColumns(units).select(*records.columns, *facts.columns[1:])
 
 
 def clean_impacts(raw_records: DataFrame, codes: DataFrame, facts: DataFrame) -> DataFrame:

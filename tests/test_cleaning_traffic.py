@@ -46,5 +46,10 @@ def test_records_are_shuffled_without_their_wording(shuffles):
     assert "description#" not in shuffles and "l1_meaning#" not in shuffles
 
 
+def test_sites_are_shuffled_with_their_area_in_one_unit(shuffles):
+    assert "area_ha#" in shuffles
+    assert "area_km2#" not in shuffles and "area_m2#" not in shuffles
+
+
 def test_null_repeated_and_hot_keys_give_the_rows_of_the_sql(session, raw):
     assert assert_matches_sql(impact_clean_stream(session, raw), sql_of("impact_clean_stream"), raw) == 12_080
