@@ -80,7 +80,8 @@ def _indexed_sites(spark: SparkSession, input_dir: str, zones: EmitterZones) ->
     index = or_zero(ratio("vaha_area", F.col("area_m2") / M2_PER_HECTARE))
     # Names and overlaps are brought together first, so that the bulky polygons take part in one join only.
     facts = zones.overlay_boundaries(shapes).unionByName(_names_by_code(shapes, register), allowMissingColumns=True)
-    per_site = facts.groupBy("sitecode").agg(F.max("sitename").alias("sitename"), weighted)
+    # A site has only a few facts, so sorting them to merge some ahead of the shuffle would just take memory.
+    per_site = facts.repartition("sitecode").groupBy("sitecode").agg(F.max("sitename").alias("sitename"), weighted)
     return shapes.join(per_site, "sitecode", "left").select("sitecode", "sitename", index, "polygon")
 
 

@@ -335,6 +335,8 @@ def test_polygons_are_shuffled_once_for_name_and_index(cluster, tmp_path, monkey
     layers["sites"].explain("formatted")
     shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
     assert len([step for step in shuffles if "polygon#" in step]) == 1
+    # Names and overlaps travel unmerged, so no task sorts them beforehand.
+    assert [step for step in shuffles if "sitename#" in step and "overlap_ha#" in step]
 
 
 def test_every_spelling_of_a_code_gets_its_name_and_its_own_index(cluster, tmp_path):
