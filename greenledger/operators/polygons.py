site_boundary_audit: try a cell's edges where the cell comes together

Symptom: Every edge of a large polygon was stored per grid cell, read back four times and shuffled twice.
Evidence: 15,781 boundaries gave 167,832 such rows, and reading them back made three quarters of all rows read.
Fix: The edges are shuffled to their cells once and tried there. Only crossings and the edges of crowded cells are stored, and only the latter take the skew-safe self-join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 725 s, shuffle 5.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.85 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 235 -> 114 MB; at 6 GB of input CPU 5251 -> 2249 s, shuffle 32.82 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 39.56 -> 17.13 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 963 -> 868 s, shuffle 5.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.85 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 235 -> 114 MB.

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,8 @@ from greenledger.operators.joins import skew_join
 from greenledger.operators.outlines import Outlines, trim
 from greenledger.operators.point_trees import PointTree, length_of
 from greenledger.operators.proximity import PointIndex
-from greenledger.operators.sizing import shuffle_partitions
+from greenledger.operators.sizing import shuffle_partitions, spread
+from greenledger.operators.tiled_joins import with_keys
 from greenledger.sources.workspace import materialize
 
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
@@ -33,6 +34,8 @@ OUTLINE = ("polygon", "edge_count")
 _EDGES_PER_CELL = 4
 # Up to this many edges, trying all their pairs where the polygon is read costs less than shuffling them to cells.
 _FEW_EDGES = 256
+# A cell with more edges than this has too many pairs to leave to one task.
+_CROWDED_CELL = 64
 _EDGES_AT_A_TIME = 200_000
 
 
@@ -127,7 +130,8 @@ def overlap_with_discs(
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
     """The `key` of each polygon in which two edges pass through each other.
 
-    Edges that are easily seen to cross nothing are dropped first. Of the others, only those in one cell are compared.
+    Edges that are easily seen to cross nothing are dropped first. Of the others, only those in one cell are compared:
+    where the cell comes together, or, if it is crowded, in a join that deals its pairs out over the tasks.
     """
     sides = {"x": _usual_side("run"), "y": _usual_side("rise")}
     suspects = _suspect_edges(shapes, key, "run", "rise", "edge_count")
@@ -135,9 +139,10 @@ def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
     for axis, side in sides.items():
         low, high = (end(f"{axis}0", f"{axis}1") / side for end in (F.least, F.greatest))
         pieces = pieces.withColumn(axis, F.explode(F.sequence(F.floor(low - 1e-6), F.floor(high + 1e-6))))
-    cells = materialize(pieces.select(key, "x", "y", "edge"))
-    pairs = skew_join(cells, cells.withColumnRenamed("edge", "other"), [key, "x", "y"], many_to_many=True)
-    return pairs.filter(_cross(F.col("edge"), F.col("other"))).select(key).distinct()
+    cells = materialize(_try_cells(pieces, key, "x", "y"))
+    crowds, crossed = cells.filter("crowded").drop("crowded"), cells.filter("NOT crowded").select(key)
+    pairs = skew_join(crowds, crowds.withColumnRenamed("edge", "other"), [key, "x", "y"], many_to_many=True)
+    return pairs.filter(_cross(F.col("edge"), F.col("other"))).select(key).union(crossed).distinct()
 
 
 def polygon_edges(shapes: DataFrame) -> DataFrame:
@@ -177,6 +182,19 @@ def _suspect_edges(shapes: DataFrame, *kept: str) -> DataFrame:
     return crossing.unionByName(untried)
 
 
+def _try_cells(pieces: DataFrame, *cell: str) -> DataFrame:
+    """A row for each `edge` of a `crowded` cell, still to be tried, and for each crossing in any other `cell`."""
+    same_cell, edge, crowded = Window.partitionBy(*cell), F.col("edge"), F.col("crowded")
+    return (
+        spread(with_keys(pieces, cell).select(*cell, edge), *cell)
+        .withColumn("crowded", F.count("*").over(same_cell) > _CROWDED_CELL)
+        .withColumn("others", F.collect_list(F.when(~crowded, edge)).over(same_cell))
+        .withColumn("other", F.explode_outer("others"))
+        .filter(crowded | _cross(edge, F.col("other")))
+        .select(*cell, crowded, F.when(crowded, edge).alias("edge"))
+    )
+
+
 def _usual_side(extent: str) -> Column:
     return F.greatest(_EDGES_PER_CELL * F.col(extent) / F.col("edge_count"), F.lit(1e-9))
 
@@ -214,8 +232,8 @@ def _trimmed(visits: DataFrame) -> DataFrame:
         for batch in _few_edges(batches):
             low, high = (np.array([axis.to_numpy() for axis in batch[end].flatten()]) for end in ("_low", "_high"))
             centre = np.array(_long_and_lat((low + high) / 2))
-            spread = np.degrees(np.arcsin(np.minimum(length_of(high - low) / (2 * EARTH_RADIUS_M), 1)))
-            north = 1.01 * (spread + batch["radius"].to_numpy() / METRES_PER_DEGREE)
+            across = np.degrees(np.arcsin(np.minimum(length_of(high - low) / (2 * EARTH_RADIUS_M), 1)))
+            north = 1.01 * (across + batch["radius"].to_numpy() / METRES_PER_DEGREE)
             east = north / np.cos(np.radians(np.minimum(np.abs(centre[1]) + north, 90)))
             margin = np.where(np.abs(centre[0]) + east < 180, [east, north], np.inf)
             rings, edges = trim(batch["_rings"], centre - margin, centre + margin)

@@ -242,6 +242,23 @@ def test_small_polygons_store_only_the_edges_that_cross(cluster, stored_rows):
     assert sum(stored_rows) < 40
 
 
+def test_large_polygons_store_only_the_edges_that_cross(cluster, stored_rows):
+    shapes = shapes_of(cluster, [circle(400, twisted=True), *[circle(400)] * 5])
+    assert_same_rows(polygons.self_crossing(shapes, "id"), [(0,)])
+    assert sum(stored_rows) < 40
+
+
+def test_crossings_in_crowded_cells_and_large_odd_rows(cluster):
+    def with_far_part(text: str) -> str:
+        """Its long edges widen the cells, until a few of them hold the whole circle."""
+        return f"MULTIPOLYGON ({text.removeprefix('POLYGON ')}, ({box(10, 10, 30, 30)}))"
+
+    rows = [("crowded", with_far_part(circle(400))), ("crowded, twisted", with_far_part(circle(400, True)))]
+    rows += [(None, circle(400, True)), ("twice", circle(400)), ("twisted twice", circle(400, True))] * 2
+    shapes = read_polygons(frame(cluster, "id string, wkt string", rows))
+    assert_same_rows(polygons.self_crossing(shapes, "id"), [("crowded, twisted",), ("twisted twice",)])
+
+
 def test_crossings_of_any_size_and_in_odd_rows(cluster):
     rows = [(f"{corners} {twisted}", circle(corners, twisted)) for corners in (256, 257) for twisted in (True, False)]
     rows += [(None, circle(8, True)), ("no text", None), ("cut", "POLYGON (("), ("dot", "POLYGON ((1 1, 1 1, 1 1))")]
